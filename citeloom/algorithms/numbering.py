@@ -1,0 +1,30 @@
+"""Numbers in place of text ids, which makes the many joins of an iteration smaller and faster."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from citeloom.operators.joins import attach_to_ends, lookup_join
+from citeloom.sources.scratch import materialize
+
+
+def number_nodes(nodes: DataFrame) -> DataFrame:
+    """Add a unique `node` number that ascends with the id. The numbers have gaps.
+
+    The table is saved, so the numbers cannot change when a task runs again.
+    """
+    return materialize(nodes.orderBy("id").withColumn("node", F.monotonically_increasing_id()))
+
+
+def number_links(links: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The links between numbered nodes, with those numbers as `source` and `target`."""
+    numbered = attach_to_ends(links, numbers.select("id", "node"))
+    ends = {"source": F.col("source_node"), "target": F.col("target_node")}
+    return numbered.withColumns(ends).select(*links.columns)
+
+
+def name_groups(members: DataFrame, name: str) -> DataFrame:
+    """Replace each node's `group` by `<name>_id`, the group's smallest id, and `<name>_size`."""
+    groups = members.groupBy("group").agg(
+        F.min("id").alias(f"{name}_id"), F.count("*").alias(f"{name}_size")
+    )
+    return lookup_join(members, groups, "group").drop("group")

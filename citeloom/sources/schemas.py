@@ -1,0 +1,117 @@
+"""The declared columns of each source table, and bringing a loaded table into line with them."""
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from citeloom.functions.numbers import truncate_int
+
+Schema = Mapping[str, str]
+
+TABLES: Mapping[str, Schema] = {
+    "affiliations": {
+        "institution_id": "string",
+        "display_name": "string",
+        "ror": "string",
+        "homepage_url": "string",
+        "country_code": "string",
+        "type": "string",
+        "h_index": "double",
+        "productivity": "double",
+        "avg_c10": "double",
+        "avg_logc10": "double",
+    },
+    "papers": {
+        "paperid": "string",
+        "year": "int",
+        "date": "date",
+        "cited_by_count": "bigint",
+        "reference_count": "bigint",
+        "citation_count": "bigint",
+        "patent_count": "bigint",
+        "doctype": "string",
+        "is_retracted": "boolean",
+        "team_size": "bigint",
+        "institution_count": "bigint",
+    },
+    "paper_author_affiliation": {
+        "paperid": "string",
+        "institutionid": "string",
+        "authorid": "string",
+        "raw_affiliation": "string",
+    },
+    "paperfields": {"paperid": "string", "fieldid": "string"},
+    "paperrefs": {
+        "citing_paperid": "string",
+        "cited_paperid": "string",
+        "year": "int",
+        "ref_year": "int",
+        "year_diff": "int",
+    },
+    "author_papers": {"authorid": "string", "display_name": "string", "paperid": "string"},
+    "selected_papers": {"paperid": "string"},
+    "paper_extract": {
+        "row_order": "bigint",
+        "paperid": "string",
+        "year": "string",
+        "date": "date",
+        "cited_by_count": "bigint",
+        "reference_count": "bigint",
+        "citation_count": "bigint",
+        "patent_count": "string",
+        "exported_at": "timestamp",
+    },
+    "paper_files": {"file_id": "bigint", "file_name": "string", "file_text": "string"},
+    "stored_aggregates": {
+        "aggregate_id": "bigint",
+        "timeline_json": "string",
+        "distribution_json": "string",
+    },
+    "graph_requests": {
+        "request_id": "bigint",
+        "kind": "string",
+        "node_id": "string",
+        "start_year": "int",
+        "end_year": "int",
+    },
+}
+
+COUNT_COLUMNS = ("cited_by_count", "reference_count", "citation_count", "patent_count")
+EXTRACT_COLUMNS = ("paperid", "year", "date", *COUNT_COLUMNS)
+
+
+class MissingColumnsError(ValueError):
+    """An input lacks columns that the job needs."""
+
+
+def schema_of(table: str, *columns: str) -> Schema:
+    """The declared types of a table's columns: of those named, or else of all."""
+    declared = TABLES[table]
+    return {name: declared[name] for name in columns or declared}
+
+
+def normalize_headers(frame: DataFrame, known: Iterable[str]) -> DataFrame:
+    """Trim all column names, and spell the known ones in lower case however they came."""
+    spellings = {name.lower(): name for name in known}
+    trimmed = (name.strip() for name in frame.columns)
+    return frame.toDF(*(spellings.get(name.lower(), name) for name in trimmed))
+
+
+def conform(frame: DataFrame, schema: Schema, origin: str) -> DataFrame:
+    """Pick the schema's columns by name and give them its types. Other columns are dropped.
+
+    Ids become text whatever they were stored as, and a value that does not fit becomes null.
+    """
+    stored = dict(frame.dtypes)
+    if missing := [name for name in schema if name not in stored]:
+        raise MissingColumnsError(f"{origin} lacks required columns: {', '.join(missing)}")
+    return frame.select(*(_as_type(name, stored[name], schema[name]) for name in schema))
+
+
+def _as_type(name: str, stored: str, declared: str) -> Column | str:
+    if stored == declared:
+        return name
+    if stored == "string" and declared in ("int", "bigint"):
+        return truncate_int(F.col(name), declared).alias(name)
+    return F.col(name).try_cast(declared).alias(name)

@@ -1,0 +1,93 @@
+"""Intermediate tables in the cluster's shared folder.
+
+A result that is used twice, or that feeds the next step of an iteration, is written as Parquet
+under `spark.checkpoint.dir`. It then survives lost executors, starts a fresh lineage, and has a
+measured size, on which Spark decides between a broadcast and a shuffle.
+"""
+
+import logging
+import tempfile
+import threading
+import uuid
+from functools import partial
+from typing import Any
+from weakref import WeakKeyDictionary
+
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from citeloom.session import in_parallel, is_local
+from citeloom.sources import storage
+
+log = logging.getLogger(__name__)
+
+_lock = threading.RLock()
+_scratch_roots: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session may go without naming one."""
+    context = spark.sparkContext
+    with _lock:
+        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if not folder:
+            if not is_local(spark):
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="citeloom-"))
+            folder = context.getCheckpointDir()
+    return folder.rstrip("/")
+
+
+def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
+    """The folder that the caller chose for a job's files, or else a new one in the shared folder."""
+    folder = chosen or f"{shared_folder(spark)}/citeloom-output/{job}-{uuid.uuid4().hex[:12]}"
+    log.info("%s writes to %s", job, folder)
+    return folder.rstrip("/")
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute the rows once and return them as a table that lasts until the application ends."""
+    spark = frame.sparkSession
+    path = f"{_scratch_root(spark)}/{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _table_paths[table] = path
+    return table
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize independent frames side by side."""
+    return in_parallel(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))
+
+
+def materialize_measuring(frame: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Like `materialize`, and also return an aggregate that is taken during the same pass."""
+    observation = Observation()
+    table = materialize(frame.observe(observation, measure.alias("measure")))
+    return table, observation.get["measure"]
+
+
+def materialize_counting(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Like `materialize`, and also return the number of rows."""
+    return materialize_measuring(frame, F.count("*"))
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables from `materialize` early. Any other frame is left alone."""
+    for table in tables:
+        if path := _table_paths.pop(table, None):
+            file_system, location = storage.locate(table.sparkSession, path)
+            file_system.delete(location, True)
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    with _lock:
+        if spark.sparkContext not in _scratch_roots:
+            root = f"{shared_folder(spark)}/citeloom-scratch-{uuid.uuid4().hex}"
+            file_system, location = storage.locate(spark, root)
+            file_system.mkdirs(location)
+            file_system.deleteOnExit(location)
+            _scratch_roots[spark.sparkContext] = root
+        return _scratch_roots[spark.sparkContext]

@@ -1,0 +1,76 @@
+"""Small file operations on whichever file system a path names (local, HDFS, object store)."""
+
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import SparkSession
+
+_RENAME_THREADS = 16
+
+
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path in its form."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str, *, skip_empty: bool = False) -> list[str]:
+    """The sorted names in a folder, without hidden files and markers. A missing folder has none."""
+    file_system, location = locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    names = (
+        status.getPath().getName()
+        for status in file_system.listStatus(location)
+        if not skip_empty or status.getLen() > 0
+    )
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def rename_within(spark: SparkSession, folder: str, new_names: Mapping[str, str]) -> None:
+    """Give files of one folder new names."""
+    file_system, location = locate(spark, folder)
+
+    def rename(old: str) -> None:
+        new = new_names[old]
+        if not file_system.rename(location.suffix(f"/{old}"), location.suffix(f"/{new}")):
+            raise OSError(f"Could not rename {old} to {new} in {folder}")
+
+    with ThreadPoolExecutor(_RENAME_THREADS) as pool:
+        list(pool.map(rename, new_names))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one small UTF-8 file."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(f"Input does not exist: {path}")
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace one small UTF-8 file."""
+    file_system, location = locate(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(text.encode("utf-8"))
+    finally:
+        stream.close()
+
+
+def fingerprint(spark: SparkSession, path: str) -> list[int]:
+    """Size, number of files and time of last change: figures that tell when a table was replaced."""
+    file_system, location = locate(spark, path)
+    content = file_system.getContentSummary(location)
+    changed = file_system.getFileStatus(location).getModificationTime()
+    return [content.getLength(), content.getFileCount(), changed]
