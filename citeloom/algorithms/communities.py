@@ -1,9 +1,12 @@
 """Communities of high modularity, in the manner of the Louvain method (Blondel et al., 2008).
 
-Two kinds of step alternate, each taken by all at once. Whole communities merge with their best
-neighbour, which shrinks the graph quickly; then single nodes move to the community that suits them
-best, which repairs the merges. A step is kept only if it raises the modularity. Weights are whole
-numbers and ties go by id, so the same input gives the same communities.
+Two kinds of step alternate, each taken by all at once. Whole groups merge with their best
+neighbour, which shrinks the graph quickly; then single nodes move to the group that suits them
+best, which repairs the merges. A step is kept only if it raises the modularity, and a kind of step
+is given up when it gains less than a tolerance.
+
+Links have one row with a whole `weight` for each unordered pair. Sums are therefore exact, and as
+ties go by id, the same input gives the same communities.
 """
 
 from collections.abc import Callable
@@ -13,15 +16,34 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.algorithms.numbering import name_groups, number_links, number_nodes
+from citeloom.algorithms.steps import name_groups, number_links, number_nodes
 from citeloom.operators.graph import link_ends, symmetrize_links
 from citeloom.operators.joins import attach_to_ends, lookup_join
 from citeloom.sources.scratch import materialize, materialize_measuring
 
 
+def modularity_communities(links: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Each linked node with `community_id`, its community's smallest id, and `community_size`."""
+    search = _Search(links)
+    best = search.singletons()
+    while True:
+        merged = _climb(best, search.merge_groups, tolerance)
+        best = _climb(merged, search.move_nodes, tolerance)
+        if _gain_over(merged, best) < tolerance:
+            members = search.nodes.join(best.members, "node")
+            return name_groups(materialize(members.select("id", "group")), "community")
+
+
+def nested_groups(links: DataFrame, tolerance: float = 0.05) -> DataFrame:
+    """Each linked node's `path`: the groups that merging puts it in, the widest first."""
+    search = _Search(links)
+    merged = _climb(search.singletons(), search.merge_groups, tolerance)
+    return search.nodes.join(merged.members, "node").select("id", "path")
+
+
 @dataclass(frozen=True)
 class _Division:
-    """Nodes in groups, with the graph between the groups."""
+    """Each node's group and path, the links between groups, and each group's volume."""
 
     members: DataFrame
     links: DataFrame
@@ -29,24 +51,8 @@ class _Division:
     modularity: float
 
 
-def modularity_communities(links: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    """Each linked node with `community_id`, its community's smallest id, and `community_size`.
-
-    `links` has one row with a whole `weight` for each unordered pair. The search ends when neither
-    kind of step gains `tolerance`.
-    """
-    volumes = link_ends(links, "weight").groupBy("id").agg(F.sum("weight").alias("volume"))
-    nodes = number_nodes(volumes)
-    numbered, weight = materialize_measuring(number_links(links, nodes), F.sum("weight"))
-    search = _Search(nodes, numbered, 2.0 * (weight or 1))
-    best, seeds = search.singletons(), count()
-    while True:
-        best = _climb(best, search.merge_groups, tolerance)
-        merged_modularity = best.modularity
-        best = _climb(best, lambda division: search.move_nodes(division, next(seeds)), tolerance)
-        if best.modularity < merged_modularity + tolerance:
-            members = nodes.join(best.members.toDF("node", "group"), "node")
-            return name_groups(members.select("id", "group"), "community")
+def _gain_over(old: _Division, new: _Division) -> float:
+    return round(new.modularity - old.modularity, 9)
 
 
 def _climb(
@@ -54,7 +60,7 @@ def _climb(
 ) -> _Division:
     while True:
         proposal = step(division)
-        gain = round(proposal.modularity - division.modularity, 9)
+        gain = _gain_over(division, proposal)
         if gain > 0:
             division = proposal
         if gain < tolerance:
@@ -62,69 +68,69 @@ def _climb(
 
 
 class _Search:
-    """The steps on one numbered graph, whose link weights add up to half of `total_volume`."""
+    """The steps on one graph. A node's volume is the weight of its links."""
 
-    def __init__(self, nodes: DataFrame, links: DataFrame, total_volume: float):
-        self.nodes = nodes
-        self.links = links
-        self.total_volume = total_volume
+    def __init__(self, links: DataFrame):
+        volumes = link_ends(links, "weight").groupBy("id").agg(F.sum("weight").alias("volume"))
+        self.nodes = number_nodes(volumes)
+        self.links, weight = materialize_measuring(number_links(links, self.nodes), F.sum("weight"))
+        self.total_volume = 2.0 * (weight or 1)
+        self._turns = count()
 
     def singletons(self) -> _Division:
-        """Every node on its own, which any merge improves on."""
-        members = self.nodes.select("node", "node").toDF("id", "group")
-        volumes = self.nodes.select("node", "volume").toDF("id", "volume")
+        """Every node on its own. This is rated lowest, because the first merges always pay."""
+        members = self.nodes.select("node", "node", F.array("node")).toDF("node", "group", "path")
+        volumes = self.nodes.select(F.col("node").alias("id"), "volume")
         return _Division(members, self.links, volumes, modularity=-1.0)
 
     def merge_groups(self, division: _Division) -> _Division:
-        """Each group points to its best neighbour, and joins the group two pointers ahead."""
+        """Each group picks the neighbour that it gains most with, or else itself.
+
+        It joins its choice or that one's choice, whichever has the smaller number. Two groups that
+        pick each other thus end up together, with all that picked either of them.
+        """
         gain = self._gain(F.col("source_volume"), F.col("target_volume"))
         options = attach_to_ends(division.links, division.volumes).withColumn("gain", gain)
+        choice = F.when(F.max("gain") > 0, _best("target")).otherwise(F.col("source"))
         choices = materialize(
-            symmetrize_links(options.where("source != target AND gain > 0"), "gain")
-            .groupBy(F.col("source").alias("id"))
-            .agg(_best("target").alias("choice"))
+            symmetrize_links(options, "gain")
+            .withColumn("gain", F.when(F.col("source") != F.col("target"), F.col("gain")))
+            .groupBy("source")
+            .agg(choice.alias("choice"))
         )
-        # Of two groups that choose each other, the smaller number stays and receives the other.
-        itself, first, second = F.col("id"), F.col("choice"), F.col("second")
-        ahead = lookup_join(choices, choices.toDF("choice", "second"), "choice")
-        ahead = lookup_join(ahead, choices.toDF("second", "third"), "second")
-        leader = (
-            F.when(second == itself, F.least(itself, first))
-            .when(F.col("third") == first, F.least(first, second))
-            .otherwise(second)
+        leaders = lookup_join(choices, choices.toDF("choice", "second"), "choice").select(
+            F.col("source").alias("id"), F.least("choice", "second").alias("group")
         )
-        leaders = materialize(
-            division.volumes.join(ahead, "id", "left").select(
-                "id", F.coalesce(leader, itself).alias("group")
-            )
+        members = lookup_join(division.members, leaders.toDF("group", "leader"), "group").select(
+            "node", F.col("leader").alias("group"), F.concat(F.array("leader"), "path").alias("path")
         )
-        members = lookup_join(division.members, leaders.toDF("group", "leader"), "group")
-        return self._measure(members.select("id", "leader"), division.links, leaders)
+        return self._measure(members, division.links, leaders)
 
-    def move_nodes(self, division: _Division, seed: int) -> _Division:
+    def move_nodes(self, division: _Division) -> _Division:
         """Nodes move to their best group. A quarter sit out, so neighbours do not swap forever."""
-        members = materialize(division.members)
-        outward = symmetrize_links(self.links, "weight")
+        sits_out = F.pmod(F.xxhash64("id", F.lit(next(self._turns))), F.lit(4)) == 0
+        members = materialize(
+            self.nodes.join(division.members, "node").select(
+                "node", "group", "volume", sits_out.alias("sits_out")
+            )
+        )
+        groups = members.select(F.col("node").alias("target"), F.col("group").alias("option"))
         ties = (
-            lookup_join(outward, members.toDF("target", "option"), "target")
+            lookup_join(symmetrize_links(self.links, "weight"), groups, "target")
             .groupBy(F.col("source").alias("node"), "option")
             .agg(F.sum("weight").alias("weight"))
         )
-        movers = self.nodes.where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(4)) > 0)
-        options = (
-            lookup_join(ties, division.volumes.toDF("option", "option_volume"), "option")
-            .join(movers.drop("id"), "node")
-            .join(members.toDF("node", "group"), "node")
-        )
         own_share = F.when(F.col("option") == F.col("group"), F.col("volume")).otherwise(0)
-        choices = (
-            options.withColumn("gain", self._gain(F.col("volume"), F.col("option_volume") - own_share))
-            .groupBy(F.col("node").alias("id"))
-            .agg(_best("option").alias("choice"))
+        choice = F.when(F.first("sits_out"), F.first("group")).otherwise(_best("option"))
+        moved = materialize(
+            lookup_join(ties, division.volumes.toDF("option", "option_volume"), "option")
+            .join(members, "node")
+            .withColumn("gain", self._gain(F.col("volume"), F.col("option_volume") - own_share))
+            .groupBy("node")
+            .agg(choice.alias("group"))
         )
-        moved = members.join(choices, "id", "left")
-        moved = materialize(moved.select("id", F.coalesce("choice", "group").alias("group")))
-        return self._measure(moved, self.links, moved)
+        members = moved.withColumn("path", F.array("group"))
+        return self._measure(members, self.links, moved.toDF("id", "group"))
 
     def _gain(self, volume: Column, other_volume: Column) -> Column:
         """The weight between two sides beyond what chance would give."""
@@ -146,9 +152,7 @@ class _Search:
         )
         score = F.col("inner") / self.total_volume - (F.col("volume") / self.total_volume) ** 2
         volumes, modularity = materialize_measuring(volumes, F.sum(score))
-        return _Division(
-            members.toDF("id", "group"), contracted, volumes.drop("inner"), modularity or 0.0
-        )
+        return _Division(members, contracted, volumes.drop("inner"), modularity or 0.0)
 
 
 def _best(option: str) -> Column:

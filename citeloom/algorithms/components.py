@@ -1,49 +1,81 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.algorithms.numbering import name_groups, number_links, number_nodes
-from citeloom.operators.graph import Graph, symmetrize_links
+from citeloom.algorithms.steps import name_groups, number_links, number_nodes
+from citeloom.operators.graph import Graph
 from citeloom.operators.joins import attach_to_ends, lookup_join
 from citeloom.sources.scratch import materialize, materialize_counting, release
 
 
-def connected_components(graph: Graph) -> DataFrame:
+def connected_components(graph: Graph, *totals: Column, piece_size: int = 1_000_000) -> DataFrame:
     """The nodes with `component_id`, the smallest id they can reach, and `component_size`.
 
-    In each step a node joins the member of its closed neighbourhood with the least hash, and the
-    links between different groups form the next, smaller graph. A constant share of the nodes goes
-    each time, so the steps grow with the logarithm of the size, even on a long chain.
+    `totals` are further aggregates over each component's nodes.
+
+    In each step a node joins the node of least hash that it is seen to be connected to, and the
+    links between different groups form the next, smaller graph. A node sees at least its
+    neighbours, so a constant share of the nodes goes each time, and the number of steps grows with
+    the logarithm of the size even on a long chain.
     """
     numbers = number_nodes(graph.nodes)
-    links, link_count = materialize_counting(
-        number_links(graph.links.select("source", "target"), numbers)
-    )
+    links, link_count = number_links(graph.links.select("source", "target"), numbers), None
     steps: list[DataFrame] = []
-    while link_count:
-        leaders = materialize(_leaders(links, seed=len(steps)))
-        steps.append(leaders)
-        contracted, link_count = materialize_counting(_contract(links, leaders))
+    while link_count != 0:
+        steps.append(materialize(_leaders(links, len(steps), piece_size)))
+        contracted, link_count = materialize_counting(_contract(links, steps[-1]))
         release(links)
         links = contracted
 
     # Composing from the last, smallest step backwards touches the large tables only once.
-    members = numbers.withColumnRenamed("node", "group")
-    final = None
-    for step in [*reversed(steps), members]:
-        final = step if final is None else _follow(step, final)
-    return name_groups(materialize(final), "component")
+    final = steps.pop()
+    for step in [*reversed(steps), numbers.withColumnRenamed("node", "group")]:
+        final = _follow(step, final)
+    return name_groups(materialize(final), "component", *totals)
+
 
+def _leaders(links: DataFrame, seed: int, piece_size: int) -> DataFrame:
+    """Each linked node's `group`: the best leader that any piece of about `piece_size` links offers.
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+    A piece offers each of its nodes the node of least hash that the piece's own links lead to.
+    """
+
+    def offers(piece: list[pa.RecordBatch]) -> pa.RecordBatch:
+        source, target, *hashed = (part.to_numpy() for part in pa.Table.from_batches(piece).columns)
+        hashes, first, ends = np.unique(np.append(*hashed), return_index=True, return_inverse=True)
+        nodes, ends = np.append(source, target)[first], ends.reshape(2, -1)
+        leader = np.arange(len(nodes))
+        while ends.size:
+            np.minimum.at(leader, ends.max(axis=0), ends.min(axis=0))
+            while not np.array_equal(leader, leader[leader]):
+                leader = leader[leader]
+            ends = leader[ends]
+            ends = ends[:, ends[0] != ends[1]]
+        return pa.record_batch({"id": nodes, "leader": nodes[leader], "hash": hashes[leader]})
 
-    best = symmetrize_links(links).groupBy(F.col("source").alias("id"))
-    best = best.agg(F.min_by("target", priority("target")).alias("neighbor"))
-    leader = F.when(priority("id") < priority("neighbor"), F.col("id")).otherwise(F.col("neighbor"))
-    return best.select("id", leader.alias("group"))
+    def by_piece(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        piece = []
+        for batch in batches:
+            piece.append(batch)
+            if sum(map(len, piece)) >= piece_size:
+                yield offers(piece)
+                piece = []
+        if piece:
+            yield offers(piece)
+
+    # On 64-bit numbers this hash is one-to-one, so it also tells the nodes apart.
+    hashes = (F.xxhash64(F.lit(seed), end).alias(f"{end}_hash") for end in ("source", "target"))
+    return (
+        links.select("source", "target", *hashes)
+        .mapInArrow(by_piece, "id bigint, leader bigint, hash bigint")
+        .groupBy("id")
+        .agg(F.min_by("leader", "hash").alias("group"))
+    )
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -53,6 +85,6 @@ def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
 
 
 def _follow(members: DataFrame, later: DataFrame) -> DataFrame:
-    """Move members on to where their group ended up. A group with no links left stayed as it was."""
+    """Move members on to where their group ended up. A group without links stayed as it was."""
     moved = lookup_join(members, later.toDF("group", "final"), "group", "left")
     return moved.withColumn("group", F.coalesce("final", "group")).select(*members.columns)

@@ -1,58 +1,36 @@
 """The k-core: the largest set of nodes in which each has at least k neighbours."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeloom.algorithms.steps import send_along
 from citeloom.functions.numbers import zero_if_null
-from citeloom.operators.graph import symmetrize_links
-from citeloom.operators.joins import attach_to_ends, lookup_join
-from citeloom.sources.scratch import materialize, materialize_counting, release
+from citeloom.operators.graph import induced_links, symmetrize_links
+from citeloom.operators.joins import attach_to_ends
+from citeloom.sources.scratch import materialize, materialize_counting, materialize_measuring, release
 
-_PEELS_PER_SAVE = 6
+_PEELS_PER_SAVE = 7
 
 
-def k_core(links: DataFrame, k: int, anchors: DataFrame, hub_degree: int = 10_000) -> DataFrame:
+def k_core(links: DataFrame, k: int, anchors: DataFrame) -> DataFrame:
     """The `id`s in the k-core of a graph that has one link for each unordered pair.
 
     `anchors` are distinct ids known to be in the core, such as the members of large cliques. Only
-    the other nodes are peeled, each needing as many neighbours among them as anchors leave open.
+    the other nodes are peeled. A link from an anchor becomes a loop, which supports its node for as
+    long as the node itself lasts.
     """
-    anchored = anchors.select(F.col("id").alias("target"), F.lit(True).alias("to_anchor"))
-    outward = symmetrize_links(links).join(anchors.toDF("source"), "source", "left_anti")
-    outward = materialize(lookup_join(outward, anchored, "target", "left"))
-    nodes = outward.groupBy(F.col("source").alias("id")).agg(
-        (k - F.count("to_anchor")).alias("need"), F.count_if(F.isnull("to_anchor")).alias("degree")
+    marked = attach_to_ends(symmetrize_links(links), anchors.withColumn("anchor", F.lit(1)), "left")
+    supporter = F.when(F.isnull("source_anchor"), F.col("source")).otherwise(F.col("target"))
+    supports = materialize(
+        marked.where(F.isnull("target_anchor")).select(supporter.alias("source"), "target")
     )
-    remaining, node_count = outward.where(F.isnull("to_anchor")).select("source", "target"), None
     while True:
-        survivors, survivor_count = materialize_counting(nodes.where("degree >= need"))
-        if survivor_count == node_count:
-            return anchors.union(survivors.select("id"))
-        peeled = attach_to_ends(remaining, survivors)
+        standing = supports.groupBy(F.col("target").alias("node")).count().where(F.col("count") >= k)
         for _ in range(_PEELS_PER_SAVE):
-            peeled = _peel(peeled, hub_degree)
-        previous, remaining = remaining, materialize(peeled.select("source", "target"))
+            standing = send_along(supports, standing).count().where(F.col("count") >= k)
+        standing, counted = materialize_measuring(standing, zero_if_null(F.sum("count")))
+        survivors, previous = standing.select(F.col("node").alias("id")), supports
+        supports, left = materialize_counting(induced_links(supports, survivors))
         release(previous)
-        degrees = remaining.groupBy(F.col("source").alias("id")).count()
-        nodes = survivors.join(degrees, "id", "left").select(
-            "id", "need", zero_if_null("count").alias("degree")
-        )
-        node_count = survivor_count
-
-
-def _peel(links: DataFrame, hub_degree: int) -> DataFrame:
-    """Drop the links of sources with too few, and turn the rest round so their targets are next.
-
-    This takes one shuffle and no join. A hub's links would overload the window, so they stay spread
-    out and pass; hubs are checked by the aggregation between saves.
-    """
-    is_hub = F.col("source_degree") > hub_degree
-    left = F.count("*").over(Window.partitionBy("source", F.when(is_hub, F.col("target"))))
-    kept = links.withColumn("left", left).where(is_hub | (F.col("left") >= F.col("source_need")))
-    return kept.select(
-        *(
-            F.col(f"{end}{detail}").alias(f"{opposite}{detail}")
-            for end, opposite in (("target", "source"), ("source", "target"))
-            for detail in ("", "_need", "_degree")
-        )
-    )
+        if left == counted:
+            return anchors.union(survivors)

@@ -3,58 +3,57 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.algorithms.numbering import number_links, number_nodes
-from citeloom.functions.hilbert import curve_cell, curve_index
+from citeloom.algorithms.communities import nested_groups
+from citeloom.algorithms.steps import send_along
+from citeloom.functions.hilbert import curve_cell
 from citeloom.operators.graph import Graph, symmetrize_links
-from citeloom.operators.joins import lookup_join
+from citeloom.operators.joins import attach_to_ends
 from citeloom.operators.ranking import with_sort_position
 from citeloom.sources.scratch import materialize
 
 # Coordinates are whole numbers of this many bits, so sums are exact and layouts repeat exactly.
 _BITS = 24
 _AXES = ("x", "y")
+# The share of the way to its neighbours' centre that a node moves in one step.
+_PULL = 0.35
 
 
-def layout(graph: Graph, gather_steps: int = 8, settle_steps: int = 2) -> DataFrame:
+def layout(graph: Graph, settle_steps: int = 2) -> DataFrame:
     """Each node's `x` and `y` in the unit square, linked nodes close and clusters apart.
 
-    Nodes start at hashed positions and are pulled to their neighbours until each cluster has
-    gathered. Repulsion between all pairs is replaced by one sort: nodes are ordered along a Hilbert
-    curve and dealt out evenly along it, which gives each cluster a compact area that fits its size.
-    A few gentler pulls then open gaps between the clusters.
+    Repulsion between all pairs is replaced by one sort. Nodes are ordered by the nested groups that
+    they belong to and dealt out evenly along a Hilbert curve, which gives every group a compact area
+    that fits its size. A few pulls along the links within each cluster then open gaps between them.
     """
-    numbers = number_nodes(graph.nodes.select("id"))
-    links = symmetrize_links(number_links(graph.links.select("source", "target"), numbers))
-    springs = materialize(links.union(numbers.select("node", "node")))
-    hashed = (F.pmod(F.xxhash64("id", F.lit(axis)), F.lit(2**_BITS)).alias(axis) for axis in _AXES)
-
-    positions = numbers.select("node", *hashed)
-    for _ in range(gather_steps):
-        positions = _pull(positions, springs, inertia=0.0)
-    positions = _spread(positions, numbers.count())
+    ends = ("source", "target")
+    links = materialize(
+        graph.links.where(F.col("source") != F.col("target"))
+        .groupBy(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
+        .agg(F.count("*").alias("weight"))
+    )
+    paths = graph.nodes.select("id").join(nested_groups(links), "id", "left")
+    nodes = materialize(
+        with_sort_position(paths, ["path", "id"]).select(
+            "id", F.col("sort_position").alias("node"), F.get("path", 0).alias("cluster")
+        )
+    )
+    spacing = 4**_BITS // max(nodes.count(), 1)
+    cell = curve_cell(F.col("node") * spacing - spacing // 2, _BITS)
+    positions = nodes.select("node", cell.alias("cell")).select("node", "cell.x", "cell.y")
+
+    inner = attach_to_ends(links, nodes).where(F.col("source_cluster") == F.col("target_cluster"))
+    springs = symmetrize_links(inner.select("source_node", "target_node").toDF(*ends))
+    springs = materialize(springs.union(nodes.select("node", "node")))
     for _ in range(settle_steps):
-        positions = _pull(positions, springs, inertia=0.5)
+        positions = _pull(positions, springs)
     scaled = ((F.col(axis) / 2**_BITS).alias(axis) for axis in _AXES)
-    return numbers.join(positions, "node").select("id", *scaled)
+    return nodes.join(positions, "node").select("id", *scaled)
 
 
-def _pull(positions: DataFrame, springs: DataFrame, inertia: float) -> DataFrame:
+def _pull(positions: DataFrame, springs: DataFrame) -> DataFrame:
     """Move each node towards the centre of itself and its neighbours."""
-    is_own = F.col("source") == F.col("target")
-    moved = (
-        inertia * F.max(F.when(is_own, F.col(axis))) + (1 - inertia) * F.sum(axis) / F.count("*")
-        for axis in _AXES
-    )
-    return (
-        lookup_join(springs, positions.withColumnRenamed("node", "target"), "target")
-        .groupBy(F.col("source").alias("node"))
-        .agg(*(value.cast("bigint").alias(axis) for axis, value in zip(_AXES, moved)))
-    )
-
-
-def _spread(positions: DataFrame, node_count: int) -> DataFrame:
-    indexed = positions.select("node", curve_index(F.col("x"), F.col("y"), _BITS).alias("index"))
-    ranked = with_sort_position(indexed, ["index", "node"])
-    spacing = 4**_BITS // max(node_count, 1)
-    cell = curve_cell(F.col("sort_position") * spacing - spacing // 2, _BITS)
-    return ranked.select("node", cell.alias("cell")).select("node", "cell.x", "cell.y")
+    moved = []
+    for axis in _AXES:
+        own = F.max(F.when(F.col("source") == F.col("target"), F.col(axis)))
+        moved.append((own + _PULL * (F.sum(axis) / F.count("*") - own)).cast("bigint").alias(axis))
+    return send_along(springs, positions).agg(*moved)

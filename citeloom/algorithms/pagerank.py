@@ -1,38 +1,52 @@
-"""PageRank by power iteration."""
+"""PageRank by power iteration, with the dangling nodes lumped (Ipsen and Selee, 2007)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.algorithms.numbering import number_links, number_nodes
+from citeloom.algorithms.steps import number_links, number_nodes, send_along
 from citeloom.operators.graph import Graph
-from citeloom.operators.joins import lookup_join
-from citeloom.sources.scratch import materialize, materialize_measuring, release
+from citeloom.operators.joins import attach_to_ends
+from citeloom.sources.scratch import materialize, materialize_counting, release
+
+_STEPS_PER_SAVE = 10
+_POOL = -1
 
 
 def pagerank(graph: Graph, iterations: int, damping: float) -> DataFrame:
-    """Each node's `score` after a fixed number of iterations over distinct links. Scores sum to 1.
+    """Each node's `score` after a fixed number of iterations. Scores sum to 1.
 
-    A node without outgoing links shares its score among all nodes. That share and the random jump
-    are the same for everyone, so they are kept as one number, and only what flows along links is
-    kept as a table.
+    Repeated links count once and loops not at all. A dangling node, one without outgoing links,
+    shares its score among all nodes. An extra node, the pool, holds the sum of the dangling scores
+    and links to everyone, so an iteration is one join and one aggregation, with no global sum.
     """
     numbers = number_nodes(graph.nodes.select("id"))
-    links = materialize(number_links(graph.links.select("source", "target"), numbers))
-    shares = links.groupBy("source").agg((damping / F.count("*")).alias("share"))
-    links = materialize(lookup_join(links, shares, "source"))
+    links = number_links(graph.links.select("source", "target"), numbers)
+    links = materialize(links.where(F.col("source") != F.col("target")).distinct())
+    fans, linking_count = materialize_counting(links.groupBy("source").count().toDF("id", "fan"))
     node_count = max(numbers.count(), 1)
 
-    base, received = 1 / node_count, numbers.select("node", F.lit(0.0).alias("flow")).limit(0)
-    for _ in range(iterations):
-        score = F.lit(base) + F.coalesce("flow", F.lit(0.0))
-        flows = (
-            links.join(received.withColumnRenamed("node", "source"), "source", "left")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(score * F.col("share")).alias("flow"))
+    from_pool = F.col("source") == _POOL
+    pooled = links.union(numbers.select(F.lit(_POOL), "node"))
+    # Whatever reaches a dangling node is entered in the pool as well.
+    receivers = F.when(F.isnull("target_fan"), F.array("target", F.lit(_POOL)))
+    transitions = materialize(
+        attach_to_ends(pooled, fans, "left").select(
+            "source",
+            F.explode(receivers.otherwise(F.array("target"))).alias("target"),
+            (damping / F.when(from_pool, node_count).otherwise(F.col("source_fan"))).alias("share"),
+            F.when(from_pool, (1 - damping) / node_count).otherwise(0.0).alias("jump"),
         )
-        previous = received
-        received, total = materialize_measuring(flows, F.sum("flow"))
-        release(previous)
-        base = (1 - (total or 0.0)) / node_count
-    score = F.lit(base) + F.coalesce("flow", F.lit(0.0))
-    return numbers.join(received, "node", "left").select("id", score.alias("score"))
+    )
+
+    pool = numbers.sparkSession.range(_POOL, _POOL + 1, numPartitions=1)
+    scores = numbers.select("node", F.lit(1 / node_count).alias("score")).union(
+        pool.withColumn("score", F.lit(1 - linking_count / node_count))
+    )
+    received, saved = F.sum(F.col("score") * F.col("share") + F.col("jump")), scores
+    for step in range(1, iterations + 1):
+        scores = send_along(transitions, scores).agg(received.alias("score"))
+        if step % _STEPS_PER_SAVE == 0:
+            scores = materialize(scores)
+            release(saved)
+            saved = scores
+    return numbers.join(scores, "node").select("id", "score")

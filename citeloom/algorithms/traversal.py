@@ -5,32 +5,45 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeloom.algorithms.steps import number_links, number_nodes, send_along
+from citeloom.operators.graph import Graph
+from citeloom.operators.joins import lookup_join
 from citeloom.operators.rows import union_all
-from citeloom.sources.scratch import materialize, materialize_counting
+from citeloom.sources.scratch import materialize, materialize_measuring, release
 
-# Levels are kept as separate tables, and merged once there are this many, to keep plans small.
-_MAX_LOOSE_LEVELS = 16
+_LEVELS_PER_SAVE = 6
 
 
-def hops_from_seeds(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Every node that directed links lead to from the distinct seeds, at any depth.
+def hops_from_seeds(graph: Graph, seeds: DataFrame) -> DataFrame:
+    """Every node that directed links lead to from a seed node, at any depth.
 
     `hops` is the least number of links from a seed, and `nearest_seed` the smallest seed at that
-    distance. Each step expands only the nodes that the step before found.
+    distance. After every few levels the links into reached nodes are dropped, so the work shrinks.
     """
-    start = seeds.select("id", F.lit(0).alias("hops"), F.col("id").alias("nearest_seed"))
-    frontier = materialize(start)
-    levels = [frontier]
-    for hops in count(1):
-        reached = (
-            links.join(frontier.withColumnRenamed("id", "source"), "source")
-            .groupBy(F.col("target").alias("id"))
-            .agg(F.lit(hops).alias("hops"), F.min("nearest_seed").alias("nearest_seed"))
-        )
-        frontier, found = materialize_counting(reached.join(union_all(levels), "id", "left_anti"))
-        if not found:
+    numbers = number_nodes(graph.nodes.select("id"))
+    links = number_links(graph.links.select("source", "target"), numbers)
+    remaining = links.union(numbers.select("node", "node")).distinct()
+    start = numbers.join(seeds, "id", "left_semi")
+    found = [materialize(start.select("node", F.lit(0).alias("hops"), F.col("node").alias("seed")))]
+    for depth in count(_LEVELS_PER_SAVE, _LEVELS_PER_SAVE):
+        reached, previous = found[-1], remaining
+        entered = reached.select(F.col("node").alias("target"))
+        remaining = materialize(remaining.join(entered, "target", "left_anti"))
+        release(previous)
+        for _ in range(_LEVELS_PER_SAVE):
+            reached = _advance(reached, remaining)
+        reached, deepest = materialize_measuring(reached, F.max("hops"))
+        found.append(reached)
+        if deepest != depth:
             break
-        if len(levels) == _MAX_LOOSE_LEVELS:
-            levels = [materialize(union_all(levels))]
-        levels.append(frontier)
-    return union_all(levels)
+    named = lookup_join(union_all(found), numbers.toDF("nearest_seed", "seed"), "seed")
+    return named.join(numbers, "node").select("id", "hops", "nearest_seed")
+
+
+def _advance(reached: DataFrame, links: DataFrame) -> DataFrame:
+    """A reached node hears from itself and keeps its state. All who reach a new one are equally far."""
+    is_own = F.col("source") == F.col("target")
+    return send_along(links, reached).agg(
+        F.coalesce(F.min(F.when(is_own, F.col("hops"))), F.min("hops") + 1).alias("hops"),
+        F.coalesce(F.min(F.when(is_own, F.col("seed"))), F.min("seed")).alias("seed"),
+    )

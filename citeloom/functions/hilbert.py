@@ -9,37 +9,17 @@ _QUADRANTS = [[0, 1, 3, 2], [0, 2, 3, 1], [3, 2, 0, 1], [3, 1, 0, 2]]
 _ORIENTATIONS = [[1, 0, 0, 3], [0, 1, 1, 2], [3, 2, 2, 1], [2, 3, 3, 0]]
 
 
-def curve_index(x: Column, y: Column, bits: int) -> Column:
-    """How far along the curve a cell lies, on a grid with 2**bits cells to a side."""
-
-    def descend(state: Column, level: Column) -> Column:
-        quadrant = 2 * F.getbit(x, level) + F.getbit(y, level)
-        step = F.array_position(F.lit(_QUADRANTS)[state.orientation], quadrant) - 1
-        return _state(_turn(state, step), index=4 * state["index"] + step)
-
-    return F.aggregate(_levels(bits), _state(F.lit(0), index=F.lit(0)), descend)["index"]
-
-
 def curve_cell(index: Column, bits: int) -> Column:
-    """The cell at an index along the curve, as a struct with `x` and `y`."""
+    """The cell at an index along the curve, as `x` and `y` on a grid with 2**bits to a side."""
 
-    def descend(state: Column, level: Column) -> Column:
+    def descend(cell: Column, level: Column) -> Column:
         step = 2 * F.getbit(index, 2 * level + 1) + F.getbit(index, 2 * level)
-        quadrant = F.lit(_QUADRANTS)[state.orientation][step]
-        x, y = 2 * state.x + F.shiftright(quadrant, 1), 2 * state.y + quadrant % 2
-        return _state(_turn(state, step), x=x, y=y)
-
-    return F.aggregate(_levels(bits), _state(F.lit(0), x=F.lit(0), y=F.lit(0)), descend)
-
-
-def _levels(bits: int) -> Column:
-    return F.sequence(F.lit(bits - 1), F.lit(0))
-
-
-def _turn(state: Column, step: Column) -> Column:
-    return F.lit(_ORIENTATIONS)[state.orientation][step]
-
-
-def _state(orientation: Column, **numbers: Column) -> Column:
-    fields = (number.cast("bigint").alias(name) for name, number in numbers.items())
-    return F.struct(orientation.alias("orientation"), *fields)
+        quadrant = F.lit(_QUADRANTS)[cell.orientation][step]
+        return F.struct(
+            (2 * cell.x + F.shiftright(quadrant, 1)).alias("x"),
+            (2 * cell.y + quadrant % 2).alias("y"),
+            F.lit(_ORIENTATIONS)[cell.orientation][step].alias("orientation"),
+        )
+
+    whole_grid = F.struct(*(F.lit(0).alias(name) for name in ("x", "y", "orientation")))
+    return F.aggregate(F.sequence(F.lit(bits - 1), F.lit(0)), whole_grid, descend)

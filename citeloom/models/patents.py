@@ -1,34 +1,46 @@
 """The chance that patents cite a paper, by logistic regression."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_COUNTS = ("cited_by_count", "reference_count", "citation_count", "team_size", "institution_count")
-FEATURE_COLUMNS = ("year", "doctype", *_COUNTS)
+_CITATION_COUNTS = ("citation_count", "cited_by_count")
+_OTHER_COUNTS = ("reference_count", "team_size", "institution_count")
+FEATURE_COLUMNS = ("year", "doctype", *_CITATION_COUNTS, *_OTHER_COUNTS)
 
-# Document types are hashed into this many indicators, so unseen ones need no special care.
-_DOCTYPE_SLOTS = 32
+# The commonest document types each get a feature. All others share the intercept.
+_DOCTYPE_FEATURES = 16
+# The pull of the weights towards zero, in papers, so that it fades as the training set grows.
+_PRIOR_STRENGTH = 10
 
 
 def with_probability(papers: DataFrame, training_label: Column) -> DataFrame:
-    """Add each paper's `probability`, learned from the papers whose training label is not null."""
-    examples = papers.withColumns({"features": _features(), "label": training_label.cast("double")})
-    training = examples.where(F.isnotnull("label"))
-    share = training.agg(F.avg("label")).first()[0]
+    """Add each paper's `probability`, learned from the papers whose training label is not null.
+
+    A missing measure is taken to be the training mean. The fitted model is applied as a plain
+    expression, which Spark compiles into the scan.
+    """
+    training = papers.withColumn("label", training_label.cast("double")).where(F.isnotnull("label"))
+    measures = _measures()
+    count, share, *means = training.agg(F.count("*"), F.avg("label"), *map(F.avg, measures)).first()
     if share in (None, 0.0, 1.0):
         return papers.withColumn("probability", F.lit(share or 0.0))
-    model = LogisticRegression(regParam=0.001, tol=1e-4, maxIter=30).fit(training)
-    probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(examples).select(*papers.columns, probability.alias("probability"))
-
-
-def _features() -> Column:
-    """Log counts and the year, each with a flag for a missing value, and the document type."""
-    values = [F.log1p(F.greatest(name, F.lit(0))) for name in _COUNTS]
-    values.append(F.coalesce(F.col("year") - 2015.0, F.lit(0.0)))
-    missing = [F.isnull(name).cast("double") for name in (*_COUNTS, "year")]
-    slot = F.pmod(F.xxhash64("doctype"), F.lit(_DOCTYPE_SLOTS))
-    doctypes = [(slot == place).cast("double") for place in range(_DOCTYPE_SLOTS)]
-    return array_to_vector(F.array(*values, *missing, *doctypes))
+
+    by_frequency = training.groupBy("doctype").count().orderBy(F.desc("count"), "doctype")
+    features = [F.coalesce(measure, F.lit(mean or 0.0)) for measure, mean in zip(measures, means)]
+    for doctype, _ in by_frequency.take(_DOCTYPE_FEATURES):
+        features.append(F.col("doctype").eqNullSafe(doctype).cast("double"))
+    examples = training.select("label", array_to_vector(F.array(*features)).alias("features"))
+    model = LogisticRegression(regParam=_PRIOR_STRENGTH / count, tol=1e-3).fit(examples)
+
+    weights = model.coefficients.toArray().tolist()
+    terms = (weight * feature for weight, feature in zip(weights, features))
+    return papers.withColumn("probability", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
+
+
+def _measures() -> list[Column]:
+    """The year and the log counts. The two citation counts stand in for each other."""
+    counts = [F.coalesce(*_CITATION_COUNTS), F.coalesce(*reversed(_CITATION_COUNTS))]
+    counts += map(F.col, _OTHER_COUNTS)
+    return [F.col("year"), *map(F.log1p, counts)]

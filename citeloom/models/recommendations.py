@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.algorithms.numbering import number_links, number_nodes
+from citeloom.algorithms.steps import number_links, number_nodes
 from citeloom.operators.graph import count_link_ends, symmetrize_links
 from citeloom.operators.joins import attach_to_ends, lookup_join
 from citeloom.operators.ranking import top_per_group, with_sort_position

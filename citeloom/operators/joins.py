@@ -12,7 +12,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     aggregated by the key would be joined in place and lose that, so its key is derived anew.
     """
     is_text = dict(lookup.dtypes)[key] == "string"
-    same_key = F.concat(key, F.lit("")) if is_text else F.col(key) + 0
+    same_key = F.concat(key, F.lit("")) if is_text else F.col(key).bitwiseXOR(0)
     return rows.join(lookup.withColumn(key, same_key), key, how)
 
 

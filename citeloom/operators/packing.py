@@ -77,11 +77,11 @@ def _pack(rows: DataFrame, template: bytes, max_bytes: int) -> DataFrame:
 
 def _filler(template: bytes, max_bytes: int) -> Callable[[Batches], Batches]:
     """The task that fills documents. It is self-contained, so executors need only PySpark."""
-    # Every item is counted with a comma. The last record has none, which pays for the line break.
-    room = max_bytes - len(template % {b"shared": b"", b"records": b""})
+    room = max_bytes - len(template % {b"shared": b"", b"records": b""} + b"\n")
 
     def running_bytes(items: pa.Array) -> np.ndarray:
-        return np.cumsum(pc.binary_length(items).to_numpy() + 1, dtype=np.int64)
+        """The size of the first one, two and so on items, with commas between them."""
+        return np.cumsum(pc.binary_length(items).to_numpy() + 1, dtype=np.int64) - 1
 
     def fitting(sizes: np.ndarray) -> int:
         return int(np.searchsorted(sizes, room, side="right"))

@@ -1,7 +1,6 @@
 """The structure of the whole citation graph, beyond any one cohort."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from citeloom.algorithms import overlap
 from citeloom.algorithms.components import connected_components
@@ -9,35 +8,27 @@ from citeloom.algorithms.pagerank import pagerank
 from citeloom.algorithms.traversal import hops_from_seeds
 from citeloom.operators.citations import as_links, distinct_citations, paper_nodes
 from citeloom.operators.graph import Graph, clicked_nodes
-from citeloom.operators.joins import keep_listed
 from citeloom.sources.corpus import Corpus
 from citeloom.sources.scratch import materialize
 
 
 def citation_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the clusters of papers that citations connect, in either direction."""
-    corpus = Corpus(spark, data_dir)
-    return connected_components(Graph(_all_papers(corpus), as_links(corpus.citation_ends())))
+    return connected_components(_whole_graph(Corpus(spark, data_dir)))
 
 
 def citation_pagerank(
     spark: SparkSession, data_dir: str, *, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """Score every paper's influence by PageRank, as another way to rank an overview."""
-    corpus = Corpus(spark, data_dir)
-    graph = Graph(_all_papers(corpus), distinct_citations(corpus.citation_ends()))
-    return pagerank(graph, iterations, damping)
+    return pagerank(_whole_graph(Corpus(spark, data_dir)), iterations, damping)
 
 
 def citation_expansion_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow references from the clicked papers as far as they lead, and give the distances."""
     corpus = Corpus(spark, data_dir)
-    papers = _all_papers(corpus)
-    seeds = keep_listed(clicked_nodes(corpus.read("graph_requests"), "paper"), papers, "id")
-    # A search that starts at known papers and enters only known papers never leaves from another.
-    known_targets = papers.select(F.col("id").alias("target"))
-    links = keep_listed(as_links(corpus.citation_ends()), known_targets, "target")
-    return hops_from_seeds(materialize(links), seeds)
+    seeds = clicked_nodes(corpus.read("graph_requests"), "paper")
+    return hops_from_seeds(_whole_graph(corpus), seeds)
 
 
 def co_citation_links(spark: SparkSession, data_dir: str, *, min_shared: int = 3) -> DataFrame:
@@ -54,5 +45,6 @@ def similar_papers_by_references(
     return overlap.similar_reference_lists(citations, min_references, min_similarity)
 
 
-def _all_papers(corpus: Corpus) -> DataFrame:
-    return paper_nodes(corpus.read("papers", "paperid"))
+def _whole_graph(corpus: Corpus) -> Graph:
+    """All papers and all references. The algorithms ignore a link whose end is no node."""
+    return Graph(paper_nodes(corpus.read("papers", "paperid")), as_links(corpus.citation_ends()))

@@ -10,7 +10,6 @@ from citeloom.algorithms.components import connected_components
 from citeloom.algorithms.cores import k_core
 from citeloom.operators import teams
 from citeloom.operators.graph import Graph, clicked_nodes, count_link_ends, induced_links
-from citeloom.operators.joins import lookup_join
 from citeloom.plans.coauthor_networks import read_teams
 from citeloom.sources.corpus import Corpus
 from citeloom.sources.scratch import materialize, materialize_all
@@ -41,13 +40,8 @@ def coauthor_components(
     authors = count_link_ends(teams.team_pairs(kept).distinct(), "degree")
     # A star connects a team as well as all its pairs do.
     stars = kept.select(F.get("members", 0).alias("source"), F.explode("members").alias("target"))
-    members = connected_components(Graph(authors, stars))
-    link_counts = members.groupBy("component_id").agg(
-        F.shiftright(F.sum("degree"), 1).alias("component_links")
-    )
-    return lookup_join(members, link_counts, "component_id").select(
-        "id", "component_id", "component_size", "component_links"
-    )
+    link_count = F.shiftright(F.sum("degree"), 1).alias("component_links")
+    return connected_components(Graph(authors, stars), link_count).drop("degree")
 
 
 def coauthor_dense_core(

@@ -49,10 +49,11 @@ def institution_papers(
 ) -> DataFrame:
     """List the papers that have an author at an institution.
 
-    Saves the ids as `institution_papers.csv`.
+    Saves the ids as `institution_papers.csv`. Rows without an id give one null row in the result,
+    which is not saved.
     """
     ids = materialize(_papers_of_institution(Corpus(spark, data_dir), institution_id))
-    sink_csv(ids, f"{output_folder(spark, output_dir, 'institution')}/institution_papers.csv")
+    _save_institution_list(ids, output_folder(spark, output_dir, "institution"))
     return ids
 
 
@@ -73,8 +74,7 @@ def field_cohort(
     corpus, folder = Corpus(spark, data_dir), output_folder(spark, output_dir, "cohort")
     paper_fields = corpus.read("paperfields")
     if ids_path is None:
-        ids_path = f"{folder}/institution_papers.csv"
-        sink_csv(_papers_of_institution(corpus, institution_id), ids_path)
+        ids_path = _save_institution_list(_papers_of_institution(corpus, institution_id), folder)
     ids = corpus.cohort_ids(ids_path)
     cohort = materialize(cohorts.papers_in_field(paper_fields, ids, field_id))
     sink_csv(cohort, f"{folder}/cohort.csv")
@@ -152,3 +152,9 @@ def paper_detail_records(
 
 def _papers_of_institution(corpus: Corpus, institution_id: str) -> DataFrame:
     return cohorts.papers_of_institution(corpus.paper_institutions(), institution_id)
+
+
+def _save_institution_list(ids: DataFrame, folder: str) -> str:
+    path = f"{folder}/institution_papers.csv"
+    sink_csv(drop_incomplete(ids), path)
+    return path

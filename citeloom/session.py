@@ -12,8 +12,12 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting when every partition is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Parquet unpacks to several times its size, which the choice of a broadcast must allow for.
+    "spark.sql.sources.fileCompressionFactor": "3",
     # Many stages expand their input (teams into pairs), so even small ones deserve several tasks.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Let the identical stages of an iteration share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
@@ -39,6 +43,9 @@ def apply_defaults(spark: SparkSession) -> None:
     settings = dict(SQL_DEFAULTS)
     if is_local(spark):
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    if spark.sparkContext.uiWebUrl is None:
+        # Without the web page nobody reads the long plan text that every stage would render.
+        settings["spark.sql.ui.explainMode"] = "simple"
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -21,7 +21,12 @@ _JSON_ARRAY_BYTES = 16 * 2**20
 
 
 def sink_csv(frame: DataFrame, path: str) -> None:
-    """UTF-8 CSV with a header and doubled quotes. Null is an empty cell, empty text is `""`."""
+    """UTF-8 CSV with a header and doubled quotes. Null is an empty cell, empty text a quoted one.
+
+    In a table of one column null is quoted too, because a blank line would lose the row.
+    """
+    if len(frame.columns) == 1:
+        frame = frame.select(F.coalesce(frame[0].cast("string"), F.lit(""))).toDF(*frame.columns)
     frame.write.csv(
         path,
         mode="overwrite",
