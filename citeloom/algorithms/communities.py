@@ -72,7 +72,7 @@ class _Search:
 
     def __init__(self, links: DataFrame):
         volumes = link_ends(links, "weight").groupBy("id").agg(F.sum("weight").alias("volume"))
-        self.nodes = number_nodes(volumes)
+        self.nodes = number_nodes(volumes.orderBy("id"))
         self.links, weight = materialize_measuring(number_links(links, self.nodes), F.sum("weight"))
         self.total_volume = 2.0 * (weight or 1)
         self._turns = count()

@@ -1,5 +1,7 @@
 """The k-core: the largest set of nodes in which each has at least k neighbours."""
 
+from itertools import chain, repeat
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from citeloom.operators.graph import induced_links, symmetrize_links
 from citeloom.operators.joins import attach_to_ends
 from citeloom.sources.scratch import materialize, materialize_counting, materialize_measuring, release
 
-_PEELS_PER_SAVE = 7
+# Most nodes fall at once, so the first save comes early, and later ones ever less often.
+_PEELS_PER_SAVE = (2, 6, 12)
 
 
 def k_core(links: DataFrame, k: int, anchors: DataFrame) -> DataFrame:
@@ -24,13 +27,14 @@ def k_core(links: DataFrame, k: int, anchors: DataFrame) -> DataFrame:
     supports = materialize(
         marked.where(F.isnull("target_anchor")).select(supporter.alias("source"), "target")
     )
-    while True:
+    for peels in chain(_PEELS_PER_SAVE, repeat(_PEELS_PER_SAVE[-1])):
         standing = supports.groupBy(F.col("target").alias("node")).count().where(F.col("count") >= k)
-        for _ in range(_PEELS_PER_SAVE):
+        for _ in range(peels):
             standing = send_along(supports, standing).count().where(F.col("count") >= k)
         standing, counted = materialize_measuring(standing, zero_if_null(F.sum("count")))
         survivors, previous = standing.select(F.col("node").alias("id")), supports
         supports, left = materialize_counting(induced_links(supports, survivors))
         release(previous)
         if left == counted:
-            return anchors.union(survivors)
+            break
+    return anchors.union(survivors)

@@ -7,7 +7,6 @@ from citeloom.algorithms.communities import nested_groups
 from citeloom.algorithms.steps import send_along
 from citeloom.functions.hilbert import curve_cell
 from citeloom.operators.graph import Graph, symmetrize_links
-from citeloom.operators.joins import attach_to_ends
 from citeloom.operators.ranking import with_sort_position
 from citeloom.sources.scratch import materialize
 
@@ -22,8 +21,8 @@ def layout(graph: Graph, settle_steps: int = 2) -> DataFrame:
     """Each node's `x` and `y` in the unit square, linked nodes close and clusters apart.
 
     Repulsion between all pairs is replaced by one sort. Nodes are ordered by the nested groups that
-    they belong to and dealt out evenly along a Hilbert curve, which gives every group a compact area
-    that fits its size. A few pulls along the links within each cluster then open gaps between them.
+    they belong to and dealt out evenly along a Hilbert curve, which gives every group a compact
+    area that fits its size. A few pulls along the links then open gaps between the groups.
     """
     ends = ("source", "target")
     links = materialize(
@@ -32,22 +31,16 @@ def layout(graph: Graph, settle_steps: int = 2) -> DataFrame:
         .agg(F.count("*").alias("weight"))
     )
     paths = graph.nodes.select("id").join(nested_groups(links), "id", "left")
-    nodes = materialize(
-        with_sort_position(paths, ["path", "id"]).select(
-            "id", F.col("sort_position").alias("node"), F.get("path", 0).alias("cluster")
-        )
-    )
-    spacing = 4**_BITS // max(nodes.count(), 1)
-    cell = curve_cell(F.col("node") * spacing - spacing // 2, _BITS)
-    positions = nodes.select("node", cell.alias("cell")).select("node", "cell.x", "cell.y")
+    ranked = with_sort_position(paths, ["path", "id"])
+    spacing = 4**_BITS // max(graph.nodes.count(), 1)
+    cell = curve_cell(F.col("sort_position") * spacing - spacing // 2, _BITS)
+    positions = ranked.withColumn("cell", cell).select(F.col("id").alias("node"), "cell.*")
 
-    inner = attach_to_ends(links, nodes).where(F.col("source_cluster") == F.col("target_cluster"))
-    springs = symmetrize_links(inner.select("source_node", "target_node").toDF(*ends))
-    springs = materialize(springs.union(nodes.select("node", "node")))
+    springs = symmetrize_links(links).union(graph.nodes.select("id", "id"))
     for _ in range(settle_steps):
         positions = _pull(positions, springs)
     scaled = ((F.col(axis) / 2**_BITS).alias(axis) for axis in _AXES)
-    return nodes.join(positions, "node").select("id", *scaled)
+    return positions.select(F.col("node").alias("id"), *scaled)
 
 
 def _pull(positions: DataFrame, springs: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ elements ordered last, those produce no pairs at all.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citeloom.operators.impact import shared_members
+from citeloom.operators.graph import shared_members
 from citeloom.operators.joins import attach_to_ends, lookup_join, tiled_join
 from citeloom.operators.ranking import top_per_group
 from citeloom.operators.rows import union_all
@@ -77,7 +77,7 @@ def similar_reference_lists(
         )
         .distinct()
     )
-    references = citations.select(F.col("source").alias("paperid"), F.col("target").alias("cited"))
+    references = citations.select(F.col("source").alias("id"), F.col("target").alias("cited"))
     shared = F.col("shared_references")
     return (
         shared_members(candidates, references, "cited")
@@ -104,7 +104,7 @@ def _add_long_lists(pairs: DataFrame, entries: DataFrame, min_shared: int, tile:
         .select(F.col("left.target").alias("source"), "right.target", F.lit(0).alias("weight"))
     )
     candidates = materialize(_sum_weights(pairs, only_in_long_lists))
-    citers = entries.select(F.col("target").alias("paperid"), F.col("source").alias("citer"))
+    citers = entries.select(F.col("target").alias("id"), F.col("source").alias("citer"))
     matches = shared_members(candidates.drop("weight"), citers, "citer")
     return _sum_weights(candidates, matches.withColumn("weight", F.lit(1)))
 

@@ -4,16 +4,17 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from citeloom.operators.joins import attach_to_ends, lookup_join
+from citeloom.operators.rows import drop_incomplete
 from citeloom.sources.scratch import materialize
 
 
 def number_nodes(nodes: DataFrame) -> DataFrame:
-    """Add a unique `node` number that ascends with the id. The numbers have gaps.
+    """Add a unique `node` number. The numbers have gaps, and ascend if the nodes are sorted.
 
     Numbers make the many joins of an iteration smaller and faster than text ids would. The table
     is saved, so they cannot change when a task runs again.
     """
-    return materialize(nodes.orderBy("id").withColumn("node", F.monotonically_increasing_id()))
+    return materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
 
 def number_links(links: DataFrame, numbers: DataFrame) -> DataFrame:
@@ -29,6 +30,8 @@ def send_along(links: DataFrame, state: DataFrame) -> GroupedData:
     The state is used once, so several such steps form one chain in which the links are shuffled at
     most once, and only the end of the chain has to be saved.
     """
+    # Spark would add these null tests to all steps but the last, which then could share no shuffle.
+    links = drop_incomplete(links, "source", "target")
     messages = lookup_join(links, state.withColumnRenamed("node", "source"), "source")
     return messages.groupBy(F.col("target").alias("node"))
 

@@ -20,7 +20,7 @@ def hops_from_seeds(graph: Graph, seeds: DataFrame) -> DataFrame:
     `hops` is the least number of links from a seed, and `nearest_seed` the smallest seed at that
     distance. After every few levels the links into reached nodes are dropped, so the work shrinks.
     """
-    numbers = number_nodes(graph.nodes.select("id"))
+    numbers = number_nodes(graph.nodes.select("id").orderBy("id"))
     links = number_links(graph.links.select("source", "target"), numbers)
     remaining = links.union(numbers.select("node", "node")).distinct()
     start = numbers.join(seeds, "id", "left_semi")

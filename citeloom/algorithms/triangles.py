@@ -1,24 +1,25 @@
 """Triangles in a graph that has one link for each unordered pair.
 
-Links are pointed from the end with fewer neighbours to the end with more. Among m links no node
-then points to more than sqrt(2m) others, and a hub to almost none, so the pairs of a hub's
-neighbours are never formed.
+Each link is examined from its less connected end, so the pairs of a hub's neighbours never form.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeloom.algorithms.steps import number_nodes
 from citeloom.functions.numbers import pair_count, zero_if_null
-from citeloom.operators.graph import count_link_ends, symmetrize_links
+from citeloom.operators.graph import count_link_ends, shared_members, symmetrize_links
 from citeloom.operators.joins import attach_to_ends, lookup_join
-from citeloom.sources.scratch import materialize, materialize_all
+from citeloom.sources.scratch import materialize
 
 
 def local_clustering(links: DataFrame) -> DataFrame:
-    """Each linked node's `degree`, `triangle_count` and `clustering` coefficient."""
-    # Numbering the nodes by degree makes "towards the larger number" the direction of a link.
-    by_degree = count_link_ends(links, "degree").orderBy("degree", "id")
-    nodes = materialize(by_degree.withColumn("node", F.monotonically_increasing_id()))
+    """Each linked node's `degree`, `triangle_count` and `clustering` coefficient.
+
+    Nodes are numbered by degree, and each lists only its neighbours with larger numbers. Among m
+    links no list is then longer than sqrt(2m), and a hub's is almost empty.
+    """
+    nodes = number_nodes(count_link_ends(links, "degree").orderBy("degree", "id"))
     ends = ("source_node", "target_node")
     upward = materialize(
         attach_to_ends(links, nodes)
@@ -47,19 +48,7 @@ def local_clustering(links: DataFrame) -> DataFrame:
 
 def ego_networks(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """For each distinct seed, the links with both ends among the seed and its neighbours."""
-    outward = symmetrize_links(links).toDF("seed", "member")
+    outward = symmetrize_links(links).toDF("seed", "id")
     spokes = lookup_join(outward, seeds.toDF("seed"), "seed", "left_semi")
-    circles, degrees = materialize_all(
-        spokes.union(seeds.select("id", "id")), count_link_ends(links, "degree")
-    )
-    source_is_lower = F.col("source_degree") <= F.col("target_degree")
-    pointed = attach_to_ends(links, degrees).select(
-        *links.columns,
-        F.when(source_is_lower, F.col("source")).otherwise(F.col("target")).alias("lower"),
-        F.when(source_is_lower, F.col("target")).otherwise(F.col("source")).alias("upper"),
-    )
-    return (
-        pointed.join(circles.toDF("seed", "lower"), "lower")
-        .join(circles.toDF("seed", "upper"), ["seed", "upper"], "left_semi")
-        .select("seed", *links.columns)
-    )
+    circles = materialize(spokes.union(seeds.select("id", "id")))
+    return shared_members(links, circles, "seed").select("seed", *links.columns)

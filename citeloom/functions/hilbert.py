@@ -1,25 +1,25 @@
 """The Hilbert curve, which visits every cell of a square grid and keeps stretches of it compact."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A square is crossed in one of four orientations. For each: its quadrants (2 * x + y) in the order
-# in which they are visited, and the orientations in which those are crossed.
-_QUADRANTS = [[0, 1, 3, 2], [0, 2, 3, 1], [3, 2, 0, 1], [3, 1, 0, 2]]
-_ORIENTATIONS = [[1, 0, 0, 3], [0, 1, 1, 2], [3, 2, 2, 1], [2, 3, 3, 0]]
-
 
 def curve_cell(index: Column, bits: int) -> Column:
     """The cell at an index along the curve, as `x` and `y` on a grid with 2**bits to a side."""
 
-    def descend(cell: Column, level: Column) -> Column:
-        step = 2 * F.getbit(index, 2 * level + 1) + F.getbit(index, 2 * level)
-        quadrant = F.lit(_QUADRANTS)[cell.orientation][step]
-        return F.struct(
-            (2 * cell.x + F.shiftright(quadrant, 1)).alias("x"),
-            (2 * cell.y + quadrant % 2).alias("y"),
-            F.lit(_ORIENTATIONS)[cell.orientation][step].alias("orientation"),
-        )
+    @F.arrow_udf("x bigint, y bigint")
+    def cells(indexes: pa.Array) -> pa.Array:
+        steps = indexes.to_numpy()
+        x = y = np.zeros_like(steps)
+        for level in range(bits):
+            # Of the four squares that make the next larger one, the first and last are mirrored.
+            side, square = 2**level, (steps >> 2 * level) & 3
+            x, y = (
+                np.choose(square, [y, x, side + x, 2 * side - 1 - y]),
+                np.choose(square, [x, side + y, side + y, side - 1 - x]),
+            )
+        return pa.StructArray.from_arrays([x, y], ["x", "y"])
 
-    whole_grid = F.struct(*(F.lit(0).alias(name) for name in ("x", "y", "orientation")))
-    return F.aggregate(F.sequence(F.lit(bits - 1), F.lit(0)), whole_grid, descend)
+    return cells(index)

@@ -19,7 +19,7 @@ def recommend_links(links: DataFrame, size: int, hub_degree: int = 1000) -> Data
     count only for a pair with no other common neighbour, and then only the smallest. The lists are
     the exact best under this score, ties going to the smaller id.
     """
-    nodes = number_nodes(count_link_ends(links, "degree"))
+    nodes = number_nodes(count_link_ends(links, "degree").orderBy("id"))
     known = materialize(number_links(links.select("source", "target"), nodes))
     degrees = nodes.select(F.col("node").alias("id"), "degree")
     outward = attach_to_ends(symmetrize_links(known), degrees)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from citeloom.operators.graph import Graph, induced_links
 from citeloom.operators.joins import attach_to_ends, keep_listed
 from citeloom.operators.papers import greatest_per_paper
-from citeloom.operators.rows import filter_years, union_all
+from citeloom.operators.rows import drop_incomplete, filter_years, union_all
 from citeloom.sources.scratch import materialize
 
 # What a node tells about its paper, in the network of linked papers and in the one of all papers.
@@ -67,9 +67,30 @@ def citation_network(
     end: int,
     details: Sequence[str] = (),
 ) -> Graph:
-    """The network among a cohort's papers within a range of years. Both tables are saved."""
+    """The network among a cohort's papers within a range of years. The nodes are saved."""
     nodes = materialize(cohort_nodes(papers, ids, start, end, details))
-    return Graph(nodes, materialize(cohort_links(references, nodes, start, end)))
+    return Graph(nodes, cohort_links(references, nodes, start, end))
+
+
+def boundary_counts(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each node's `total_degree` among the nodes, and its links from and to any other paper."""
+    complete = drop_incomplete(links.select("source", "target"))
+    marked = attach_to_ends(complete, nodes.select("id", F.lit(True).alias("inside")), "left")
+    ends = marked.where("source_inside OR target_inside").select(
+        (F.isnull("source_inside") | F.isnull("target_inside")).alias("crosses"),
+        F.posexplode(F.array("source", "target")).alias("is_target", "id"),
+    )
+    crosses, is_cited = F.col("crosses"), F.col("is_target") == 1
+    counts = {
+        "total_degree": F.count_if(~crosses),
+        "outside_citations": F.count_if(crosses & is_cited),
+        "outside_references": F.count_if(crosses & ~is_cited),
+    }
+    counted = ends.groupBy("id").agg(
+        *(count.alias(name) for name, count in counts.items()),
+        (counts["total_degree"] / F.count("*")).alias("visible_share"),
+    )
+    return nodes.join(counted, "id", "left").fillna(0, list(counts))
 
 
 def year_selection_sizes(graph: Graph, selections: DataFrame) -> DataFrame:

@@ -97,3 +97,22 @@ def neighborhood_links(links: DataFrame, seeds: DataFrame) -> DataFrame:
     members = degree_counts(spokes).select("id", (F.col("out_degree") > 0).alias("is_seed"))
     touches_seed = F.col("source_is_seed") | F.col("target_is_seed")
     return attach_to_ends(links, members).select(*links.columns, touches_seed.alias("touches_seed"))
+
+
+def shared_members(links: DataFrame, sets: DataFrame, member: str) -> DataFrame:
+    """One row for each link and each member that the sets of both its ends have.
+
+    `sets` holds distinct `(id, member)`, such as papers and their authors. The smaller set is looked
+    up in the larger, so a paper by thousands of authors is not expanded for each of its citations.
+    """
+    source_is_smaller = F.col("source_count") <= F.col("target_count")
+    oriented = attach_to_ends(links, sets.groupBy("id").count()).select(
+        *links.columns,
+        F.when(source_is_smaller, F.col("source")).otherwise(F.col("target")).alias("smaller"),
+        F.when(source_is_smaller, F.col("target")).otherwise(F.col("source")).alias("larger"),
+    )
+    return (
+        oriented.join(sets.withColumnRenamed("id", "smaller"), "smaller")
+        .join(sets.withColumnRenamed("id", "larger"), ["larger", member], "left_semi")
+        .select(*links.columns, member)
+    )

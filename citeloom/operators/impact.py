@@ -1,10 +1,8 @@
-"""Building blocks of impact measures."""
+"""The h-index: the largest h such that h of an owner's papers have at least h citations each."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citeloom.operators.joins import attach_to_ends
-
 
 def with_h_support(levels: DataFrame, owner: str) -> DataFrame:
     """Add `h_support`, whose greatest value for an owner is the owner's h-index.
@@ -15,23 +13,3 @@ def with_h_support(levels: DataFrame, owner: str) -> DataFrame:
     most_cited_first = Window.partitionBy(owner).orderBy(F.desc("citation_count"))
     support = F.least("citation_count", F.sum("papers").over(most_cited_first))
     return levels.withColumn("h_support", F.greatest(support, F.lit(0)))
-
-
-def shared_members(links: DataFrame, seats: DataFrame, member: str) -> DataFrame:
-    """One row for each link between papers and each member that both papers have.
-
-    `seats` holds distinct `(paperid, member)`. The members of the smaller team are looked up in
-    the larger, so a paper by thousands of authors is not expanded once for every citation.
-    """
-    sizes = seats.groupBy(F.col("paperid").alias("id")).agg(F.count("*").alias("size"))
-    source_is_smaller = F.col("source_size") <= F.col("target_size")
-    oriented = attach_to_ends(links, sizes).select(
-        *links.columns,
-        F.when(source_is_smaller, F.col("source")).otherwise(F.col("target")).alias("smaller"),
-        F.when(source_is_smaller, F.col("target")).otherwise(F.col("source")).alias("larger"),
-    )
-    return (
-        oriented.join(seats.withColumnRenamed("paperid", "smaller"), "smaller")
-        .join(seats.withColumnRenamed("paperid", "larger"), ["larger", member], "left_semi")
-        .select(*links.columns, member)
-    )

@@ -1,10 +1,11 @@
 """Packing records into JSON documents that stay under a byte cap.
 
 What a link adds to a document depends on which nodes the document already holds, which no window
-function can express. So Spark renders, joins and range-partitions the records, and each task
+function can express. So Spark renders, joins and partitions the records, and each task
 fills one document after another from its Arrow batches, holding about one document at a time.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from itertools import chain
 
@@ -17,37 +18,32 @@ from pyspark.sql import functions as F
 from citeloom.functions.records import json_text
 from citeloom.operators.graph import Graph
 from citeloom.operators.joins import attach_to_ends
-from citeloom.operators.ranking import Order
 
 _LINK_DOCUMENT = b'{"nodes":[%(shared)b],"links":[%(records)b]}'
 _NODE_DOCUMENT = b'{"nodes":[%(records)b],"links":[]}'
 _ARRAY_DOCUMENT = b"[%(records)b]"
-_BYTES_PER_TASK = 256 * 2**20
+_BYTES_PER_TASK = 128 * 2**20
+_ROWS_PER_BLOCK = 100_000
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def pack_links(graph: Graph, max_bytes: int, order: Order = ("source", "target")) -> DataFrame:
+def pack_links(graph: Graph, max_bytes: int, bundle: Column | None = None) -> DataFrame:
     """Node-link documents that hold each link once, and each of its ends once per document.
 
     With its closing line break no document exceeds `max_bytes`, unless it holds a single link.
-    Links are taken in `order`; the closer that keeps links with common ends, the fewer nodes repeat.
+    Links with the same `bundle` value, of which there must be few, are packed next to each other,
+    so that the nodes they share repeat less. By default those are the links from one source.
     """
-    link_record = _record(graph.links)
-    total_bytes = graph.links.select(F.sum(F.octet_length(link_record))).first()[0] or 0
-    # Each task leaves its last document partly filled, so it should have at least one to fill.
-    cores = graph.links.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(total_bytes // max_bytes, max(cores, total_bytes // _BYTES_PER_TASK)))
-
-    # The row number lets the range partitioner split a long run of copies of one link.
-    keys = [*order, "_copy"]
-    links = graph.links.withColumn("_copy", F.monotonically_increasing_id())
+    if bundle is None:
+        # Only within a block of rows, so that a source of very many links is still spread out.
+        bundle = F.xxhash64("source", F.floor(F.monotonically_increasing_id() / _ROWS_PER_BLOCK))
     nodes = graph.nodes.select("id", _record(graph.nodes).alias("record"))
     rows = (
-        attach_to_ends(links, nodes)
-        .repartitionByRange(tasks, *keys)
-        .sortWithinPartitions(*keys)
-        .select(link_record, F.array("source_record", "target_record"))
+        attach_to_ends(graph.links.withColumn("_bundle", F.xxhash64(bundle)), nodes)
+        .repartition(_task_count(graph.links, max_bytes), "_bundle")
+        .sortWithinPartitions("_bundle")
+        .select(_record(graph.links), F.array("source_record", "target_record"))
     )
     return _pack(rows, _LINK_DOCUMENT, max_bytes)
 
@@ -62,6 +58,13 @@ def pack_records(frame: DataFrame, max_bytes: int) -> DataFrame:
     return _pack(frame.select(_record(frame), _nothing_shared()), _ARRAY_DOCUMENT, max_bytes)
 
 
+def _task_count(links: DataFrame, max_bytes: int) -> int:
+    """Enough tasks to use the cluster, but no more than can each fill a document."""
+    least_bytes = links.count() * sum(len(f'"{name}":0,') for name in links.columns)
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(math.ceil(least_bytes / max_bytes), max(cores, least_bytes // _BYTES_PER_TASK)))
+
+
 def _record(frame: DataFrame) -> Column:
     return json_text(F.struct(*(f"`{name}`" for name in frame.columns))).cast("binary")
 

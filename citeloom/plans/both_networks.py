@@ -22,7 +22,7 @@ def degree_distributions(
 ) -> DataFrame:
     """Build the degree histograms of the whole citation and co-authorship networks."""
     corpus = Corpus(spark, data_dir)
-    papers = paper_nodes(corpus.read("papers", "paperid"))
+    papers = materialize(paper_nodes(corpus.read("papers", "paperid")))
     cited = attach_degrees(Graph(papers, induced_links(as_links(corpus.citation_ends()), papers)))
     pairs = teams.team_pairs(teams.author_teams(corpus.authorships(), max_authors)).distinct()
     degrees = union_all(
@@ -58,7 +58,8 @@ def network_layout(
 
     def authors() -> DataFrame:
         kept = read_teams(corpus, max_authors)
-        return placed("coauthor", Graph(teams.team_members(kept).distinct(), teams.team_pairs(kept)))
+        members = materialize(teams.team_members(kept).distinct())
+        return placed("coauthor", Graph(members, teams.team_pairs(kept)))
 
     positions = union_all(in_parallel(spark, papers, authors))
     sink_jsonl(positions, f"{output_folder(spark, output_dir, 'layout')}/positions.jsonl")

@@ -14,24 +14,36 @@ from citeloom import defaults
 from citeloom.functions.numbers import zero_if_null
 from citeloom.operators import citations, graph
 from citeloom.operators.graph import Graph
+from citeloom.operators.rows import filter_years
 from citeloom.session import in_parallel
 from citeloom.sources.corpus import Corpus
 from citeloom.sources.scratch import materialize, output_folder
-from citeloom.sources.writers import sink_csv, sink_graph, sink_jsonl
+from citeloom.sources.writers import sink_csv, sink_graph, sink_graph_document, sink_jsonl
 
 
 def read_network(
-    corpus: Corpus, ids: DataFrame, start: int, end: int, details: Sequence[str] = ()
+    corpus: Corpus,
+    ids: DataFrame,
+    start: int,
+    end: int,
+    details: Sequence[str] = (),
+    *,
+    save_links: bool = True,
 ) -> Graph:
-    """The citation network of the listed papers, without degrees. Nodes and links are saved."""
+    """The citation network of the listed papers. A job that reads the links once need not save them."""
     papers = corpus.read("papers", "paperid", "year", *details)
-    return citations.citation_network(papers, corpus.read("paperrefs"), ids, start, end, details)
+    network = citations.citation_network(papers, corpus.read("paperrefs"), ids, start, end, details)
+    return Graph(network.nodes, materialize(network.links)) if save_links else network
 
 
-def export_network(network: Graph, folder: str, *, keep_isolated: bool) -> DataFrame:
+def export_network(
+    network: Graph, folder: str, document_path: str | None = None, *, keep_isolated: bool
+) -> DataFrame:
     """Write a network with degrees as CSV and as JSON records, and return its nodes."""
     nodes = materialize(graph.attach_degrees(network, keep_isolated=keep_isolated).nodes)
     sink_graph(Graph(nodes, network.links), folder, ("csv", "jsonl"))
+    if document_path:
+        sink_graph_document(Graph(nodes, network.links), document_path)
     return nodes
 
 
@@ -42,16 +54,17 @@ def citation_network_connected_nodes(
     start_year: int = defaults.TEN_YEAR_START,
     end_year: int = defaults.TEN_YEAR_END,
     ids_path: str | None = None,
+    document_path: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Build the network of linked papers, and return them with details and degrees.
 
-    Saves nodes and links as CSV and as JSON records.
+    Saves nodes and links as CSV and as JSON records, and as one document at `document_path`.
     """
     corpus, details = Corpus(spark, data_dir), citations.CONNECTED_NODE_DETAILS
     network = read_network(corpus, corpus.cohort_ids(ids_path), start_year, end_year, details)
     folder = output_folder(spark, output_dir, "citation_network")
-    return export_network(network, folder, keep_isolated=False)
+    return export_network(network, folder, document_path, keep_isolated=False)
 
 
 def citation_network_connected_links(
@@ -74,16 +87,17 @@ def citation_network_full_nodes(
     start_year: int = defaults.PUBLISHED_START,
     end_year: int = defaults.PUBLISHED_END,
     ids_path: str | None = None,
+    document_path: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Build the network of all papers, and return them with details and degrees, zeros included.
 
-    Saves nodes and links as CSV and as JSON records.
+    Saves nodes and links as CSV and as JSON records, and as one document at `document_path`.
     """
     corpus, details = Corpus(spark, data_dir), citations.FULL_NODE_DETAILS
     network = read_network(corpus, corpus.cohort_ids(ids_path), start_year, end_year, details)
     folder = output_folder(spark, output_dir, "citation_network")
-    return export_network(network, folder, keep_isolated=True)
+    return export_network(network, folder, document_path, keep_isolated=True)
 
 
 def citation_network_full_links(
@@ -127,10 +141,31 @@ def citation_isolated_nodes(
 ) -> DataFrame:
     """List the papers that neither cite nor are cited inside the network."""
     corpus, details = Corpus(spark, data_dir), ("year", "citation_count", "patent_count")
-    network = read_network(corpus, corpus.cohort_ids(ids_path), start_year, end_year, details)
+    ids = corpus.cohort_ids(ids_path)
+    network = read_network(corpus, ids, start_year, end_year, details, save_links=False)
     return graph.isolated_nodes(network)
 
 
+def citation_network_boundary(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start_year: int = defaults.PUBLISHED_START,
+    end_year: int = defaults.PUBLISHED_END,
+    ids_path: str | None = None,
+) -> DataFrame:
+    """Count each paper's citations and references that the network hides, as they lead outside it.
+
+    This tells an isolated paper that nobody cites from one that is cited only elsewhere.
+    `visible_share` is the part of the paper's link ends that is drawn, null if it has none.
+    """
+    corpus = Corpus(spark, data_dir)
+    papers, ids = corpus.read("papers", "paperid", "year"), corpus.cohort_ids(ids_path)
+    nodes = materialize(citations.cohort_nodes(papers, ids, start_year, end_year))
+    references = citations.as_links(filter_years(corpus.read("paperrefs"), start_year, end_year))
+    return citations.boundary_counts(nodes, references)
+
+
 def citation_neighborhood(
     spark: SparkSession,
     data_dir: str,
@@ -183,7 +218,8 @@ def citation_year_request_sizes(
 ) -> DataFrame:
     """Size the subgraph of every requested year selection, and tell if it is too large to animate."""
     corpus = Corpus(spark, data_dir)
-    network = read_network(corpus, corpus.cohort_ids(ids_path), start_year, end_year, ["year"])
+    ids = corpus.cohort_ids(ids_path)
+    network = read_network(corpus, ids, start_year, end_year, ["year"], save_links=False)
     selections = corpus.read("graph_requests").where(F.col("kind") == "years")
     is_static = F.col("node_count") > max_animated_nodes
     return citations.year_selection_sizes(network, selections).select(

@@ -39,6 +39,21 @@ WITH {PUBLISHED_NETWORK}
 SELECT id, year, citation_count, patent_count FROM nodes WHERE total_degree = 0
 """
 
+CITATION_NETWORK_BOUNDARY = f"""
+WITH {PUBLISHED_NETWORK},
+in_range AS (
+    SELECT citing_paperid AS citing, cited_paperid AS cited FROM paperrefs
+    WHERE year BETWEEN 2019 AND 2024 AND citing IS NOT NULL AND cited IS NOT NULL),
+counts AS (
+    SELECT id, total_degree,
+           (SELECT count(*) FROM in_range WHERE cited = id) - in_degree AS outside_citations,
+           (SELECT count(*) FROM in_range WHERE citing = id) - out_degree AS outside_references
+    FROM nodes)
+SELECT *, total_degree / nullif(total_degree + outside_citations + outside_references, 0)
+              AS visible_share
+FROM counts
+"""
+
 CITATION_NEIGHBORHOOD = f"""
 WITH {TEN_YEAR_NETWORK},
 seeds AS (SELECT node_id FROM graph_requests WHERE kind = 'paper' AND node_id IS NOT NULL),

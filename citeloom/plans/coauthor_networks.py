@@ -5,6 +5,7 @@ null are dropped, and then papers with one author or with more than `max_authors
 """
 
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,13 @@ from citeloom.operators.ranking import with_sort_position
 from citeloom.session import in_parallel
 from citeloom.sources.corpus import Corpus
 from citeloom.sources.scratch import materialize, output_folder
-from citeloom.sources.writers import as_document, sink_document, sink_graph, sink_jsonl
+from citeloom.sources.writers import (
+    as_document,
+    sink_document,
+    sink_graph,
+    sink_graph_document,
+    sink_jsonl,
+)
 
 
 def read_teams(corpus: Corpus, max_authors: int, path: str | None = None) -> DataFrame:
@@ -28,19 +35,20 @@ def read_teams(corpus: Corpus, max_authors: int, path: str | None = None) -> Dat
 
 
 def export_network(
-    authorships: DataFrame, network: Graph, rules: NetworkRules, source_file: str, folder: str
+    network: Graph, summary: DataFrame, source_file: str, folder: str, document_path: str | None = None
 ) -> None:
     """Write `metadata.json`, and `nodes.jsonl` and `links.jsonl` in ranked order."""
     ranked = Graph(
         network.nodes.orderBy(*coauthors.author_order()),
         network.links.orderBy(*coauthors.link_order()),
     )
-    summary = coauthors.network_summary(authorships, network, rules)
-    in_parallel(
-        authorships.sparkSession,
-        partial(sink_graph, ranked, folder),
+    metadata, _ = in_parallel(
+        summary.sparkSession,
         partial(_write_metadata, summary, source_file, folder),
+        partial(sink_graph, ranked, folder),
     )
+    if document_path:
+        sink_graph_document(ranked, document_path, metadata=metadata)
 
 
 def coauthor_network_nodes(
@@ -51,21 +59,23 @@ def coauthor_network_nodes(
     min_shared: int = 1,
     min_papers: int = 1,
     authorships_path: str | None = None,
+    document_path: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Build the network, and return its authors ranked by papers and collaborators.
 
-    Saves `metadata.json`, `nodes.jsonl` and `links.jsonl`.
+    Saves `metadata.json`, `nodes.jsonl` and `links.jsonl`, and all as one at `document_path`.
     """
     corpus, rules = Corpus(spark, data_dir), NetworkRules(max_authors, min_shared, min_papers)
     authorships = corpus.authorships(authorships_path)
     network = coauthors.coauthor_network(authorships, rules)
+    summary = coauthors.network_summary(authorships, network, rules)
     source_file = authorships_path or corpus.path("author_papers")
     folder = output_folder(spark, output_dir, "coauthor_network")
     ranked, _ = in_parallel(
         spark,
         partial(with_sort_position, network.nodes, coauthors.author_order()),
-        partial(export_network, authorships, network, rules, source_file, folder),
+        partial(export_network, network, summary, source_file, folder, document_path),
     )
     return ranked
 
@@ -193,7 +203,7 @@ def new_collaborations_by_year(
     return years.withColumn("cumulative_links", F.sum("new_links").over(Window.orderBy("year")))
 
 
-def _write_metadata(summary: DataFrame, source_file: str, folder: str) -> None:
+def _write_metadata(summary: DataFrame, source_file: str, folder: str) -> dict[str, Any]:
     metadata = {
         "title": "Co-authorship network",
         "description": "Authors, linked by their joint papers. Very large teams are left out.",
@@ -201,3 +211,4 @@ def _write_metadata(summary: DataFrame, source_file: str, folder: str) -> None:
         **as_document(summary),
     }
     sink_document(summary.sparkSession, metadata, f"{folder}/metadata.json")
+    return metadata

@@ -10,6 +10,7 @@ from citeloom.algorithms.components import connected_components
 from citeloom.algorithms.cores import k_core
 from citeloom.operators import teams
 from citeloom.operators.graph import Graph, clicked_nodes, count_link_ends, induced_links
+from citeloom.operators.joins import attach_to_ends
 from citeloom.plans.coauthor_networks import read_teams
 from citeloom.sources.corpus import Corpus
 from citeloom.sources.scratch import materialize, materialize_all
@@ -69,5 +70,23 @@ def coauthor_communities(
     return modularity_communities(_weighted_links(Corpus(spark, data_dir), max_authors))
 
 
+def coauthor_community_bundles(
+    spark: SparkSession, data_dir: str, *, max_authors: int = defaults.MAX_AUTHORS
+) -> DataFrame:
+    """Bundle the links between each two communities into one, for a view of the whole network.
+
+    A community's inner links are a bundle from it to itself. Communities are named as in
+    `coauthor_communities`.
+    """
+    links = _weighted_links(Corpus(spark, data_dir), max_authors)
+    communities = materialize(modularity_communities(links).select("id", "community_id"))
+    ends = ("source_community_id", "target_community_id")
+    return (
+        attach_to_ends(links, communities)
+        .groupBy(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
+        .agg(F.count("*").alias("link_count"), F.sum("weight").alias("weight"))
+    )
+
+
 def _weighted_links(corpus: Corpus, max_authors: int) -> DataFrame:
     return materialize(teams.pair_weights(teams.author_teams(corpus.authorships(), max_authors)))

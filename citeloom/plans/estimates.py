@@ -72,7 +72,7 @@ def approx_two_hop_reach(
     data_dir: str,
     *,
     max_authors: int = defaults.MAX_AUTHORS,
-    sketch_bits: int = 10,
+    sketch_bits: int = 11,
 ) -> DataFrame:
     """Estimate how many authors a two-step expansion around each author would load.
 

@@ -99,7 +99,9 @@ def recent_papers(
     start_year = None if end_year is None else end_year - years + 1
     recent = extract.limit(0) if end_year is None else filter_years(extract, start_year)
 
-    in_order = recent.orderBy("year", F.asc_nulls_last("paperid"), "row_order").drop("row_order")
+    in_order = recent.orderBy("year", F.asc_nulls_last("paperid"), "row_order")
+    if extract_path:
+        recent, in_order = recent.drop("row_order"), in_order.drop("row_order")
     write = partial(sink_csv, in_order, f"{folder}/recent_papers.csv")
     rows_after, _ = in_parallel(spark, recent.count, write)
     report = {

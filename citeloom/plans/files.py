@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from citeloom.operators import paper_files
 from citeloom.sources.corpus import Corpus
-from citeloom.sources.readers import load_written_table
+from citeloom.sources.readers import load_table, load_written_table
 from citeloom.sources.scratch import materialize, output_folder
 from citeloom.sources.writers import sink_parquet, sink_partitioned, sink_table
 
@@ -15,15 +15,17 @@ def convert_table_formats(
     data_dir: str,
     *,
     table: str = "author_papers",
+    source_path: str | None = None,
     formats: tuple[str, ...] = ("csv", "jsonl"),
     output_dir: str | None = None,
 ) -> DataFrame:
     """Convert a source table through one or more formats, and return what the last one holds.
 
-    Each step reads the previous one's files and saves `<table>.<format>`. Formats are `csv`,
-    `json` (arrays of records), `jsonl` and `parquet`. CSV turns empty text into null.
+    The table is the one at `source_path`, with all its columns, or else the corpus's. Each step
+    reads the previous one's files and saves `<table>.<format>`. Formats are `csv`, `json` (arrays
+    of records), `jsonl` and `parquet`. CSV turns empty text into null.
     """
-    rows = Corpus(spark, data_dir).read(table)
+    rows = load_table(spark, source_path) if source_path else Corpus(spark, data_dir).read(table)
     folder = output_folder(spark, output_dir, "converted")
     for file_format in formats:
         path = f"{folder}/{table}.{file_format}"

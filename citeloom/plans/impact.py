@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from citeloom.functions.numbers import zero_if_null
 from citeloom.operators.citations import distinct_citations
-from citeloom.operators.impact import shared_members, with_h_support
+from citeloom.operators.graph import shared_members
+from citeloom.operators.impact import with_h_support
 from citeloom.operators.joins import lookup_join
 from citeloom.operators.papers import exclude_retracted, greatest_per_paper
 from citeloom.operators.rows import distinct_complete, drop_incomplete
@@ -53,7 +54,7 @@ def paper_self_citations(spark: SparkSession, data_dir: str) -> DataFrame:
     paper = F.col("target").alias("paperid")
     received = citations.groupBy(paper).agg(F.count("*").alias("citation_count"))
     by_own_authors = (
-        shared_members(citations, seats, "authorid")
+        shared_members(citations, seats.toDF("id", "authorid"), "authorid")
         .groupBy(paper)
         .agg(F.count_distinct("source").alias("self_citation_count"))
     )

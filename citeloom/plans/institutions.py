@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citeloom import defaults
-from citeloom.functions.numbers import zero_if_null
+from citeloom.functions.numbers import pair_count, zero_if_null
 from citeloom.operators import teams
 from citeloom.operators.citations import as_links
-from citeloom.operators.graph import link_ends
-from citeloom.operators.impact import shared_members, with_h_support
+from citeloom.operators.graph import link_ends, shared_members
+from citeloom.operators.impact import with_h_support
 from citeloom.operators.joins import attach_to_ends, keep_listed, lookup_join
 from citeloom.operators.papers import dashboard_papers, paper_years
 from citeloom.operators.ranking import top_per_group
@@ -33,12 +33,13 @@ def institution_citation_networks(
     """Size every institution's internal citation network: papers, links and isolated papers."""
     corpus = Corpus(spark, data_dir)
     in_range = filter_years(corpus.read("papers", "paperid", "year"), start_year, end_year)
-    seats = materialize(distinct_complete(keep_listed(corpus.paper_institutions(), in_range)))
+    listed = keep_listed(corpus.paper_institutions(), in_range).withColumnRenamed("paperid", "id")
+    seats = materialize(distinct_complete(listed))
     references = as_links(filter_years(corpus.read("paperrefs"), start_year, end_year))
     inside = shared_members(references.select("source", "target"), seats, "institutionid")
     ends = link_ends(inside, "institutionid").withColumn("is_end", F.lit(True))
     nodes = (
-        union_all([seats.withColumnRenamed("paperid", "id"), ends])
+        union_all([seats, ends])
         .groupBy("institutionid", "id")
         .agg(F.count("is_end").alias("degree"))
     )
@@ -52,22 +53,44 @@ def institution_citation_networks(
 def institution_coauthor_networks(
     spark: SparkSession, data_dir: str, *, max_authors: int = defaults.MAX_AUTHORS
 ) -> DataFrame:
-    """Size every institution's co-authorship network, outside co-authors included."""
+    """Size every institution's co-authorship network, outside co-authors included.
+
+    Most author pairs have one paper, and so are one link at each of its institutions. Only the
+    pairs with several papers are listed for each institution, to take off their repeats.
+    """
     corpus = Corpus(spark, data_dir)
     gathered, seats = materialize_all(
         teams.gather_members(teams.author_seats(corpus.authorships()), "authorid", max_authors),
         distinct_complete(corpus.paper_institutions()),
     )
-    papers = seats.join(gathered, "paperid")
-    kept = teams.filter_team_size(papers, max_authors)
+    papers, size = seats.join(gathered, "paperid"), F.size("members")
     sizes = papers.groupBy("institutionid").agg(
         F.count("*").alias("total_papers"),
-        F.count_if(F.size("members") > max_authors).alias("excluded_papers"),
+        F.count_if(size > max_authors).alias("excluded_papers"),
+        F.sum(F.when(size <= max_authors, pair_count(size))).alias("pairs"),
+    )
+    nodes = (
+        teams.team_members(teams.filter_team_size(papers, max_authors), "institutionid")
+        .groupBy("institutionid")
+        .agg(F.count_distinct("id").alias("total_nodes"))
+    )
+
+    kept = teams.filter_team_size(gathered, max_authors)
+    recurring = teams.pair_weights(kept).where(F.col("weight") > 1)
+    repeats = (
+        teams.team_pairs(kept, "paperid")
+        .join(recurring, ["source", "target"], "left_semi")
+        .join(seats, "paperid")
+        .groupBy("institutionid")
+        .agg((F.count("*") - F.count_distinct("source", "target")).alias("repeats"))
+    )
+    return (
+        sizes.join(nodes, "institutionid", "left")
+        .join(repeats, "institutionid", "left")
+        .fillna(0)
+        .withColumn("total_links", F.col("pairs") - F.col("repeats"))
+        .drop("pairs", "repeats")
     )
-    for name, expand in (("total_nodes", teams.team_members), ("total_links", teams.team_pairs)):
-        counts = expand(kept, "institutionid").distinct().groupBy("institutionid").count()
-        sizes = sizes.join(counts.toDF("institutionid", name), "institutionid", "left")
-    return sizes.fillna(0)
 
 
 def institution_top_patent_papers(

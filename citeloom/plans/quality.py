@@ -11,10 +11,12 @@ from citeloom.operators import papers, quality
 from citeloom.operators.rows import distinct_complete, drop_incomplete, repeat_rows, union_all
 from citeloom.session import in_parallel
 from citeloom.sources.corpus import Corpus
-from citeloom.sources.schemas import EXTRACT_COLUMNS
 from citeloom.sources.scratch import materialize, output_folder
 from citeloom.sources.writers import sink_document, sink_parquet
 
+# Where and when a row was exported does not make it a different row.
+_EXPORT_MARKS = ("row_order", "exported_at")
+
 # Each id column that other tables refer to, with the columns that refer to it.
 _FOREIGN_KEYS = {
     ("papers", "paperid"): [
@@ -37,16 +39,12 @@ def source_table_summary(
     Saves each table's column names and five of its rows as `previews.json`.
     """
     corpus = Corpus(spark, data_dir)
-    tables = {
-        "papers": corpus.read("papers"),
-        "paperrefs": corpus.read("paperrefs"),
-        "paper_extract": corpus.read("paper_extract", *EXTRACT_COLUMNS),
-    }
+    tables = {name: corpus.read(name) for name in ("papers", "paperrefs", "paper_extract")}
     previews = in_parallel(spark, *(partial(_preview, table) for table in tables.values()))
     folder = output_folder(spark, output_dir, "summary")
     sink_document(spark, dict(zip(tables, previews)), f"{folder}/previews.json")
     return union_all(
-        quality.table_summary(table).select(F.lit(name).alias("table_name"), "*")
+        quality.table_summary(table.drop(*_EXPORT_MARKS)).select(F.lit(name).alias("table_name"), "*")
         for name, table in tables.items()
     )
 

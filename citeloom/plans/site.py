@@ -110,7 +110,8 @@ def ror_to_coauthor_network(
         partial(sink_csv, recent.orderBy("year", "paperid"), f"{folder}/recent_papers.csv"),
         partial(sink_csv, authorships, authorships_path),
     )
-    coauthor_networks.export_network(authorships, network, rules, authorships_path, folder)
+    summary = coauthors.network_summary(authorships, network, rules)
+    coauthor_networks.export_network(network, summary, authorships_path, folder)
     return network.links.select("source", "target", "weight")
 
 

@@ -20,6 +20,14 @@ SQL_DEFAULTS = {
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
+# Streams keep state for every paper, which on a cluster must not have to fit in memory.
+CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(
     app_name: str = "citeloom",
@@ -43,6 +51,8 @@ def apply_defaults(spark: SparkSession) -> None:
     settings = dict(SQL_DEFAULTS)
     if is_local(spark):
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    else:
+        settings |= CLUSTER_DEFAULTS
     if spark.sparkContext.uiWebUrl is None:
         # Without the web page nobody reads the long plan text that every stage would render.
         settings["spark.sql.ui.explainMode"] = "simple"

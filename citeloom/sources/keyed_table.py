@@ -61,7 +61,7 @@ class KeyedTable:
             path, content = f"{self.folder}/{version:010d}-changes", changes
         else:
             path = f"{self.folder}/{version:010d}-snapshot"
-            content = self._apply(self._merge(live) if live else rows.limit(0), changes)
+            content = self._apply(self._merge(live) if live else rows.limit(0), changes, changes)
         sink_parquet(content, path)
         storage.write_text(self.spark, f"{path}/{_COMMIT_MARK}", "")
         return True
@@ -98,11 +98,12 @@ class KeyedTable:
             self.spark.read.schema(schema).parquet(path).withColumn("_version", F.lit(number))
             for number, _, path in versions[1:]
         )
-        if len(versions) > 2:
-            changes = top_per_group(changes, self.key, [F.desc("_version")], 1)
-        return self._apply(snapshot, changes)
+        if len(versions) == 2:
+            return self._apply(snapshot, changes, changes)
+        return self._apply(snapshot, changes, top_per_group(changes, self.key, [F.desc("_version")], 1))
 
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        upserts = changes.where(~F.col("_deleted")).select(*rows.columns)
+    def _apply(self, rows: DataFrame, touched: DataFrame, latest: DataFrame) -> DataFrame:
+        """Replace the rows of the touched keys by each key's latest change, unless it deletes."""
+        upserts = latest.where(~F.col("_deleted")).select(*rows.columns)
         same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.key]
-        return rows.alias("old").join(changes.alias("new"), same_key, "left_anti").union(upserts)
+        return rows.alias("old").join(touched.alias("new"), same_key, "left_anti").union(upserts)

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from citeloom.functions.records import EXPLICIT_NULLS, json_text
 from citeloom.operators.graph import Graph
 from citeloom.operators.packing import pack_records
+from citeloom.operators.rows import union_all
 from citeloom.session import in_parallel
 from citeloom.sources import storage
 from citeloom.sources.readers import format_of
 
 _JSON_ARRAY_BYTES = 16 * 2**20
+_GRAPH_DOCUMENT_BYTES = 100 * 2**20
 
 
 def sink_csv(frame: DataFrame, path: str) -> None:
@@ -87,6 +89,25 @@ def sink_graph(graph: Graph, folder: str, formats: tuple[str, ...] = ("jsonl",))
     in_parallel(graph.nodes.sparkSession, *writes)
 
 
+def sink_graph_document(
+    graph: Graph, path: str, max_bytes: int = _GRAPH_DOCUMENT_BYTES, **members: Any
+) -> None:
+    """A small graph as one node-link document, after any further `members`, keeping row order.
+
+    The size is measured first. A graph that no browser could load whole is refused.
+    """
+    records = {
+        name: table.select(json_text(F.struct("*")).alias("text"))
+        for name, table in (("nodes", graph.nodes), ("links", graph.links))
+    }
+    size = union_all(records.values()).select(F.sum(F.octet_length("text"))).first()[0] or 0
+    if size > max_bytes:
+        raise ValueError(f"A graph of {size} bytes is too large for one document; publish it in parts")
+    for name, table in records.items():
+        members[name] = [json.loads(row.text) for row in table.collect()]
+    storage.write_text(graph.nodes.sparkSession, path, json.dumps(members, ensure_ascii=False))
+
+
 def as_document(aggregate: DataFrame) -> dict[str, Any]:
     """The single row of an aggregate as plain JSON values, keeping the order of fields and keys."""
     (row,) = aggregate.select(json_text(F.struct("*"))).collect()

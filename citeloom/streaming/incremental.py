@@ -1,15 +1,20 @@
-"""Results from which a later row can take something away again.
+"""Results that are updated by the difference that each batch makes.
 
-A streaming aggregate cannot feed another, so these keep their state in keyed tables and apply the
-difference that each batch makes. A batch reads the state as of the batch before, and so has the
-same effect however often it is repeated.
+A streaming aggregate can neither feed another nor take back what it has counted, and joins in front
+of one do not split hot keys. So these keep their state in keyed tables and use batch operators. A
+batch reads the state as of the batch before, and has the same effect however often it is repeated.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.numbers import zero_if_null
 from citeloom.operators import teams
+from citeloom.operators.citations import cohort_links
+from citeloom.operators.graph import degree_counts
 from citeloom.operators.papers import first_dated_rows
 from citeloom.operators.rows import drop_incomplete, union_all
 from citeloom.sources import documents
@@ -35,13 +40,26 @@ class LiveDashboard:
             .select("new.*", F.struct("old.year", "old.patent_count").alias("left_cell"))
         )
         self.papers.commit(batch, moves.drop("left_cell"))
-        entered = moves.select("year", "patent_count", F.lit(1).alias("change"))
-        left = drop_incomplete(moves.select("left_cell.*", F.lit(-1).alias("change")))
-        _add_changes(self.cells, batch, union_all([entered, left]), "paper_count")
+        entered = moves.select("year", "patent_count", F.lit(1).alias("paper_count"))
+        left = drop_incomplete(moves.select("left_cell.*", F.lit(-1).alias("paper_count")))
+        _add_changes(self.cells, batch, union_all([entered, left]))
         documents.write_dashboard(self.cells.read(batch).coalesce(1), self.folder)
         release(moves)
 
 
+class LiveDegrees:
+    """The degrees of the linked papers in a citation network whose nodes and years are fixed."""
+
+    def __init__(self, nodes: DataFrame, start: int, end: int, folder: str):
+        self.nodes, self.start, self.end = nodes, start, end
+        self.degrees = KeyedTable(nodes.sparkSession, f"{folder}/degrees", ["id"])
+
+    def add(self, references: DataFrame, batch: int) -> None:
+        """Take in reference rows."""
+        links = cohort_links(references, self.nodes, self.start, self.end)
+        _add_changes(self.degrees, batch, degree_counts(links))
+
+
 class LiveCoauthorLinks:
     """Each paper's team so far, and the weighted links of the teams within the cap."""
 
@@ -62,11 +80,11 @@ class LiveCoauthorLinks:
         )
         self.teams.commit(batch, grown.drop("before"))
         signed = union_all(
-            grown.select(F.col(team).alias("members"), F.lit(change).alias("change"))
+            grown.select(F.col(team).alias("members"), F.lit(change).alias("weight"))
             for team, change in (("members", 1), ("before", -1))
         )
-        changes = teams.team_pairs(teams.filter_team_size(signed, self.max_authors), "change")
-        _add_changes(self.links, batch, changes, "weight")
+        changes = teams.team_pairs(teams.filter_team_size(signed, self.max_authors), "weight")
+        _add_changes(self.links, batch, changes)
         release(grown)
 
 
@@ -74,11 +92,11 @@ def _state_before(table: KeyedTable, batch: int, like: DataFrame) -> DataFrame:
     return table.read(batch - 1) if batch else like.limit(0)
 
 
-def _add_changes(table: KeyedTable, batch: int, changes: DataFrame, total: str) -> None:
-    """Add each key's net `change` to its stored total, and delete the keys that fall to zero."""
-    net = changes.groupBy(*table.key).agg(F.sum("change").alias("change")).where("change != 0")
-    stored = _state_before(table, batch, net.withColumnRenamed("change", total))
-    totals = net.join(stored, table.key, "left").select(
-        *table.key, (zero_if_null(total) + F.col("change")).alias(total)
-    )
-    table.commit(batch, totals, delete_if=F.col(total) == 0)
+def _add_changes(table: KeyedTable, batch: int, changes: DataFrame) -> None:
+    """Add up the changes of each key, add them to its stored counts, and delete it if all are 0."""
+    counts = [name for name in changes.columns if name not in table.key]
+    all_zero = reduce(and_, (F.col(name) == 0 for name in counts))
+    net = changes.groupBy(*table.key).agg(*(F.sum(name).alias(name) for name in counts))
+    new, old = net.where(~all_zero).alias("new"), _state_before(table, batch, net).alias("old")
+    totals = ((zero_if_null(f"old.{name}") + F.col(f"new.{name}")).alias(name) for name in counts)
+    table.commit(batch, new.join(old, table.key, "left").select(*table.key, *totals), all_zero)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from citeloom import defaults
 from citeloom.functions.numbers import coerce_number
 from citeloom.operators import citations, papers
-from citeloom.operators.graph import degree_counts
 from citeloom.operators.rows import drop_incomplete, union_all
 from citeloom.session import in_parallel
 from citeloom.sources.corpus import Corpus
@@ -21,7 +20,7 @@ from citeloom.sources.schemas import EXTRACT_COLUMNS
 from citeloom.sources.scratch import materialize, output_folder
 from citeloom.sources.writers import sink_parquet
 from citeloom.streaming.feeds import catch_up, open_feed, upsert_all
-from citeloom.streaming.incremental import LiveCoauthorLinks, LiveDashboard
+from citeloom.streaming.incremental import LiveCoauthorLinks, LiveDashboard, LiveDegrees
 
 _SECONDS_PER_DAY = 24 * 60 * 60
 
@@ -95,8 +94,9 @@ def stream_citation_degrees(
         partial(materialize, citations.cohort_nodes(dated, ids, start_year, end_year)),
         partial(open_feed, corpus, feed_dir, folder, "paperrefs", *columns),
     )
-    links = citations.cohort_links(references, nodes, start_year, end_year)
-    return upsert_all(degree_counts(links), folder, "degrees", "id")
+    network = LiveDegrees(nodes, start_year, end_year, folder)
+    catch_up(references, folder, network.add)
+    return network.degrees.read()
 
 
 def stream_coauthor_links(
