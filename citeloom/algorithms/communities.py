@@ -101,8 +101,9 @@ class _Search:
         leaders = lookup_join(choices, choices.toDF("choice", "second"), "choice").select(
             F.col("source").alias("id"), F.least("choice", "second").alias("group")
         )
+        longer_path = F.concat(F.array("leader"), "path")
         members = lookup_join(division.members, leaders.toDF("group", "leader"), "group").select(
-            "node", F.col("leader").alias("group"), F.concat(F.array("leader"), "path").alias("path")
+            "node", F.col("leader").alias("group"), longer_path.alias("path")
         )
         return self._measure(members, division.links, leaders)
 

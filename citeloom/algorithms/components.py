@@ -40,9 +40,10 @@ def connected_components(graph: Graph, *totals: Column, piece_size: int = 1_000_
 
 
 def _leaders(links: DataFrame, seed: int, piece_size: int) -> DataFrame:
-    """Each linked node's `group`: the best leader that any piece of about `piece_size` links offers.
+    """Each linked node's `group`: the best leader that any piece of the links offers it.
 
-    A piece offers each of its nodes the node of least hash that the piece's own links lead to.
+    A piece has about `piece_size` links, and offers each of its nodes the node of least hash that
+    those links lead to.
     """
 
     def offers(piece: list[pa.RecordBatch]) -> pa.RecordBatch:

@@ -9,7 +9,12 @@ from citeloom.algorithms.steps import send_along
 from citeloom.functions.numbers import zero_if_null
 from citeloom.operators.graph import induced_links, symmetrize_links
 from citeloom.operators.joins import attach_to_ends
-from citeloom.sources.scratch import materialize, materialize_counting, materialize_measuring, release
+from citeloom.sources.scratch import (
+    materialize,
+    materialize_counting,
+    materialize_measuring,
+    release,
+)
 
 # Most nodes fall at once, so the first save comes early, and later ones ever less often.
 _PEELS_PER_SAVE = (2, 6, 12)
@@ -27,10 +32,11 @@ def k_core(links: DataFrame, k: int, anchors: DataFrame) -> DataFrame:
     supports = materialize(
         marked.where(F.isnull("target_anchor")).select(supporter.alias("source"), "target")
     )
+    has_enough = F.col("count") >= k
     for peels in chain(_PEELS_PER_SAVE, repeat(_PEELS_PER_SAVE[-1])):
-        standing = supports.groupBy(F.col("target").alias("node")).count().where(F.col("count") >= k)
+        standing = supports.groupBy(F.col("target").alias("node")).count().where(has_enough)
         for _ in range(peels):
-            standing = send_along(supports, standing).count().where(F.col("count") >= k)
+            standing = send_along(supports, standing).count().where(has_enough)
         standing, counted = materialize_measuring(standing, zero_if_null(F.sum("count")))
         survivors, previous = standing.select(F.col("node").alias("id")), supports
         supports, left = materialize_counting(induced_links(supports, survivors))

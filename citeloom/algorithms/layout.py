@@ -8,13 +8,13 @@ from citeloom.algorithms.steps import send_along
 from citeloom.functions.hilbert import curve_cell
 from citeloom.operators.graph import Graph, symmetrize_links
 from citeloom.operators.ranking import with_sort_position
-from citeloom.sources.scratch import materialize
+from citeloom.sources.scratch import materialize_counting
 
 # Coordinates are whole numbers of this many bits, so sums are exact and layouts repeat exactly.
 _BITS = 24
 _AXES = ("x", "y")
-# The share of the way to its neighbours' centre that a node moves in one step.
-_PULL = 0.35
+# The most of the way to its neighbours that a node moves in a step, so that cliques keep an extent.
+_MAX_PULL = 2 / 3
 
 
 def layout(graph: Graph, settle_steps: int = 2) -> DataFrame:
@@ -25,28 +25,33 @@ def layout(graph: Graph, settle_steps: int = 2) -> DataFrame:
     area that fits its size. A few pulls along the links then open gaps between the groups.
     """
     ends = ("source", "target")
-    links = materialize(
+    links, link_count = materialize_counting(
         graph.links.where(F.col("source") != F.col("target"))
         .groupBy(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
         .agg(F.count("*").alias("weight"))
     )
     paths = graph.nodes.select("id").join(nested_groups(links), "id", "left")
     ranked = with_sort_position(paths, ["path", "id"])
-    spacing = 4**_BITS // max(graph.nodes.count(), 1)
+    node_count = max(graph.nodes.count(), 1)
+    spacing = 4**_BITS // node_count
     cell = curve_cell(F.col("sort_position") * spacing - spacing // 2, _BITS)
     positions = ranked.withColumn("cell", cell).select(F.col("id").alias("node"), "cell.*")
 
     springs = symmetrize_links(links).union(graph.nodes.select("id", "id"))
     for _ in range(settle_steps):
-        positions = _pull(positions, springs)
+        positions = _pull(positions, springs, mean_springs=1 + 2 * link_count / node_count)
     scaled = ((F.col(axis) / 2**_BITS).alias(axis) for axis in _AXES)
     return positions.select(F.col("node").alias("id"), *scaled)
 
 
-def _pull(positions: DataFrame, springs: DataFrame) -> DataFrame:
-    """Move each node towards the centre of itself and its neighbours."""
-    moved = []
+def _pull(positions: DataFrame, springs: DataFrame, mean_springs: float) -> DataFrame:
+    """Move each node towards the centre of itself and its neighbours.
+
+    More springs pull harder: an average node goes halfway, and dense groups contract the most.
+    """
+    spring_count, moved = F.count("*"), []
+    pull = F.least(spring_count / (spring_count + mean_springs), F.lit(_MAX_PULL))
     for axis in _AXES:
         own = F.max(F.when(F.col("source") == F.col("target"), F.col(axis)))
-        moved.append((own + _PULL * (F.sum(axis) / F.count("*") - own)).cast("bigint").alias(axis))
+        moved.append((own + pull * (F.sum(axis) / spring_count - own)).cast("bigint").alias(axis))
     return send_along(springs, positions).agg(*moved)

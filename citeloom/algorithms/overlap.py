@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeloom.operators.graph import shared_members
-from citeloom.operators.joins import attach_to_ends, lookup_join, tiled_join
+from citeloom.operators.joins import attach_to_ends, lookup_join, tiled_self_join
 from citeloom.operators.ranking import top_per_group
 from citeloom.operators.rows import union_all
 from citeloom.operators.teams import pair_weights
@@ -60,14 +60,15 @@ def similar_reference_lists(
     length, reach = F.col("length"), F.col("reach") + _SLACK
     one_list = Window.partitionBy("source", F.when(length > long_list, F.col("target")))
     rank = F.row_number().over(one_list.orderBy("citers", "target"))
-    prefixes = entries.withColumn("reach", length - rank + 1)
-    prefixes = materialize(prefixes.where((reach >= min_similarity * length) & (F.col("citers") > 1)))
+    can_match = (reach >= min_similarity * length) & (F.col("citers") > 1)
+    prefixes = materialize(entries.withColumn("reach", length - rank + 1).where(can_match))
 
+    # Two lists must have this share of both their lengths in common. The left one is the shorter.
     share = min_similarity / (1 + min_similarity)
-    as_shorter = prefixes.where(reach >= 2 * share * length)
     both_lengths = F.col("left.length") + F.col("right.length")
     candidates = (
-        tiled_join(as_shorter, prefixes, "target", "citers", long_list)
+        tiled_self_join(prefixes.drop("citers"), "target", long_list)
+        .where(F.col("left.reach") + _SLACK >= 2 * share * F.col("left.length"))
         .where(F.struct("left.length", "left.source") < F.struct("right.length", "right.source"))
         .where(F.least("left.reach", "right.reach") + _SLACK >= share * both_lengths)
         .select(
@@ -96,10 +97,9 @@ def _add_long_lists(pairs: DataFrame, entries: DataFrame, min_shared: int, tile:
     is struck from the `min_shared - 1` longest lists that cite it.
     """
     longest = top_per_group(entries, ["target"], [F.desc("length"), "source"], min_shared - 1)
-    rest = entries.join(longest, ["source", "target"], "left_anti").drop("length")
-    rest = materialize(lookup_join(rest, rest.groupBy("source").count(), "source"))
+    rest = materialize(entries.join(longest, ["source", "target"], "left_anti").drop("length"))
     only_in_long_lists = (
-        tiled_join(rest, rest, "source", "count", tile)
+        tiled_self_join(rest, "source", tile)
         .where(F.col("left.target") < F.col("right.target"))
         .select(F.col("left.target").alias("source"), "right.target", F.lit(0).alias("weight"))
     )

@@ -41,7 +41,7 @@ def hops_from_seeds(graph: Graph, seeds: DataFrame) -> DataFrame:
 
 
 def _advance(reached: DataFrame, links: DataFrame) -> DataFrame:
-    """A reached node hears from itself and keeps its state. All who reach a new one are equally far."""
+    """A reached node keeps its state through its loop. All who reach a new one are equally far."""
     is_own = F.col("source") == F.col("target")
     return send_along(links, reached).agg(
         F.coalesce(F.min(F.when(is_own, F.col("hops"))), F.min("hops") + 1).alias("hops"),

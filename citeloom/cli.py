@@ -33,8 +33,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="citeloom", description="Scholarly publication analytics")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        manual = inspect.getdoc(job)
+        command = commands.add_parser(name, help=manual.splitlines()[0], description=manual)
         command.add_argument("--data-dir", default=".", help="folder of the source tables")
         command.add_argument("--result", help="save the result here; the suffix tells the format")
         _add_job_options(command, job)

@@ -53,7 +53,8 @@ _MODULES = (
 
 
 def _is_job(member: object) -> bool:
-    return inspect.isfunction(member) and inspect.getfullargspec(member).args == ["spark", "data_dir"]
+    positional = inspect.getfullargspec(member).args if inspect.isfunction(member) else []
+    return positional == ["spark", "data_dir"]
 
 
 JOBS: dict[str, Job] = {

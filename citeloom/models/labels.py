@@ -25,8 +25,9 @@ def predict_fields(
 
     labelled_seats = seats.join(known_fields, "paperid")
     usual = labelled_seats.groupBy("authorid", "fieldid").agg(F.count("*").alias("in_field"))
-    output = seats.join(known_fields, "paperid", "left_semi").groupBy("authorid").count()
-    by_author = lookup_join(seats.join(wanted, "paperid"), usual.join(output, "authorid"), "authorid")
+    paper_counts = seats.join(known_fields, "paperid", "left_semi").groupBy("authorid").count()
+    profiles = usual.join(paper_counts, "authorid")
+    by_author = lookup_join(seats.join(wanted, "paperid"), profiles, "authorid")
 
     # Votes are whole thousandths, so that their sum does not depend on the order of the rows.
     author_votes = F.round(1000 * _AUTHOR_VOTES * F.col("in_field") / (F.col("count") + 1))

@@ -27,7 +27,9 @@ def field_profiles(field_counts: DataFrame) -> DataFrame:
     shares = F.transform(
         "taxonomy", lambda field: F.coalesce(F.col("counts")[field], F.lit(0)) / F.col("total")
     )
-    return institutions.withColumn("taxonomy", taxonomy).select("institutionid", shares.alias("profile"))
+    return institutions.withColumn("taxonomy", taxonomy).select(
+        "institutionid", shares.alias("profile")
+    )
 
 
 def group_profiles(profiles: DataFrame, groups: int, restarts: int) -> DataFrame:
@@ -38,7 +40,8 @@ def group_profiles(profiles: DataFrame, groups: int, restarts: int) -> DataFrame
     """
     profiles, count = materialize_counting(profiles)
     if not count:
-        return profiles.select("institutionid", F.lit(1).alias("peer_group"), F.lit(0.0).alias("distance"))
+        no_groups = {"peer_group": F.lit(1), "distance": F.lit(0.0)}
+        return profiles.select("institutionid").withColumns(no_groups)
     points = profiles.withColumn("features", array_to_vector("profile"))
     assigned = _best_model(points, count, groups, restarts).transform(points)
     centres = assigned.groupBy("prediction").agg(

@@ -1,6 +1,7 @@
 """Citation networks: papers are nodes, and a link runs from the citing paper to the cited one."""
 
 from collections.abc import Sequence
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -123,7 +124,7 @@ def year_selection_sizes(graph: Graph, selections: DataFrame) -> DataFrame:
         .withColumn("spans", inside)
         .select(
             *selections.columns,
-            F.aggregate("spans.nodes", zero, lambda total, nodes: total + nodes).alias("node_count"),
-            F.aggregate("spans.links", zero, lambda total, links: total + links).alias("link_count"),
+            F.aggregate("spans.nodes", zero, add).alias("node_count"),
+            F.aggregate("spans.links", zero, add).alias("link_count"),
         )
     )

@@ -102,8 +102,8 @@ def neighborhood_links(links: DataFrame, seeds: DataFrame) -> DataFrame:
 def shared_members(links: DataFrame, sets: DataFrame, member: str) -> DataFrame:
     """One row for each link and each member that the sets of both its ends have.
 
-    `sets` holds distinct `(id, member)`, such as papers and their authors. The smaller set is looked
-    up in the larger, so a paper by thousands of authors is not expanded for each of its citations.
+    `sets` holds distinct `(id, member)`, such as papers and their authors. The smaller set is
+    looked up in the larger, so a paper by thousands of authors is not expanded for every citation.
     """
     source_is_smaller = F.col("source_count") <= F.col("target_count")
     oriented = attach_to_ends(links, sets.groupBy("id").count()).select(

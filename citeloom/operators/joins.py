@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeloom.session import shuffle_partitions
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows, among which a key may be hot, to a table with one or a few rows for each key.
@@ -17,7 +19,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
 
 
 def keep_listed(rows: DataFrame, ids: DataFrame, key: str = "paperid") -> DataFrame:
-    """The rows whose key is on an id list. Repeated ids multiply nothing and nulls match nothing."""
+    """The rows whose key is on an id list. Repeated ids multiply nothing; nulls match nothing."""
     return lookup_join(rows, ids.select(key).distinct(), key, "left_semi").select(*rows.columns)
 
 
@@ -29,23 +31,23 @@ def attach_to_ends(links: DataFrame, nodes: DataFrame, how: str = "inner") -> Da
     return links
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str, size: str, tile_side: int) -> DataFrame:
-    """Join two tables in both of which a key repeats, giving the structs `left` and `right`.
+def tiled_self_join(rows: DataFrame, key: str, tile_side: int) -> DataFrame:
+    """Match the rows that share a key, giving the structs `left` and `right`.
 
-    Both have a column `size` that bounds the rows of their key. A key's matches are cut into square
-    tiles, which are joined in different tasks. Adaptive execution would not do this, because it
-    judges a join by its input, not its output.
+    The matches of a key with more than `tile_side` rows are cut into square tiles, which are joined
+    in different tasks. Adaptive execution would not do this, because it judges a join by its input.
     """
-    tiles = F.ceil(F.col(size) / tile_side)
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    crowded = rows.groupBy(key).agg(F.ceil(F.count("*") / tile_side).alias("tiles"))
+    sized = lookup_join(rows, crowded.where(F.col("tiles") > 1), key, "left")
+    tiles = F.coalesce("tiles", F.lit(1))
 
-    def dealt(frame: DataFrame, name: str, own_axis: str, other_axis: str) -> DataFrame:
-        return frame.select(
+    def dealt(side: str, own_axis: str, other_axis: str) -> DataFrame:
+        return sized.select(
             key,
-            F.struct("*").alias(name),
-            F.pmod(F.xxhash64(*frame.columns), tiles).alias(own_axis),
+            F.struct(*rows.columns).alias(side),
+            F.pmod(F.xxhash64(*rows.columns), tiles).alias(own_axis),
             F.explode(F.sequence(F.lit(0), tiles - 1)).alias(other_axis),
-        ).repartition(tasks, key, "row", "column")
+        ).repartition(shuffle_partitions(rows.sparkSession), key, "row", "column")
 
-    rows, columns = dealt(left, "left", "row", "column"), dealt(right, "right", "column", "row")
-    return rows.join(columns, [key, "row", "column"]).select("left", "right")
+    left, right = dealt("left", "row", "column"), dealt("right", "column", "row")
+    return left.join(right, [key, "row", "column"]).select("left", "right")

@@ -33,7 +33,8 @@ def pack_links(graph: Graph, max_bytes: int, bundle: Column | None = None) -> Da
 
     With its closing line break no document exceeds `max_bytes`, unless it holds a single link.
     Links with the same `bundle` value, of which there must be few, are packed next to each other,
-    so that the nodes they share repeat less. By default those are the links from one source.
+    so that the nodes they share repeat less. By default those are the links from one source. The
+    links should be a saved table, so that a task which runs again reads them in the same order.
     """
     if bundle is None:
         # Only within a block of rows, so that a source of very many links is still spread out.
@@ -62,7 +63,8 @@ def _task_count(links: DataFrame, max_bytes: int) -> int:
     """Enough tasks to use the cluster, but no more than can each fill a document."""
     least_bytes = links.count() * sum(len(f'"{name}":0,') for name in links.columns)
     cores = links.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(math.ceil(least_bytes / max_bytes), max(cores, least_bytes // _BYTES_PER_TASK)))
+    wanted = max(cores, least_bytes // _BYTES_PER_TASK)
+    return max(1, min(wanted, math.ceil(least_bytes / max_bytes)))
 
 
 def _record(frame: DataFrame) -> Column:
@@ -74,7 +76,8 @@ def _nothing_shared() -> Column:
 
 
 def _pack(rows: DataFrame, template: bytes, max_bytes: int) -> DataFrame:
-    documents = rows.toDF("record", "shared").mapInArrow(_filler(template, max_bytes), "text binary")
+    fill = _filler(template, max_bytes)
+    documents = rows.toDF("record", "shared").mapInArrow(fill, "text binary")
     return documents.select(F.col("text").cast("string"))
 
 

@@ -20,8 +20,8 @@ def with_sort_position(frame: DataFrame, order: Order) -> DataFrame:
     one task, to become offsets. The numbering is saved first because range bounds are sampled and
     could differ if the sort ran again.
     """
-    numbered = materialize(frame.orderBy(*order).withColumn("_row", F.monotonically_increasing_id()))
-    numbered = numbered.withColumn("_range", F.shiftright("_row", _ROW_BITS))
+    in_order = frame.orderBy(*order).withColumn("_row", F.monotonically_increasing_id())
+    numbered = materialize(in_order).withColumn("_range", F.shiftright("_row", _ROW_BITS))
     rows_before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
     offsets = numbered.groupBy("_range").count().select("_range", rows_before.alias("_before"))
     position = F.col("_before") + F.col("_row").bitwiseAND(2**_ROW_BITS - 1) + 1

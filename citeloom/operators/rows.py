@@ -7,6 +7,8 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeloom.session import shuffle_partitions
+
 _COPIES_PER_BLOCK = 10_000
 
 
@@ -55,7 +57,6 @@ def repeat_rows(frame: DataFrame, copies: str) -> DataFrame:
     """
     remaining = F.sequence(F.col(copies), F.lit(1), F.lit(-_COPIES_PER_BLOCK))
     blocks = frame.where(F.col(copies) > 0).withColumn(copies, F.explode(remaining))
-    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block = F.sequence(F.lit(1), F.least(F.col(copies), F.lit(_COPIES_PER_BLOCK)))
-    spread = blocks.repartition(tasks, *frame.columns)
+    spread = blocks.repartition(shuffle_partitions(frame.sparkSession), *frame.columns)
     return spread.withColumn(copies, F.explode(block)).drop(copies)

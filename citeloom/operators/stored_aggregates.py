@@ -59,7 +59,8 @@ def _integer_entries(entries: Column, key: str) -> Column:
     return F.transform(
         entries,
         lambda entry: F.struct(
-            truncate_int(entry[key]).alias(key), truncate_int(entry.paper_count).alias("paper_count")
+            truncate_int(entry[key]).alias(key),
+            truncate_int(entry.paper_count).alias("paper_count"),
         ),
     )
 

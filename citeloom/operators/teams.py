@@ -16,7 +16,7 @@ from citeloom.operators.rows import distinct_complete, drop_incomplete
 
 
 def author_seats(authorships: DataFrame) -> DataFrame:
-    """The distinct `(paperid, authorid)` of complete rows. An author without a name is no member."""
+    """The distinct `(paperid, authorid)` of complete rows. A nameless author is no member."""
     return distinct_complete(drop_incomplete(authorships, "display_name"), "paperid", "authorid")
 
 

@@ -30,7 +30,7 @@ def read_network(
     *,
     save_links: bool = True,
 ) -> Graph:
-    """The citation network of the listed papers. A job that reads the links once need not save them."""
+    """The citation network of the listed papers. Links that are read once need no saving."""
     papers = corpus.read("papers", "paperid", "year", *details)
     network = citations.citation_network(papers, corpus.read("paperrefs"), ids, start, end, details)
     return Graph(network.nodes, materialize(network.links)) if save_links else network
@@ -216,7 +216,7 @@ def citation_year_request_sizes(
     end_year: int = defaults.TEN_YEAR_END,
     ids_path: str | None = None,
 ) -> DataFrame:
-    """Size the subgraph of every requested year selection, and tell if it is too large to animate."""
+    """Size the subgraph of every year selection, and tell if it is too large to animate."""
     corpus = Corpus(spark, data_dir)
     ids = corpus.cohort_ids(ids_path)
     network = read_network(corpus, ids, start_year, end_year, ["year"], save_links=False)

@@ -35,7 +35,11 @@ def read_teams(corpus: Corpus, max_authors: int, path: str | None = None) -> Dat
 
 
 def export_network(
-    network: Graph, summary: DataFrame, source_file: str, folder: str, document_path: str | None = None
+    network: Graph,
+    summary: DataFrame,
+    source_file: str,
+    folder: str,
+    document_path: str | None = None,
 ) -> None:
     """Write `metadata.json`, and `nodes.jsonl` and `links.jsonl` in ranked order."""
     ranked = Graph(

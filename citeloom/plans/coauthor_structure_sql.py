@@ -20,7 +20,8 @@ corners AS (
     JOIN links c ON c.source = a.source AND c.target = b.target)
 SELECT id, collaborator_count, count(corner) AS triangle_count,
        CASE collaborator_count WHEN 1 THEN 0
-           ELSE count(corner) / (collaborator_count * (collaborator_count - 1) / 2) END AS clustering
+           ELSE count(corner) / (collaborator_count * (collaborator_count - 1) / 2)
+       END AS clustering
 FROM authors LEFT JOIN corners ON corner = id GROUP BY id, collaborator_count
 """
 

@@ -193,7 +193,9 @@ def all_institution_dashboards(
     return histograms.with_totals(cells, "institutionid")
 
 
-def _extract_cells(corpus: Corpus, path: str | None, start: int | None, end: int | None) -> DataFrame:
+def _extract_cells(
+    corpus: Corpus, path: str | None, start: int | None, end: int | None
+) -> DataFrame:
     papers = first_dated_rows(corpus.extract(path, _CHART_COLUMNS, optional=["paperid"]))
     return documents.settle_cells(histograms.histogram_cells(filter_years(papers, start, end)))
 
@@ -212,4 +214,6 @@ def _parsed_aggregates(corpus: Corpus, timeline: str | None, distribution: str |
 
 def _stored_pair(corpus: Corpus, timeline: str | None, distribution: str | None) -> DataFrame:
     parsed = _parsed_aggregates(corpus, timeline, distribution)
-    return parsed if timeline or distribution else materialize(stored_aggregates.first_filled(parsed))
+    if timeline or distribution:
+        return parsed
+    return materialize(stored_aggregates.first_filled(parsed))

@@ -53,8 +53,9 @@ def approx_network_size_by_cap(
     """
     smallest_cap = F.coalesce(*(F.when(F.size("members") <= cap, cap) for cap in sorted(caps)))
     kept = read_teams(Corpus(spark, data_dir), max(caps)).withColumn("cap", smallest_cap)
-    nodes = teams.team_members(kept, "cap").groupBy("cap").agg(_sketch(sketch_bits, "id"))
-    links = teams.team_pairs(kept, "cap").groupBy("cap").agg(_sketch(sketch_bits, "source", "target"))
+    members, pairs = teams.team_members(kept, "cap"), teams.team_pairs(kept, "cap")
+    nodes = members.groupBy("cap").agg(_sketch(sketch_bits, "id"))
+    links = pairs.groupBy("cap").agg(_sketch(sketch_bits, "source", "target"))
     sketches = union_all([nodes.toDF("cap", "nodes"), links.toDF("cap", "links")])
     sizes = (
         F.struct(

@@ -19,10 +19,11 @@ def field_growth_and_patent_reach(
     """Follow each field's yearly output, its growth, and the share of papers that patents cite."""
     corpus = Corpus(spark, data_dir)
     papers = dashboard_papers(corpus.read("papers"), since_year)
+    is_cited = F.col("patent_count") >= 1
     years = (
         lookup_join(distinct_complete(corpus.read("paperfields")), papers, "paperid")
         .groupBy("fieldid", "year")
-        .agg(F.count("*").alias("paper_count"), F.count_if(F.col("patent_count") >= 1).alias("cited"))
+        .agg(F.count("*").alias("paper_count"), F.count_if(is_cited).alias("cited"))
     )
     so_far = Window.partitionBy("fieldid").orderBy("year")
     year_before = F.sum("paper_count").over(so_far.rangeBetween(-1, -1))

@@ -70,4 +70,5 @@ def citation_age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     ages = drop_incomplete(Corpus(spark, data_dir).read("paperrefs", "year", "year_diff"))
     bins = ages.groupBy("year", "year_diff").agg(F.count("*").alias("link_count"))
     year, links = Window.partitionBy("year"), F.sum("link_count")
-    return bins.withColumn("cumulative_share", links.over(year.orderBy("year_diff")) / links.over(year))
+    up_to_this_age = links.over(year.orderBy("year_diff"))
+    return bins.withColumn("cumulative_share", up_to_this_age / links.over(year))

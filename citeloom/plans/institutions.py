@@ -125,7 +125,9 @@ def institution_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         lookup_join(distinct_complete(corpus.paper_institutions()), received, "paperid", "left")
         .groupBy("institutionid", zero_if_null("citation_count").alias("citation_count"))
         .agg(
-            F.count("*").alias("papers"), F.sum(c10).alias("c10"), F.sum(F.log1p(c10)).alias("logc10")
+            F.count("*").alias("papers"),
+            F.sum(c10).alias("c10"),
+            F.sum(F.log1p(c10)).alias("logc10"),
         )
     )
     return (

@@ -28,7 +28,8 @@ def patent_citation_model(
     labelled = papers.withColumns(
         {"is_held_out": _held_out(held_out_endings), "patent_cited": F.col("patent_count") >= 1}
     )
-    scored = patents.with_probability(labelled, F.when(~F.col("is_held_out"), F.col("patent_cited")))
+    training_label = F.when(~F.col("is_held_out"), F.col("patent_cited"))
+    scored = patents.with_probability(labelled, training_label)
     return scored.select("paperid", "is_held_out", "patent_cited", "probability")
 
 
@@ -43,7 +44,7 @@ def collaborator_recommendations(
     """Learn from co-authorship up to a year whom each author is likely to work with next."""
     corpus = Corpus(spark, data_dir)
     earlier = filter_years(paper_years(corpus.read("papers", "paperid", "year")), end=until_year)
-    kept = teams.author_teams(corpus.authorships(), max_authors).join(earlier, "paperid", "left_semi")
+    kept = teams.author_teams(keep_listed(corpus.authorships(), earlier), max_authors)
     return recommend_links(materialize(teams.team_pairs(kept).distinct()), size).select(
         F.col("source").alias("authorid"),
         "sort_position",
@@ -59,7 +60,7 @@ def missing_field_inference(
     corpus, held_out = Corpus(spark, data_dir), _held_out(held_out_endings)
     fields = drop_incomplete(corpus.read("paperfields"))
     with_field = fields.select("paperid").distinct().withColumn("is_test", F.lit(True))
-    papers = greatest_per_paper(corpus.read("papers", "paperid")).join(with_field, "paperid", "left")
+    papers = distinct_complete(corpus.read("papers", "paperid")).join(with_field, "paperid", "left")
     wanted, known, seats = materialize_all(
         papers.fillna({"is_test": False}).where(held_out | ~F.col("is_test")),
         fields.where(~held_out).distinct(),
@@ -88,12 +89,17 @@ def institution_peer_groups(
     """Group institutions by their mix of fields, to find peers whose dashboards compare."""
     corpus = Corpus(spark, data_dir)
     seats, fields = materialize_all(
-        distinct_complete(corpus.paper_institutions()), distinct_complete(corpus.read("paperfields"))
+        distinct_complete(corpus.paper_institutions()),
+        distinct_complete(corpus.read("paperfields")),
+    )
+    field_counts = seats.join(fields, "paperid").groupBy("institutionid", "fieldid").count()
+    profiles = peer_groups.field_profiles(materialize(field_counts))
+    return (
+        keep_listed(seats, fields)
+        .groupBy("institutionid")
+        .agg(F.count("*").alias("paper_count"))
+        .join(peer_groups.group_profiles(profiles, groups, restarts), "institutionid")
     )
-    field_counts = materialize(seats.join(fields, "paperid").groupBy("institutionid", "fieldid").count())
-    grouped = peer_groups.group_profiles(peer_groups.field_profiles(field_counts), groups, restarts)
-    papers = keep_listed(seats, fields).groupBy("institutionid").agg(F.count("*").alias("paper_count"))
-    return papers.join(grouped, "institutionid")
 
 
 def _held_out(endings: str) -> Column:

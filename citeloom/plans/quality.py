@@ -43,9 +43,9 @@ def source_table_summary(
     previews = in_parallel(spark, *(partial(_preview, table) for table in tables.values()))
     folder = output_folder(spark, output_dir, "summary")
     sink_document(spark, dict(zip(tables, previews)), f"{folder}/previews.json")
+    summaries = {name: quality.table_summary(tables[name].drop(*_EXPORT_MARKS)) for name in tables}
     return union_all(
-        quality.table_summary(table.drop(*_EXPORT_MARKS)).select(F.lit(name).alias("table_name"), "*")
-        for name, table in tables.items()
+        summary.select(F.lit(name).alias("table_name"), "*") for name, summary in summaries.items()
     )
 
 

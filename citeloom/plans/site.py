@@ -46,7 +46,8 @@ def ror_to_dashboard(
     corpus, folder = Corpus(spark, data_dir), output_folder(spark, output_dir, "dashboard")
     paper_rows = corpus.read("papers", *cohorts.EXTRACT_INPUT)
     cohort = materialize(_cohort(corpus, ror_pattern, field_id))
-    unique = materialize(papers.unique_papers(cohorts.cohort_papers(paper_rows, cohort, since_year)))
+    extract = cohorts.cohort_papers(paper_rows, cohort, since_year)
+    unique = materialize(papers.unique_papers(extract))
     cells, *_ = in_parallel(
         spark,
         partial(_write_charts, unique, folder),

@@ -65,10 +65,10 @@ def coauthor_window_roll(
     if stored_end is None or stored_end == old_end:
         needed = range(leaving, end_year + 1) if stored_end is None else (leaving, end_year)
         dated = papers.paper_years(papers.exclude_retracted(corpus.read("papers")))
-        kept = materialize(
-            teams.teams_of(corpus.authorships(), dated.where(F.col("year").isin(*needed)), max_authors)
-        )
-        table.commit(old_end, coauthors.shared_paper_lists(filter_years(kept, end=old_end)))
+        dated = materialize(dated.where(F.col("year").isin(*needed)))
+        kept = materialize(teams.teams_of(corpus.authorships(), dated, max_authors))
+        if stored_end is None:
+            table.commit(old_end, coauthors.shared_paper_lists(filter_years(kept, end=old_end)))
         touched = coauthors.rolled_links(
             table.read(), filter_years(kept, end=leaving), filter_years(kept, start=end_year)
         )

@@ -28,6 +28,12 @@ CLUSTER_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_FITTED_PARTITIONS = "spark.citeloom.fittedShufflePartitions"
+_LEAST_CLUSTER_PARTITIONS = 200
+_MOST_PARTITIONS = 100_000
+_TABLE_BYTES_PER_PARTITION = 128 * 2**20
+
 
 def build_session(
     app_name: str = "citeloom",
@@ -49,9 +55,7 @@ def build_session(
 def apply_defaults(spark: SparkSession) -> None:
     """Fill in the SQL settings that the jobs are designed for. Explicit settings are kept."""
     settings = dict(SQL_DEFAULTS)
-    if is_local(spark):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    else:
+    if not is_local(spark):
         settings |= CLUSTER_DEFAULTS
     if spark.sparkContext.uiWebUrl is None:
         # Without the web page nobody reads the long plan text that every stage would render.
@@ -59,6 +63,23 @@ def apply_defaults(spark: SparkSession) -> None:
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    fit_shuffle_partitions(spark, table_bytes=0)
+
+
+def fit_shuffle_partitions(spark: SparkSession, table_bytes: int) -> None:
+    """Raise the number of shuffle partitions to suit a table, unless the user has set it."""
+    current = spark.conf.get(_PARTITIONS, None)
+    if current in (None, spark.conf.get(_FITTED_PARTITIONS, None)):
+        cores = spark.sparkContext.defaultParallelism
+        least = cores if is_local(spark) else max(cores, _LEAST_CLUSTER_PARTITIONS)
+        fitted = max(least, int(current or 0), table_bytes // _TABLE_BYTES_PER_PARTITION)
+        for key in (_FITTED_PARTITIONS, _PARTITIONS):
+            spark.conf.set(key, min(fitted, _MOST_PARTITIONS))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with."""
+    return int(spark.conf.get(_PARTITIONS))
 
 
 def is_local(spark: SparkSession) -> bool:

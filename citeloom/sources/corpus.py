@@ -1,10 +1,13 @@
 """The source tables of a corpus, stored as `<folder>/<table>.parquet`."""
 
 from collections.abc import Collection
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from citeloom.session import apply_defaults
+from citeloom.session import apply_defaults, fit_shuffle_partitions
+from citeloom.sources import storage
 from citeloom.sources.readers import (
     format_of,
     load_ordered_table,
@@ -34,9 +37,13 @@ class Corpus:
 
     def read(self, table: str, *columns: str) -> DataFrame:
         """The named columns of a table, or else all its declared ones, with declared types."""
+        path = self.path(table)
         if table not in self._scans:
-            self._scans[table] = scan_parquet(self.spark, self.path(table))
-        return conform(self._scans[table], schema_of(table, *columns), self.path(table))
+            fingerprint = storage.fingerprint(self.spark, path)
+            fit_shuffle_partitions(self.spark, fingerprint.size)
+            stored = _stored_schema(self.spark, path, fingerprint)
+            self._scans[table] = self.spark.read.schema(stored).parquet(path)
+        return conform(self._scans[table], schema_of(table, *columns), path)
 
     def paper_institutions(self) -> DataFrame:
         """The `paperid` and `institutionid` of every affiliation row."""
@@ -61,8 +68,9 @@ class Corpus:
         optional: Collection[str] = (),
     ) -> DataFrame:
         """A paper extract with its `row_order`: the one at `path`, or else `paper_extract`."""
-        schema = schema_of("paper_extract", *columns)
-        return load_ordered_table(self.spark, path or self.path("paper_extract"), schema, optional)
+        if path is None:
+            return self.read("paper_extract", "row_order", *columns)
+        return load_ordered_table(self.spark, path, schema_of("paper_extract", *columns), optional)
 
     def _saved_or_source(self, table: str, path: str | None) -> DataFrame:
         if path is None:
@@ -73,3 +81,9 @@ class Corpus:
         # An empty name or id is a value, and must not turn into a null on its way between jobs.
         rows = scan_csv(self.spark, path, keep_empty_text=True)
         return conform(normalize_headers(rows, schema), schema, path)
+
+
+@lru_cache(maxsize=256)
+def _stored_schema(spark: SparkSession, path: str, _version: storage.Fingerprint) -> StructType:
+    """Reading a schema takes a Spark job, so it is done once for each version of a table."""
+    return scan_parquet(spark, path).schema

@@ -98,9 +98,8 @@ class KeyedTable:
             self.spark.read.schema(schema).parquet(path).withColumn("_version", F.lit(number))
             for number, _, path in versions[1:]
         )
-        if len(versions) == 2:
-            return self._apply(snapshot, changes, changes)
-        return self._apply(snapshot, changes, top_per_group(changes, self.key, [F.desc("_version")], 1))
+        latest = top_per_group(changes, self.key, [F.desc("_version")], 1)
+        return self._apply(snapshot, changes, latest if len(versions) > 2 else changes)
 
     def _apply(self, rows: DataFrame, touched: DataFrame, latest: DataFrame) -> DataFrame:
         """Replace the rows of the touched keys by each key's latest change, unless it deletes."""

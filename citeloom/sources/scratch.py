@@ -41,7 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
-    """The folder that the caller chose for a job's files, or else a new one in the shared folder."""
+    """The folder chosen for a job's files, or else a new one in the shared folder."""
     folder = chosen or f"{shared_folder(spark)}/citeloom-output/{job}-{uuid.uuid4().hex[:12]}"
     log.info("%s writes to %s", job, folder)
     return folder.rstrip("/")

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -48,9 +49,7 @@ def rename_within(spark: SparkSession, folder: str, new_names: Mapping[str, str]
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of one small UTF-8 file."""
-    file_system, location = locate(spark, path)
-    if not file_system.exists(location):
-        raise FileNotFoundError(f"Input does not exist: {path}")
+    file_system, location = _locate_input(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")
@@ -68,9 +67,24 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def fingerprint(spark: SparkSession, path: str) -> list[int]:
-    """Size, number of files and time of last change: figures that tell when a table was replaced."""
-    file_system, location = locate(spark, path)
+class Fingerprint(NamedTuple):
+    """Figures of a file or folder that change when it is replaced."""
+
+    size: int
+    file_count: int
+    changed_at: int
+
+
+def fingerprint(spark: SparkSession, path: str) -> Fingerprint:
+    """The fingerprint of the file or folder at a path."""
+    file_system, location = _locate_input(spark, path)
     content = file_system.getContentSummary(location)
-    changed = file_system.getFileStatus(location).getModificationTime()
-    return [content.getLength(), content.getFileCount(), changed]
+    changed_at = file_system.getFileStatus(location).getModificationTime()
+    return Fingerprint(content.getLength(), content.getFileCount(), changed_at)
+
+
+def _locate_input(spark: SparkSession, path: str):
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(f"Input does not exist: {path}")
+    return file_system, location

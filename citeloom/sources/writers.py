@@ -102,7 +102,7 @@ def sink_graph_document(
     }
     size = union_all(records.values()).select(F.sum(F.octet_length("text"))).first()[0] or 0
     if size > max_bytes:
-        raise ValueError(f"A graph of {size} bytes is too large for one document; publish it in parts")
+        raise ValueError(f"{size} bytes are too many for one document; publish the graph in parts")
     for name, table in records.items():
         members[name] = [json.loads(row.text) for row in table.collect()]
     storage.write_text(graph.nodes.sparkSession, path, json.dumps(members, ensure_ascii=False))

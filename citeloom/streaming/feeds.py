@@ -31,7 +31,7 @@ def open_feed(
         file_count = len(storage.list_names(spark, path))
         files_per_batch = min(files_per_batch, math.ceil(file_count / _REPLAY_BATCHES))
     schema = ", ".join(f"{name} {kind}" for name, kind in schema_of(table, *columns).items())
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return spark.readStream.load(path, "parquet", schema, maxFilesPerTrigger=files_per_batch)
 
 
 def catch_up(stream: DataFrame, folder: str, on_batch: Callable[[DataFrame, int], None]) -> None:

@@ -70,7 +70,8 @@ class LiveCoauthorLinks:
 
     def add(self, authorships: DataFrame, batch: int) -> None:
         """Take in author rows. A team that outgrows the cap withdraws all it had contributed."""
-        arrived = teams.gather_members(teams.author_seats(authorships), "authorid", self.max_authors)
+        seats = teams.author_seats(authorships)
+        arrived = teams.gather_members(seats, "authorid", self.max_authors)
         stored = _state_before(self.teams, batch, arrived).toDF("paperid", "before")
         together = F.sort_array(F.array_union(F.coalesce("before", F.array()), "members"))
         grown = materialize(

@@ -26,7 +26,11 @@ _SECONDS_PER_DAY = 24 * 60 * 60
 
 
 def stream_unique_papers(
-    spark: SparkSession, data_dir: str, *, feed_dir: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feed_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Keep the table `unique_papers` of merged papers up to date as extract rows arrive."""
     corpus, folder = Corpus(spark, data_dir), output_folder(spark, output_dir, "live_papers")
@@ -36,7 +40,11 @@ def stream_unique_papers(
 
 
 def stream_dashboard(
-    spark: SparkSession, data_dir: str, *, feed_dir: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feed_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Keep `dashboard.json` and its histogram cells current as extract rows arrive."""
     corpus, folder = Corpus(spark, data_dir), output_folder(spark, output_dir, "live_dashboard")
@@ -115,7 +123,11 @@ def stream_coauthor_links(
 
 
 def stream_extract_quality(
-    spark: SparkSession, data_dir: str, *, feed_dir: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feed_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Keep the table `daily_quality` of faulty extract rows for each UTC day of export."""
     corpus, folder = Corpus(spark, data_dir), output_folder(spark, output_dir, "live_quality")

@@ -107,7 +107,9 @@ def odd_tables() -> dict[str, list]:
             *({"paperid": f"W20{n}", "year": 2021, "is_retracted": False} for n in range(2)),
             *({"paperid": f"W30{n}", "year": 2020, "team_size": n} for n in range(8)),
         ],
-        "paper_author_affiliation": rows(500, papers + ["W201"], institutions, authors, AWKWARD_NAMES),
+        "paper_author_affiliation": rows(
+            500, papers + ["W201"], institutions, authors, AWKWARD_NAMES
+        ),
         "paperfields": rows(300, papers, fields),
         "paperrefs": rows(700, papers + ["W901"], papers[::-1], paper_years, years, range(-2, 14))
         + sound_references * 2,
@@ -137,6 +139,8 @@ def _stored_aggregates() -> list[tuple]:
     timelines += [json.dumps(entries("year", (bad, 1))) for bad in ("unknown", None, 1e30, True)]
     timelines.append(json.dumps({"year": 2020, "paper_count": 1}))
     distributions = [None, distribution[:-1], f"[{distribution}]", '{"histogram": 5}', "{}"]
-    distributions += [json.dumps({"histogram": bins, "total_unique_papers": t}) for t in ("9", None)]
+    for total in ("9", None):
+        distributions.append(json.dumps({"histogram": bins, "total_unique_papers": total}))
     distributions.append('{"histogram": []}')
-    return [(text, distribution) for text in timelines] + [(timeline, text) for text in distributions]
+    odd_timelines = [(text, distribution) for text in timelines]
+    return odd_timelines + [(timeline, text) for text in distributions]

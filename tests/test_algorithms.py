@@ -132,21 +132,33 @@ def test_recommendations_are_the_exact_best_also_around_hubs(spark):
     assert rows(recommend_links(frame(spark, LINKS, links), 5, hub_degree)) == bag(expected)
 
 
-def test_communities_are_good_well_named_and_repeatable(spark, sample_dir):
-    result = coauthor_structure.coauthor_communities(spark, sample_dir).collect()
+@pytest.fixture(scope="module")
+def communities(spark, sample_dir):
+    return coauthor_structure.coauthor_communities(spark, sample_dir).collect()
+
+
+def test_bundles_add_up_the_links_between_communities(spark, sample_dir, communities):
+    community, bundled = {row.id: row.community_id for row in communities}, defaultdict(list)
+    for pair, weight in coauthor_weights(sample_dir).items():
+        bundled[tuple(sorted(map(community.get, pair)))].append(weight)
+    expected = [(*pair, len(weights), sum(weights)) for pair, weights in bundled.items()]
+    assert rows(coauthor_structure.coauthor_community_bundles(spark, sample_dir)) == bag(expected)
+
+
+def test_communities_are_good_well_named_and_repeatable(spark, sample_dir, communities):
     weights, members = coauthor_weights(sample_dir), defaultdict(list)
-    for row in result:
+    for row in communities:
         members[row.community_id, row.community_size].append(row.id)
-    assert sorted(row.id for row in result) == sorted(neighbor_sets(weights))
+    assert sorted(row.id for row in communities) == sorted(neighbor_sets(weights))
     assert all((min(ids), len(ids)) == label for label, ids in members.items())
-    assert modularity(weights, {row.id: row.community_id for row in result}) > 0.55
+    assert modularity(weights, {row.id: row.community_id for row in communities}) > 0.55
 
     other_layout = {
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with settings(spark, other_layout):
-        assert rows(coauthor_structure.coauthor_communities(spark, sample_dir)) == bag(result)
+        assert rows(coauthor_structure.coauthor_communities(spark, sample_dir)) == bag(communities)
 
 
 def test_communities_are_found_without_cliques_and_despite_a_hub(spark):
@@ -165,7 +177,8 @@ def test_communities_are_found_without_cliques_and_despite_a_hub(spark):
 
 def test_layout_keeps_linked_nodes_close_and_uses_the_canvas(spark, sample_dir):
     placed = both_networks.network_layout(spark, sample_dir, max_animated_nodes=300).collect()
-    assert {(row.network, row.is_static) for row in placed} == {("citation", False), ("coauthor", True)}
+    kinds = {(row.network, row.is_static) for row in placed}
+    assert kinds == {("citation", False), ("coauthor", True)}
     assert all(0 <= row.x <= 1 and 0 <= row.y <= 1 for row in placed)
 
     at = {row.id: (row.x, row.y) for row in placed if row.network == "coauthor"}

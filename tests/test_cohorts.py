@@ -8,7 +8,9 @@ from tests.helpers import bag, read_csv, rows
 def test_registry_search_is_an_unanchored_pattern_in_any_case(spark, make_corpus, tmp_path):
     registry = [("I1", 'The "One", Inc.', "https://ror.example/0AB1"), ("I2", "", "0ab2"), ("I3",)]
     data_dir = make_corpus(affiliations=[*registry, ("I4", "", "0abx")])
-    found = cohorts.resolve_institution(spark, data_dir, ror_pattern=r"0ab\d", output_dir=str(tmp_path))
+    found = cohorts.resolve_institution(
+        spark, data_dir, ror_pattern=r"0ab\d", output_dir=str(tmp_path)
+    )
     assert rows(found, "institution_id") == bag([("I1",), ("I2",)])
     assert read_csv(tmp_path / "institutions.csv")[0]["display_name"] == 'The "One", Inc.'
 

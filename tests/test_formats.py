@@ -18,9 +18,9 @@ SCHEMA = {"paperid": "string", "year": "int"}
 RECORDS = [{"PaperID": "007", " year ": "2020.0", "note": "x"}, {"PaperID": "NA", " year ": "?"}]
 
 
-@pytest.mark.parametrize("name", ["t.csv", "t.CSV", "t.json", "t.js", "t.JsonL", "t.parquet", "t.PQ"])
-def test_the_suffix_picks_the_format_and_headers_match_loosely(spark, tmp_path, name):
-    path = tmp_path / name
+@pytest.mark.parametrize("suffix", ["csv", "CSV", "json", "js", "JsonL", "parquet", "PQ"])
+def test_the_suffix_picks_the_format_and_headers_match_loosely(spark, tmp_path, suffix):
+    path = tmp_path / f"papers.{suffix}"
     match path.suffix.lower():
         case ".csv":
             path.write_bytes(b"PaperID, year ,note\r\n007,2020.0,x\r\nNA,?,\r\n")
@@ -93,7 +93,8 @@ def test_typed_tables_survive_every_format(spark, sample_dir, tmp_path, table):
 def test_year_folders_stand_alone_and_stale_ones_go(spark, make_corpus, tmp_path):
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         for papers in ([("W0", 1999)], [("W1", 2020), ("W1", 2020), ("W2", 2021), ("W3", None)]):
-            files.partition_papers_by_year(spark, make_corpus(papers=papers), output_dir=str(tmp_path))
+            data_dir = make_corpus(papers=papers)
+            files.partition_papers_by_year(spark, data_dir, output_dir=str(tmp_path))
     folder = tmp_path / "papers_by_year.parquet"
     assert len(list(folder.glob("year=*"))) == 3
     assert pq.read_table(folder / "year=2020")["paperid"].to_pylist() == ["W1"]

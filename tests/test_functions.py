@@ -39,7 +39,8 @@ def test_json_must_be_valid_throughout_and_of_the_right_shape(spark):
     broken = [None, "", '{"a": 1}', '[{"a": 1}] x', '[{"a": 1}]]', '[{"a": 1}],[]', '[{"a": 1},]']
     broken += ["[{'a': 1}]", '[{"a": NaN}]', '[{"a": 1}, {"a"', "[1]"]
     sound = {' [{"a": 1, "b": null}]\n': [{"a": "1", "b": None}], "[]": []}
-    parsed = evaluate(spark, lambda t: parse_json(t, "array<map<string,string>>"), [*broken, *sound])
+    records = "array<map<string, string>>"
+    parsed = evaluate(spark, lambda value: parse_json(value, records), [*broken, *sound])
     assert parsed == dict.fromkeys(broken) | sound
 
 

@@ -53,7 +53,13 @@ def test_year_selection_saves_its_links(spark, data_dir, tmp_path):
 
 
 def test_coauthor_network_is_saved_ranked_with_its_metadata(spark, data_dir, tmp_path):
-    coauthor_networks.coauthor_network_nodes(spark, data_dir, max_authors=3, output_dir=str(tmp_path))
+    paths = {"output_dir": str(tmp_path), "document_path": str(tmp_path / "graph.json")}
+    coauthor_networks.coauthor_network_nodes(spark, data_dir, max_authors=3, **paths)
+    assert read_json(tmp_path / "graph.json") == {
+        "metadata": read_json(tmp_path / "metadata.json"),
+        "nodes": read_jsonl(tmp_path / "nodes.jsonl"),
+        "links": read_jsonl(tmp_path / "links.jsonl"),
+    }
     assert [tuple(node.values()) for node in read_jsonl(tmp_path / "nodes.jsonl")] == [
         ("A1", "Lee", 2, 2, "author"),
         ("A2", "Li", 2, 2, "author"),

@@ -85,7 +85,8 @@ def test_files_get_the_first_status_that_applies(spark, handed_in, tmp_path):
             expected.append((file_id, status, None, None))
             rejected.append((file_id, name, text, status))
 
-    assert rows(files.validate_paper_files(spark, data_dir, output_dir=str(tmp_path))) == bag(expected)
+    report = files.validate_paper_files(spark, data_dir, output_dir=str(tmp_path))
+    assert rows(report) == bag(expected)
     assert rows(spark.read.parquet(str(tmp_path / "quarantine.parquet"))) == bag(rejected)
 
 

@@ -33,9 +33,7 @@ def k_means_cost(points: np.ndarray, groups: int, rng: np.random.Generator) -> f
 
 
 def test_patent_model_ranks_and_calibrates_on_held_out_papers(spark, larger_sample_dir):
-    scored = pd.DataFrame(
-        row.asDict() for row in predictions.patent_citation_model(spark, larger_sample_dir).collect()
-    )
+    scored = predictions.patent_citation_model(spark, larger_sample_dir).toPandas()
     statement = "SELECT paperid, coalesce(max(citation_count), 0) AS cited FROM papers GROUP BY ALL"
     labelled = scored.dropna().merge(sql(larger_sample_dir, statement).df())
     test, training = labelled[labelled.is_held_out], labelled[~labelled.is_held_out]
@@ -61,7 +59,7 @@ def test_recommendations_find_later_partners_as_well_as_common_neighbours(spark,
         SELECT source, target, min(year) FROM pairs JOIN paper_years USING (paperid) GROUP BY ALL"""
     links = sql(sample_dir, statement).fetchall()
     known = neighbor_sets(link for link in links if link[2] <= 2022)
-    later = neighbor_sets(link for link in links if link[2] > 2022 and set(link[:2]) <= set(known))
+    later = neighbor_sets((a, b) for a, b, year in links if year > 2022 and {a, b} <= known.keys())
     proposed = defaultdict(set)
     for row in predictions.collaborator_recommendations(spark, sample_dir).collect():
         assert row.candidate_id in known.keys() - known[row.authorid] - {row.authorid}
@@ -93,9 +91,9 @@ def test_held_out_fields_inform_no_prediction(spark, make_corpus):
         paperrefs=[("W10", "W20"), ("W5", "W10"), ("W1", "W5"), (None, "W6")],
         author_papers=[("A", None, "W6"), ("A", None, "W1"), ("B", "", "W10"), ("B", "", "W20")],
     )
-    assert rows(predictions.missing_field_inference(spark, data_dir)) == bag(
-        [("W10", True, "usual"), ("W20", True, "usual"), ("W5", False, "rare"), ("W6", False, "rare")]
-    )
+    held_out = [("W10", True, "usual"), ("W20", True, "usual")]
+    fieldless = [("W5", False, "rare"), ("W6", False, "rare")]
+    assert rows(predictions.missing_field_inference(spark, data_dir)) == bag(held_out + fieldless)
 
 
 def test_institution_inference_is_accurate_on_held_out_mentions(spark, sample_dir):
@@ -106,13 +104,13 @@ def test_institution_inference_is_accurate_on_held_out_mentions(spark, sample_di
 
 
 def test_unseen_addresses_fall_back_to_their_parts_then_to_the_commonest(spark, make_corpus):
-    training = [("W1", "I1", "Physics, Ash Univ."), ("W2", "I2", "Physics, Elm"), ("W3", "I2", "Elm")]
+    known = [("W1", "I1", "Physics, Ash Univ."), ("W2", "I2", "Physics, Elm"), ("W3", "I2", "Elm")]
     asked = [("W4", None, "PHYSICS, ash univ"), ("W10", "hidden", "Oak"), ("W5", None, "")]
-    mentions = [(paper, label, None, text) for paper, label, text in training + asked]
+    mentions = [(paper, label, None, text) for paper, label, text in known + asked]
     data_dir = make_corpus(paper_author_affiliation=[*mentions, ("W6", None, None, None)])
-    assert rows(predictions.missing_institution_inference(spark, data_dir)) == bag(
-        [("W4", "PHYSICS, ash univ", False, "I1"), ("W10", "Oak", True, "I2"), ("W5", "", False, "I2")]
-    )
+    expected = [("W4", "PHYSICS, ash univ", False, "I1")]
+    expected += [("W10", "Oak", True, "I2"), ("W5", "", False, "I2")]
+    assert rows(predictions.missing_institution_inference(spark, data_dir)) == bag(expected)
 
 
 @pytest.mark.parametrize("corpus", ["odd_dir", "sample_dir"])

@@ -1,13 +1,15 @@
 """Published networks, checked by reading the files without Spark."""
 
-import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from citeloom import Graph
 from citeloom.operators.packing import pack_links
 from citeloom.plans import citation_networks_sql, coauthor_networks_sql, publishing
+from citeloom.sources import published
+from citeloom.sources.writers import sink_graph_document
 from tests.helpers import bag, coauthor_weights, frame, read_json, rows, sql
 
 CAP = 4096
@@ -21,7 +23,7 @@ def ends(document: dict) -> list[str]:
     return sorted({link[end] for link in document["links"] for end in ("source", "target")})
 
 
-def check_site(folder, summary, nodes: list[tuple], links: list[tuple], overview: list[str]) -> dict:
+def check_site(folder, summary, nodes: list, links: list, overview: list[str]) -> dict:
     """Check a published network against the graph it should hold, and return its manifest."""
     manifest = read_json(folder / "manifest.json")
     on_disk = {str(path.relative_to(folder)): path for path in folder.glob("*/*.json")}
@@ -96,13 +98,17 @@ def test_loading_merges_the_nodes_that_parts_repeat(spark, citation_site, last_p
         holding = [n for n, part in enumerate(parts[:last_part], start=1) if node in ends(part)]
         degrees = [sum(link[end] == node for link in links) for end in ("target", "source")]
         expected.append((node, *degrees, holding[0], len(holding)))
-    loaded = publishing.load_more_parts(spark, "unused", published_dir=str(folder), last_part=last_part)
+    loaded = publishing.load_more_parts(
+        spark, "unused", published_dir=str(folder), last_part=last_part
+    )
     assert rows(loaded) == bag(expected)
 
 
 def test_shards_are_well_filled_and_reported_truly(spark, sample_dir, tmp_path):
     cap = 32 * 1024
-    result = publishing.shard_coauthor_links(spark, sample_dir, max_bytes=cap, output_dir=str(tmp_path))
+    result = publishing.shard_coauthor_links(
+        spark, sample_dir, max_bytes=cap, output_dir=str(tmp_path)
+    )
     part_count, expected, sizes = len(list(tmp_path.glob("parts/*.json"))), [], []
     for number in range(1, part_count + 1):
         path = tmp_path / f"parts/part_{number}.json"
@@ -123,3 +129,22 @@ def test_a_document_is_filled_to_the_last_byte(spark):
     (whole,) = pack_links(graph, 1000).collect()
     exact = len(whole.text.encode()) + 1
     assert [pack_links(graph, cap).count() for cap in (exact, exact - 1, 1)] == [1, 2, 2]
+
+
+def test_a_graph_too_large_for_one_document_is_refused(spark, tmp_path):
+    graph = Graph(spark.range(100), frame(spark, "source bigint, target bigint", []))
+    with pytest.raises(ValueError, match="in parts"):
+        sink_graph_document(graph, str(tmp_path / "graph.json"), max_bytes=500)
+
+
+def test_an_overview_swamped_by_copies_of_a_link_is_split(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(published, "MAX_OVERVIEW_LINKS", 100)
+    copies = spark.range(500).select(F.lit("a").alias("source"), F.lit("b").alias("target"))
+    graph = Graph(frame(spark, "id string", [("a",), ("b",), ("c",)]), copies)
+    published.publish_network(
+        graph, str(tmp_path), source="test", node_order=["id"], overview_size=3, max_bytes=CAP
+    )
+    manifest = read_json(tmp_path / "manifest.json")
+    assert (manifest["overviewNodeCount"], manifest["overviewLinkCount"]) == (3, 500)
+    assert len(read_json(tmp_path / manifest["overview"])["nodes"]) == 3
+    assert all(entry["bytes"] <= CAP for entry in manifest["files"])

@@ -16,7 +16,8 @@ def test_every_reference_row_is_either_clean_or_quarantined(spark, make_corpus,
     def saved(name: str):
         return bag(list(row.values()) for row in pq.read_table(tmp_path / name).to_pylist())
 
-    assert dict(counts.collect()) == {"ok": 1, "duplicate": 20_001, "self_citation": 2, "missing_id": 1}
+    expected = {"ok": 1, "duplicate": 20_001, "self_citation": 2, "missing_id": 1}
+    assert dict(counts.collect()) == expected
     assert saved("references.parquet") == {sound: 1}
     assert saved("quarantine.parquet") == {
         (*sound, "duplicate"): 20_001,

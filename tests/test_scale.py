@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from citeloom import Corpus
 from citeloom.operators import cohorts, teams
-from citeloom.operators.joins import lookup_join, tiled_join
+from citeloom.operators.joins import lookup_join, tiled_self_join
 from citeloom.operators.ranking import with_sort_position
-from citeloom.session import apply_defaults
+from citeloom.session import apply_defaults, fit_shuffle_partitions, shuffle_partitions
 from citeloom.sources.scratch import materialize, release, shared_folder
 from tests.helpers import bag, executed_plan, rows, settings
 
@@ -40,9 +40,9 @@ def test_a_huge_team_is_cut_short_before_it_is_gathered(spark, odd_dir):
 
 
 def test_the_matches_of_one_key_are_spread_over_tasks(spark):
-    side = spark.range(200).select(F.lit("hot").alias("key"), F.lit(200).alias("size"), "id")
+    side = spark.range(200).select(F.lit("hot").alias("key"), "id")
     with settings(spark, AS_IF_LARGE):
-        matches = tiled_join(side, side, "key", "size", 20)
+        matches = tiled_self_join(side, "key", 20)
         placed = matches.select("left.id", "right.id", F.spark_partition_id()).collect()
     assert bag(row[:2] for row in placed) == bag((a, b) for a in range(200) for b in range(200))
     assert max(bag(row[2] for row in placed).values()) < len(placed) / 8
@@ -79,3 +79,14 @@ def test_explicit_settings_are_left_alone(spark):
     with settings(spark, {key: "false"}):
         apply_defaults(spark)
         assert spark.conf.get(key) == "false"
+
+
+def test_shuffles_grow_with_the_largest_table_until_the_user_sets_them(spark):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    for size in (2**30, 2**40, 2**20):
+        fit_shuffle_partitions(session, size)
+    assert shuffle_partitions(session) == 8192
+    session.conf.set("spark.sql.shuffle.partitions", "50")
+    fit_shuffle_partitions(session, 2**41)
+    assert shuffle_partitions(session) == 50

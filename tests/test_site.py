@@ -22,7 +22,7 @@ def test_the_charts_of_one_run_add_up(spark, sample_dir, tmp_path):
         assert sum(entry["paper_count"] for entry in chart) == len(unique)
 
 
-def test_a_stopped_build_resumes_at_the_half_written_stage(spark, sample_dir, tmp_path, monkeypatch):
+def test_a_build_resumes_at_the_half_written_stage(spark, sample_dir, tmp_path, monkeypatch):
     write, written = stages.sink_parquet, []
 
     def stop_midway(table, path):
@@ -45,7 +45,8 @@ def test_a_stopped_build_resumes_at_the_half_written_stage(spark, sample_dir, tm
     assert written == ["authorships.parquet", "coauthor_links.parquet"]
     assert dict(counts.collect()) == expected
     for network, stage in (("coauthors", "coauthor_links"), ("citations", "citation_links")):
-        assert read_json(tmp_path / "site" / network / "manifest.json")["linkCount"] == expected[stage]
+        manifest = read_json(tmp_path / "site" / network / "manifest.json")
+        assert manifest["linkCount"] == expected[stage]
     assert read_json(tmp_path / "site" / "dashboard.json")["timeline"]
 
 

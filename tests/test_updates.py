@@ -15,7 +15,8 @@ SCHEMA = "key string, value int"
 
 
 def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
-    table, rng, expected = KeyedTable(spark, str(tmp_path), ["key"], max_changes=2), random.Random(5), {}
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=2)
+    rng, expected = random.Random(5), {}
     for version in range(6):
         changes = {key: rng.randrange(3) for key in rng.sample([None, "", "a", "b", "c"], 3)}
         table.commit(version, frame(spark, SCHEMA, changes.items()), delete_if=F.col("value") == 0)
