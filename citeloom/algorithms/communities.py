@@ -19,93 +19,88 @@ from pyspark.sql import functions as F
 from citeloom.algorithms.steps import name_groups, number_links, number_nodes
 from citeloom.operators.graph import link_ends, symmetrize_links
 from citeloom.operators.joins import attach_to_ends, lookup_join
-from citeloom.sources.scratch import materialize, materialize_measuring
+from citeloom.operators.rows import sum_of
+from citeloom.scratch import materialize
 
 
 def modularity_communities(links: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Each linked node with `community_id`, its community's smallest id, and `community_size`."""
-    search = _Search(links)
+    search = _Search(links, tolerance)
     best = search.singletons()
     while True:
-        merged = _climb(best, search.merge_groups, tolerance)
-        best = _climb(merged, search.move_nodes, tolerance)
-        if _gain_over(merged, best) < tolerance:
+        merged = search.climb(best, search.merge_groups)
+        best = search.climb(merged, search.move_nodes)
+        if best.modularity - merged.modularity < tolerance:
             members = search.nodes.join(best.members, "node")
-            return name_groups(materialize(members.select("id", "group")), "community")
+            return name_groups(members.select("id", "group"), "community")
 
 
-def nested_groups(links: DataFrame, tolerance: float = 0.05) -> DataFrame:
+def nested_groups(links: DataFrame, tolerance: float = 0.03) -> DataFrame:
     """Each linked node's `path`: the groups that merging puts it in, the widest first."""
-    search = _Search(links)
-    merged = _climb(search.singletons(), search.merge_groups, tolerance)
+    search = _Search(links, tolerance)
+    merged = search.climb(search.singletons(), search.merge_groups)
     return search.nodes.join(merged.members, "node").select("id", "path")
 
 
 @dataclass(frozen=True)
 class _Division:
-    """Each node's group and path, the links between groups, and each group's volume."""
+    """Nodes in groups.
+
+    `members` gives each node's group and path, and `links` the graph between the groups. `groups`
+    gives each one's volume and its choice: the neighbour that it gains most with, or else itself.
+    `prospect` estimates the modularity that following those choices would add.
+    """
 
     members: DataFrame
     links: DataFrame
-    volumes: DataFrame
+    groups: DataFrame
     modularity: float
-
-
-def _gain_over(old: _Division, new: _Division) -> float:
-    return round(new.modularity - old.modularity, 9)
-
-
-def _climb(
-    division: _Division, step: Callable[[_Division], _Division], tolerance: float
-) -> _Division:
-    while True:
-        proposal = step(division)
-        gain = _gain_over(division, proposal)
-        if gain > 0:
-            division = proposal
-        if gain < tolerance:
-            return division
+    prospect: float
 
 
 class _Search:
     """The steps on one graph. A node's volume is the weight of its links."""
 
-    def __init__(self, links: DataFrame):
-        volumes = link_ends(links, "weight").groupBy("id").agg(F.sum("weight").alias("volume"))
-        self.nodes = number_nodes(volumes.orderBy("id"))
-        self.links, weight = materialize_measuring(number_links(links, self.nodes), F.sum("weight"))
-        self.total_volume = 2.0 * (weight or 1)
+    def __init__(self, links: DataFrame, tolerance: float):
+        self.nodes = number_nodes(_volumes(links).orderBy("id"))
+        self.links = materialize(number_links(links, self.nodes))
+        self.total_volume = sum_of(self.nodes, "volume") or 1
+        self.tolerance = tolerance
         self._turns = count()
 
+    def climb(self, division: _Division, step: Callable[[_Division], _Division]) -> _Division:
+        """Repeat a kind of step while it pays."""
+        while True:
+            proposal = step(division)
+            gain = proposal.modularity - division.modularity
+            if gain > 0:
+                division = proposal
+            if gain < self.tolerance:
+                return division
+
     def singletons(self) -> _Division:
-        """Every node on its own. This is rated lowest, because the first merges always pay."""
+        """Every node on its own."""
         members = self.nodes.select("node", "node", F.array("node")).toDF("node", "group", "path")
         volumes = self.nodes.select(F.col("node").alias("id"), "volume")
-        return _Division(members, self.links, volumes, modularity=-1.0)
+        return self._rate(members, self.links, volumes)
 
     def merge_groups(self, division: _Division) -> _Division:
-        """Each group picks the neighbour that it gains most with, or else itself.
+        """Each group joins its choice or that one's choice, whichever has the smaller number.
 
-        It joins its choice or that one's choice, whichever has the smaller number. Two groups that
-        pick each other thus end up together, with all that picked either of them.
+        Two groups that chose each other thus end up together, with all that chose either of them.
         """
-        gain = self._gain(F.col("source_volume"), F.col("target_volume"))
-        options = attach_to_ends(division.links, division.volumes).withColumn("gain", gain)
-        choice = F.when(F.max("gain") > 0, _best("target")).otherwise(F.col("source"))
-        choices = materialize(
-            symmetrize_links(options, "gain")
-            .withColumn("gain", F.when(F.col("source") != F.col("target"), F.col("gain")))
-            .groupBy("source")
-            .agg(choice.alias("choice"))
-        )
+        if division.prospect < self.tolerance:
+            return division
+        choices = division.groups.select("id", "choice")
         leaders = lookup_join(choices, choices.toDF("choice", "second"), "choice").select(
-            F.col("source").alias("id"), F.least("choice", "second").alias("group")
+            "id", F.least("choice", "second").alias("group")
         )
         longer_path = F.concat(F.array("leader"), "path")
         members = lookup_join(division.members, leaders.toDF("group", "leader"), "group").select(
             "node", F.col("leader").alias("group"), longer_path.alias("path")
         )
-        return self._measure(members, division.links, leaders)
+        links = _contract(division.links, leaders)
+        return self._rate(members, links, _volumes(links))
 
     def move_nodes(self, division: _Division) -> _Division:
         """Nodes move to their best group. A quarter sit out, so neighbours do not swap forever."""
@@ -121,39 +116,56 @@ class _Search:
             .groupBy(F.col("source").alias("node"), "option")
             .agg(F.sum("weight").alias("weight"))
         )
+        volumes = division.groups.select("id", "volume").toDF("option", "option_volume")
         own_share = F.when(F.col("option") == F.col("group"), F.col("volume")).otherwise(0)
         choice = F.when(F.first("sits_out"), F.first("group")).otherwise(_best("option"))
         moved = materialize(
-            lookup_join(ties, division.volumes.toDF("option", "option_volume"), "option")
+            lookup_join(ties, volumes, "option")
             .join(members, "node")
             .withColumn("gain", self._gain(F.col("volume"), F.col("option_volume") - own_share))
             .groupBy("node")
             .agg(choice.alias("group"))
         )
-        members = moved.withColumn("path", F.array("group"))
-        return self._measure(members, self.links, moved.toDF("id", "group"))
+        links = _contract(self.links, moved.toDF("id", "group"))
+        return self._rate(moved.withColumn("path", F.array("group")), links, _volumes(links))
 
     def _gain(self, volume: Column, other_volume: Column) -> Column:
         """The weight between two sides beyond what chance would give."""
         return F.col("weight") - volume.cast("double") * other_volume / self.total_volume
 
-    def _measure(self, members: DataFrame, links: DataFrame, groups: DataFrame) -> _Division:
-        """Contract links by the groups of their ends, and score the division that results."""
-        ends = ("source_group", "target_group")
-        contracted = materialize(
-            attach_to_ends(links, groups)
-            .groupBy(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
-            .agg(F.sum("weight").alias("weight"))
-        )
-        inner = F.when(F.col("source") == F.col("target"), F.col("weight")).otherwise(0)
-        volumes = (
-            link_ends(contracted.withColumn("inner", inner), "weight", "inner")
-            .groupBy("id")
-            .agg(F.sum("weight").alias("volume"), F.sum("inner").alias("inner"))
+    def _rate(self, members: DataFrame, links: DataFrame, volumes: DataFrame) -> _Division:
+        is_inner = F.col("source") == F.col("target")
+        gain = F.when(~is_inner, self._gain(F.col("source_volume"), F.col("target_volume")))
+        options = attach_to_ends(links, volumes).withColumn("gain", gain)
+        groups = materialize(
+            symmetrize_links(options, "weight", "gain")
+            .groupBy(F.col("source").alias("id"))
+            .agg(
+                F.sum("weight").alias("volume"),
+                F.sum(F.when(is_inner, F.col("weight")).otherwise(0)).alias("inner"),
+                F.greatest(F.max("gain"), F.lit(0.0)).alias("gain"),
+                _best("target").alias("best"),
+            )
+            .withColumn("choice", F.when(F.col("gain") > 0, F.col("best")).otherwise(F.col("id")))
         )
-        score = F.col("inner") / self.total_volume - (F.col("volume") / self.total_volume) ** 2
-        volumes, modularity = materialize_measuring(volumes, F.sum(score))
-        return _Division(members, contracted, volumes.drop("inner"), modularity or 0.0)
+        by_chance = F.col("volume") ** 2 / self.total_volume
+        sums = groups.agg(F.sum(F.col("inner") - by_chance), F.sum("gain")).first()
+        modularity, prospect = (round((total or 0) / self.total_volume, 9) for total in sums)
+        return _Division(members, links, groups, modularity, prospect)
+
+
+def _volumes(links: DataFrame) -> DataFrame:
+    return link_ends(links, "weight").groupBy("id").agg(F.sum("weight").alias("volume"))
+
+
+def _contract(links: DataFrame, groups: DataFrame) -> DataFrame:
+    """The links between the groups of their ends. Those inside a group become one loop."""
+    ends = ("source_group", "target_group")
+    return materialize(
+        attach_to_ends(links, groups)
+        .groupBy(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
+        .agg(F.sum("weight").alias("weight"))
+    )
 
 
 def _best(option: str) -> Column:

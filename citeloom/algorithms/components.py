@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from citeloom.algorithms.steps import name_groups, number_links, number_nodes
 from citeloom.operators.graph import Graph
 from citeloom.operators.joins import attach_to_ends, lookup_join
-from citeloom.sources.scratch import materialize, materialize_counting, release
+from citeloom.scratch import materialize, release
 
 
 def connected_components(graph: Graph, *totals: Column, piece_size: int = 1_000_000) -> DataFrame:
@@ -24,13 +24,12 @@ def connected_components(graph: Graph, *totals: Column, piece_size: int = 1_000_
     the logarithm of the size even on a long chain.
     """
     numbers = number_nodes(graph.nodes)
-    links, link_count = number_links(graph.links.select("source", "target"), numbers), None
+    links = number_links(graph.links.select("source", "target"), numbers)
     steps: list[DataFrame] = []
-    while link_count != 0:
+    while not steps or links.count():
         steps.append(materialize(_leaders(links, len(steps), piece_size)))
-        contracted, link_count = materialize_counting(_contract(links, steps[-1]))
-        release(links)
-        links = contracted
+        previous, links = links, materialize(_contract(links, steps[-1]))
+        release(previous)
 
     # Composing from the last, smallest step backwards touches the large tables only once.
     final = steps.pop()

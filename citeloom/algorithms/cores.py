@@ -6,15 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.algorithms.steps import send_along
-from citeloom.functions.numbers import zero_if_null
 from citeloom.operators.graph import induced_links, symmetrize_links
 from citeloom.operators.joins import attach_to_ends
-from citeloom.sources.scratch import (
-    materialize,
-    materialize_counting,
-    materialize_measuring,
-    release,
-)
+from citeloom.operators.rows import sum_of
+from citeloom.scratch import materialize, release
 
 # Most nodes fall at once, so the first save comes early, and later ones ever less often.
 _PEELS_PER_SAVE = (2, 6, 12)
@@ -37,10 +32,11 @@ def k_core(links: DataFrame, k: int, anchors: DataFrame) -> DataFrame:
         standing = supports.groupBy(F.col("target").alias("node")).count().where(has_enough)
         for _ in range(peels):
             standing = send_along(supports, standing).count().where(has_enough)
-        standing, counted = materialize_measuring(standing, zero_if_null(F.sum("count")))
-        survivors, previous = standing.select(F.col("node").alias("id")), supports
-        supports, left = materialize_counting(induced_links(supports, survivors))
+        standing = materialize(standing)
+        survivors = standing.select(F.col("node").alias("id"))
+        previous, supports = supports, materialize(induced_links(supports, survivors))
         release(previous)
-        if left == counted:
+        # Peeling is over when the last step took no support from any survivor.
+        if supports.count() == sum_of(standing, "count"):
             break
     return anchors.union(survivors)

@@ -8,7 +8,7 @@ from citeloom.algorithms.steps import send_along
 from citeloom.functions.hilbert import curve_cell
 from citeloom.operators.graph import Graph, symmetrize_links
 from citeloom.operators.ranking import with_sort_position
-from citeloom.sources.scratch import materialize_counting
+from citeloom.scratch import materialize
 
 # Coordinates are whole numbers of this many bits, so sums are exact and layouts repeat exactly.
 _BITS = 24
@@ -25,7 +25,7 @@ def layout(graph: Graph, settle_steps: int = 2) -> DataFrame:
     area that fits its size. A few pulls along the links then open gaps between the groups.
     """
     ends = ("source", "target")
-    links, link_count = materialize_counting(
+    links = materialize(
         graph.links.where(F.col("source") != F.col("target"))
         .groupBy(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
         .agg(F.count("*").alias("weight"))
@@ -38,8 +38,9 @@ def layout(graph: Graph, settle_steps: int = 2) -> DataFrame:
     positions = ranked.withColumn("cell", cell).select(F.col("id").alias("node"), "cell.*")
 
     springs = symmetrize_links(links).union(graph.nodes.select("id", "id"))
+    mean_springs = 1 + 2 * links.count() / node_count
     for _ in range(settle_steps):
-        positions = _pull(positions, springs, mean_springs=1 + 2 * link_count / node_count)
+        positions = _pull(positions, springs, mean_springs)
     scaled = ((F.col(axis) / 2**_BITS).alias(axis) for axis in _AXES)
     return positions.select(F.col("node").alias("id"), *scaled)
 

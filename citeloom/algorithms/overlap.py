@@ -13,7 +13,7 @@ from citeloom.operators.joins import attach_to_ends, lookup_join, tiled_self_joi
 from citeloom.operators.ranking import top_per_group
 from citeloom.operators.rows import union_all
 from citeloom.operators.teams import pair_weights
-from citeloom.sources.scratch import materialize, materialize_counting
+from citeloom.scratch import materialize
 
 # Keeps a bound that is a whole number in exact arithmetic from being missed by a rounding error.
 _SLACK = 1e-6
@@ -29,11 +29,11 @@ def co_cited_pairs(citations: DataFrame, min_shared: int, long_list: int = 500)
     received = materialize(received.where(F.col("citers") >= min_shared))
     eligible = citations.join(received.select(F.col("id").alias("target")), "target", "left_semi")
     lengths = eligible.groupBy("source").agg(F.count("*").alias("length"))
-    long_lists, any_long = materialize_counting(lengths.where(F.col("length") > long_list))
+    long_lists = materialize(lengths.where(F.col("length") > long_list))
 
     short_lists = eligible.join(long_lists, "source", "left_anti").groupBy("source")
     pairs = pair_weights(short_lists.agg(F.sort_array(F.collect_list("target")).alias("members")))
-    if any_long:
+    if long_lists.count():
         entries = materialize(eligible.join(long_lists, "source"))
         pairs = _add_long_lists(pairs, entries, min_shared, long_list)
 

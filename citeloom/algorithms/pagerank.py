@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from citeloom.algorithms.steps import number_links, number_nodes, send_along
 from citeloom.operators.graph import Graph
 from citeloom.operators.joins import attach_to_ends
-from citeloom.sources.scratch import materialize, materialize_counting, release
+from citeloom.scratch import materialize, release
 
 _STEPS_PER_SAVE = 10
 _POOL = -1
@@ -22,7 +22,7 @@ def pagerank(graph: Graph, iterations: int, damping: float) -> DataFrame:
     numbers = number_nodes(graph.nodes.select("id"))
     links = number_links(graph.links.select("source", "target"), numbers)
     links = materialize(links.where(F.col("source") != F.col("target")).distinct())
-    fans, linking_count = materialize_counting(links.groupBy("source").count().toDF("id", "fan"))
+    fans = materialize(links.groupBy("source").count().toDF("id", "fan"))
     node_count = max(numbers.count(), 1)
 
     from_pool = F.col("source") == _POOL
@@ -40,7 +40,7 @@ def pagerank(graph: Graph, iterations: int, damping: float) -> DataFrame:
 
     pool = numbers.sparkSession.range(_POOL, _POOL + 1, numPartitions=1)
     scores = numbers.select("node", F.lit(1 / node_count).alias("score")).union(
-        pool.withColumn("score", F.lit(1 - linking_count / node_count))
+        pool.withColumn("score", F.lit(1 - fans.count() / node_count))
     )
     received, saved = F.sum(F.col("score") * F.col("share") + F.col("jump")), scores
     for step in range(1, iterations + 1):

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from citeloom.operators.joins import attach_to_ends, lookup_join
-from citeloom.operators.rows import drop_incomplete
-from citeloom.sources.scratch import materialize
+from citeloom.scratch import materialize
 
 
 def number_nodes(nodes: DataFrame) -> DataFrame:
@@ -27,11 +26,9 @@ def number_links(links: DataFrame, numbers: DataFrame) -> DataFrame:
 def send_along(links: DataFrame, state: DataFrame) -> GroupedData:
     """Send each `node`'s state along its links, and group what arrives by the receiving `node`.
 
-    The state is used once, so several such steps form one chain in which the links are shuffled at
-    most once, and only the end of the chain has to be saved.
+    The state is used once, so several such steps form one chain. Its steps share the shuffled
+    links, and only its end has to be saved.
     """
-    # Spark would add these null tests to all steps but the last, which then could share no shuffle.
-    links = drop_incomplete(links, "source", "target")
     messages = lookup_join(links, state.withColumnRenamed("node", "source"), "source")
     return messages.groupBy(F.col("target").alias("node"))
 

@@ -9,7 +9,7 @@ from citeloom.algorithms.steps import number_links, number_nodes, send_along
 from citeloom.operators.graph import Graph
 from citeloom.operators.joins import lookup_join
 from citeloom.operators.rows import union_all
-from citeloom.sources.scratch import materialize, materialize_measuring, release
+from citeloom.scratch import materialize, release
 
 _LEVELS_PER_SAVE = 6
 
@@ -32,9 +32,8 @@ def hops_from_seeds(graph: Graph, seeds: DataFrame) -> DataFrame:
         release(previous)
         for _ in range(_LEVELS_PER_SAVE):
             reached = _advance(reached, remaining)
-        reached, deepest = materialize_measuring(reached, F.max("hops"))
-        found.append(reached)
-        if deepest != depth:
+        found.append(materialize(reached))
+        if not found[-1].where(F.col("hops") == depth).count():
             break
     named = lookup_join(union_all(found), numbers.toDF("nearest_seed", "seed"), "seed")
     return named.join(numbers, "node").select("id", "hops", "nearest_seed")

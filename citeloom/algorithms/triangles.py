@@ -10,7 +10,7 @@ from citeloom.algorithms.steps import number_nodes
 from citeloom.functions.numbers import pair_count, zero_if_null
 from citeloom.operators.graph import count_link_ends, shared_members, symmetrize_links
 from citeloom.operators.joins import attach_to_ends, lookup_join
-from citeloom.sources.scratch import materialize
+from citeloom.scratch import materialize
 
 
 def local_clustering(links: DataFrame) -> DataFrame:

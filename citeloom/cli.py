@@ -11,19 +11,41 @@ from citeloom.session import build_session
 from citeloom.sources.readers import format_of
 from citeloom.sources.writers import sink_table
 
+# What the options that many jobs share mean. The others are explained by their job's description.
+_OPTION_HELP = {
+    "ror_pattern": "regular expression that the registry id must contain",
+    "institution_id": "the cohort's institution",
+    "field_id": "the cohort's research field",
+    "since_year": "first publication year",
+    "start_year": "first publication year",
+    "end_year": "last publication year",
+    "years": "how many calendar years to span",
+    "max_authors": "leave out papers with more authors",
+    "min_shared": "papers that a pair must share to be linked",
+    "min_papers": "papers that an author must have to be a node",
+    "max_bytes": "size cap of a published file",
+    "ids_path": "list of paper ids to use in place of selected_papers",
+    "extract_path": "paper extract to use in place of paper_extract",
+    "authorships_path": "author rows to use in place of author_papers",
+    "document_path": "also write the network as one JSON file here",
+    "feed_dir": "folder in which new Parquet files arrive, by table",
+    "output_dir": "folder for the job's files",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and save its result table or show the first rows."""
     arguments = vars(build_parser().parse_args(argv))
     name, data_dir, result_path = (arguments.pop(key) for key in ("job", "data_dir", "result"))
-    if result_path:
-        format_of(result_path)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("citeloom").setLevel(logging.INFO)
-
-    result = JOBS[name](build_session(f"citeloom {name}"), data_dir, **arguments)
+    try:
+        result_format = result_path and format_of(result_path)
+        result = JOBS[name](build_session(f"citeloom {name}"), data_dir, **arguments)
+    except (FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"citeloom {name}: {error}") from error
     if result_path:
-        sink_table(result, result_path)
+        sink_table(result, result_path, result_format)
     else:
         result.show()
 
@@ -43,11 +65,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     for name, default in (job.__kwdefaults__ or {}).items():
-        annotation = job.__annotations__[name]
+        annotation, meaning = job.__annotations__[name], _OPTION_HELP.get(name, "")
         command.add_argument(
             f"--{name.replace('_', '-')}",
             type=next(iter(typing.get_args(annotation)), annotation),
             nargs="+" if typing.get_origin(annotation) is tuple else None,
             default=default,
-            help=None if default is None else f"default: {default}",
+            help=meaning if default is None else f"{meaning} (default: {default})",
         )

@@ -8,8 +8,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from citeloom.scratch import materialize
 from citeloom.session import in_parallel
-from citeloom.sources.scratch import materialize_counting
 
 _PROFILES_PER_TASK = 20_000
 
@@ -19,16 +19,17 @@ def field_profiles(field_counts: DataFrame) -> DataFrame:
 
     A profile has one entry for each field of the taxonomy, however many papers there are.
     """
-    taxonomy = field_counts.agg(F.sort_array(F.collect_set("fieldid"))).scalar()
+    fields = F.sort_array(F.collect_set(F.struct("fieldid", F.lit(0))))
+    zeros = field_counts.agg(F.map_from_entries(fields)).scalar()
     institutions = field_counts.groupBy("institutionid").agg(
         F.map_from_entries(F.collect_list(F.struct("fieldid", "count"))).alias("counts"),
         F.sum("count").alias("total"),
     )
-    shares = F.transform(
-        "taxonomy", lambda field: F.coalesce(F.col("counts")[field], F.lit(0)) / F.col("total")
+    shares = F.map_zip_with(
+        "zeros", "counts", lambda _, zero, count: F.coalesce(count, zero) / F.col("total")
     )
-    return institutions.withColumn("taxonomy", taxonomy).select(
-        "institutionid", shares.alias("profile")
+    return institutions.withColumn("zeros", zeros).select(
+        "institutionid", F.map_values(shares).alias("profile")
     )
 
 
@@ -38,7 +39,8 @@ def group_profiles(profiles: DataFrame, groups: int, restarts: int) -> DataFrame
     The best of several seeded runs is kept. Rows are laid out by id alone, and groups numbered by
     their smallest id, so the same input gives the same groups on any cluster.
     """
-    profiles, count = materialize_counting(profiles)
+    profiles = materialize(profiles)
+    count = profiles.count()
     if not count:
         no_groups = {"peer_group": F.lit(1), "distance": F.lit(0.0)}
         return profiles.select("institutionid").withColumns(no_groups)

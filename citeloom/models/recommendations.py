@@ -8,7 +8,7 @@ from citeloom.operators.graph import count_link_ends, symmetrize_links
 from citeloom.operators.joins import attach_to_ends, lookup_join
 from citeloom.operators.ranking import top_per_group, with_sort_position
 from citeloom.operators.teams import team_pairs
-from citeloom.sources.scratch import materialize, materialize_counting
+from citeloom.scratch import materialize
 
 
 def recommend_links(links: DataFrame, size: int, hub_degree: int = 1000) -> DataFrame:
@@ -62,8 +62,8 @@ def _fill_from_hubs(best: DataFrame, spokes: DataFrame, known: DataFrame, size:
     its own neighbours, so it need not look further down the hub's list than its degree plus `size`.
     """
     complete = best.where(F.col("sort_position") == size).select(F.col("source").alias("target"))
-    needy, any_needy = materialize_counting(spokes.join(complete, "target", "left_anti"))
-    if not any_needy:
+    needy = materialize(spokes.join(complete, "target", "left_anti"))
+    if not needy.count():
         return best
     lists = with_sort_position(spokes.select("source", "target"), ["source", "target"])
     starts = lists.groupBy("source").agg(F.min("sort_position").alias("start"))

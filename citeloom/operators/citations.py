@@ -10,7 +10,7 @@ from citeloom.operators.graph import Graph, induced_links
 from citeloom.operators.joins import attach_to_ends, keep_listed
 from citeloom.operators.papers import greatest_per_paper
 from citeloom.operators.rows import drop_incomplete, filter_years, union_all
-from citeloom.sources.scratch import materialize
+from citeloom.scratch import materialize
 
 # What a node tells about its paper, in the network of linked papers and in the one of all papers.
 CONNECTED_NODE_DETAILS = (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from citeloom.operators.joins import keep_listed
 from citeloom.operators.papers import exclude_retracted
 from citeloom.operators.rows import distinct_complete, drop_incomplete, filter_matches, filter_years
-from citeloom.sources.schemas import EXTRACT_COLUMNS
+from citeloom.schemas import EXTRACT_COLUMNS
 
 EXTRACT_INPUT = (*EXTRACT_COLUMNS, "is_retracted")
 

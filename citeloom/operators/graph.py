@@ -9,7 +9,7 @@ from citeloom.functions.numbers import zero_if_null
 from citeloom.operators.joins import attach_to_ends, lookup_join
 from citeloom.operators.ranking import Order, top_rows
 from citeloom.operators.rows import distinct_complete, filter_years
-from citeloom.sources.scratch import materialize
+from citeloom.scratch import materialize
 
 DEGREES = ("in_degree", "out_degree", "total_degree")
 

@@ -1,8 +1,8 @@
 """Packing records into JSON documents that stay under a byte cap.
 
 What a link adds to a document depends on which nodes the document already holds, which no window
-function can express. So Spark renders, joins and partitions the records, and each task
-fills one document after another from its Arrow batches, holding about one document at a time.
+function can express. So Spark renders, joins and partitions the records, and each task fills one
+document after another from its Arrow batches, holding about one document at a time.
 """
 
 import math
@@ -116,6 +116,7 @@ def _filler(template: bytes, max_bytes: int) -> Callable[[Batches], Batches]:
                 waiting.append(batch)
             while waiting:
                 rows = pa.Table.from_batches(waiting)
+                # Wait for more rows until the records alone overflow a document, or none are left.
                 at_most = fitting(running_bytes(rows["record"]))
                 if at_most == rows.num_rows and batch is not None:
                     break

@@ -7,7 +7,7 @@ from citeloom.functions import text
 from citeloom.functions.records import parse_json
 from citeloom.operators.papers import dedup_keep_first, parse_extract
 from citeloom.operators.rows import drop_incomplete
-from citeloom.sources.readers import SUFFIX_FORMATS
+from citeloom.schemas import SUFFIX_FORMATS
 
 _RECORD = "map<string, string>"
 _TEXT_FORMATS = {suffix: kind for suffix, kind in SUFFIX_FORMATS.items() if kind != "parquet"}
@@ -27,7 +27,9 @@ def inspect_files(files: DataFrame) -> DataFrame:
         F.col("format") == "jsonl",
         F.transform(text.lines(content), lambda line: parse_json(line, _RECORD)),
     )
-    split = files.withColumn("format", F.try_element_at(formats, suffix)).withColumns(
+    # Parsing costs far more than moving the text, which packs into few and uneven input splits.
+    spread = files.hint("rebalance", "file_id")
+    split = spread.withColumn("format", F.try_element_at(formats, suffix)).withColumns(
         {"csv_rows": F.when(is_csv, text.csv_records(content)), "json_rows": json_rows}
     )
 

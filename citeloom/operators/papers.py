@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from citeloom.functions.numbers import truncate_int, zero_if_null
 from citeloom.operators.rows import drop_incomplete, filter_years
-from citeloom.sources.schemas import COUNT_COLUMNS
+from citeloom.schemas import COUNT_COLUMNS
 
 FIRST_VALUE_COLUMNS = ("year", "date")
 

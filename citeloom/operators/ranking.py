@@ -1,11 +1,13 @@
 """Ranks and top-k lists that never sort a whole table, or a whole group, in one task."""
 
+import json
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citeloom.sources.scratch import materialize
+from citeloom.scratch import materialize
 
 Order = Sequence[Column | str]
 
@@ -16,18 +18,17 @@ _ROW_BITS = 33
 def with_sort_position(frame: DataFrame, order: Order) -> DataFrame:
     """Add `sort_position`, which runs from 1 without gaps under a total order.
 
-    The table is range-sorted and numbered within each partition. Only the partition sizes meet in
-    one task, to become offsets. The numbering is saved first because range bounds are sampled and
+    The table is range-sorted and numbered within each partition. Only the partition sizes leave the
+    cluster, to become offsets. The numbering is saved first because range bounds are sampled and
     could differ if the sort ran again.
     """
     in_order = frame.orderBy(*order).withColumn("_row", F.monotonically_increasing_id())
-    numbered = materialize(in_order).withColumn("_range", F.shiftright("_row", _ROW_BITS))
-    rows_before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
-    offsets = numbered.groupBy("_range").count().select("_range", rows_before.alias("_before"))
-    position = F.col("_before") + F.col("_row").bitwiseAND(2**_ROW_BITS - 1) + 1
-    return numbered.join(F.broadcast(offsets), "_range").select(
-        *frame.columns, position.alias("sort_position")
-    )
+    numbered, partition = materialize(in_order), F.shiftright("_row", _ROW_BITS)
+    sizes = dict(numbered.groupBy(partition).count().collect())
+    rows_before = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0)))]
+    offsets = F.from_json(F.lit(json.dumps(rows_before)), "array<bigint>")
+    position = offsets[partition] + F.col("_row").bitwiseAND(2**_ROW_BITS - 1) + 1
+    return numbered.select(*frame.columns, position.alias("sort_position"))
 
 
 def top_rows(frame: DataFrame, order: Order, size: int) -> DataFrame:
@@ -39,8 +40,8 @@ def top_rows(frame: DataFrame, order: Order, size: int) -> DataFrame:
 def top_per_group(frame: DataFrame, keys: Sequence[str], order: Order, size: int) -> DataFrame:
     """Each group's first `size` rows, with their `sort_position`.
 
-    Spark applies the limit on the map side too, so a group of any size sends at most `size` rows
-    from each task into the shuffle.
+    Spark applies a limit of up to 1,000 on the map side too, so a group of any size sends at most
+    `size` rows from each task into the shuffle.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return frame.withColumn("sort_position", position).where(F.col("sort_position") <= size)

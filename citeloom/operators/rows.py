@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.session import shuffle_partitions
@@ -45,6 +45,16 @@ def distinct_complete(frame: DataFrame, *columns: str) -> DataFrame:
     return drop_incomplete(frame.select(*columns or frame.columns)).distinct()
 
 
+def compact(frame: DataFrame) -> DataFrame:
+    """Gather what a selective scan leaves, which would be saved as one tiny file for each split."""
+    return frame.hint("rebalance")
+
+
+def sum_of(frame: DataFrame, value: Column | str) -> float:
+    """Compute a sum over all rows. It is 0 if there are none."""
+    return frame.select(F.sum(value)).first()[0] or 0
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, with columns matched by name and absent ones null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -30,6 +30,11 @@ def gather_members(seats: DataFrame, member: str, max_size: int) -> DataFrame:
     return enough.groupBy("paperid").agg(F.sort_array(F.collect_list(member)).alias("members"))
 
 
+def gather_authors(authorships: DataFrame, max_authors: int) -> DataFrame:
+    """`gather_members` for author rows: every paper, whether or not it is within the cap."""
+    return gather_members(author_seats(authorships), "authorid", max_authors)
+
+
 def filter_team_size(teams: DataFrame, max_size: int) -> DataFrame:
     """The teams of 2 to `max_size` members."""
     return teams.where(F.size("members").between(2, max_size))
@@ -37,8 +42,7 @@ def filter_team_size(teams: DataFrame, max_size: int) -> DataFrame:
 
 def author_teams(authorships: DataFrame, max_authors: int) -> DataFrame:
     """`paperid` and ascending `members` of the papers with 2 to `max_authors` distinct authors."""
-    gathered = gather_members(author_seats(authorships), "authorid", max_authors)
-    return filter_team_size(gathered, max_authors)
+    return filter_team_size(gather_authors(authorships, max_authors), max_authors)
 
 
 def teams_of(authorships: DataFrame, papers: DataFrame, max_authors: int) -> DataFrame:

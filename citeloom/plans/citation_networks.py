@@ -14,10 +14,10 @@ from citeloom import defaults
 from citeloom.functions.numbers import zero_if_null
 from citeloom.operators import citations, graph
 from citeloom.operators.graph import Graph
-from citeloom.operators.rows import filter_years
+from citeloom.operators.rows import compact, filter_years
+from citeloom.scratch import materialize, output_folder
 from citeloom.session import in_parallel
 from citeloom.sources.corpus import Corpus
-from citeloom.sources.scratch import materialize, output_folder
 from citeloom.sources.writers import sink_csv, sink_graph, sink_graph_document, sink_jsonl
 
 
@@ -33,7 +33,7 @@ def read_network(
     """The citation network of the listed papers. Links that are read once need no saving."""
     papers = corpus.read("papers", "paperid", "year", *details)
     network = citations.citation_network(papers, corpus.read("paperrefs"), ids, start, end, details)
-    return Graph(network.nodes, materialize(network.links)) if save_links else network
+    return Graph(network.nodes, materialize(compact(network.links))) if save_links else network
 
 
 def export_network(

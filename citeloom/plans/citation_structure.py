@@ -8,8 +8,8 @@ from citeloom.algorithms.pagerank import pagerank
 from citeloom.algorithms.traversal import hops_from_seeds
 from citeloom.operators.citations import as_links, distinct_citations, paper_nodes
 from citeloom.operators.graph import Graph, clicked_nodes
+from citeloom.scratch import materialize
 from citeloom.sources.corpus import Corpus
-from citeloom.sources.scratch import materialize
 
 
 def citation_components(spark: SparkSession, data_dir: str) -> DataFrame:

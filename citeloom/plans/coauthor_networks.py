@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from citeloom import defaults
 from citeloom.operators import coauthors, graph, teams
-from citeloom.operators.coauthors import NetworkRules
+from citeloom.operators.coauthors import CoauthorNetwork, NetworkRules
 from citeloom.operators.graph import Graph
 from citeloom.operators.joins import lookup_join
 from citeloom.operators.papers import paper_years
 from citeloom.operators.ranking import with_sort_position
+from citeloom.scratch import materialize, output_folder
 from citeloom.session import in_parallel
 from citeloom.sources.corpus import Corpus
-from citeloom.sources.scratch import materialize, output_folder
 from citeloom.sources.writers import (
     as_document,
     sink_document,
@@ -35,11 +35,7 @@ def read_teams(corpus: Corpus, max_authors: int, path: str | None = None) -> Dat
 
 
 def export_network(
-    network: Graph,
-    summary: DataFrame,
-    source_file: str,
-    folder: str,
-    document_path: str | None = None,
+    network: CoauthorNetwork, source_file: str, folder: str, document_path: str | None = None
 ) -> None:
     """Write `metadata.json`, and `nodes.jsonl` and `links.jsonl` in ranked order."""
     ranked = Graph(
@@ -47,8 +43,8 @@ def export_network(
         network.links.orderBy(*coauthors.link_order()),
     )
     metadata, _ = in_parallel(
-        summary.sparkSession,
-        partial(_write_metadata, summary, source_file, folder),
+        network.nodes.sparkSession,
+        partial(_write_metadata, network.summary, source_file, folder),
         partial(sink_graph, ranked, folder),
     )
     if document_path:
@@ -71,15 +67,13 @@ def coauthor_network_nodes(
     Saves `metadata.json`, `nodes.jsonl` and `links.jsonl`, and all as one at `document_path`.
     """
     corpus, rules = Corpus(spark, data_dir), NetworkRules(max_authors, min_shared, min_papers)
-    authorships = corpus.authorships(authorships_path)
-    network = coauthors.coauthor_network(authorships, rules)
-    summary = coauthors.network_summary(authorships, network, rules)
+    network = coauthors.coauthor_network(corpus.authorships(authorships_path), rules)
     source_file = authorships_path or corpus.path("author_papers")
     folder = output_folder(spark, output_dir, "coauthor_network")
     ranked, _ = in_parallel(
         spark,
         partial(with_sort_position, network.nodes, coauthors.author_order()),
-        partial(export_network, network, summary, source_file, folder, document_path),
+        partial(export_network, network, source_file, folder, document_path),
     )
     return ranked
 
@@ -119,11 +113,11 @@ def coauthor_network_metadata(
     Saves `metadata.json`. Names and lists of shared papers are not needed, and are not built.
     """
     corpus, rules = Corpus(spark, data_dir), NetworkRules(max_authors, min_shared, min_papers)
-    kept = read_teams(corpus, max_authors, authorships_path)
+    gathered = materialize(teams.gather_authors(corpus.authorships(authorships_path), max_authors))
+    kept = teams.filter_team_size(gathered, max_authors)
     links = teams.pair_weights(kept).where(F.col("weight") >= min_shared)
     nodes = coauthors.author_stats(kept, links).where(F.col("paper_count") >= min_papers)
-    authorships = corpus.authorships(authorships_path)
-    summary = materialize(coauthors.network_summary(authorships, Graph(nodes, links), rules))
+    summary = materialize(coauthors.network_summary(gathered, Graph(nodes, links), rules))
     source_file = authorships_path or corpus.path("author_papers")
     _write_metadata(summary, source_file, output_folder(spark, output_dir, "coauthor_metadata"))
     return summary
@@ -177,11 +171,8 @@ def coauthor_overview(
 ) -> DataFrame:
     """Pick the most productive authors for the first screen, with their collaborators there."""
     kept = read_teams(Corpus(spark, data_dir), max_authors, authorships_path)
-    links = materialize(teams.team_pairs(kept).distinct())
-    network = Graph(coauthors.author_stats(kept, links), links)
-    overview = graph.top_k_overview(network, coauthors.author_order(), size)
-    both_ways = Graph(overview.nodes, graph.symmetrize_links(overview.links))
-    return graph.with_target_lists(both_ways, "overview_collaborators").select(
+    overview = coauthors.author_overview(kept, size)
+    return graph.with_target_lists(overview, "overview_collaborators").select(
         "id", "sort_position", "paper_count", "collaborator_count", "overview_collaborators"
     )
 

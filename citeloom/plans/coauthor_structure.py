@@ -12,8 +12,8 @@ from citeloom.operators import teams
 from citeloom.operators.graph import Graph, clicked_nodes, count_link_ends, induced_links
 from citeloom.operators.joins import attach_to_ends
 from citeloom.plans.coauthor_networks import read_teams
+from citeloom.scratch import materialize, materialize_all
 from citeloom.sources.corpus import Corpus
-from citeloom.sources.scratch import materialize, materialize_all
 
 
 def coauthor_ego_networks(

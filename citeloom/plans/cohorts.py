@@ -9,10 +9,10 @@ from citeloom import defaults
 from citeloom.operators import cohorts
 from citeloom.operators.joins import keep_listed
 from citeloom.operators.papers import greatest_per_paper
-from citeloom.operators.rows import drop_incomplete, filter_years, union_all
+from citeloom.operators.rows import compact, drop_incomplete, filter_years, union_all
+from citeloom.scratch import materialize, output_folder
 from citeloom.session import in_parallel
 from citeloom.sources.corpus import Corpus
-from citeloom.sources.scratch import materialize, output_folder
 from citeloom.sources.writers import sink_csv
 
 # The lists of a paper's detail record, each with the table and column that it comes from.
@@ -95,7 +95,7 @@ def cohort_paper_extracts(
     """
     corpus, folder = Corpus(spark, data_dir), output_folder(spark, output_dir, "extracts")
     papers, ids = corpus.read("papers", *cohorts.EXTRACT_INPUT), corpus.cohort_ids(ids_path)
-    longest = materialize(cohorts.cohort_papers(papers, ids, min(since_years)))
+    longest = materialize(compact(cohorts.cohort_papers(papers, ids, min(since_years))))
     extracts = {year: filter_years(longest, year) for year in since_years}
     writes = (
         partial(sink_csv, rows, f"{folder}/papers_since_{year}.csv")

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citeloom import defaults
+from citeloom import defaults, storage
 from citeloom.operators import histograms, stored_aggregates
 from citeloom.operators.joins import lookup_join
 from citeloom.operators.papers import (
@@ -17,10 +17,10 @@ from citeloom.operators.papers import (
     parse_extract,
 )
 from citeloom.operators.rows import distinct_complete, filter_years
+from citeloom.scratch import materialize, output_folder
 from citeloom.session import in_parallel
-from citeloom.sources import documents, storage
+from citeloom.sources import documents
 from citeloom.sources.corpus import Corpus
-from citeloom.sources.scratch import materialize, output_folder
 from citeloom.sources.writers import sink_csv, sink_jsonl
 
 log = logging.getLogger(__name__)
@@ -202,7 +202,8 @@ def _extract_cells(
 
 def _parsed_aggregates(corpus: Corpus, timeline: str | None, distribution: str | None) -> DataFrame:
     if not (timeline or distribution):
-        return stored_aggregates.parse_aggregates(corpus.read("stored_aggregates"))
+        stored = corpus.read("stored_aggregates").hint("rebalance", "aggregate_id")
+        return stored_aggregates.parse_aggregates(stored)
     paths = {"timeline_json": timeline, "distribution_json": distribution}
     texts = {
         name: F.lit(path and storage.read_text(corpus.spark, path)).cast("string")

@@ -15,11 +15,11 @@ from citeloom.operators import papers
 from citeloom.operators.histograms import count_by_year, count_papers, paper_total
 from citeloom.operators.ranking import with_sort_position
 from citeloom.operators.rows import filter_years
+from citeloom.schemas import EXTRACT_COLUMNS
+from citeloom.scratch import output_folder
 from citeloom.session import in_parallel
 from citeloom.sources import documents
 from citeloom.sources.corpus import Corpus
-from citeloom.sources.schemas import EXTRACT_COLUMNS
-from citeloom.sources.scratch import output_folder
 from citeloom.sources.writers import sink_csv, sink_document
 
 log = logging.getLogger(__name__)

@@ -9,8 +9,8 @@ from citeloom.operators.histograms import count_papers
 from citeloom.operators.joins import attach_to_ends, lookup_join
 from citeloom.operators.papers import dashboard_papers, exclude_retracted, greatest_per_paper
 from citeloom.operators.rows import distinct_complete, drop_incomplete
+from citeloom.scratch import materialize
 from citeloom.sources.corpus import Corpus
-from citeloom.sources.scratch import materialize
 
 
 def field_growth_and_patent_reach(

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.operators import paper_files
+from citeloom.scratch import materialize, output_folder
 from citeloom.sources.corpus import Corpus
 from citeloom.sources.readers import load_table, load_written_table
-from citeloom.sources.scratch import materialize, output_folder
 from citeloom.sources.writers import sink_parquet, sink_partitioned, sink_table
 
 

@@ -10,8 +10,8 @@ from citeloom.operators.impact import with_h_support
 from citeloom.operators.joins import lookup_join
 from citeloom.operators.papers import exclude_retracted, greatest_per_paper
 from citeloom.operators.rows import distinct_complete, drop_incomplete
+from citeloom.scratch import materialize_all
 from citeloom.sources.corpus import Corpus
-from citeloom.sources.scratch import materialize_all
 
 
 def author_impact(spark: SparkSession, data_dir: str) -> DataFrame:

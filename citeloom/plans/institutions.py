@@ -16,8 +16,8 @@ from citeloom.operators.joins import attach_to_ends, keep_listed, lookup_join
 from citeloom.operators.papers import dashboard_papers, paper_years
 from citeloom.operators.ranking import top_per_group
 from citeloom.operators.rows import distinct_complete, drop_incomplete, filter_years, union_all
+from citeloom.scratch import materialize, materialize_all
 from citeloom.sources.corpus import Corpus
-from citeloom.sources.scratch import materialize, materialize_all
 
 # A paper's c10 counts the citations of its first ten years.
 _C10_YEARS = 10
@@ -60,7 +60,7 @@ def institution_coauthor_networks(
     """
     corpus = Corpus(spark, data_dir)
     gathered, seats = materialize_all(
-        teams.gather_members(teams.author_seats(corpus.authorships()), "authorid", max_authors),
+        teams.gather_authors(corpus.authorships(), max_authors),
         distinct_complete(corpus.paper_institutions()),
     )
     papers, size = seats.join(gathered, "paperid"), F.size("members")

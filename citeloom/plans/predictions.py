@@ -15,8 +15,8 @@ from citeloom.operators.citations import distinct_citations
 from citeloom.operators.joins import keep_listed
 from citeloom.operators.papers import exclude_retracted, greatest_per_paper, paper_years
 from citeloom.operators.rows import distinct_complete, drop_incomplete, filter_years
+from citeloom.scratch import materialize, materialize_all
 from citeloom.sources.corpus import Corpus
-from citeloom.sources.scratch import materialize, materialize_all
 
 
 def patent_citation_model(

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from citeloom.functions.records import json_text
 from citeloom.operators import papers, quality
 from citeloom.operators.rows import distinct_complete, drop_incomplete, repeat_rows, union_all
+from citeloom.scratch import materialize, output_folder
 from citeloom.session import in_parallel
 from citeloom.sources.corpus import Corpus
-from citeloom.sources.scratch import materialize, output_folder
 from citeloom.sources.writers import sink_document, sink_parquet
 
 # Where and when a row was exported does not make it a different row.

@@ -5,16 +5,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeloom import defaults
+from citeloom import defaults, storage
 from citeloom.operators import citations, coauthors, cohorts, histograms, papers, teams
 from citeloom.operators.coauthors import NetworkRules
 from citeloom.operators.graph import DEGREES, Graph, attach_degrees
-from citeloom.operators.rows import latest_years, union_all
+from citeloom.operators.rows import compact, latest_years, union_all
 from citeloom.plans import citation_networks, coauthor_networks, publishing
+from citeloom.scratch import materialize, output_folder
 from citeloom.session import in_parallel
-from citeloom.sources import documents, storage
+from citeloom.sources import documents
 from citeloom.sources.corpus import Corpus
-from citeloom.sources.scratch import materialize, output_folder
 from citeloom.sources.stages import Stages
 from citeloom.sources.writers import sink_csv
 
@@ -111,8 +111,7 @@ def ror_to_coauthor_network(
         partial(sink_csv, recent.orderBy("year", "paperid"), f"{folder}/recent_papers.csv"),
         partial(sink_csv, authorships, authorships_path),
     )
-    summary = coauthors.network_summary(authorships, network, rules)
-    coauthor_networks.export_network(network, summary, authorships_path, folder)
+    coauthor_networks.export_network(network, authorships_path, folder)
     return network.links.select("source", "target", "weight")
 
 
@@ -153,7 +152,7 @@ def site_build_with_restart(
     cohort = stages.table("cohort", in_field)
 
     def paper_stages() -> None:
-        rows = cohorts.cohort_papers(corpus.read("papers"), cohort, since_year)
+        rows = compact(cohorts.cohort_papers(corpus.read("papers"), cohort, since_year))
         unique = stages.table("unique_papers", papers.unique_papers(stages.table("extract", rows)))
         in_parallel(
             spark,
@@ -208,7 +207,8 @@ def _citation_stages(
     paper_rows, references = corpus.read("papers"), corpus.read("paperrefs")
     detailed = citations.cohort_nodes(paper_rows, cohort, start, end, citations.FULL_NODE_DETAILS)
     nodes = stages.table("citation_nodes", detailed)
-    links = stages.table("citation_links", citations.cohort_links(references, nodes, start, end))
+    between_nodes = citations.cohort_links(references, nodes, start, end)
+    links = stages.table("citation_links", compact(between_nodes))
 
     def publish() -> None:
         network = Graph(materialize(attach_degrees(Graph(nodes, links)).nodes), links)

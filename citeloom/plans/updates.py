@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from citeloom import defaults
 from citeloom.operators import coauthors, papers, teams
 from citeloom.operators.rows import filter_years
+from citeloom.schemas import EXTRACT_COLUMNS
+from citeloom.scratch import materialize, output_folder
 from citeloom.sources.corpus import Corpus
 from citeloom.sources.keyed_table import KeyedTable
-from citeloom.sources.schemas import EXTRACT_COLUMNS
-from citeloom.sources.scratch import materialize, materialize_counting, output_folder
 
 
 def upsert_paper_counts(
@@ -34,8 +34,8 @@ def upsert_paper_counts(
         source = corpus.read("papers", *EXTRACT_COLUMNS)
         table.commit(0, papers.greatest_per_paper(source, *source.drop("paperid").columns))
 
-    changes, change_count = materialize_counting(papers.paper_changes(table.read(), merged))
-    if change_count:
+    changes = materialize(papers.paper_changes(table.read(), merged))
+    if changes.count():
         table.commit(table.latest_version() + 1, changes.drop("change_type"))
     labelled = table.read().join(changes.select("paperid", "change_type"), "paperid", "left")
     return labelled.fillna({"change_type": "unchanged"})

@@ -1,4 +1,4 @@
-"""The declared columns of each source table, and bringing a loaded table into line with them."""
+"""What inputs look like: the declared columns of each table, and the file types that are read."""
 
 from collections.abc import Iterable, Mapping
 
@@ -80,6 +80,16 @@ TABLES: Mapping[str, Schema] = {
 COUNT_COLUMNS = ("cited_by_count", "reference_count", "citation_count", "patent_count")
 EXTRACT_COLUMNS = ("paperid", "year", "date", *COUNT_COLUMNS)
 
+# The file suffixes that are understood, and the format that each stands for.
+SUFFIX_FORMATS = {
+    ".csv": "csv",
+    ".json": "json",
+    ".js": "json",
+    ".jsonl": "jsonl",
+    ".parquet": "parquet",
+    ".pq": "parquet",
+}
+
 
 class MissingColumnsError(ValueError):
     """An input lacks columns that the job needs."""

@@ -10,15 +10,13 @@ import tempfile
 import threading
 import uuid
 from functools import partial
-from typing import Any
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from citeloom import storage
 from citeloom.session import in_parallel, is_local
-from citeloom.sources import storage
 
 log = logging.getLogger(__name__)
 
@@ -62,18 +60,6 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return in_parallel(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))
 
 
-def materialize_measuring(frame: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Like `materialize`, and also return an aggregate that is taken during the same pass."""
-    observation = Observation()
-    table = materialize(frame.observe(observation, measure.alias("measure")))
-    return table, observation.get["measure"]
-
-
-def materialize_counting(frame: DataFrame) -> tuple[DataFrame, int]:
-    """Like `materialize`, and also return the number of rows."""
-    return materialize_measuring(frame, F.count("*"))
-
-
 def release(*tables: DataFrame) -> None:
     """Free the space of tables from `materialize` early. Any other frame is left alone."""
     for table in tables:

@@ -15,6 +15,7 @@ SQL_DEFAULTS = {
     # Parquet unpacks to several times its size, which the choice of a broadcast must allow for.
     "spark.sql.sources.fileCompressionFactor": "3",
     # Many stages expand their input (teams into pairs), so even small ones deserve several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Let the identical stages of an iteration share one compiled class.
     "spark.sql.codegen.useIdInClassName": "false",

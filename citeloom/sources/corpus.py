@@ -6,8 +6,9 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from citeloom import storage
+from citeloom.schemas import EXTRACT_COLUMNS, conform, normalize_headers, schema_of
 from citeloom.session import apply_defaults, fit_shuffle_partitions
-from citeloom.sources import storage
 from citeloom.sources.readers import (
     format_of,
     load_ordered_table,
@@ -15,7 +16,6 @@ from citeloom.sources.readers import (
     scan_csv,
     scan_parquet,
 )
-from citeloom.sources.schemas import EXTRACT_COLUMNS, conform, normalize_headers, schema_of
 
 
 class Corpus:

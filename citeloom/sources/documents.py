@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from citeloom.functions.records import to_records
 from citeloom.operators.histograms import nest_dashboard, nest_distribution, roll_up
-from citeloom.sources.scratch import materialize
+from citeloom.scratch import materialize
 from citeloom.sources.writers import as_document, sink_document
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from citeloom import storage
 from citeloom.operators.ranking import top_per_group
 from citeloom.operators.rows import union_all
-from citeloom.sources import storage
 from citeloom.sources.writers import sink_parquet
 
 _COMMIT_MARK = "_COMMITTED"
@@ -34,6 +34,7 @@ class KeyedTable:
         self.folder = folder
         self.key = list(key)
         self.max_changes = max_changes
+        self._schema: StructType | None = None
 
     def latest_version(self) -> int | None:
         """The number of the newest committed version, if there is one."""
@@ -56,12 +57,15 @@ class KeyedTable:
         live = self._live_versions()
         if live and version <= live[-1].number:
             return False
-        changes = rows.withColumn("_deleted", F.lit(False) if delete_if is None else delete_if)
-        if 0 < len(live) <= self.max_changes:
-            path, content = f"{self.folder}/{version:010d}-changes", changes
+        deleted = F.lit(False) if delete_if is None else delete_if
+        changes = rows.withColumn("_deleted", deleted)
+        if not live:
+            kind, content, self._schema = "snapshot", rows.where(~deleted), rows.schema
+        elif len(live) > self.max_changes:
+            kind, content = "snapshot", self._apply(self._merge(live), changes, changes)
         else:
-            path = f"{self.folder}/{version:010d}-snapshot"
-            content = self._apply(self._merge(live) if live else rows.limit(0), changes, changes)
+            kind, content = "changes", changes
+        path = f"{self.folder}/{version:010d}-{kind}"
         sink_parquet(content, path)
         storage.write_text(self.spark, f"{path}/{_COMMIT_MARK}", "")
         return True
@@ -90,7 +94,8 @@ class KeyedTable:
         return live
 
     def _merge(self, versions: list[_Version]) -> DataFrame:
-        snapshot = self.spark.read.parquet(versions[0].path)
+        self._schema = self._schema or self.spark.read.parquet(versions[0].path).schema
+        snapshot = self.spark.read.schema(self._schema).parquet(versions[0].path)
         if len(versions) == 1:
             return snapshot
         schema = StructType(list(snapshot.schema)).add("_deleted", "boolean")

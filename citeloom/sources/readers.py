@@ -8,17 +8,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from citeloom.sources.schemas import Schema, conform, normalize_headers
-
-# The file suffixes that are understood, and the format that each stands for.
-SUFFIX_FORMATS = {
-    ".csv": "csv",
-    ".json": "json",
-    ".js": "json",
-    ".jsonl": "jsonl",
-    ".parquet": "parquet",
-    ".pq": "parquet",
-}
+from citeloom.schemas import SUFFIX_FORMATS, Schema, conform, normalize_headers
 
 # How Spark reads each format. CSV has a header, doubles its quotes and may break lines in a value.
 _READERS = {

@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeloom.sources import storage
+from citeloom import storage
 from citeloom.sources.writers import sink_parquet
 
 log = logging.getLogger(__name__)

@@ -10,12 +10,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeloom import storage
 from citeloom.functions.records import EXPLICIT_NULLS, json_text
 from citeloom.operators.graph import Graph
 from citeloom.operators.packing import pack_records
-from citeloom.operators.rows import union_all
+from citeloom.operators.rows import sum_of, union_all
 from citeloom.session import in_parallel
-from citeloom.sources import storage
 from citeloom.sources.readers import format_of
 
 _JSON_ARRAY_BYTES = 16 * 2**20
@@ -100,7 +100,7 @@ def sink_graph_document(
         name: table.select(json_text(F.struct("*")).alias("text"))
         for name, table in (("nodes", graph.nodes), ("links", graph.links))
     }
-    size = union_all(records.values()).select(F.sum(F.octet_length("text"))).first()[0] or 0
+    size = sum_of(union_all(records.values()), F.octet_length("text"))
     if size > max_bytes:
         raise ValueError(f"{size} bytes are too many for one document; publish the graph in parts")
     for name, table in records.items():

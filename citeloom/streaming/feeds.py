@@ -5,10 +5,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from citeloom.sources import storage
+from citeloom import storage
+from citeloom.schemas import schema_of
 from citeloom.sources.corpus import Corpus
 from citeloom.sources.keyed_table import KeyedTable
-from citeloom.sources.schemas import schema_of
 from citeloom.sources.stages import Stages
 
 _REPLAY_BATCHES = 3

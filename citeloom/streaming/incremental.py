@@ -17,9 +17,9 @@ from citeloom.operators.citations import cohort_links
 from citeloom.operators.graph import degree_counts
 from citeloom.operators.papers import first_dated_rows
 from citeloom.operators.rows import drop_incomplete, union_all
+from citeloom.scratch import materialize, release
 from citeloom.sources import documents
 from citeloom.sources.keyed_table import KeyedTable
-from citeloom.sources.scratch import materialize, release
 
 
 class LiveDashboard:
@@ -70,8 +70,7 @@ class LiveCoauthorLinks:
 
     def add(self, authorships: DataFrame, batch: int) -> None:
         """Take in author rows. A team that outgrows the cap withdraws all it had contributed."""
-        seats = teams.author_seats(authorships)
-        arrived = teams.gather_members(seats, "authorid", self.max_authors)
+        arrived = teams.gather_authors(authorships, self.max_authors)
         stored = _state_before(self.teams, batch, arrived).toDF("paperid", "before")
         together = F.sort_array(F.array_union(F.coalesce("before", F.array()), "members"))
         grown = materialize(

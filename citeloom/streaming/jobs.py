@@ -14,10 +14,10 @@ from citeloom import defaults
 from citeloom.functions.numbers import coerce_number
 from citeloom.operators import citations, papers
 from citeloom.operators.rows import drop_incomplete, union_all
+from citeloom.schemas import EXTRACT_COLUMNS
+from citeloom.scratch import materialize, output_folder
 from citeloom.session import in_parallel
 from citeloom.sources.corpus import Corpus
-from citeloom.sources.schemas import EXTRACT_COLUMNS
-from citeloom.sources.scratch import materialize, output_folder
 from citeloom.sources.writers import sink_parquet
 from citeloom.streaming.feeds import catch_up, open_feed, upsert_all
 from citeloom.streaming.incremental import LiveCoauthorLinks, LiveDashboard, LiveDegrees

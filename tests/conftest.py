@@ -17,7 +17,7 @@ def spark():
         "spark.buffer.pageSize": "2m",
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "4",
-        "spark.sql.ui.explainMode": "simple",
+        "spark.stage.maxConsecutiveAttempts": "100",
         # Far from UTC, so that a result which depends on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.ui.showConsoleProgress": "false",

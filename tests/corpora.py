@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from citeloom import defaults
-from citeloom.sources.schemas import TABLES
+from citeloom.schemas import TABLES
 
 _ARROW_TYPES = {
     "string": pa.string(),

@@ -5,14 +5,17 @@ import json
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 from contextlib import contextmanager
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeloom.jobs import JOBS
 from citeloom.plans.shared_sql import COAUTHORS
-from citeloom.sources.schemas import TABLES
+from citeloom.schemas import TABLES
 
 
 def frame(spark: SparkSession, schema: str, values: Iterable[tuple]) -> DataFrame:
@@ -47,6 +50,12 @@ def sql(data_dir: str, statement: str) -> duckdb.DuckDBPyConnection:
     return connection.execute(statement)
 
 
+def statement_of(job: str) -> str | None:
+    """The SQL that stands beside a job, if there is any."""
+    module = f"{JOBS[job].__module__}_sql"
+    return find_spec(module) and getattr(import_module(module), job.upper(), None)
+
+
 def coauthor_weights(data_dir: str) -> dict[tuple[str, str], int]:
     """The weight of each co-authorship link."""
     links = sql(data_dir, f"WITH {COAUTHORS} FROM links").fetchall()

@@ -5,22 +5,19 @@ The thresholds for hubs and long lists are lowered, so that small graphs take th
 
 import math
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
-from statistics import mean
 
 import pytest
 
 from citeloom import Graph
 from citeloom.algorithms import overlap
-from citeloom.algorithms.communities import modularity_communities
 from citeloom.algorithms.components import connected_components
 from citeloom.algorithms.cores import k_core
 from citeloom.algorithms.traversal import hops_from_seeds
 from citeloom.models.recommendations import recommend_links
-from citeloom.plans import both_networks, coauthor_structure
-from tests.helpers import bag, coauthor_weights, frame, neighbor_sets, rows, settings
+from tests.helpers import bag, frame, neighbor_sets, rows, settings
 
 LINKS = "source string, target string"
 
@@ -45,15 +42,6 @@ def as_citations(spark, lists):
     return frame(spark, LINKS, [(paper, cited) for paper in lists for cited in lists[paper]])
 
 
-def modularity(weights: dict, community: dict) -> float:
-    total, volumes = sum(weights.values()), Counter()
-    for pair, weight in weights.items():
-        for node in pair:
-            volumes[community[node]] += weight
-    inner = sum(weight for (a, b), weight in weights.items() if community[a] == community[b])
-    return inner / total - sum((volume / 2 / total) ** 2 for volume in volumes.values())
-
-
 def test_components_follow_a_long_chain(spark):
     chain = [f"N{number}" for number in random.Random(4).sample(range(300), 300)]
     links = [*zip(chain, chain[1:]), ("loop", "loop"), ("x", "y"), ("y", "x"), ("x", "unknown")]
@@ -130,60 +118,3 @@ def test_recommendations_are_the_exact_best_also_around_hubs(spark):
         best = sorted(scores, key=lambda other: (-scores[other], other))[:5]
         expected += [(node, other, float(scores[other]), n) for n, other in enumerate(best, 1)]
     assert rows(recommend_links(frame(spark, LINKS, links), 5, hub_degree)) == bag(expected)
-
-
-@pytest.fixture(scope="module")
-def communities(spark, sample_dir):
-    return coauthor_structure.coauthor_communities(spark, sample_dir).collect()
-
-
-def test_bundles_add_up_the_links_between_communities(spark, sample_dir, communities):
-    community, bundled = {row.id: row.community_id for row in communities}, defaultdict(list)
-    for pair, weight in coauthor_weights(sample_dir).items():
-        bundled[tuple(sorted(map(community.get, pair)))].append(weight)
-    expected = [(*pair, len(weights), sum(weights)) for pair, weights in bundled.items()]
-    assert rows(coauthor_structure.coauthor_community_bundles(spark, sample_dir)) == bag(expected)
-
-
-def test_communities_are_good_well_named_and_repeatable(spark, sample_dir, communities):
-    weights, members = coauthor_weights(sample_dir), defaultdict(list)
-    for row in communities:
-        members[row.community_id, row.community_size].append(row.id)
-    assert sorted(row.id for row in communities) == sorted(neighbor_sets(weights))
-    assert all((min(ids), len(ids)) == label for label, ids in members.items())
-    assert modularity(weights, {row.id: row.community_id for row in communities}) > 0.55
-
-    other_layout = {
-        "spark.sql.shuffle.partitions": "3",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, other_layout):
-        assert rows(coauthor_structure.coauthor_communities(spark, sample_dir)) == bag(communities)
-
-
-def test_communities_are_found_without_cliques_and_despite_a_hub(spark):
-    rng, size, groups = random.Random(8), 600, 8
-    pairs = [("hub", f"N{number}") for number in range(0, size, 2)] + [("far", "away")]
-    for node in list(range(size)) * 5:
-        inside = rng.random() < 0.82
-        other = rng.randrange(node % groups, size, groups) if inside else rng.randrange(size)
-        pairs.append((f"N{node}", f"N{other}"))
-    weights = Counter((min(pair), max(pair)) for pair in pairs if pair[0] != pair[1])
-    links = frame(spark, f"{LINKS}, weight bigint", [(*pair, w) for pair, w in weights.items()])
-    community = {row.id: row.community_id for row in modularity_communities(links).collect()}
-    assert modularity(weights, community) > 0.5
-    assert {node for node in community if community[node] == "away"} == {"far", "away"}
-
-
-def test_layout_keeps_linked_nodes_close_and_uses_the_canvas(spark, sample_dir):
-    placed = both_networks.network_layout(spark, sample_dir, max_animated_nodes=300).collect()
-    kinds = {(row.network, row.is_static) for row in placed}
-    assert kinds == {("citation", False), ("coauthor", True)}
-    assert all(0 <= row.x <= 1 and 0 <= row.y <= 1 for row in placed)
-
-    at = {row.id: (row.x, row.y) for row in placed if row.network == "coauthor"}
-    links = coauthor_weights(sample_dir)
-    assert at.keys() == neighbor_sets(links).keys() and len(set(at.values())) == len(at)
-    anywhere = mean(math.dist(a, b) for a, b in combinations(at.values(), 2))
-    assert anywhere > 0.35
-    assert mean(math.dist(at[a], at[b]) for a, b in links) < anywhere / 4

@@ -1,22 +1,14 @@
 """Every job runs on sample, odd and empty tables, and agrees with its SQL where it has any."""
 
 from concurrent.futures import ThreadPoolExecutor
-from importlib import import_module
-from importlib.util import find_spec
 
 import pytest
 
 from citeloom.jobs import JOBS
-from tests.helpers import bag, sql
+from tests.helpers import bag, sql, statement_of
 
 _SQL_TYPES = {"VARCHAR": "string", "INTEGER": "int", "VARCHAR[]": "array<string>"}
 
-
-def statement_of(name: str) -> str | None:
-    module = f"{JOBS[name].__module__}_sql"
-    return find_spec(module) and getattr(import_module(module), name.upper(), None)
-
-
 CASES = [("sample_dir", name) for name in JOBS if statement_of(name)]
 CASES += [(corpus, name) for corpus in ("odd_dir", "empty_dir") for name in JOBS]
 

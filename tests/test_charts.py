@@ -6,7 +6,7 @@ import logging
 import pytest
 
 from citeloom.plans import dashboards, extracts
-from citeloom.sources.schemas import MissingColumnsError
+from citeloom.schemas import MissingColumnsError
 from tests.helpers import bag, read_csv, read_json, read_jsonl, rows
 
 # A made-up export with deliberately bad cells.

@@ -20,3 +20,9 @@ def test_options_reach_the_job_and_the_result_is_saved(sample_dir, tmp_path):
     options = ["--data-dir", sample_dir, "--caps", "3", "7", "--result", str(result)]
     cli.main(["team_size_cap_audit", *options])
     assert [row["max_authors"] for row in read_csv(result)] == ["3", "7"]
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_missing_input_ends_with_one_clear_line(tmp_path):
+    with pytest.raises(SystemExit, match="Input does not exist: .*author_papers.parquet"):
+        cli.main(["cohort_authorships", "--data-dir", str(tmp_path)])

@@ -9,8 +9,8 @@ import pytest
 from citeloom import Corpus
 from citeloom.operators.papers import dedup_keep_first
 from citeloom.plans import files
+from citeloom.schemas import MissingColumnsError
 from citeloom.sources.readers import load_ordered_table, load_table, scan_csv
-from citeloom.sources.schemas import MissingColumnsError
 from tests.corpora import AWKWARD_NAMES
 from tests.helpers import bag, read_csv, read_json, read_jsonl, rows, settings
 

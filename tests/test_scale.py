@@ -10,8 +10,8 @@ from citeloom import Corpus
 from citeloom.operators import cohorts, teams
 from citeloom.operators.joins import lookup_join, tiled_self_join
 from citeloom.operators.ranking import with_sort_position
+from citeloom.scratch import materialize, release, shared_folder
 from citeloom.session import apply_defaults, fit_shuffle_partitions, shuffle_partitions
-from citeloom.sources.scratch import materialize, release, shared_folder
 from tests.helpers import bag, executed_plan, rows, settings
 
 # Makes a few thousand rows look like a table that is too large to broadcast or to give one task.

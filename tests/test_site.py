@@ -5,8 +5,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from citeloom.plans import site, site_sql
+from citeloom.schemas import MissingColumnsError
 from citeloom.sources import stages
-from citeloom.sources.schemas import MissingColumnsError
 from tests.helpers import bag, frame, read_csv, read_json, rows, sql
 
 

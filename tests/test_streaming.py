@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from citeloom import storage
 from citeloom.session import in_parallel
-from citeloom.sources import storage
 from citeloom.streaming import jobs, jobs_sql
 from tests.corpora import write_table
 from tests.helpers import bag, read_json, rows, sql

@@ -5,9 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from citeloom import storage
 from citeloom.plans import updates
 from citeloom.plans.shared_sql import COAUTHORS
-from citeloom.sources import storage
 from citeloom.sources.keyed_table import KeyedTable
 from tests.helpers import bag, frame, rows, sql
 
