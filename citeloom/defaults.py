@@ -25,3 +25,9 @@ COAUTHOR_OVERVIEW_SIZE = 1000
 MAX_PART_BYTES = 24 * 2**20
 SMALL_PART_BYTES = 256 * 2**10
 MAX_ANIMATED_NODES = 2000
+
+# The titles of the website's documents.
+DASHBOARD_TITLE = "Paper dashboard"
+DISTRIBUTION_TITLE = "Patent citations per paper"
+YEARLY_HISTOGRAMS_TITLE = "Patent citations per paper, by year"
+COAUTHOR_NETWORK_TITLE = "Co-authorship network"

@@ -35,7 +35,11 @@ def read_teams(corpus: Corpus, max_authors: int, path: str | None = None) -> Dat
 
 
 def export_network(
-    network: CoauthorNetwork, source_file: str, folder: str, document_path: str | None = None
+    network: CoauthorNetwork,
+    source_file: str,
+    folder: str,
+    title: str = defaults.COAUTHOR_NETWORK_TITLE,
+    document_path: str | None = None,
 ) -> None:
     """Write `metadata.json`, and `nodes.jsonl` and `links.jsonl` in ranked order."""
     ranked = Graph(
@@ -44,7 +48,7 @@ def export_network(
     )
     metadata, _ = in_parallel(
         network.nodes.sparkSession,
-        partial(_write_metadata, network.summary, source_file, folder),
+        partial(_write_metadata, network.summary, source_file, folder, title),
         partial(sink_graph, ranked, folder),
     )
     if document_path:
@@ -60,6 +64,7 @@ def coauthor_network_nodes(
     min_papers: int = 1,
     authorships_path: str | None = None,
     document_path: str | None = None,
+    title: str = defaults.COAUTHOR_NETWORK_TITLE,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Build the network, and return its authors ranked by papers and collaborators.
@@ -73,7 +78,7 @@ def coauthor_network_nodes(
     ranked, _ = in_parallel(
         spark,
         partial(with_sort_position, network.nodes, coauthors.author_order()),
-        partial(export_network, network, source_file, folder, document_path),
+        partial(export_network, network, source_file, folder, title, document_path),
     )
     return ranked
 
@@ -106,6 +111,7 @@ def coauthor_network_metadata(
     min_shared: int = 1,
     min_papers: int = 1,
     authorships_path: str | None = None,
+    title: str = defaults.COAUTHOR_NETWORK_TITLE,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Report what a build keeps and excludes, and how large its network is.
@@ -119,7 +125,8 @@ def coauthor_network_metadata(
     nodes = coauthors.author_stats(kept, links).where(F.col("paper_count") >= min_papers)
     summary = materialize(coauthors.network_summary(gathered, Graph(nodes, links), rules))
     source_file = authorships_path or corpus.path("author_papers")
-    _write_metadata(summary, source_file, output_folder(spark, output_dir, "coauthor_metadata"))
+    folder = output_folder(spark, output_dir, "coauthor_metadata")
+    _write_metadata(summary, source_file, folder, title)
     return summary
 
 
@@ -198,9 +205,11 @@ def new_collaborations_by_year(
     return years.withColumn("cumulative_links", F.sum("new_links").over(Window.orderBy("year")))
 
 
-def _write_metadata(summary: DataFrame, source_file: str, folder: str) -> dict[str, Any]:
+def _write_metadata(
+    summary: DataFrame, source_file: str, folder: str, title: str
+) -> dict[str, Any]:
     metadata = {
-        "title": "Co-authorship network",
+        "title": title,
         "description": "Authors, linked by their joint papers. Very large teams are left out.",
         "source_file": source_file,
         **as_document(summary),

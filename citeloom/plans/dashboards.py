@@ -35,6 +35,7 @@ def dashboard_from_papers(
     extract_path: str | None = None,
     start_year: int | None = None,
     end_year: int | None = None,
+    title: str = defaults.DASHBOARD_TITLE,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Turn a dirty paper table into `dashboard.json`, and return its histogram cells.
@@ -43,7 +44,8 @@ def dashboard_from_papers(
     paper counts once, by its first row with a year. The year bounds apply after that.
     """
     cells = _extract_cells(Corpus(spark, data_dir), extract_path, start_year, end_year)
-    dashboard = documents.write_dashboard(cells, output_folder(spark, output_dir, "dashboard"))
+    folder = output_folder(spark, output_dir, "dashboard")
+    dashboard = documents.write_dashboard(cells, folder, title)
     log.info("Available years: %s", documents.available_years(dashboard))
     return cells.withColumn("year_paper_count", histograms.paper_total("year"))
 
@@ -57,6 +59,7 @@ def dashboard_with_stored_aggregates(
     end_year: int | None = defaults.PUBLISHED_END,
     timeline_path: str | None = None,
     distribution_path: str | None = None,
+    title: str = defaults.DASHBOARD_TITLE,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write a `dashboard.json` that embeds a stored timeline and a stored global histogram.
@@ -76,7 +79,8 @@ def dashboard_with_stored_aggregates(
         for member, text in zip(("timeline", "globalPatentHistogram"), texts)
         if text is not None
     }
-    documents.write_dashboard(cells, output_folder(spark, output_dir, "dashboard"), **embedded)
+    folder = output_folder(spark, output_dir, "dashboard")
+    documents.write_dashboard(cells, folder, title, **embedded)
 
     by_year = cells.select(
         F.lit("by_year").alias("section"),
@@ -100,6 +104,7 @@ def dashboard_from_aggregates(
     *,
     timeline_path: str | None = None,
     distribution_path: str | None = None,
+    title: str = defaults.DASHBOARD_TITLE,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Merge each stored timeline with its patent distribution into one dashboard document.
@@ -117,7 +122,7 @@ def dashboard_from_aggregates(
     usable = parsed.where("is_usable")
     metadata = F.struct(
         "aggregate_id",
-        F.lit("Paper dashboard").alias("title"),
+        F.lit(title).alias("title"),
         F.lit("Papers per year, and all papers by patent citations.").alias("description"),
         F.lit("The histogram covers all years, whichever is selected.").alias("interaction_note"),
         "total_unique_papers",
@@ -142,6 +147,7 @@ def yearly_histogram_document(
     data_dir: str,
     *,
     extract_path: str | None = None,
+    title: str = defaults.YEARLY_HISTOGRAMS_TITLE,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Publish the patent histogram of each year's merged papers, with their total and year range.
@@ -152,7 +158,8 @@ def yearly_histogram_document(
     unique = merge_duplicates(parse_extract(corpus.extract(extract_path, _CHART_COLUMNS)))
     cells = documents.settle_cells(histograms.histogram_cells(unique))
     folder = output_folder(spark, output_dir, "histograms")
-    documents.write_yearly_histograms(cells, folder, extract_path or corpus.path("paper_extract"))
+    source_file = extract_path or corpus.path("paper_extract")
+    documents.write_yearly_histograms(cells, folder, title, source_file)
     return cells.withColumns(
         {
             "total_unique_papers": histograms.paper_total(),

@@ -15,11 +15,12 @@ from citeloom.operators import papers
 from citeloom.operators.histograms import count_by_year, count_papers, paper_total
 from citeloom.operators.ranking import with_sort_position
 from citeloom.operators.rows import filter_years
-from citeloom.schemas import EXTRACT_COLUMNS
+from citeloom.schemas import EXTRACT_COLUMNS, require_columns
 from citeloom.scratch import output_folder
 from citeloom.session import in_parallel
 from citeloom.sources import documents
 from citeloom.sources.corpus import Corpus
+from citeloom.sources.readers import load_ordered_table
 from citeloom.sources.writers import sink_csv, sink_document
 
 log = logging.getLogger(__name__)
@@ -49,6 +50,7 @@ def patent_distribution(
     data_dir: str,
     *,
     extract_path: str | None = None,
+    title: str = defaults.DISTRIBUTION_TITLE,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Count the unique papers at each patent count, a paper's count being its greatest.
@@ -58,7 +60,7 @@ def patent_distribution(
     extract = Corpus(spark, data_dir).extract(extract_path, ("paperid", "patent_count"))
     unique = papers.merge_duplicates(papers.parse_patent_count(extract))
     bins = documents.settle_cells(count_papers(unique, "patent_count"))
-    documents.write_distribution(bins, output_folder(spark, output_dir, "distribution"))
+    documents.write_distribution(bins, output_folder(spark, output_dir, "distribution"), title)
     return bins.withColumn("total_unique_papers", paper_total())
 
 
@@ -88,12 +90,17 @@ def recent_papers(
     extract_path: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Cut an extract down to the latest years found in it. Nothing is deduplicated.
+    """Cut an extract down to the latest years found in it. All its columns and repeats stay.
 
     Saves `recent_papers.csv`, sorted by year and id, and `recent_papers_report.json` with the year
     range and the row counts before and after.
     """
-    extract = papers.parse_year(Corpus(spark, data_dir).extract(extract_path))
+    if extract_path:
+        rows = load_ordered_table(spark, extract_path, EXTRACT_COLUMNS)
+        require_columns(rows, ("paperid", "year"), extract_path)
+    else:
+        rows = Corpus(spark, data_dir).extract()
+    extract = papers.parse_year(rows)
     folder = output_folder(spark, output_dir, "recent_papers")
     rows_before, end_year = extract.agg(F.count("*"), F.max("year")).first()
     start_year = None if end_year is None else end_year - years + 1

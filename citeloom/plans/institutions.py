@@ -36,12 +36,12 @@ def institution_citation_networks(
     listed = keep_listed(corpus.paper_institutions(), in_range).withColumnRenamed("paperid", "id")
     seats = materialize(distinct_complete(listed))
     references = as_links(filter_years(corpus.read("paperrefs"), start_year, end_year))
-    inside = shared_members(references.select("source", "target"), seats, "institutionid")
-    ends = link_ends(inside, "institutionid").withColumn("is_end", F.lit(True))
+    links = references.groupBy("source", "target").agg(F.count("*").alias("copies"))
+    ends = link_ends(shared_members(links, seats, "institutionid"), "institutionid", "copies")
     nodes = (
         union_all([seats, ends])
         .groupBy("institutionid", "id")
-        .agg(F.count("is_end").alias("degree"))
+        .agg(zero_if_null(F.sum("copies")).alias("degree"))
     )
     return nodes.groupBy("institutionid").agg(
         F.count("*").alias("node_count"),

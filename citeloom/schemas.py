@@ -108,14 +108,19 @@ def normalize_headers(frame: DataFrame, known: Iterable[str]) -> DataFrame:
     return frame.toDF(*(spellings.get(name.lower(), name) for name in trimmed))
 
 
+def require_columns(frame: DataFrame, names: Iterable[str], origin: str) -> None:
+    """Fail, naming the input and what it lacks, unless the frame has all these columns."""
+    if missing := [name for name in names if name not in frame.columns]:
+        raise MissingColumnsError(f"{origin} lacks required columns: {', '.join(missing)}")
+
+
 def conform(frame: DataFrame, schema: Schema, origin: str) -> DataFrame:
     """Pick the schema's columns by name and give them its types. Other columns are dropped.
 
     Ids become text whatever they were stored as, and a value that does not fit becomes null.
     """
+    require_columns(frame, schema, origin)
     stored = dict(frame.dtypes)
-    if missing := [name for name in schema if name not in stored]:
-        raise MissingColumnsError(f"{origin} lacks required columns: {', '.join(missing)}")
     return frame.select(*(_as_type(name, stored[name], schema[name]) for name in schema))
 
 

@@ -49,7 +49,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute the rows once and return them as a table that lasts until the application ends."""
     spark = frame.sparkSession
     path = f"{_scratch_root(spark)}/{uuid.uuid4().hex}"
-    frame.write.parquet(path)
+    # Id columns only overflow a dictionary, and one would hide how large a hot key's rows are.
+    frame.write.option("parquet.enable.dictionary", False).parquet(path)
     table = spark.read.schema(frame.schema).parquet(path)
     _table_paths[table] = path
     return table

@@ -70,7 +70,10 @@ class Corpus:
         """A paper extract with its `row_order`: the one at `path`, or else `paper_extract`."""
         if path is None:
             return self.read("paper_extract", "row_order", *columns)
-        return load_ordered_table(self.spark, path, schema_of("paper_extract", *columns), optional)
+        table = load_ordered_table(self.spark, path, columns)
+        wanted = (name for name in columns if name in table.columns or name not in optional)
+        order = {"row_order": dict(table.dtypes)["row_order"]}
+        return conform(table, {**order, **schema_of("paper_extract", *wanted)}, path)
 
     def _saved_or_source(self, table: str, path: str | None) -> DataFrame:
         if path is None:

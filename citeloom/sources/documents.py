@@ -4,6 +4,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from citeloom import defaults
 from citeloom.functions.records import to_records
 from citeloom.operators.histograms import nest_dashboard, nest_distribution, roll_up
 from citeloom.scratch import materialize
@@ -21,20 +22,24 @@ def write_timeline(cells: DataFrame, folder: str) -> None:
     sink_document(cells.sparkSession, as_document(timeline)["timeline"], f"{folder}/timeline.json")
 
 
-def write_distribution(cells: DataFrame, folder: str) -> None:
+def write_distribution(
+    cells: DataFrame, folder: str, title: str = defaults.DISTRIBUTION_TITLE
+) -> None:
     """`patent_distribution.json`: the total and the histogram over all years."""
     distribution = as_document(nest_distribution(roll_up(cells, "patent_count")))
-    document = {"title": "Patent citations per paper", **distribution}
+    document = {"title": title, **distribution}
     sink_document(cells.sparkSession, document, f"{folder}/patent_distribution.json")
 
 
-def write_dashboard(cells: DataFrame, folder: str, **stored: Any) -> dict[str, Any]:
+def write_dashboard(
+    cells: DataFrame, folder: str, title: str = defaults.DASHBOARD_TITLE, **stored: Any
+) -> dict[str, Any]:
     """`dashboard.json`: the timeline and one histogram for each year. Returns the document.
 
     `stored` members are embedded as they are, in place of computed ones of the same name.
     """
     document = {
-        "title": "Paper dashboard",
+        "title": title,
         "description": "Papers per year, and for each year its papers by patent citations.",
         **as_document(nest_dashboard(cells)),
         **stored,
@@ -43,13 +48,13 @@ def write_dashboard(cells: DataFrame, folder: str, **stored: Any) -> dict[str, A
     return document
 
 
-def write_yearly_histograms(cells: DataFrame, folder: str, source_file: str) -> None:
+def write_yearly_histograms(cells: DataFrame, folder: str, title: str, source_file: str) -> None:
     """`patent_histogram_by_year.json`: one histogram for each year, with total and year range."""
     nested = as_document(nest_dashboard(cells))
     years = [entry["year"] for entry in nested["timeline"]]
     document = {
         "metadata": {
-            "title": "Patent citations per paper, by year",
+            "title": title,
             "description": "The number of papers of each year at each patent count.",
             "source_file": source_file,
             "total_unique_papers": sum(entry["paper_count"] for entry in nested["timeline"]),

@@ -1,6 +1,6 @@
 """Reading tables from Parquet, CSV, JSON arrays and JSON lines. A path is a file or a folder."""
 
-from collections.abc import Collection
+from collections.abc import Iterable
 from pathlib import PurePosixPath
 
 from pyspark.errors import AnalysisException
@@ -65,28 +65,19 @@ def load_written_table(spark: SparkSession, path: str, schema: StructType) -> Da
     return _load(_reader(spark, format_of(path)).schema(schema), path).select(*schema.names)
 
 
-def load_ordered_table(
-    spark: SparkSession, path: str, schema: Schema, optional: Collection[str] = ()
-) -> DataFrame:
-    """Like `load_table`, with a `row_order` column for rules that prefer the first row.
+def load_ordered_table(spark: SparkSession, path: str, known: Iterable[str]) -> DataFrame:
+    """A table with the `known` headers normalized, and a `row_order` for rules about first rows.
 
     A table's own `row_order` is used if it has one. Otherwise rows are ordered by file name and
-    position in the file, however Spark splits the files. Absent `optional` columns are left out.
+    position in the file, however Spark splits the files.
     """
-    table = normalize_headers(load_table(spark, path), [*schema, "row_order"])
-    wanted = {
-        name: kind for name, kind in schema.items() if name in table.columns or name not in optional
-    }
-    order_type = "bigint"
-    if "row_order" not in table.columns:
-        position = F.struct(
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("row"),
-        )
-        table = table.withColumn("row_order", position)
-        order_type = dict(table.dtypes)["row_order"]
-    return conform(table, {"row_order": order_type, **wanted}, path)
+    table = normalize_headers(load_table(spark, path), [*known, "row_order"])
+    if "row_order" in table.columns:
+        return table.withColumn("row_order", F.col("row_order").cast("bigint"))
+    position = F.struct(
+        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
+    )
+    return table.withColumn("row_order", position)
 
 
 def _reader(spark: SparkSession, file_format: str) -> DataFrameReader:

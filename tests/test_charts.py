@@ -60,10 +60,10 @@ def test_merged_papers_are_saved_in_ranked_order(run, tmp_path):
 
 
 def test_distribution_document(run, tmp_path):
-    run(extracts.patent_distribution)
+    run(extracts.patent_distribution, title="Our patents")
     document = read_json(tmp_path / "patent_distribution.json")
     assert list(document) == ["title", "total_unique_papers", "histogram"]
-    assert document["total_unique_papers"] == 4
+    assert (document["title"], document["total_unique_papers"]) == ("Our patents", 4)
     assert document["histogram"] == entries("patent_count", {0: 1, 2: 1, 3: 1, 5: 1})
 
 
@@ -80,6 +80,11 @@ def test_recent_papers_are_saved_sorted_and_reported(run, tmp_path):
     assert report == {"start_year": 2020, "end_year": 2024, "rows_before": 8, "rows_after": 6}
 
 
+def test_recent_papers_keep_whatever_other_columns_a_file_has(run):
+    recent = run(extracts.recent_papers, "note,year,paperid\nold,2020,W1\nnew,2021,W2\n", years=1)
+    assert rows(recent) == bag([("new", 2021, "W2")])
+
+
 def test_dashboard_takes_each_papers_first_dated_row(run, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "citeloom"):
         run(dashboards.dashboard_from_papers)
