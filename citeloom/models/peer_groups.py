@@ -62,8 +62,9 @@ def _best_model(points: DataFrame, count: int, groups: int, restarts: int) -> KM
     laid_out = points.repartition(tasks, "institutionid").sortWithinPartitions("institutionid")
     laid_out.persist()
     try:
-        runs = (partial(KMeans(k=groups, seed=seed).fit, laid_out) for seed in range(restarts))
-        models = in_parallel(points.sparkSession, *runs)
+        # The block solver fails when there are fewer different profiles than groups.
+        runs = (KMeans(k=groups, seed=seed, solver="row") for seed in range(restarts))
+        models = in_parallel(points.sparkSession, *(partial(run.fit, laid_out) for run in runs))
     finally:
         laid_out.unpersist()
     return min(models, key=lambda model: round(model.summary.trainingCost, 9))

@@ -62,7 +62,8 @@ def test_recommendations_find_later_partners_as_well_as_common_neighbours(spark,
     later = neighbor_sets((a, b) for a, b, year in links if year > 2022 and {a, b} <= known.keys())
     proposed = defaultdict(set)
     for row in predictions.collaborator_recommendations(spark, sample_dir).collect():
-        assert row.candidate_id in known.keys() - known[row.authorid] - {row.authorid}
+        assert row.candidate_id in known
+        assert row.candidate_id not in known[row.authorid] | {row.authorid}
         proposed[row.authorid].add(row.candidate_id)
 
     def most_in_common(author: str) -> set[str]:
@@ -133,3 +134,12 @@ def test_peer_groups_are_tight_and_repeatable(request, spark, corpus):
     assert found.distance.sum() <= 1.15 * best
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert rows(predictions.institution_peer_groups(spark, data_dir)) == bag(result)
+
+
+def test_fewer_different_profiles_than_groups(spark, make_corpus):
+    data_dir = make_corpus(
+        paper_author_affiliation=[("W1", "I1"), ("W1", "I3"), ("W2", "I2"), ("W3", "I4")],
+        paperfields=[("W1", "C1"), ("W2", "C1"), ("W2", "C2")],
+    )
+    groups = predictions.institution_peer_groups(spark, data_dir)
+    assert rows(groups) == bag([("I1", 1, 1, 0.0), ("I2", 1, 2, 0.0), ("I3", 1, 1, 0.0)])
