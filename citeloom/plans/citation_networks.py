@@ -57,7 +57,7 @@ def citation_network_connected_nodes(
     document_path: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Build the network of linked papers, and return them with details and degrees.
+    """Build the citation network of linked papers, and return them with details and degrees.
 
     Saves nodes and links as CSV and as JSON records, and as one document at `document_path`.
     """
@@ -90,7 +90,7 @@ def citation_network_full_nodes(
     document_path: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Build the network of all papers, and return them with details and degrees, zeros included.
+    """Build the citation network of all papers, and return them with details and degrees.
 
     Saves nodes and links as CSV and as JSON records, and as one document at `document_path`.
     """

@@ -67,7 +67,7 @@ def coauthor_network_nodes(
     title: str = defaults.COAUTHOR_NETWORK_TITLE,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Build the network, and return its authors ranked by papers and collaborators.
+    """Build the co-authorship network, and return its authors by papers and collaborators.
 
     Saves `metadata.json`, `nodes.jsonl` and `links.jsonl`, and all as one at `document_path`.
     """
@@ -92,7 +92,7 @@ def coauthor_network_links(
     authorships_path: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Build only the weighted links, each with its shared papers.
+    """Build only the weighted co-authorship links, each with its shared papers.
 
     Saves `links.jsonl`, strongest links first.
     """

@@ -1,6 +1,7 @@
 """The plan shapes that the jobs rely on to hold up on a large cluster."""
 
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -74,6 +75,12 @@ def test_intermediate_tables_live_in_the_shared_folder_until_released(spark, odd
     assert not file.exists() and source.count()
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_explicit_settings_are_left_alone(spark):
     key = "spark.sql.adaptive.forceOptimizeSkewedJoin"
     with settings(spark, {key: "false"}):
