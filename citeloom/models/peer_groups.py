@@ -2,69 +2,83 @@
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from citeloom.operators.joins import lookup_join
+from citeloom.operators.ranking import top_rows
 from citeloom.scratch import materialize
 from citeloom.session import in_parallel
 
-_PROFILES_PER_TASK = 20_000
+_PROFILES_PER_TASK = 10_000
 
 
-def field_profiles(field_counts: DataFrame) -> DataFrame:
-    """Turn `(institutionid, fieldid, count)` into each institution's `profile` of field shares.
+def group_by_field_mix(
+    field_counts: DataFrame, groups: int, restarts: int, dimensions: int = 1024
+) -> DataFrame:
+    """Each institution's `peer_group`, and its squared `distance` from the group's mean profile.
 
-    A profile has one entry for each field of the taxonomy, however many papers there are.
+    The input is `(institutionid, fieldid, count)`, and a profile is each field's share of it. The
+    search sees at most `dimensions` coordinates, but distances are exact. Groups are numbered by
+    their smallest id.
     """
-    fields = F.sort_array(F.collect_set(F.struct("fieldid", F.lit(0))))
-    zeros = field_counts.agg(F.map_from_entries(fields)).scalar()
-    institutions = field_counts.groupBy("institutionid").agg(
-        F.map_from_entries(F.collect_list(F.struct("fieldid", "count"))).alias("counts"),
-        F.sum("count").alias("total"),
+    totals = field_counts.groupBy("institutionid").agg(F.sum("count").alias("total"))
+    profiles = materialize(lookup_join(field_counts, totals, "institutionid"))
+    clusters = materialize(_cluster(materialize(_points(profiles, dimensions)), groups, restarts))
+    numbers = clusters.groupBy("cluster").agg(
+        F.count("*").alias("size"),
+        F.row_number().over(Window.orderBy(F.min("institutionid"))).alias("peer_group"),
     )
-    shares = F.map_zip_with(
-        "zeros", "counts", lambda _, zero, count: F.coalesce(count, zero) / F.col("total")
+    members = profiles.join(clusters.join(F.broadcast(numbers), "cluster"), "institutionid")
+
+    share, mean = F.col("count") / F.col("total"), F.col("mean")
+    centres = (
+        members.groupBy("peer_group", "fieldid")
+        .agg(F.sum(share / F.col("size")).alias("mean"))
+        .withColumn("norm", F.sum(mean**2).over(Window.partitionBy("peer_group")))
     )
-    return institutions.withColumn("zeros", zeros).select(
-        "institutionid", F.map_values(shares).alias("profile")
+    # A field that an institution lacks adds its mean squared, which is the rest of the norm.
+    lacking = F.greatest(F.max("norm") - F.sum(mean**2), F.lit(0.0))
+    return (
+        members.join(centres, ["peer_group", "fieldid"])
+        .groupBy("institutionid", "peer_group")
+        .agg((F.sum((share - mean) ** 2) + lacking).alias("distance"))
     )
 
 
-def group_profiles(profiles: DataFrame, groups: int, restarts: int) -> DataFrame:
-    """Each institution's `peer_group`, and its squared `distance` from the group's mean profile.
-
-    The best of several seeded runs is kept. Rows are laid out by id alone, and groups numbered by
-    their smallest id, so the same input gives the same groups on any cluster.
-    """
-    profiles = materialize(profiles)
-    count = profiles.count()
-    if not count:
-        no_groups = {"peer_group": F.lit(1), "distance": F.lit(0.0)}
-        return profiles.select("institutionid").withColumns(no_groups)
-    points = profiles.withColumn("features", array_to_vector("profile"))
-    assigned = _best_model(points, count, groups, restarts).transform(points)
-    centres = assigned.groupBy("prediction").agg(
-        vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"),
-        F.row_number().over(Window.orderBy(F.min("institutionid"))).alias("peer_group"),
-    )
-    squares = F.zip_with("profile", "centre", lambda share, mean: (share - mean) * (share - mean))
-    distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-    return assigned.join(F.broadcast(centres), "prediction").select(
-        "institutionid", "peer_group", distance.alias("distance")
+def _points(profiles: DataFrame, dimensions: int) -> DataFrame:
+    """Profiles as vectors. The widest-spread fields get a coordinate each; others share those."""
+    fields = profiles.groupBy("fieldid").agg(F.count("*").alias("spread"))
+    common = materialize(top_rows(fields, [F.desc("spread"), "fieldid"], dimensions))
+    axis = F.coalesce("sort_position", 1 + F.pmod(F.hash("fieldid"), F.lit(dimensions)))
+    axes = F.sequence(F.lit(1), F.lit(common.count()))
+    origin = F.map_from_arrays(axes, F.array_repeat(F.lit(0.0), F.size(axes)))
+    shares = F.map_from_entries(F.collect_list(F.struct("axis", "share")))
+    filled = F.map_zip_with(origin, shares, lambda _, zero, share: F.coalesce(share, zero))
+    return (
+        profiles.join(F.broadcast(common), "fieldid", "left")
+        .groupBy("institutionid", axis.alias("axis"))
+        .agg((F.sum("count") / F.max("total")).alias("share"))
+        .groupBy("institutionid")
+        .agg(F.map_values(filled).alias("coordinates"))
     )
 
 
-def _best_model(points: DataFrame, count: int, groups: int, restarts: int) -> KMeansModel:
-    tasks = 1 + count // _PROFILES_PER_TASK
-    laid_out = points.repartition(tasks, "institutionid").sortWithinPartitions("institutionid")
-    laid_out.persist()
+def _cluster(points: DataFrame, groups: int, restarts: int) -> DataFrame:
+    """The best of several seeded runs. Rows are laid out by id alone, so that runs repeat."""
+    count = points.count()
+    if not count:
+        return points.select("institutionid", F.lit(0).alias("cluster"))
+    vectors = points.select("institutionid", array_to_vector("coordinates").alias("features"))
+    laid_out = vectors.repartition(1 + count // _PROFILES_PER_TASK, "institutionid")
+    laid_out = laid_out.sortWithinPartitions("institutionid").persist()
     try:
         # The block solver fails when there are fewer different profiles than groups.
         runs = (KMeans(k=groups, seed=seed, solver="row") for seed in range(restarts))
         models = in_parallel(points.sparkSession, *(partial(run.fit, laid_out) for run in runs))
     finally:
         laid_out.unpersist()
-    return min(models, key=lambda model: round(model.summary.trainingCost, 9))
+    best = min(models, key=lambda model: round(model.summary.trainingCost, 9))
+    return best.transform(vectors).select("institutionid", F.col("prediction").alias("cluster"))

@@ -93,12 +93,11 @@ def institution_peer_groups(
         distinct_complete(corpus.read("paperfields")),
     )
     field_counts = seats.join(fields, "paperid").groupBy("institutionid", "fieldid").count()
-    profiles = peer_groups.field_profiles(materialize(field_counts))
     return (
         keep_listed(seats, fields)
         .groupBy("institutionid")
         .agg(F.count("*").alias("paper_count"))
-        .join(peer_groups.group_profiles(profiles, groups, restarts), "institutionid")
+        .join(peer_groups.group_by_field_mix(field_counts, groups, restarts), "institutionid")
     )
 
 

@@ -17,6 +17,8 @@ SQL_DEFAULTS = {
     # Many stages expand their input (teams into pairs), so even small ones deserve several tasks.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Most aggregates are by id, and would only overflow the small first-level hash map.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Let the identical stages of an iteration share one compiled class.
     "spark.sql.codegen.useIdInClassName": "false",
 }

@@ -7,9 +7,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from citeloom.models.peer_groups import group_by_field_mix
 from citeloom.plans import predictions
 from citeloom.plans.shared_sql import COAUTHORS, PAPER_FIELDS, PAPER_INSTITUTIONS, PAPER_YEARS
-from tests.helpers import bag, neighbor_sets, rows, settings, sql
+from tests.helpers import bag, frame, neighbor_sets, rows, settings, sql
 
 
 def area_under_curve(scores: pd.Series, labels: pd.Series) -> float:
@@ -143,3 +144,11 @@ def test_fewer_different_profiles_than_groups(spark, make_corpus):
     )
     groups = predictions.institution_peer_groups(spark, data_dir)
     assert rows(groups) == bag([("I1", 1, 1, 0.0), ("I2", 1, 2, 0.0), ("I3", 1, 1, 0.0)])
+
+
+def test_distances_stay_exact_when_fields_share_coordinates(spark):
+    counts = [("I1", "C1", 9), ("I1", "rare", 1), ("I2", "C1", 9), ("I2", "rarer", 1)]
+    counts += [("I3", "C2", 1), ("I4", "C2", 5)]
+    field_counts = frame(spark, "institutionid string, fieldid string, count bigint", counts)
+    groups = group_by_field_mix(field_counts, groups=2, restarts=2, dimensions=2)
+    assert rows(groups) == bag([("I1", 1, 0.005), ("I2", 1, 0.005), ("I3", 2, 0.0), ("I4", 2, 0.0)])
