@@ -29,7 +29,7 @@ def open_feed(
         stages = Stages(spark, f"{folder}/replay", {"columns": columns})
         stages.run(table, lambda: _split_into_files(corpus.read(table, *columns), path))
         file_count = len(storage.list_names(spark, path))
-        files_per_batch = min(files_per_batch, math.ceil(file_count / _REPLAY_BATCHES))
+        files_per_batch = min(files_per_batch, max(1, round(file_count / _REPLAY_BATCHES)))
     schema = ", ".join(f"{name} {kind}" for name, kind in schema_of(table, *columns).items())
     return spark.readStream.load(path, "parquet", schema, maxFilesPerTrigger=files_per_batch)
 

@@ -84,3 +84,12 @@ def test_an_earlier_row_that_arrives_later_moves_its_paper(spark, tmp_path):
         assert run(spark, "stream_dashboard", "unused", tmp_path) == bag([(year, 2, 1)])
         timeline = read_json(tmp_path / "dashboard.json")["timeline"]
         assert timeline == [{"year": year, "paper_count": 1}]
+
+
+def test_a_replay_comes_in_several_batches_and_is_not_taken_in_twice(spark, sample_dir, tmp_path):
+    first, second = (
+        rows(jobs.stream_extract_quality(spark, sample_dir, output_dir=str(tmp_path)))
+        for _ in range(2)
+    )
+    assert first == second
+    assert len(list((tmp_path / "daily_quality").iterdir())) == 3
