@@ -10,32 +10,42 @@ from pyspark.sql import functions as F
 from citeloom.algorithms.steps import name_groups, number_links, number_nodes
 from citeloom.operators.graph import Graph
 from citeloom.operators.joins import attach_to_ends, lookup_join
-from citeloom.scratch import materialize, release
+from citeloom.scratch import materialize, release, scratch_scope
 
 
 def connected_components(graph: Graph, *totals: Column, piece_size: int = 1_000_000) -> DataFrame:
     """The nodes with `component_id`, the smallest id they can reach, and `component_size`.
 
     `totals` are further aggregates over each component's nodes.
+    """
+    with scratch_scope() as keep:
+        numbers = number_nodes(graph.nodes)
+        links = number_links(graph.links.select("source", "target"), numbers)
+        members = numbers.withColumnRenamed("node", "group")
+        grouped = keep(materialize(_follow(members, component_labels(links, piece_size))))
+    return name_groups(grouped, "component", *totals)
+
+
+def component_labels(links: DataFrame, piece_size: int = 1_000_000) -> DataFrame:
+    """For links between numbers: each linked `id`, and as `group` one id of its component.
 
     In each step a node joins the node of least hash that it is seen to be connected to, and the
     links between different groups form the next, smaller graph. A node sees at least its
     neighbours, so a constant share of the nodes goes each time, and the number of steps grows with
     the logarithm of the size even on a long chain.
     """
-    numbers = number_nodes(graph.nodes)
-    links = number_links(graph.links.select("source", "target"), numbers)
-    steps: list[DataFrame] = []
-    while not steps or links.count():
-        steps.append(materialize(_leaders(links, len(steps), piece_size)))
-        previous, links = links, materialize(_contract(links, steps[-1]))
-        release(previous)
-
-    # Composing from the last, smallest step backwards touches the large tables only once.
-    final = steps.pop()
-    for step in [*reversed(steps), numbers.withColumnRenamed("node", "group")]:
-        final = _follow(step, final)
-    return name_groups(materialize(final), "component", *totals)
+    with scratch_scope() as keep:
+        links, steps = links.select("source", "target"), []
+        while not steps or links.count():
+            steps.append(materialize(_leaders(links, len(steps), piece_size)))
+            previous, links = links, materialize(_contract(links, steps[-1]))
+            release(previous)
+
+        # Composing from the last, smallest step backwards touches the large tables only once.
+        final = steps.pop()
+        for step in reversed(steps):
+            final = _follow(step, final)
+        return keep(materialize(final) if steps else final)
 
 
 def _leaders(links: DataFrame, seed: int, piece_size: int) -> DataFrame:

@@ -9,6 +9,9 @@ import logging
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from weakref import WeakKeyDictionary
 
@@ -23,6 +26,7 @@ log = logging.getLogger(__name__)
 _lock = threading.RLock()
 _scratch_roots: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[set[DataFrame]] = ContextVar("scratch tables of the innermost scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,6 +57,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     frame.write.option("parquet.enable.dictionary", False).parquet(path)
     table = spark.read.schema(frame.schema).parquet(path)
     _table_paths[table] = path
+    _scope.get(set()).add(table)
     return table
 
 
@@ -69,6 +74,25 @@ def release(*tables: DataFrame) -> None:
             file_system.delete(location, True)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release the tables that a block materializes, but for those passed to the given function."""
+    outer, made = _scope.get(set()), set()
+
+    def keep(table: DataFrame) -> DataFrame:
+        if table in made:
+            made.remove(table)
+            outer.add(table)
+        return table
+
+    token = _scope.set(made)
+    try:
+        yield keep
+    finally:
+        _scope.reset(token)
+        release(*made)
+
+
 def _scratch_root(spark: SparkSession) -> str:
     with _lock:
         if spark.sparkContext not in _scratch_roots:

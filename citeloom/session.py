@@ -1,8 +1,13 @@
 """Spark session settings, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Mapping
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -37,6 +42,9 @@ _LEAST_CLUSTER_PARTITIONS = 200
 _MOST_PARTITIONS = 100_000
 _TABLE_BYTES_PER_PARTITION = 128 * 2**20
 
+_lock = threading.Lock()
+_users_of_setting: WeakKeyDictionary[SparkSession, Counter] = WeakKeyDictionary()
+
 
 def build_session(
     app_name: str = "citeloom",
@@ -69,6 +77,25 @@ def apply_defaults(spark: SparkSession) -> None:
     fit_shuffle_partitions(spark, table_bytes=0)
 
 
+@contextmanager
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in SQL settings that are unset, until the last thread that needs them is done."""
+    with _lock:
+        users = _users_of_setting.setdefault(spark, Counter())
+        keys = [key for key in settings if users[key] or spark.conf.get(key, None) is None]
+        users.update(keys)
+        for key in keys:
+            spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        with _lock:
+            users.subtract(keys)
+            for key in keys:
+                if not users[key]:
+                    spark.conf.unset(key)
+
+
 def fit_shuffle_partitions(spark: SparkSession, table_bytes: int) -> None:
     """Raise the number of shuffle partitions to suit a table, unless the user has set it."""
     current = spark.conf.get(_PARTITIONS, None)
@@ -98,5 +125,5 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inherit(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
     return [future.result() for future in futures]

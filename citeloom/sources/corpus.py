@@ -35,15 +35,19 @@ class Corpus:
         """Where a table is stored."""
         return f"{self.folder}/{table}.parquet"
 
-    def read(self, table: str, *columns: str) -> DataFrame:
-        """The named columns of a table, or else all its declared ones, with declared types."""
+    def scan(self, table: str) -> DataFrame:
+        """A table as it is stored."""
         path = self.path(table)
         if table not in self._scans:
             fingerprint = storage.fingerprint(self.spark, path)
             fit_shuffle_partitions(self.spark, fingerprint.size)
             stored = _stored_schema(self.spark, path, fingerprint)
             self._scans[table] = self.spark.read.schema(stored).parquet(path)
-        return conform(self._scans[table], schema_of(table, *columns), path)
+        return self._scans[table]
+
+    def read(self, table: str, *columns: str) -> DataFrame:
+        """The named columns of a table, or else all its declared ones, with declared types."""
+        return conform(self.scan(table), schema_of(table, *columns), self.path(table))
 
     def paper_institutions(self) -> DataFrame:
         """The `paperid` and `institutionid` of every affiliation row."""
