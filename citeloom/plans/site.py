@@ -141,9 +141,7 @@ def site_build_with_restart(
         "cohort": [ror_pattern, field_id, since_year],
         "coauthors": [years, max_authors],
         "citations": [start_year, end_year],
-        "sources": {
-            path: storage.fingerprint(spark, path) for path in map(corpus.path, _SITE_SOURCES)
-        },
+        "sources": storage.fingerprint(spark, *map(corpus.path, _SITE_SOURCES)),
     }
     stages, site = Stages(spark, f"{folder}/stages", settings), f"{folder}/site"
 

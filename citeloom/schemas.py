@@ -105,7 +105,8 @@ def normalize_headers(frame: DataFrame, known: Iterable[str]) -> DataFrame:
     """Trim all column names, and spell the known ones in lower case however they came."""
     spellings = {name.lower(): name for name in known}
     trimmed = (name.strip() for name in frame.columns)
-    return frame.toDF(*(spellings.get(name.lower(), name) for name in trimmed))
+    names = [spellings.get(name.lower(), name) for name in trimmed]
+    return frame if names == frame.columns else frame.toDF(*names)
 
 
 def require_columns(frame: DataFrame, names: Iterable[str], origin: str) -> None:

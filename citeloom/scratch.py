@@ -2,7 +2,8 @@
 
 A result that is used twice, or that feeds the next step of an iteration, is written as Parquet
 under `spark.checkpoint.dir`. It then survives lost executors, starts a fresh lineage, and has a
-measured size, on which Spark decides between a broadcast and a shuffle.
+measured size, on which Spark decides between a broadcast and a shuffle. What neither `release` nor
+a `scratch_scope` has freed is removed when the application ends.
 """
 
 import logging
@@ -19,7 +20,7 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from citeloom import storage
-from citeloom.session import in_parallel, is_local
+from citeloom.session import in_parallel, is_local, job_settings
 
 log = logging.getLogger(__name__)
 
@@ -50,11 +51,12 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute the rows once and return them as a table that lasts until the application ends."""
+    """Compute the rows once and return them as a table, which lasts until it is released."""
     spark = frame.sparkSession
     path = f"{_scratch_root(spark)}/{uuid.uuid4().hex}"
     # Id columns only overflow a dictionary, and one would hide how large a hot key's rows are.
-    frame.write.option("parquet.enable.dictionary", False).parquet(path)
+    with job_settings(spark):
+        frame.write.option("parquet.enable.dictionary", False).parquet(path)
     table = spark.read.schema(frame.schema).parquet(path)
     _table_paths[table] = path
     _scope.get(set()).add(table)

@@ -4,7 +4,7 @@ import threading
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -40,7 +40,7 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 _FITTED_PARTITIONS = "spark.citeloom.fittedShufflePartitions"
 _LEAST_CLUSTER_PARTITIONS = 200
 _MOST_PARTITIONS = 100_000
-_TABLE_BYTES_PER_PARTITION = 128 * 2**20
+_BYTES_PER_PARTITION = 128 * 2**20
 
 _lock = threading.Lock()
 _users_of_setting: WeakKeyDictionary[SparkSession, Counter] = WeakKeyDictionary()
@@ -64,17 +64,21 @@ def build_session(
 
 
 def apply_defaults(spark: SparkSession) -> None:
-    """Fill in the SQL settings that the jobs are designed for. Explicit settings are kept."""
-    settings = dict(SQL_DEFAULTS)
-    if not is_local(spark):
-        settings |= CLUSTER_DEFAULTS
-    if spark.sparkContext.uiWebUrl is None:
-        # Without the web page nobody reads the long plan text that every stage would render.
-        settings["spark.sql.ui.explainMode"] = "simple"
-    for key, value in settings.items():
+    """Fill in the SQL settings that the jobs are designed for, and let jobs size their shuffles.
+
+    Explicit settings are kept. In a session on which this was not called, jobs leave no setting
+    changed.
+    """
+    for key, value in _defaults_for(spark).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    fit_shuffle_partitions(spark, table_bytes=0)
+    if spark.conf.get(_PARTITIONS, None) is None:
+        _set_partitions(spark, 0)
+
+
+def job_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """The settings that the jobs are designed for, while a step is computed and written."""
+    return temporary_defaults(spark, _defaults_for(spark))
 
 
 @contextmanager
@@ -96,15 +100,25 @@ def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                     spark.conf.unset(key)
 
 
-def fit_shuffle_partitions(spark: SparkSession, table_bytes: int) -> None:
-    """Raise the number of shuffle partitions to suit a table, unless the user has set it."""
-    current = spark.conf.get(_PARTITIONS, None)
-    if current in (None, spark.conf.get(_FITTED_PARTITIONS, None)):
-        cores = spark.sparkContext.defaultParallelism
-        least = cores if is_local(spark) else max(cores, _LEAST_CLUSTER_PARTITIONS)
-        fitted = max(least, int(current or 0), table_bytes // _TABLE_BYTES_PER_PARTITION)
-        for key in (_FITTED_PARTITIONS, _PARTITIONS):
-            spark.conf.set(key, min(fitted, _MOST_PARTITIONS))
+def sizes_shuffles(spark: SparkSession) -> bool:
+    """Whether the number of shuffle partitions is left to the jobs."""
+    fitted = spark.conf.get(_FITTED_PARTITIONS, None)
+    return fitted is not None and fitted == spark.conf.get(_PARTITIONS, None)
+
+
+def reset_shuffle_partitions(spark: SparkSession) -> None:
+    """Start a job from the least number of partitions, whatever the one before it needed."""
+    with _lock:
+        if sizes_shuffles(spark):
+            _set_partitions(spark, 0)
+
+
+def fit_shuffle_partitions(spark: SparkSession, shuffle_bytes: int) -> None:
+    """Raise the number of partitions for the rest of a job, to suit a shuffle of this size."""
+    with _lock:
+        wanted = shuffle_bytes // _BYTES_PER_PARTITION
+        if wanted > shuffle_partitions(spark) and sizes_shuffles(spark):
+            _set_partitions(spark, wanted)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -127,3 +141,20 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def _defaults_for(spark: SparkSession) -> dict[str, str]:
+    settings = dict(SQL_DEFAULTS)
+    if not is_local(spark):
+        settings |= CLUSTER_DEFAULTS
+    if spark.sparkContext.uiWebUrl is None:
+        # Without the web page nobody reads the long plan text that every stage would render.
+        settings["spark.sql.ui.explainMode"] = "simple"
+    return settings
+
+
+def _set_partitions(spark: SparkSession, wanted: int) -> None:
+    cores = spark.sparkContext.defaultParallelism
+    least = cores if is_local(spark) else max(cores, _LEAST_CLUSTER_PARTITIONS)
+    for key in (_FITTED_PARTITIONS, _PARTITIONS):
+        spark.conf.set(key, min(max(least, wanted), _MOST_PARTITIONS))

@@ -1,15 +1,19 @@
-"""The source tables of a corpus, stored as `<folder>/<table>.parquet`."""
+"""The source tables of a corpus."""
 
+import json
 from collections.abc import Collection
 from functools import lru_cache
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from citeloom import storage
-from citeloom.schemas import EXTRACT_COLUMNS, conform, normalize_headers, schema_of
-from citeloom.session import apply_defaults, fit_shuffle_partitions
+from citeloom.schemas import EXTRACT_COLUMNS, TABLES, conform, normalize_headers, schema_of
+from citeloom.session import fit_shuffle_partitions, reset_shuffle_partitions
 from citeloom.sources.readers import (
+    ID_LIST_NULL,
+    UNUSED_NULL_MARK,
     format_of,
     load_ordered_table,
     load_table,
@@ -19,36 +23,57 @@ from citeloom.sources.readers import (
 
 
 class Corpus:
-    """Typed access to the source tables.
+    """Typed access to the source tables, for one job.
+
+    They lie in a folder as `<table>.parquet`. Or the location is a `.json` file that maps table
+    names to paths: of any supported format, or without a suffix for Parquet.
 
     A missing table raises `FileNotFoundError` and a missing column `MissingColumnsError` when the
     table is opened, before any row is read. Extra columns are allowed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        apply_defaults(spark)
+    def __init__(self, spark: SparkSession, location: str):
+        reset_shuffle_partitions(spark)
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.location = location.rstrip("/")
+        is_map = self.location.endswith(".json")
+        self._paths = json.loads(storage.read_text(spark, location)) if is_map else None
         self._scans: dict[str, DataFrame] = {}
 
     def path(self, table: str) -> str:
         """Where a table is stored."""
-        return f"{self.folder}/{table}.parquet"
-
-    def scan(self, table: str) -> DataFrame:
-        """A table as it is stored."""
-        path = self.path(table)
-        if table not in self._scans:
-            fingerprint = storage.fingerprint(self.spark, path)
-            fit_shuffle_partitions(self.spark, fingerprint.size)
-            stored = _stored_schema(self.spark, path, fingerprint)
-            self._scans[table] = self.spark.read.schema(stored).parquet(path)
-        return self._scans[table]
+        if self._paths is None:
+            return f"{self.location}/{table}.parquet"
+        if table not in self._paths:
+            raise FileNotFoundError(f"{self.location} names no path for {table}")
+        return self._paths[table]
+
+    def scan(self, table: str, path: str | None = None) -> DataFrame:
+        """A table with all its columns as they are stored, at `path` or else in the corpus."""
+        path = path or self.path(table)
+        if path not in self._scans:
+            summary, file_format = storage.summary(self.spark, path), source_format(path)
+            fit_shuffle_partitions(self.spark, summary.size)
+            if file_format == "parquet":
+                stored = _stored_schema(self.spark, path, summary)
+                rows = self.spark.read.schema(stored).parquet(path)
+            elif file_format == "csv":
+                # An empty name or id is a value, and must not turn into a null between jobs.
+                null_mark = ID_LIST_NULL if table == "selected_papers" else UNUSED_NULL_MARK
+                rows = scan_csv(self.spark, path, null_mark=null_mark)
+            else:
+                rows = load_table(self.spark, path)
+            self._scans[path] = normalize_headers(rows, TABLES.get(table, ()))
+        return self._scans[path]
 
     def read(self, table: str, *columns: str) -> DataFrame:
         """The named columns of a table, or else all its declared ones, with declared types."""
         return conform(self.scan(table), schema_of(table, *columns), self.path(table))
 
+    def flagged_papers(self, *columns: str) -> DataFrame:
+        """The `paperid`, `is_retracted` and the named columns of every paper row."""
+        return self.read("papers", "paperid", "is_retracted", *columns)
+
     def paper_institutions(self) -> DataFrame:
         """The `paperid` and `institutionid` of every affiliation row."""
         return self.read("paper_author_affiliation", "paperid", "institutionid")
@@ -75,22 +100,21 @@ class Corpus:
         if path is None:
             return self.read("paper_extract", "row_order", *columns)
         table = load_ordered_table(self.spark, path, columns)
+        fit_shuffle_partitions(self.spark, storage.summary(self.spark, path).size)
         wanted = (name for name in columns if name in table.columns or name not in optional)
         order = {"row_order": dict(table.dtypes)["row_order"]}
         return conform(table, {**order, **schema_of("paper_extract", *wanted)}, path)
 
     def _saved_or_source(self, table: str, path: str | None) -> DataFrame:
-        if path is None:
-            return self.read(table)
-        schema = schema_of(table)
-        if format_of(path) != "csv":
-            return load_table(self.spark, path, schema)
-        # An empty name or id is a value, and must not turn into a null on its way between jobs.
-        rows = scan_csv(self.spark, path, keep_empty_text=True)
-        return conform(normalize_headers(rows, schema), schema, path)
+        return conform(self.scan(table, path), schema_of(table), path or self.path(table))
+
+
+def source_format(path: str) -> str:
+    """The format that a source's suffix tells. Without a suffix it is Parquet."""
+    return format_of(path) if PurePosixPath(path).suffix else "parquet"
 
 
 @lru_cache(maxsize=256)
-def _stored_schema(spark: SparkSession, path: str, _version: storage.Fingerprint) -> StructType:
+def _stored_schema(spark: SparkSession, path: str, _version: storage.Summary) -> StructType:
     """Reading a schema takes a Spark job, so it is done once for each version of a table."""
     return scan_parquet(spark, path).schema

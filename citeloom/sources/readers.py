@@ -10,16 +10,21 @@ from pyspark.sql.types import StructType
 
 from citeloom.schemas import SUFFIX_FORMATS, Schema, conform, normalize_headers
 
-# How Spark reads each format. CSV has a header, doubles its quotes and may break lines in a value.
+# How Spark reads each format. CSV has a header and doubles its quotes.
 _READERS = {
-    "csv": ("csv", {"header": True, "escape": '"', "multiLine": True}),
+    "csv": ("csv", {"header": True, "escape": '"'}),
     "json": ("json", {"mode": "FAILFAST", "multiLine": True}),
     "jsonl": ("json", {"mode": "FAILFAST"}),
     "parquet": ("parquet", {}),
 }
 
+# Set this to false if no CSV value has a line break. Many tasks can then share one large file.
+CSV_LINE_BREAKS = "spark.citeloom.csv.lineBreaksInValues"
+
 # Spark reads a cell as null when it equals the null mark. This noncharacter equals no real text.
-_UNUSED_NULL_MARK = "\uffff"
+UNUSED_NULL_MARK = "\uffff"
+# How a list of ids spells a null, for which an empty cell would be a blank line that readers skip.
+ID_LIST_NULL = r"\N"
 
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -28,14 +33,13 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_csv(
-    spark: SparkSession, path: str, *, infer_types: bool = False, keep_empty_text: bool = False
+    spark: SparkSession, path: str, *, infer_types: bool = False, null_mark: str = ""
 ) -> DataFrame:
     """A CSV table. Padding and line breaks inside values are kept.
 
     Every column is text unless `infer_types` is set, so ids keep their leading zeros. Only empty
-    cells are null, not words like `NA`; with `keep_empty_text`, a quoted empty cell is text too.
+    cells are null, not words like `NA`; with another `null_mark`, a quoted empty cell is text.
     """
-    null_mark = _UNUSED_NULL_MARK if keep_empty_text else ""
     return _load(_reader(spark, "csv").options(inferSchema=infer_types, nullValue=null_mark), path)
 
 
@@ -62,7 +66,8 @@ def load_table(
 
 def load_written_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A table that is known to have been written with this schema, so that nothing is inferred."""
-    return _load(_reader(spark, format_of(path)).schema(schema), path).select(*schema.names)
+    reader = _reader(spark, format_of(path)).option("multiLine", format_of(path) != "jsonl")
+    return _load(reader.schema(schema), path).select(*schema.names)
 
 
 def load_ordered_table(spark: SparkSession, path: str, known: Iterable[str]) -> DataFrame:
@@ -82,6 +87,8 @@ def load_ordered_table(spark: SparkSession, path: str, known: Iterable[str]) ->
 
 def _reader(spark: SparkSession, file_format: str) -> DataFrameReader:
     source, options = _READERS[file_format]
+    if file_format == "csv":
+        options = options | {"multiLine": spark.conf.get(CSV_LINE_BREAKS, "true")}
     return spark.read.format(source).options(**options)
 
 

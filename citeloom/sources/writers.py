@@ -15,33 +15,28 @@ from citeloom.functions.records import EXPLICIT_NULLS, json_text
 from citeloom.operators.graph import Graph
 from citeloom.operators.packing import pack_records
 from citeloom.operators.rows import sum_of, union_all
-from citeloom.session import in_parallel
+from citeloom.session import in_parallel, job_settings
 from citeloom.sources.readers import format_of
 
 _JSON_ARRAY_BYTES = 16 * 2**20
 _GRAPH_DOCUMENT_BYTES = 100 * 2**20
 
 
-def sink_csv(frame: DataFrame, path: str) -> None:
+def sink_csv(frame: DataFrame, path: str, lone_null: str = "") -> None:
     """UTF-8 CSV with a header and doubled quotes. Null is an empty cell, empty text a quoted one.
 
-    In a table of one column null is quoted too, because a blank line would lose the row.
+    In a table of one column null is the text `lone_null`, because a blank line would lose the row.
     """
     if len(frame.columns) == 1:
-        frame = frame.select(F.coalesce(frame[0].cast("string"), F.lit(""))).toDF(*frame.columns)
-    frame.write.csv(
-        path,
-        mode="overwrite",
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+        cell = F.coalesce(frame[0].cast("string"), F.lit(lone_null))
+        frame = frame.select(cell).toDF(*frame.columns)
+    padding = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    _save(frame, path, "csv", header=True, escape='"', **padding)
 
 
 def sink_jsonl(frame: DataFrame, path: str) -> None:
     """One JSON record on each line, with missing values written as null."""
-    frame.write.options(**EXPLICIT_NULLS).json(path, mode="overwrite")
+    _save(frame, path, "json", **EXPLICIT_NULLS)
 
 
 def sink_json(frame: DataFrame, path: str) -> None:
@@ -51,7 +46,7 @@ def sink_json(frame: DataFrame, path: str) -> None:
 
 def sink_parquet(frame: DataFrame, path: str) -> None:
     """A Parquet table."""
-    frame.write.parquet(path, mode="overwrite")
+    _save(frame, path, "parquet")
 
 
 def sink_table(frame: DataFrame, path: str, file_format: str | None = None) -> None:
@@ -65,14 +60,14 @@ def sink_partitioned(frame: DataFrame, path: str, column: str) -> None:
 
     Rebalancing keeps the number of files low and still spreads a large value over many tasks.
     """
-    writer = frame.hint("rebalance", column).write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=column)
+    balanced = frame.hint("rebalance", column)
+    _save(balanced, path, "parquet", partitionBy=column, partitionOverwriteMode="static")
 
 
 def sink_numbered_files(documents: DataFrame, folder: str, stem: str) -> list[str]:
     """Write each row's text as a file `<stem>_<n>.json`, counting from 1, and return the names."""
     spark = documents.sparkSession
-    documents.write.mode("overwrite").option("maxRecordsPerFile", 1).text(folder)
+    _save(documents, folder, "text", maxRecordsPerFile=1)
     written = storage.list_names(spark, folder, skip_empty=True)
     names = {old: f"{stem}_{number}.json" for number, old in enumerate(written, start=1)}
     storage.rename_within(spark, folder, names)
@@ -117,3 +112,8 @@ def as_document(aggregate: DataFrame) -> dict[str, Any]:
 def sink_document(spark: SparkSession, document: dict | list, path: str) -> None:
     """One JSON document as one file."""
     storage.write_text(spark, path, json.dumps(document, indent=2, ensure_ascii=False) + "\n")
+
+
+def _save(frame: DataFrame, path: str, file_format: str, **options: Any) -> None:
+    with job_settings(frame.sparkSession):
+        frame.write.save(path, file_format, "overwrite", **options)

@@ -4,7 +4,8 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _RENAME_THREADS = 16
 
@@ -67,20 +68,35 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-class Fingerprint(NamedTuple):
-    """Figures of a file or folder that change when it is replaced."""
+class Summary(NamedTuple):
+    """What a file system tells at once about a file or folder."""
 
     size: int
     file_count: int
+    is_folder: bool
     changed_at: int
 
 
-def fingerprint(spark: SparkSession, path: str) -> Fingerprint:
-    """The fingerprint of the file or folder at a path."""
+def summary(spark: SparkSession, path: str) -> Summary:
+    """The summary of the file or folder at a path."""
     file_system, location = _locate_input(spark, path)
-    content = file_system.getContentSummary(location)
-    changed_at = file_system.getFileStatus(location).getModificationTime()
-    return Fingerprint(content.getLength(), content.getFileCount(), changed_at)
+    content, status = file_system.getContentSummary(location), file_system.getFileStatus(location)
+    return Summary(
+        content.getLength(),
+        content.getFileCount(),
+        status.isDirectory(),
+        status.getModificationTime(),
+    )
+
+
+def list_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The `path`, `length` and `modificationTime` of every data file. No content is read."""
+    return spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True).drop("content")
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> int | None:
+    """A hash of all files' names, sizes and times. Folders have no real times on object stores."""
+    return list_files(spark, *paths).select(F.bit_xor(F.xxhash64("*"))).first()[0]
 
 
 def _locate_input(spark: SparkSession, path: str):

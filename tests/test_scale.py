@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from citeloom import Corpus
+from citeloom.jobs import JOBS
 from citeloom.operators import cohorts, teams
 from citeloom.operators.joins import lookup_join, tiled_self_join
 from citeloom.operators.ranking import with_sort_position
@@ -88,12 +89,27 @@ def test_explicit_settings_are_left_alone(spark):
         assert spark.conf.get(key) == "false"
 
 
-def test_shuffles_grow_with_the_largest_table_until_the_user_sets_them(spark):
+@pytest.fixture
+def plain_session(spark):
     session = spark.newSession()
     session.conf.unset("spark.sql.shuffle.partitions")
+    return session
+
+
+def test_each_job_sizes_its_own_shuffles_until_the_user_sets_them(plain_session):
+    session = plain_session
+    apply_defaults(session)
     for size in (2**30, 2**40, 2**20):
         fit_shuffle_partitions(session, size)
     assert shuffle_partitions(session) == 8192
+    Corpus(session, "next job")
+    assert shuffle_partitions(session) == session.sparkContext.defaultParallelism
     session.conf.set("spark.sql.shuffle.partitions", "50")
     fit_shuffle_partitions(session, 2**41)
     assert shuffle_partitions(session) == 50
+
+
+def test_jobs_leave_the_settings_of_a_plain_session_as_they_were(plain_session, odd_dir):
+    before = plain_session.conf.getAll
+    assert JOBS["coauthor_network_links"](plain_session, odd_dir).count()
+    assert plain_session.conf.getAll == before
