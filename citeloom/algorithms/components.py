@@ -20,14 +20,14 @@ def connected_components(graph: Graph, *totals: Column, piece_size: int = 1_000_
     """
     with scratch_scope() as keep:
         numbers = number_nodes(graph.nodes)
-        links = number_links(graph.links.select("source", "target"), numbers)
+        links = materialize(number_links(graph.links.select("source", "target"), numbers))
         members = numbers.withColumnRenamed("node", "group")
         grouped = keep(materialize(_follow(members, component_labels(links, piece_size))))
     return name_groups(grouped, "component", *totals)
 
 
 def component_labels(links: DataFrame, piece_size: int = 1_000_000) -> DataFrame:
-    """For links between numbers: each linked `id`, and as `group` one id of its component.
+    """For saved links between numbers: each linked `id`, and as `group` one id of its component.
 
     In each step a node joins the node of least hash that it is seen to be connected to, and the
     links between different groups form the next, smaller graph. A node sees at least its
@@ -36,8 +36,12 @@ def component_labels(links: DataFrame, piece_size: int = 1_000_000) -> DataFrame
     """
     with scratch_scope() as keep:
         links, steps = links.select("source", "target"), []
-        while not steps or links.count():
-            steps.append(materialize(_leaders(links, len(steps), piece_size)))
+        while (count := links.count()) or not steps:
+            pieces = links.coalesce(1 + count // piece_size)
+            steps.append(materialize(_leaders(pieces, len(steps), piece_size)))
+            if count < piece_size:
+                # A single piece leaves no link between its groups.
+                break
             previous, links = links, materialize(_contract(links, steps[-1]))
             release(previous)
 
