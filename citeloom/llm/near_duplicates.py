@@ -33,7 +33,7 @@ _SKETCHES = f"{ROW_KEY}, size bigint, digest string, registers binary"
 
 # The estimate rejects a pair only on evidence that a true link gives once in some 10**8 times.
 _REJECTING_EVIDENCE = 18
-_FIRST_HUBS, _MOST_HUBS = 8, 1000
+_FIRST_HUBS, _MOST_HUBS = 128, 1000
 
 
 def find_near_duplicates(
@@ -72,7 +72,7 @@ def find_near_duplicates(
     pairs = spokes.select("source", "target").distinct()
     ends = spokes.select(F.explode(F.array("source", "target")).alias("id")).distinct()
     sets = _fetch_sets(texts, save(sketched.drop("digest").join(ends, "id")), shingle_words)
-    labels = _label(_confirm(pairs, sets, min_percent))
+    labels = _label(_verify(_screen(pairs, sets, min_percent), sets, min_percent))
     labels = _link_rest(sets, _apart(spokes, labels), labels, min_percent)
 
     grouped = classes.join(labels, "id")
@@ -165,11 +165,10 @@ def _fetch_sets(texts: DataFrame, candidates: DataFrame, width: int) -> DataFram
     return sets
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs that their sketches do not rule out, and that their full sets then link."""
-    columns = pairs.columns
+def _screen(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that neither their sizes nor the joint estimate from their sketches rule out."""
 
-    def screen(batches: Batches) -> Batches:
+    def likely(batches: Batches) -> Batches:
         for batch in batches:
             one, other = (
                 flat_bytes(batch[name])[0].view("<u2").reshape(len(batch), -1)
@@ -178,12 +177,17 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             sizes = batch["source_size"].to_numpy(), batch["target_size"].to_numpy()
             _, evidence = estimate_jointly(one, other, sizes[0] / sum(sizes), percent / 100)
             sizes_allow = 100 * np.minimum(*sizes) >= percent * np.maximum(*sizes)
-            yield batch.select(columns).filter(sizes_allow & (evidence < _REJECTING_EVIDENCE))
+            ids = batch.select(["source", "target"])
+            yield ids.filter(sizes_allow & (evidence < _REJECTING_EVIDENCE))
 
-    likely = attach_to_ends(pairs, sets.drop("shingles")).mapInArrow(screen, pairs.schema)
+    return attach_to_ends(pairs, sets.drop("shingles")).mapInArrow(likely, pairs.schema)
+
+
+def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that their full sets link."""
     common = F.size(F.array_intersect("source_shingles", "target_shingles")).cast("bigint")
     is_link = (100 + percent) * common >= percent * (F.col("source_size") + F.col("target_size"))
-    return attach_to_ends(likely, sets.drop("registers")).where(is_link).select(*columns)
+    return attach_to_ends(pairs, sets.drop("registers")).where(is_link).select(*pairs.columns)
 
 
 def _label(links: DataFrame) -> DataFrame:
@@ -217,7 +221,7 @@ def _link_rest(sets: DataFrame, apart: DataFrame, labels: DataFrame, percent: in
     those that share only a common passage. In each pass the smallest members of a bucket are tried
     against the others and leave it, until all that remain of it are in one group.
     """
-    entries, n_hubs = save(_prefixes(sets.join(apart, "id"), percent)), _FIRST_HUBS
+    entries, n_hubs = _still_open(_prefixes(sets.join(apart, "id"), percent)), _FIRST_HUBS
     can_be_hub = F.col("size") <= F.col("largest_partner")
     while not entries.isEmpty():
         hubs = top_per_group(entries.where(can_be_hub), ["shingle"], ["size", "id"], n_hubs)
@@ -230,13 +234,14 @@ def _link_rest(sets: DataFrame, apart: DataFrame, labels: DataFrame, percent: in
         )
         pairs = pairs.select("id", "hub.id", "group", "hub.group")
         pairs = pairs.toDF("source", "target", "one", "other").distinct()
-        links = _confirm(pairs, sets, percent).select("one", "other")
+        links = _verify(pairs, sets, percent).select("one", "other")
         done = [entries, hubs, labels]
         labels = _label(links.union(labels.select("id", "group")))
         untried = entries.join(hubs.select("shingle", "hub.id"), ["shingle", "id"], "left_anti")
-        entries = save(_still_open(_with_group(untried.drop("group"), labels)))
+        entries = _still_open(_with_group(untried.drop("group"), labels))
         n_hubs = min(8 * n_hubs, _MOST_HUBS)
         release(*done)
+    release(entries)
     return labels
 
 
@@ -258,9 +263,14 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _still_open(entries: DataFrame) -> DataFrame:
-    """The entries that fit the smallest possible hub of their bucket, if they span groups."""
+    """The entries of buckets that span groups, if they fit their bucket's smallest possible hub."""
+    entries = save(entries)
+    if entries.isEmpty():
+        return entries
     hub_size = F.when(F.col("size") <= F.col("largest_partner"), F.col("size"))
-    smallest = entries.groupBy("shingle").agg(F.min(hub_size).alias("smallest"))
-    fitting = lookup_join(entries, smallest, "shingle").where("smallest <= largest_partner")
-    mixed = fitting.groupBy("shingle").agg(_spans_groups()).where("spans_groups")
-    return lookup_join(fitting, mixed, "shingle", "left_semi").select(*entries.columns)
+    buckets = entries.groupBy("shingle").agg(F.min(hub_size).alias("smallest"), _spans_groups())
+    buckets = save(buckets.where("spans_groups and smallest is not null"))
+    fitting = entries.join(buckets, "shingle").where("smallest <= largest_partner")
+    fitting = save(fitting.select(*entries.columns))
+    release(entries, buckets)
+    return fitting
