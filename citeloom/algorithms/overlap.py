@@ -12,7 +12,7 @@ from citeloom.operators.graph import shared_members
 from citeloom.operators.joins import attach_to_ends, lookup_join, tiled_self_join
 from citeloom.operators.ranking import top_per_group
 from citeloom.operators.rows import union_all
-from citeloom.operators.teams import pair_weights
+from citeloom.operators.teams import pair_weights, save_teams
 from citeloom.scratch import materialize
 
 # Keeps a bound that is a whole number in exact arithmetic from being missed by a rounding error.
@@ -32,7 +32,8 @@ def co_cited_pairs(citations: DataFrame, min_shared: int, long_list: int = 500)
     long_lists = materialize(lengths.where(F.col("length") > long_list))
 
     short_lists = eligible.join(long_lists, "source", "left_anti").groupBy("source")
-    pairs = pair_weights(short_lists.agg(F.sort_array(F.collect_list("target")).alias("members")))
+    members = F.sort_array(F.collect_list("target")).alias("members")
+    pairs = pair_weights(save_teams(short_lists.agg(members)))
     if long_lists.count():
         entries = materialize(eligible.join(long_lists, "source"))
         pairs = _add_long_lists(pairs, entries, min_shared, long_list)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.operators.graph import symmetrize_links
-from citeloom.operators.joins import lookup_join
+from citeloom.operators.joins import lookup_join, salted_join
 from citeloom.operators.rows import union_all
 
 # An author's usual fields tell about as much as this many cited or citing papers.
@@ -27,7 +27,7 @@ def predict_fields(
     usual = labelled_seats.groupBy("authorid", "fieldid").agg(F.count("*").alias("in_field"))
     paper_counts = seats.join(known_fields, "paperid", "left_semi").groupBy("authorid").count()
     profiles = usual.join(paper_counts, "authorid")
-    by_author = lookup_join(seats.join(wanted, "paperid"), profiles, "authorid")
+    by_author = salted_join(seats.join(wanted, "paperid"), profiles, "authorid")
 
     # Votes are whole thousandths, so that their sum does not depend on the order of the rows.
     author_votes = F.round(1000 * _AUTHOR_VOTES * F.col("in_field") / (F.col("count") + 1))

@@ -1,8 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citeloom.scratch import materialize
 from citeloom.session import shuffle_partitions
 
 
@@ -31,6 +32,24 @@ def attach_to_ends(links: DataFrame, nodes: DataFrame, how: str = "inner") -> Da
     return links
 
 
+def salted_join(rows: DataFrame, other: DataFrame, key: str, rows_per_salt: int = 500) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    A key's `rows` are dealt out in shares of about `rows_per_salt`, and each share gets a copy of
+    its `other` rows. Adaptive execution would not do this, because it judges a join by its input.
+    """
+    crowded = rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
+    crowded, salts = materialize(crowded.where(F.col("salts") > 1)), F.coalesce("salts", F.lit(1))
+
+    def dealt(side: DataFrame, salt: Column) -> DataFrame:
+        salted = side.join(crowded, key, "left").select(*side.columns, salt.alias("salt"))
+        return salted.repartition(shuffle_partitions(rows.sparkSession), key, "salt")
+
+    shares = dealt(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    copies = dealt(other, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return shares.join(copies, [key, "salt"]).drop("salt")
+
+
 def tiled_self_join(rows: DataFrame, key: str, tile_side: int) -> DataFrame:
     """Match the rows that share a key, giving the structs `left` and `right`.
 

@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from citeloom.functions.numbers import pair_count, zero_if_null
 from citeloom.operators.joins import lookup_join
 from citeloom.operators.ranking import top_per_group
-from citeloom.operators.rows import distinct_complete, drop_incomplete
+from citeloom.operators.rows import distinct_complete, drop_incomplete, sum_of
+from citeloom.scratch import materialize
+from citeloom.session import fit_shuffle_partitions, sizes_shuffles
+
+# Two ids and a paper, as a task holds them.
+_BYTES_PER_PAIR = 96
 
 
 def author_seats(authorships: DataFrame) -> DataFrame:
@@ -51,6 +56,19 @@ def teams_of(authorships: DataFrame, papers: DataFrame, max_authors: int) -> Dat
     return author_teams(listed, max_authors).join(papers, "paperid")
 
 
+def save_teams(teams: DataFrame) -> DataFrame:
+    """Save teams, and size the job's further shuffles by the pairs that they expand to.
+
+    Pairs can take dozens of times the space of their source, and adaptive execution can merge the
+    partitions of an aggregate but not split them.
+    """
+    saved = materialize(teams)
+    if sizes_shuffles(saved.sparkSession):
+        pairs = sum_of(saved, pair_count(F.size("members").cast("bigint")))
+        fit_shuffle_partitions(saved.sparkSession, pairs * _BYTES_PER_PAIR)
+    return saved
+
+
 def team_members(teams: DataFrame, *kept: str) -> DataFrame:
     """One row for each member of each team, with the member as `id`."""
     return teams.select(F.explode("members").alias("id"), *kept)

@@ -24,7 +24,7 @@ def degree_distributions(
     corpus = Corpus(spark, data_dir)
     papers = materialize(paper_nodes(corpus.read("papers", "paperid")))
     cited = attach_degrees(Graph(papers, induced_links(as_links(corpus.citation_ends()), papers)))
-    pairs = teams.team_pairs(teams.author_teams(corpus.authorships(), max_authors)).distinct()
+    pairs = teams.team_pairs(read_teams(corpus, max_authors)).distinct()
     networks = (cited.nodes.drop("total_degree"), count_link_ends(pairs, "collaborator_count"))
     degrees = union_all(nodes.unpivot("id", None, "measure", "degree") for nodes in networks)
     return degrees.groupBy("measure", "degree").agg(F.count("*").alias("node_count"))

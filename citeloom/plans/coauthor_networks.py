@@ -31,7 +31,7 @@ from citeloom.sources.writers import (
 
 def read_teams(corpus: Corpus, max_authors: int, path: str | None = None) -> DataFrame:
     """The capped author teams, saved because a network needs them more than once."""
-    return materialize(teams.author_teams(corpus.authorships(path), max_authors))
+    return teams.save_teams(teams.author_teams(corpus.authorships(path), max_authors))
 
 
 def export_network(
@@ -96,7 +96,7 @@ def coauthor_network_links(
 
     Saves `links.jsonl`, strongest links first.
     """
-    kept = teams.author_teams(Corpus(spark, data_dir).authorships(authorships_path), max_authors)
+    kept = read_teams(Corpus(spark, data_dir), max_authors, authorships_path)
     links = materialize(coauthors.coauthor_links(kept, min_shared))
     folder = output_folder(spark, output_dir, "coauthor_links")
     sink_jsonl(links.orderBy(*coauthors.link_order()), f"{folder}/links.jsonl")
@@ -119,7 +119,8 @@ def coauthor_network_metadata(
     Saves `metadata.json`. Names and lists of shared papers are not needed, and are not built.
     """
     corpus, rules = Corpus(spark, data_dir), NetworkRules(max_authors, min_shared, min_papers)
-    gathered = materialize(teams.gather_authors(corpus.authorships(authorships_path), max_authors))
+    authorships = corpus.authorships(authorships_path)
+    gathered = teams.save_teams(teams.gather_authors(authorships, max_authors))
     kept = teams.filter_team_size(gathered, max_authors)
     links = teams.pair_weights(kept).where(F.col("weight") >= min_shared)
     nodes = coauthors.author_stats(kept, links).where(F.col("paper_count") >= min_papers)
@@ -193,7 +194,7 @@ def new_collaborations_by_year(
 ) -> DataFrame:
     """Follow the network's growth: the new and the returning author pairs of each year."""
     corpus = Corpus(spark, data_dir)
-    kept = teams.author_teams(corpus.authorships(authorships_path), max_authors)
+    kept = read_teams(corpus, max_authors, authorships_path)
     dated = kept.join(paper_years(corpus.read("papers", "paperid", "year")), "paperid")
     first_year = F.min("year").over(Window.partitionBy("source", "target"))
     active = teams.team_pairs(dated, "year").distinct().withColumn("first_year", first_year)

@@ -89,4 +89,4 @@ def coauthor_community_bundles(
 
 
 def _weighted_links(corpus: Corpus, max_authors: int) -> DataFrame:
-    return materialize(teams.pair_weights(teams.author_teams(corpus.authorships(), max_authors)))
+    return materialize(teams.pair_weights(read_teams(corpus, max_authors)))

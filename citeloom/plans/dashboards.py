@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from citeloom import defaults, storage
 from citeloom.operators import histograms, stored_aggregates
-from citeloom.operators.joins import lookup_join
+from citeloom.operators.joins import lookup_join, salted_join
 from citeloom.operators.papers import (
     dashboard_papers,
     first_dated_rows,
@@ -21,7 +21,7 @@ from citeloom.scratch import materialize, output_folder
 from citeloom.session import in_parallel
 from citeloom.sources import documents
 from citeloom.sources.corpus import Corpus
-from citeloom.sources.writers import sink_csv, sink_jsonl
+from citeloom.sources.writers import as_document, sink_csv, sink_document, sink_jsonl
 
 log = logging.getLogger(__name__)
 
@@ -110,8 +110,8 @@ def dashboard_from_aggregates(
     """Merge each stored timeline with its patent distribution into one dashboard document.
 
     Takes the two files named, or else every row of `stored_aggregates`. Saves `dashboards.jsonl`,
-    one document on each line, and the ids of unusable rows as `unusable_aggregates.csv`. Returns
-    the entries of the usable ones.
+    one document on each line, and the ids of unusable rows as `unusable_aggregates.csv`. Two
+    named files also give the single file `dashboard.json`. Returns the entries of the usable ones.
     """
     corpus, folder = Corpus(spark, data_dir), output_folder(spark, output_dir, "dashboards")
     parsed = materialize(
@@ -136,6 +136,8 @@ def dashboard_from_aggregates(
         partial(sink_jsonl, dashboards, f"{folder}/dashboards.jsonl"),
         partial(sink_csv, unusable, f"{folder}/unusable_aggregates.csv"),
     )
+    if timeline_path and distribution_path and not usable.isEmpty():
+        sink_document(spark, as_document(dashboards), f"{folder}/dashboard.json")
     entries = stored_aggregates.section_entries(usable, "aggregate_id", "total_unique_papers")
     return entries.select(
         "aggregate_id", "section", "entry_no", "bin_value", "paper_count", "total_unique_papers"
@@ -174,9 +176,10 @@ def all_cohort_timelines(
 ) -> DataFrame:
     """Count the unretracted papers of every institution, field and year at once."""
     corpus = Corpus(spark, data_dir)
-    papers = dashboard_papers(corpus.read("papers"), since_year)
+    papers = dashboard_papers(corpus.flagged_papers("year", "patent_count"), since_year)
     at_institutions = lookup_join(distinct_complete(corpus.paper_institutions()), papers, "paperid")
-    in_cohorts = at_institutions.join(distinct_complete(corpus.read("paperfields")), "paperid")
+    fields = distinct_complete(corpus.read("paperfields"))
+    in_cohorts = salted_join(materialize(at_institutions), fields, "paperid")
     return histograms.count_papers(in_cohorts, "institutionid", "fieldid", "year")
 
 
@@ -192,7 +195,7 @@ def all_institution_dashboards(
     Saves `institution_dashboards.jsonl`, with one institution's document on each line.
     """
     corpus = Corpus(spark, data_dir)
-    papers = dashboard_papers(corpus.read("papers"), since_year)
+    papers = dashboard_papers(corpus.flagged_papers("year", "patent_count"), since_year)
     at_institutions = lookup_join(distinct_complete(corpus.paper_institutions()), papers, "paperid")
     cells = materialize(histograms.histogram_cells(at_institutions, "institutionid"))
     path = f"{output_folder(spark, output_dir, 'dashboards')}/institution_dashboards.jsonl"

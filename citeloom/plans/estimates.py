@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from citeloom import defaults
 from citeloom.functions.numbers import zero_if_null
 from citeloom.operators import teams
-from citeloom.operators.graph import count_link_ends
+from citeloom.operators.graph import symmetrize_links
 from citeloom.operators.joins import lookup_join
 from citeloom.operators.papers import exclude_retracted, greatest_per_paper, paper_years
-from citeloom.operators.rows import distinct_complete, drop_incomplete, union_all
+from citeloom.operators.rows import distinct_complete, drop_incomplete, sum_of, union_all
 from citeloom.plans.coauthor_networks import read_teams
+from citeloom.scratch import materialize
+from citeloom.session import fit_shuffle_partitions
 from citeloom.sources.corpus import Corpus
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -77,26 +79,30 @@ def approx_two_hop_reach(
 ) -> DataFrame:
     """Estimate how many authors a two-step expansion around each author would load.
 
-    Sketches travel between authors and teams, which takes one row for each seat in a team instead
-    of one for each pair.
+    The distinct links are built once, and give each author both the number and a sketch of their
+    collaborators. The sketches then travel between authors and distinct teams, which takes one row
+    for each seat in a team instead of one for each pair.
     """
     kept = read_teams(Corpus(spark, data_dir), max_authors)
-    seats = teams.team_members(kept, "paperid")
-    mates = teams.team_members(kept, "members").select("id", F.explode("members").alias("mate"))
-    one_step = mates.groupBy("id").agg(_sketch(sketch_bits, "mate"))
+    one_step = materialize(
+        symmetrize_links(teams.team_pairs(kept).distinct())
+        .groupBy(F.col("source").alias("id"))
+        .agg(F.count("*").alias("collaborator_count"), _sketch(sketch_bits, "target"))
+    )
+    distinct_teams = kept.groupBy("members").agg(F.min("paperid").alias("team"))
+    seats = teams.team_members(distinct_teams, "team")
+    # A full sketch takes half a byte for each register.
+    fit_shuffle_partitions(spark, sum_of(kept, F.size("members")) * 2 ** (sketch_bits - 1))
     around_teams = (
-        lookup_join(seats, one_step, "id")
-        .groupBy("paperid")
-        .agg(F.hll_union_agg("sketch").alias("sketch"))
+        seats.join(one_step, "id").groupBy("team").agg(F.hll_union_agg("sketch").alias("sketch"))
     )
     reach = (
-        seats.join(around_teams, "paperid")
+        seats.join(around_teams, "team")
         .groupBy("id")
         .agg(_merged_estimate(F.col("sketch")).alias("reach_estimate"))
     )
-    collaborators = count_link_ends(teams.team_pairs(kept).distinct(), "collaborator_count")
     at_least_known = F.greatest("reach_estimate", F.col("collaborator_count") + 1)
-    return collaborators.join(reach, "id").withColumn("reach_estimate", at_least_known)
+    return one_step.drop("sketch").join(reach, "id").withColumn("reach_estimate", at_least_known)
 
 
 def approx_citation_quantiles(
@@ -107,7 +113,7 @@ def approx_citation_quantiles(
     Each is a value of the field whose rank is off by at most its paper count over `accuracy`.
     """
     corpus = Corpus(spark, data_dir)
-    rows = drop_incomplete(exclude_retracted(corpus.read("papers")), "citation_count")
+    rows = drop_incomplete(exclude_retracted(corpus.flagged_papers("citation_count")))
     papers = greatest_per_paper(rows, "citation_count")
     quantiles = F.percentile_approx("citation_count", list(_QUANTILES.values()), accuracy)
     return (

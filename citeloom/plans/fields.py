@@ -18,7 +18,7 @@ def field_growth_and_patent_reach(
 ) -> DataFrame:
     """Follow each field's yearly output, its growth, and the share of papers that patents cite."""
     corpus = Corpus(spark, data_dir)
-    papers = dashboard_papers(corpus.read("papers"), since_year)
+    papers = dashboard_papers(corpus.flagged_papers("year", "patent_count"), since_year)
     is_cited = F.col("patent_count") >= 1
     years = (
         lookup_join(distinct_complete(corpus.read("paperfields")), papers, "paperid")
@@ -65,7 +65,8 @@ def field_normalized_citations(spark: SparkSession, data_dir: str) -> DataFrame:
     Ranks come from each peer group's histogram, so no group's papers are sorted in one task.
     """
     corpus = Corpus(spark, data_dir)
-    rows = drop_incomplete(exclude_retracted(corpus.read("papers")), "year", "citation_count")
+    figures = "year", "citation_count"
+    rows = drop_incomplete(exclude_retracted(corpus.flagged_papers(*figures)), *figures)
     papers = greatest_per_paper(rows, "year", "citation_count")
     in_fields = materialize(
         lookup_join(distinct_complete(corpus.read("paperfields")), papers, "paperid")

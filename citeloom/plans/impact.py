@@ -17,7 +17,7 @@ from citeloom.sources.corpus import Corpus
 def author_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every author's unretracted papers: years, citations, patent reach and h-index."""
     corpus = Corpus(spark, data_dir)
-    unretracted = exclude_retracted(corpus.read("papers"))
+    unretracted = exclude_retracted(corpus.flagged_papers("year", "citation_count", "patent_count"))
     papers = greatest_per_paper(unretracted, "year", "citation_count", "patent_count")
     seats = distinct_complete(corpus.read("author_papers", "authorid", "paperid"))
     levels = (

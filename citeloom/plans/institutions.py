@@ -16,7 +16,7 @@ from citeloom.operators.joins import attach_to_ends, keep_listed, lookup_join
 from citeloom.operators.papers import dashboard_papers, paper_years
 from citeloom.operators.ranking import top_per_group
 from citeloom.operators.rows import distinct_complete, drop_incomplete, filter_years, union_all
-from citeloom.scratch import materialize, materialize_all
+from citeloom.scratch import materialize
 from citeloom.sources.corpus import Corpus
 
 # A paper's c10 counts the citations of its first ten years.
@@ -59,10 +59,8 @@ def institution_coauthor_networks(
     pairs with several papers are listed for each institution, to take off their repeats.
     """
     corpus = Corpus(spark, data_dir)
-    gathered, seats = materialize_all(
-        teams.gather_authors(corpus.authorships(), max_authors),
-        distinct_complete(corpus.paper_institutions()),
-    )
+    gathered = teams.save_teams(teams.gather_authors(corpus.authorships(), max_authors))
+    seats = materialize(distinct_complete(corpus.paper_institutions()))
     papers, size = seats.join(gathered, "paperid"), F.size("members")
     sizes = papers.groupBy("institutionid").agg(
         F.count("*").alias("total_papers"),
@@ -102,7 +100,8 @@ def institution_top_patent_papers(
 ) -> DataFrame:
     """List each institution's unretracted papers that patents cite most."""
     corpus = Corpus(spark, data_dir)
-    cited = dashboard_papers(corpus.read("papers"), since_year).where(F.col("patent_count") >= 1)
+    papers = dashboard_papers(corpus.flagged_papers("year", "patent_count"), since_year)
+    cited = papers.where(F.col("patent_count") >= 1)
     papers = lookup_join(drop_incomplete(corpus.paper_institutions()), cited, "paperid").distinct()
     top = top_per_group(papers, ["institutionid"], [F.desc("patent_count"), "paperid"], size)
     return top.select("institutionid", "sort_position", "paperid", "year", "patent_count")
@@ -151,7 +150,7 @@ def institution_collaboration_links(
     """
     seats = distinct_complete(Corpus(spark, data_dir).paper_institutions())
     gathered = teams.gather_members(seats, "institutionid", max_institutions)
-    kept = materialize(teams.filter_team_size(gathered, max_institutions))
+    kept = teams.save_teams(teams.filter_team_size(gathered, max_institutions))
     either = F.col("source_paper_count") + F.col("target_paper_count") - F.col("weight")
     return attach_to_ends(teams.pair_weights(kept), teams.member_paper_counts(kept)).select(
         "source", "target", "weight", (F.col("weight") / either).alias("overlap")

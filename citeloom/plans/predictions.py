@@ -12,7 +12,7 @@ from citeloom.models import labels, patents, peer_groups
 from citeloom.models.recommendations import recommend_links
 from citeloom.operators import teams
 from citeloom.operators.citations import distinct_citations
-from citeloom.operators.joins import keep_listed
+from citeloom.operators.joins import keep_listed, salted_join
 from citeloom.operators.papers import exclude_retracted, greatest_per_paper, paper_years
 from citeloom.operators.rows import distinct_complete, drop_incomplete, filter_years
 from citeloom.scratch import materialize, materialize_all
@@ -23,8 +23,9 @@ def patent_citation_model(
     spark: SparkSession, data_dir: str, *, held_out_endings: str = "012"
 ) -> DataFrame:
     """Learn which unretracted papers get cited by patents, and score them all."""
-    unretracted = exclude_retracted(Corpus(spark, data_dir).read("papers"))
-    papers = materialize(greatest_per_paper(unretracted, *patents.FEATURE_COLUMNS, "patent_count"))
+    columns = *patents.FEATURE_COLUMNS, "patent_count"
+    unretracted = exclude_retracted(Corpus(spark, data_dir).flagged_papers(*columns))
+    papers = materialize(greatest_per_paper(unretracted, *columns))
     labelled = papers.withColumns(
         {"is_held_out": _held_out(held_out_endings), "patent_cited": F.col("patent_count") >= 1}
     )
@@ -45,7 +46,8 @@ def collaborator_recommendations(
     corpus = Corpus(spark, data_dir)
     earlier = filter_years(paper_years(corpus.read("papers", "paperid", "year")), end=until_year)
     kept = teams.author_teams(keep_listed(corpus.authorships(), earlier), max_authors)
-    return recommend_links(materialize(teams.team_pairs(kept).distinct()), size).select(
+    links = materialize(teams.team_pairs(teams.save_teams(kept)).distinct())
+    return recommend_links(links, size).select(
         F.col("source").alias("authorid"),
         "sort_position",
         F.col("target").alias("candidate_id"),
@@ -92,7 +94,7 @@ def institution_peer_groups(
         distinct_complete(corpus.paper_institutions()),
         distinct_complete(corpus.read("paperfields")),
     )
-    field_counts = seats.join(fields, "paperid").groupBy("institutionid", "fieldid").count()
+    field_counts = salted_join(seats, fields, "paperid").groupBy("institutionid", "fieldid").count()
     return (
         keep_listed(seats, fields)
         .groupBy("institutionid")
