@@ -1,16 +1,17 @@
 """The chance that patents cite a paper, by logistic regression."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citeloom.functions.vectors import sparse_vector
+from citeloom.operators.ranking import with_sort_position
+
 _CITATION_COUNTS = ("citation_count", "cited_by_count")
 _OTHER_COUNTS = ("reference_count", "team_size", "institution_count")
 FEATURE_COLUMNS = ("year", "doctype", *_CITATION_COUNTS, *_OTHER_COUNTS)
 
-# The commonest document types each get a feature. All others share the intercept.
-_DOCTYPE_FEATURES = 16
 # The pull of the weights towards zero, in papers, so that it fades as the training set grows.
 _PRIOR_STRENGTH = 10
 
@@ -18,25 +19,28 @@ _PRIOR_STRENGTH = 10
 def with_probability(papers: DataFrame, training_label: Column) -> DataFrame:
     """Add each paper's `probability`, learned from the papers whose training label is not null.
 
-    A missing measure is taken to be the training mean. The fitted model is applied as a plain
-    expression, which Spark compiles into the scan.
+    A missing measure is taken to be the training mean. Every document type has its own feature.
     """
-    training = papers.withColumn("label", training_label.cast("double")).where(F.isnotnull("label"))
-    measures = _measures()
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("label", training_label.cast("double")).where(F.isnotnull("label"))
+
+    training, measures = labelled(papers), _measures()
     count, share, *means = training.agg(F.count("*"), F.avg("label"), *map(F.avg, measures)).first()
     if share in (None, 0.0, 1.0):
         return papers.withColumn("probability", F.lit(share or 0.0))
 
-    by_frequency = training.groupBy("doctype").count().orderBy(F.desc("count"), "doctype")
-    features = [F.coalesce(measure, F.lit(mean or 0.0)) for measure, mean in zip(measures, means)]
-    for doctype, _ in by_frequency.take(_DOCTYPE_FEATURES):
-        features.append(F.col("doctype").eqNullSafe(doctype).cast("double"))
-    examples = training.select("label", array_to_vector(F.array(*features)).alias("features"))
-    model = LogisticRegression(regParam=_PRIOR_STRENGTH / count, tol=1e-3).fit(examples)
-
-    weights = model.coefficients.toArray().tolist()
-    terms = (weight * feature for weight, feature in zip(weights, features))
-    return papers.withColumn("probability", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
+    # Inside a struct, a missing document type joins like any other.
+    kind = F.struct("doctype").alias("kind")
+    kinds = with_sort_position(training.select(kind).distinct(), ["kind"])
+    values = [F.coalesce(measure, F.lit(mean or 0.0)) for measure, mean in zip(measures, means)]
+    # Types that training has not seen share the first place after the measures, which weighs 0.
+    places = F.array(*map(F.lit, range(len(values))), len(values) + F.zeroifnull("sort_position"))
+    features = sparse_vector(len(values) + kinds.count() + 1, places, F.array(*values, F.lit(1.0)))
+    examples = papers.select("*", kind).join(kinds, "kind", "left").withColumn("features", features)
+    model = LogisticRegression(regParam=_PRIOR_STRENGTH / count, tol=1e-3).fit(labelled(examples))
+    probability = vector_to_array("probability")[1].alias("probability")
+    return model.transform(examples).select(*papers.columns, probability)
 
 
 def _measures() -> list[Column]:

@@ -3,30 +3,28 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from citeloom.functions.records import to_records
+from citeloom.functions.vectors import sparse_vector
 from citeloom.operators.joins import lookup_join
-from citeloom.operators.ranking import top_rows
+from citeloom.operators.ranking import with_sort_position
 from citeloom.scratch import materialize
 from citeloom.session import in_parallel
 
 _PROFILES_PER_TASK = 10_000
 
 
-def group_by_field_mix(
-    field_counts: DataFrame, groups: int, restarts: int, dimensions: int = 1024
-) -> DataFrame:
+def group_by_field_mix(field_counts: DataFrame, groups: int, restarts: int) -> DataFrame:
     """Each institution's `peer_group`, and its squared `distance` from the group's mean profile.
 
-    The input is `(institutionid, fieldid, count)`, and a profile is each field's share of it. The
-    search sees at most `dimensions` coordinates, but distances are exact. Groups are numbered by
-    their smallest id.
+    The input is `(institutionid, fieldid, count)`, and a profile is each field's share of it.
+    Groups are numbered by their smallest id.
     """
     totals = field_counts.groupBy("institutionid").agg(F.sum("count").alias("total"))
     profiles = materialize(lookup_join(field_counts, totals, "institutionid"))
-    clusters = materialize(_cluster(materialize(_points(profiles, dimensions)), groups, restarts))
+    clusters = materialize(_cluster(materialize(_points(profiles)), groups, restarts))
     numbers = clusters.groupBy("cluster").agg(
         F.count("*").alias("size"),
         F.row_number().over(Window.orderBy(F.min("institutionid"))).alias("peer_group"),
@@ -48,21 +46,16 @@ def group_by_field_mix(
     )
 
 
-def _points(profiles: DataFrame, dimensions: int) -> DataFrame:
-    """Profiles as vectors. The widest-spread fields get a coordinate each; others share those."""
-    fields = profiles.groupBy("fieldid").agg(F.count("*").alias("spread"))
-    common = materialize(top_rows(fields, [F.desc("spread"), "fieldid"], dimensions))
-    axis = F.coalesce("sort_position", 1 + F.pmod(F.hash("fieldid"), F.lit(dimensions)))
-    axes = F.sequence(F.lit(1), F.lit(common.count()))
-    origin = F.map_from_arrays(axes, F.array_repeat(F.lit(0.0), F.size(axes)))
-    shares = F.map_from_entries(F.collect_list(F.struct("axis", "share")))
-    filled = F.map_zip_with(origin, shares, lambda _, zero, share: F.coalesce(share, zero))
+def _points(profiles: DataFrame) -> DataFrame:
+    """Profiles as sparse vectors, with one coordinate for each field."""
+    fields = with_sort_position(profiles.select("fieldid").distinct(), ["fieldid"])
+    axis, share = F.col("sort_position") - 1, F.col("count") / F.col("total")
+    features = sparse_vector(fields.count(), F.col("shares.axis"), F.col("shares.share"))
     return (
-        profiles.join(F.broadcast(common), "fieldid", "left")
-        .groupBy("institutionid", axis.alias("axis"))
-        .agg((F.sum("count") / F.max("total")).alias("share"))
+        lookup_join(profiles, fields, "fieldid")
         .groupBy("institutionid")
-        .agg(F.map_values(filled).alias("coordinates"))
+        .agg(to_records(axis.alias("axis"), share.alias("share")).alias("shares"))
+        .select("institutionid", features.alias("features"))
     )
 
 
@@ -71,8 +64,7 @@ def _cluster(points: DataFrame, groups: int, restarts: int) -> DataFrame:
     count = points.count()
     if not count:
         return points.select("institutionid", F.lit(0).alias("cluster"))
-    vectors = points.select("institutionid", array_to_vector("coordinates").alias("features"))
-    laid_out = vectors.repartition(1 + count // _PROFILES_PER_TASK, "institutionid")
+    laid_out = points.repartition(1 + count // _PROFILES_PER_TASK, "institutionid")
     laid_out = laid_out.sortWithinPartitions("institutionid").persist()
     try:
         # The block solver fails when there are fewer different profiles than groups.
@@ -81,4 +73,4 @@ def _cluster(points: DataFrame, groups: int, restarts: int) -> DataFrame:
     finally:
         laid_out.unpersist()
     best = min(models, key=lambda model: round(model.summary.trainingCost, 9))
-    return best.transform(vectors).select("institutionid", F.col("prediction").alias("cluster"))
+    return best.transform(points).select("institutionid", F.col("prediction").alias("cluster"))

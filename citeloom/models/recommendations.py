@@ -1,41 +1,56 @@
 """Link prediction by the resource allocation index (Zhou, Lü and Zhang, 2009)."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.algorithms.steps import number_links, number_nodes
+from citeloom.functions.records import to_records
 from citeloom.operators.graph import count_link_ends, symmetrize_links
-from citeloom.operators.joins import attach_to_ends, lookup_join
+from citeloom.operators.joins import attach_to_ends, lookup_join, salted_join
 from citeloom.operators.ranking import top_per_group, with_sort_position
-from citeloom.operators.teams import team_pairs
-from citeloom.scratch import materialize
+from citeloom.operators.teams import save_teams, team_pairs
+from citeloom.scratch import materialize, scratch_scope
+
+# A multiple of all small degrees, so that equal sums of their shares are equal here too.
+_UNIT = math.lcm(*range(1, 31))
 
 
 def recommend_links(links: DataFrame, size: int, hub_degree: int = 1000) -> DataFrame:
     """Each node's `size` likeliest new neighbours: `source`, `target`, `score`, `sort_position`.
 
     `links` has one row for each pair, the smaller id first. Two unlinked nodes score 1 / degree for
-    each common neighbour. Hubs, with more than `hub_degree` neighbours, say next to nothing: they
-    count only for a pair with no other common neighbour, and then only the smallest. The lists are
-    the exact best under this score, ties going to the smaller id.
+    each common neighbour. The lists are the exact best, ties going to the smaller id.
+
+    `hub_degree` changes only the plan: the neighbours of a node that has more are never expanded
+    into all their pairs. Such a hub's share is added by a join to the pairs found otherwise.
     """
-    nodes = number_nodes(count_link_ends(links, "degree").orderBy("id"))
-    known = materialize(number_links(links.select("source", "target"), nodes))
-    degrees = nodes.select(F.col("node").alias("id"), "degree")
-    outward = attach_to_ends(symmetrize_links(known), degrees)
-    from_hub = F.col("source_degree") > hub_degree
-
-    circles = outward.where(~from_hub).groupBy("source").agg(
-        F.sort_array(F.collect_list("target")).alias("members"), _share(F.count("*")).alias("share")
-    )
-    scored = (
-        team_pairs(circles.drop("source"), "share")
-        .groupBy("source", "target")
-        .agg(F.sum("share").alias("score"))
-        .join(known, ["source", "target"], "left_anti")
-    )
-    best = materialize(_top(symmetrize_links(scored, "score"), size))
-    best = _fill_from_hubs(best, outward.where(from_hub), known, size)
+    with scratch_scope() as keep:
+        nodes = keep(number_nodes(count_link_ends(links, "degree").orderBy("id")))
+        known = materialize(number_links(links.select("source", "target"), nodes))
+        degrees = nodes.select(F.col("node").alias("id"), "degree")
+        outward = attach_to_ends(symmetrize_links(known), degrees)
+        from_hub, share = F.col("source_degree") > hub_degree, _share(F.col("source_degree"))
+        near_hubs = materialize(
+            outward.where(from_hub)
+            .groupBy(F.col("target").alias("id"), F.col("target_degree").alias("degree"))
+            .agg(to_records(share.alias("share"), F.col("source").alias("hub")).alias("hubs"))
+        )
+        circles = (
+            outward.where(~from_hub)
+            .groupBy("source", share.alias("share"))
+            .agg(F.sort_array(F.collect_list("target")).alias("members"))
+        )
+        scored = (
+            team_pairs(save_teams(circles.drop("source")), "share")
+            .groupBy("source", "target")
+            .agg(F.sum("share").alias("score"))
+            .join(known, ["source", "target"], "left_anti")
+        )
+        both_ways = symmetrize_links(_add_hub_shares(scored, near_hubs), "score")
+        best = materialize(_top(both_ways, size))
+        best = keep(_fill_from_hubs(best, near_hubs, known, size))
 
     named = attach_to_ends(best, nodes.select("node", "id").toDF("id", "name"))
     return named.select(
@@ -48,35 +63,76 @@ def recommend_links(links: DataFrame, size: int, hub_degree: int = 1000) -> Data
 
 def _share(degree: Column) -> Column:
     """1 / degree in fixed point, so that sums, and with them ties, repeat exactly."""
-    return F.floor(F.lit(2**40) / degree)
+    return F.floor(F.lit(_UNIT) / degree)
 
 
 def _top(scored: DataFrame, size: int) -> DataFrame:
     return top_per_group(scored, ["source"], [F.desc("score"), "target"], size)
 
 
-def _fill_from_hubs(best: DataFrame, spokes: DataFrame, known: DataFrame, size: int) -> DataFrame:
-    """Complete the lists that are still short with the neighbours of hubs.
+def _total_share(hubs: Column) -> Column:
+    return F.aggregate(hubs, F.lit(0).cast("bigint"), lambda total, hub: total + hub["share"])
+
+
+def _add_hub_shares(pairs: DataFrame, near_hubs: DataFrame) -> DataFrame:
+    from_hubs = F.zeroifnull(_total_share(F.array_intersect("source_hubs", "target_hubs")))
+    with_hubs = attach_to_ends(pairs, near_hubs.select("id", "hubs"), "left")
+    return with_hubs.select("source", "target", (F.col("score") + from_hubs).alias("score"))
+
+
+def _fill_from_hubs(
+    best: DataFrame, near_hubs: DataFrame, known: DataFrame, size: int
+) -> DataFrame:
+    """Bring in the pairs that have only hubs in common, where those could reach a node's list.
 
-    All of a hub's neighbours score alike, so the smallest win. A node rules out at most itself and
-    its own neighbours, so it need not look further down the hub's list than its degree plus `size`.
+    All that share the same hubs with a node score alike, so the smallest win. The node rules out
+    at most itself and its neighbours, so it need not look further than its degree plus `size`.
     """
-    complete = best.where(F.col("sort_position") == size).select(F.col("source").alias("target"))
-    needy = materialize(spokes.join(complete, "target", "left_anti"))
-    if not needy.count():
+    last = best.where(F.col("sort_position") == size).select(F.col("source").alias("id"), "score")
+    in_reach = F.zeroifnull("score") <= _total_share(F.col("hubs"))
+    needy = materialize(near_hubs.join(last, "id", "left").where(in_reach).drop("score"))
+    if needy.isEmpty():
         return best
-    lists = with_sort_position(spokes.select("source", "target"), ["source", "target"])
-    starts = lists.groupBy("source").agg(F.min("sort_position").alias("start"))
-    depth = F.least(F.col("target_degree") + size, "source_degree")
-    looks = lookup_join(needy, starts, "source").select(
-        F.col("target").alias("source"),
-        _share(F.col("source_degree")).alias("score"),
-        F.explode(F.sequence("start", F.col("start") + depth - 1)).alias("sort_position"),
+    overlaps = materialize(_overlaps(needy, near_hubs))
+
+    def by_common_hubs(members: DataFrame, side: str) -> DataFrame:
+        singly = F.explode(F.transform("hubs", lambda hub: F.array(hub)))
+        several = overlaps.select(F.col(side).alias("hubs"), "common").distinct()
+        return members.withColumn("common", singly).unionByName(members.join(several, "hubs"))
+
+    listed = by_common_hubs(near_hubs, "other").select("common", F.col("id").alias("target"))
+    lists = with_sort_position(listed, ["common", "target"])
+    spans = lists.groupBy("common").agg(
+        F.min("sort_position").alias("start"), F.max("sort_position").alias("end")
+    )
+    end = F.least(F.col("start") + F.col("degree") + size, "end")
+    looks = (
+        by_common_hubs(needy, "own")
+        .join(materialize(spans), "common")
+        .select(F.col("id").alias("source"), F.explode(F.sequence("start", end)))
+        .toDF("source", "sort_position")
     )
     offers = (
-        looks.join(lists.drop("source"), "sort_position")
+        lookup_join(looks, lists.drop("common"), "sort_position")
         .where(F.col("source") != F.col("target"))
         .join(symmetrize_links(known), ["source", "target"], "left_anti")
+        .withColumn("score", F.lit(0))
     )
-    merged = best.unionByName(offers).groupBy("source", "target").agg(F.max("score").alias("score"))
-    return _top(merged, size)
+    merged = best.drop("sort_position").union(_add_hub_shares(offers, near_hubs))
+    merged = merged.groupBy("source", "target").agg(F.max("score").alias("score"))
+    return materialize(_top(merged, size))
+
+
+def _overlaps(needy: DataFrame, near_hubs: DataFrame) -> DataFrame:
+    """The distinct sets of hubs, `own` and `other`, that have two or more in `common`.
+
+    Two such sets share a hub that is the largest of neither, so the largest are not joined on.
+    """
+
+    def by_lesser_hub(members: DataFrame, side: str) -> DataFrame:
+        lesser = F.explode(F.slice("hubs.hub", 2, F.size("hubs")))
+        return members.select("hubs").distinct().select("hubs", lesser).toDF(side, "hub")
+
+    met = salted_join(by_lesser_hub(needy, "own"), by_lesser_hub(near_hubs, "other"), "hub")
+    overlaps = met.select("own", "other", F.array_intersect("own", "other").alias("common"))
+    return overlaps.where(F.size("common") > 1)

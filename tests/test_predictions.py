@@ -146,9 +146,22 @@ def test_fewer_different_profiles_than_groups(spark, make_corpus):
     assert rows(groups) == bag([("I1", 1, 1, 0.0), ("I2", 1, 2, 0.0), ("I3", 1, 1, 0.0)])
 
 
-def test_distances_stay_exact_when_fields_share_coordinates(spark):
-    counts = [("I1", "C1", 9), ("I1", "rare", 1), ("I2", "C1", 9), ("I2", "rarer", 1)]
-    counts += [("I3", "C2", 1), ("I4", "C2", 5)]
+def test_every_field_has_its_own_coordinate(spark):
+    counts = [(f"I{n}", f"C{n % 2}-{field}", 1) for n in range(4) for field in range(3000)]
+    counts += [("I4", "C1", 9), ("I4", "rare", 1), ("I5", "C1", 9), ("I5", "rarer", 1)]
     field_counts = frame(spark, "institutionid string, fieldid string, count bigint", counts)
-    groups = group_by_field_mix(field_counts, groups=2, restarts=2, dimensions=2)
-    assert rows(groups) == bag([("I1", 1, 0.005), ("I2", 1, 0.005), ("I3", 2, 0.0), ("I4", 2, 0.0)])
+    groups = sorted(group_by_field_mix(field_counts, groups=4, restarts=2).collect())
+    assert [row.peer_group for row in groups] == [1, 2, 1, 2, 3, 4]
+    assert [row.distance for row in groups] == pytest.approx([0] * 6, abs=1e-12)
+
+
+def test_every_document_type_has_its_own_feature(spark, make_corpus):
+    def papers(kind, count, patents):
+        details = {"doctype": kind, "patent_count": patents, "is_retracted": False}
+        return [{"paperid": f"{kind}-{number}", **details} for number in range(count)]
+
+    common = [paper for kind in range(20) for paper in papers(f"common{kind}", 30, kind % 2)]
+    rare = [*papers("cited", 20, 1), *papers("uncited", 20, 0), *papers("unseen", 1, 1)]
+    scored = predictions.patent_citation_model(spark, make_corpus(papers=common + rare))
+    chance = dict(scored.select("paperid", "probability").collect())
+    assert chance["uncited-0"] < 0.3 < chance["unseen-0"] < 0.7 < chance["cited-0"]
