@@ -21,8 +21,10 @@ def parse_json(text: Column, schema: str) -> Column:
     """Text as one JSON value of the given type; null if it is invalid or of another shape.
 
     At the top level `from_json` ignores trailing text and takes a lone object for an array.
-    It does neither inside an array, so the value is parsed there, followed by an end mark.
+    It does neither inside an array, so the value is parsed there, followed by an end mark. Text
+    that closes that array itself is told by a second end mark, which it would not count.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    parsed = F.from_json(wrapped, f"array<{schema}>", _STRICT_JSON)
-    return F.transform(F.array(parsed), lambda pair: F.when(F.size(pair) == 2, pair[0]))[0]
+    once, twice = (F.concat(F.lit("["), text, F.lit(",null" * marks + "]")) for marks in (1, 2))
+    parsed = F.from_json(once, f"array<{schema}>", _STRICT_JSON)
+    value = F.transform(F.array(parsed), lambda pair: F.when(F.size(pair) == 2, pair[0]))[0]
+    return F.when(F.json_array_length(twice) == 3, value)

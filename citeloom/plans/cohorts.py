@@ -13,6 +13,7 @@ from citeloom.operators.rows import compact, drop_incomplete, filter_years, unio
 from citeloom.scratch import materialize, output_folder
 from citeloom.session import in_parallel
 from citeloom.sources.corpus import Corpus
+from citeloom.sources.readers import ID_LIST_NULL
 from citeloom.sources.writers import sink_csv
 
 # The lists of a paper's detail record, each with the table and column that it comes from.
@@ -49,8 +50,8 @@ def institution_papers(
 ) -> DataFrame:
     """List the papers that have an author at an institution.
 
-    Saves the ids as `institution_papers.csv`. Rows without an id give one null row in the result,
-    which is not saved.
+    Saves the ids as `institution_papers.csv`. Rows without an id give one null row, which is
+    saved as `\\N` to tell it from empty text.
     """
     ids = materialize(_papers_of_institution(Corpus(spark, data_dir), institution_id))
     _save_institution_list(ids, output_folder(spark, output_dir, "institution"))
@@ -156,5 +157,5 @@ def _papers_of_institution(corpus: Corpus, institution_id: str) -> DataFrame:
 
 def _save_institution_list(ids: DataFrame, folder: str) -> str:
     path = f"{folder}/institution_papers.csv"
-    sink_csv(drop_incomplete(ids), path)
+    sink_csv(ids, path, ID_LIST_NULL)
     return path

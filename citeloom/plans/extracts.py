@@ -20,7 +20,7 @@ from citeloom.scratch import output_folder
 from citeloom.session import in_parallel
 from citeloom.sources import documents
 from citeloom.sources.corpus import Corpus
-from citeloom.sources.readers import load_ordered_table
+from citeloom.sources.readers import has_own_order, load_ordered_table
 from citeloom.sources.writers import sink_csv, sink_document
 
 log = logging.getLogger(__name__)
@@ -107,7 +107,7 @@ def recent_papers(
     recent = extract.limit(0) if end_year is None else filter_years(extract, start_year)
 
     in_order = recent.orderBy("year", F.asc_nulls_last("paperid"), "row_order")
-    if extract_path:
+    if not has_own_order(rows):
         recent, in_order = recent.drop("row_order"), in_order.drop("row_order")
     write = partial(sink_csv, in_order, f"{folder}/recent_papers.csv")
     rows_after, _ = in_parallel(spark, recent.count, write)

@@ -1,11 +1,13 @@
 """Moving tables between formats and layouts, and taking in files that people hand over."""
 
+from pathlib import PurePosixPath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.operators import paper_files
 from citeloom.scratch import materialize, output_folder
-from citeloom.sources.corpus import Corpus
+from citeloom.sources.corpus import Corpus, source_format
 from citeloom.sources.readers import load_table, load_written_table
 from citeloom.sources.writers import sink_parquet, sink_partitioned, sink_table
 
@@ -14,23 +16,36 @@ def convert_table_formats(
     spark: SparkSession,
     data_dir: str,
     *,
-    table: str = "author_papers",
+    table: str | None = None,
     source_path: str | None = None,
+    target_path: str | None = None,
+    target_format: str | None = None,
     formats: tuple[str, ...] = ("csv", "jsonl"),
     output_dir: str | None = None,
 ) -> DataFrame:
     """Convert a source table through one or more formats, and return what the last one holds.
 
-    The table is the one at `source_path`, with all its columns, or else the corpus's. Each step
-    reads the previous one's files and saves `<table>.<format>`. Formats are `csv`, `json` (arrays
-    of records), `jsonl` and `parquet`. CSV turns empty text into null.
+    The source is the file at `source_path`, with all its columns, or else the corpus's `table`, by
+    default `author_papers`. With a `target_path` it is converted once, to `target_format` or else
+    as the suffix tells. Otherwise each of the `formats` reads the previous one's files and saves
+    `<table>.<format>`, named after the source. Formats are `csv`, `json` (arrays of records),
+    `jsonl` and `parquet`. CSV turns empty text into null.
     """
-    rows = load_table(spark, source_path) if source_path else Corpus(spark, data_dir).read(table)
-    folder = output_folder(spark, output_dir, "converted")
-    for file_format in formats:
-        path = f"{folder}/{table}.{file_format}"
-        sink_table(rows, path)
-        rows = load_written_table(spark, path, rows.schema)
+    table = table or PurePosixPath(source_path or "author_papers").stem
+    if source_path:
+        rows = load_table(spark, source_path, file_format=source_format(source_path))
+    else:
+        rows = Corpus(spark, data_dir).read(table)
+    if target_path:
+        steps = [(target_path, target_format)]
+    else:
+        folder = output_folder(spark, output_dir, "converted")
+        steps = [(f"{folder}/{table}.{file_format}", file_format) for file_format in formats]
+    if source_path and source_path.rstrip("/") in (path.rstrip("/") for path, _ in steps):
+        raise ValueError(f"The conversion would replace its source {source_path}")
+    for path, file_format in steps:
+        sink_table(rows, path, file_format)
+        rows = load_written_table(spark, path, rows.schema, file_format)
     return rows
 
 

@@ -64,9 +64,12 @@ def load_table(
     return conform(normalize_headers(table, schema), schema, path) if schema else table
 
 
-def load_written_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def load_written_table(
+    spark: SparkSession, path: str, schema: StructType, file_format: str | None = None
+) -> DataFrame:
     """A table that is known to have been written with this schema, so that nothing is inferred."""
-    reader = _reader(spark, format_of(path)).option("multiLine", format_of(path) != "jsonl")
+    file_format = format_of(path, file_format)
+    reader = _reader(spark, file_format).option("multiLine", file_format != "jsonl")
     return _load(reader.schema(schema), path).select(*schema.names)
 
 
@@ -85,6 +88,11 @@ def load_ordered_table(spark: SparkSession, path: str, known: Iterable[str]) ->
     return table.withColumn("row_order", position)
 
 
+def has_own_order(table: DataFrame) -> bool:
+    """Whether `row_order` is a column of the data, and not one that `load_ordered_table` made."""
+    return not isinstance(table.schema["row_order"].dataType, StructType)
+
+
 def _reader(spark: SparkSession, file_format: str) -> DataFrameReader:
     source, options = _READERS[file_format]
     if file_format == "csv":

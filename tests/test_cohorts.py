@@ -1,5 +1,6 @@
 """Cohort jobs, chained through the files that they save."""
 
+from citeloom import Corpus
 from citeloom.plans import coauthor_networks, cohorts, extracts
 from tests.corpora import AWKWARD_NAMES
 from tests.helpers import bag, read_csv, rows
@@ -49,3 +50,18 @@ def test_names_survive_the_saved_authorships(spark, make_corpus, tmp_path):
     assert bag((row["authorid"], row["display_name"]) for row in read_csv(saved)) == bag(authors)
     nodes = coauthor_networks.coauthor_network_nodes(spark, data_dir, authorships_path=str(saved))
     assert rows(nodes, "id", "name") == bag(authors)
+
+
+def test_the_saved_list_tells_a_missing_id_from_an_empty_one(spark, make_corpus, tmp_path):
+    data_dir = make_corpus(paper_author_affiliation=[(key, "I1000") for key in ("W1", "", None)])
+    listed = cohorts.institution_papers(spark, data_dir, output_dir=str(tmp_path))
+    saved = tmp_path / "institution_papers.csv"
+    assert sorted(row["paperid"] for row in read_csv(saved)) == ["", "W1", r"\N"]
+    assert rows(Corpus(spark, data_dir).cohort_ids(str(saved))) == rows(listed)
+
+
+def test_recent_papers_keep_only_a_row_order_of_their_own(spark, tmp_path):
+    for header in ("row_order,paperid,year", "note,paperid,year"):
+        (path := tmp_path / f"{header[:3]}.csv").write_text(f"{header}\n7,W1,2020\n")
+        recent = extracts.recent_papers(spark, "unused", extract_path=str(path))
+        assert recent.columns == header.split(",")

@@ -1,16 +1,17 @@
 """Reading, writing and converting tables."""
 
 import json
+import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from citeloom import Corpus
+from citeloom import Corpus, storage
 from citeloom.operators.papers import dedup_keep_first
-from citeloom.plans import files
+from citeloom.plans import dashboards, files
 from citeloom.schemas import MissingColumnsError
-from citeloom.sources.readers import load_ordered_table, load_table, scan_csv
+from citeloom.sources.readers import CSV_LINE_BREAKS, load_ordered_table, load_table, scan_csv
 from tests.corpora import AWKWARD_NAMES
 from tests.helpers import bag, read_csv, read_json, read_jsonl, rows, settings
 
@@ -98,3 +99,58 @@ def test_year_folders_stand_alone_and_stale_ones_go(spark, make_corpus, tmp_path
     folder = tmp_path / "papers_by_year.parquet"
     assert len(list(folder.glob("year=*"))) == 3
     assert pq.read_table(folder / "year=2020")["paperid"].to_pylist() == ["W1"]
+
+
+def test_each_source_may_have_its_own_path_format_and_only_the_needed_columns(spark, tmp_path):
+    paths = {"papers": "raw", "paperfields": "f.csv", "paper_author_affiliation": "seats.jsonl"}
+    paper = {"paperid": "W1", "year": 2020, "patent_count": 0, "is_retracted": False}
+    pq.write_table(pa.Table.from_pylist([paper]), tmp_path / "raw")
+    (tmp_path / "f.csv").write_text("PaperID,fieldid\nW1,C1\n")
+    (tmp_path / "seats.jsonl").write_text('{"paperid": "W1", "institutionid": "I1"}')
+    sources = tmp_path / "sources.json"
+    sources.write_text(json.dumps({table: str(tmp_path / name) for table, name in paths.items()}))
+    timelines = dashboards.all_cohort_timelines(spark, str(sources))
+    assert rows(timelines) == bag([("I1", "C1", 2020, 1)])
+    with pytest.raises(FileNotFoundError, match="no path for paperrefs"):
+        Corpus(spark, str(sources)).citation_ends()
+
+
+def test_csv_without_line_breaks_in_values_is_read_in_splits(spark, tmp_path):
+    (path := tmp_path / "ids.csv").write_text("paperid\n" + "".join(f"W{n}\n" for n in range(5000)))
+    for line_breaks in ("true", "false"):
+        options = {CSV_LINE_BREAKS: line_breaks, "spark.sql.files.maxPartitionBytes": "8k"}
+        with settings(spark, options):
+            ids = scan_csv(spark, str(path)).selectExpr("paperid", "spark_partition_id()").collect()
+        assert sorted(row[0] for row in ids) == sorted(f"W{n}" for n in range(5000))
+        assert len({row[1] for row in ids}) == (1 if line_breaks == "true" else 4)
+
+
+def test_a_fingerprint_follows_the_files_and_not_their_folder(spark, tmp_path):
+    (file := tmp_path / "part").write_text("old")
+    first = storage.fingerprint(spark, str(tmp_path))
+    os.utime(tmp_path, (1, 1))
+    assert storage.fingerprint(spark, str(tmp_path)) == first
+    file.write_text("new")
+    assert storage.fingerprint(spark, str(tmp_path)) != first
+
+
+def test_a_conversion_is_named_after_its_source_or_goes_to_a_target(spark, tmp_path):
+    (source := tmp_path / "fields.csv").write_text("paperid,fieldid\nW1,C1\n")
+    target = {"target_path": str(tmp_path / "elsewhere"), "target_format": "jsonl"}
+    files.convert_table_formats(spark, "", source_path=str(source), **target)
+    files.convert_table_formats(spark, "", source_path=str(source), output_dir=f"{tmp_path}/o")
+    for folder in ("elsewhere", "o/fields.jsonl"):
+        assert read_jsonl(tmp_path / folder) == [{"paperid": "W1", "fieldid": "C1"}]
+    with pytest.raises(ValueError, match="replace its source"):
+        files.convert_table_formats(spark, "", source_path=str(source), output_dir=str(tmp_path))
+
+
+def test_two_stored_files_give_one_dashboard_file(spark, tmp_path):
+    timeline, bins = [{"year": 2020, "paper_count": 2}], [{"patent_count": 0, "paper_count": 2}]
+    paths = {name: tmp_path / f"{name}.json" for name in ("timeline_path", "distribution_path")}
+    for path, content in zip(paths.values(), (timeline, {"histogram": bins})):
+        path.write_text(json.dumps(content))
+    options = {name: str(path) for name, path in paths.items()}
+    dashboards.dashboard_from_aggregates(spark, "unused", output_dir=str(tmp_path), **options)
+    dashboard = read_json(tmp_path / "dashboard.json")
+    assert (dashboard["timeline"], dashboard["defaultPatentHistogram"]) == (timeline, bins)

@@ -38,6 +38,7 @@ def test_json_must_be_valid_throughout_and_of_the_right_shape(spark):
     # Deliberately broken texts, made up for this test.
     broken = [None, "", '{"a": 1}', '[{"a": 1}] x', '[{"a": 1}]]', '[{"a": 1}],[]', '[{"a": 1},]']
     broken += ["[{'a': 1}]", '[{"a": NaN}]', '[{"a": 1}, {"a"', "[1]"]
+    broken += ['[{"a": 1}],null] junk', '[{"a": 1}],null]', '[{"a": 1}],null,null] junk']
     sound = {' [{"a": 1, "b": null}]\n': [{"a": "1", "b": None}], "[]": []}
     records = "array<map<string, string>>"
     parsed = evaluate(spark, lambda value: parse_json(value, records), [*broken, *sound])
