@@ -27,6 +27,15 @@ def induced_links(links: DataFrame, nodes: DataFrame) -> DataFrame:
     return attach_to_ends(links, nodes.select("id"), "left_semi").select(*links.columns)
 
 
+def split_dangling(graph: Graph) -> tuple[Graph, DataFrame]:
+    """The graph without the links that have an end which is no node, and those links."""
+    marked = attach_to_ends(graph.links, graph.nodes.select("id", F.lit(1).alias("_node")), "left")
+    dangles = (F.isnull("source__node") | F.isnull("target__node")).alias("_dangles")
+    links = materialize(marked.select(*graph.links.columns, dangles))
+    sound = links.where("not _dangles").drop("_dangles")
+    return Graph(graph.nodes, sound), links.where("_dangles").drop("_dangles")
+
+
 def link_ends(links: DataFrame, *kept: str) -> DataFrame:
     """Two rows for each link, with one of its ends as `id`."""
     return links.select(F.explode(F.array("source", "target")).alias("id"), *kept)

@@ -19,6 +19,9 @@ from citeloom.functions.records import json_text
 from citeloom.operators.graph import Graph
 from citeloom.operators.joins import attach_to_ends
 
+# A table with this column is already rendered: that text is written, and no other column.
+RENDERED = "_json"
+
 _LINK_DOCUMENT = b'{"nodes":[%(shared)b],"links":[%(records)b]}'
 _NODE_DOCUMENT = b'{"nodes":[%(records)b],"links":[]}'
 _ARRAY_DOCUMENT = b"[%(records)b]"
@@ -28,25 +31,41 @@ _ROWS_PER_BLOCK = 100_000
 Batches = Iterator[pa.RecordBatch]
 
 
-def pack_links(graph: Graph, max_bytes: int, bundle: Column | None = None) -> DataFrame:
+def pack_links(
+    graph: Graph, max_bytes: int, bundle: Column | None = None, node_rank: str | None = None
+) -> DataFrame:
     """Node-link documents that hold each link once, and each of its ends once per document.
 
     With its closing line break no document exceeds `max_bytes`, unless it holds a single link.
     Links with the same `bundle` value, of which there must be few, are packed next to each other,
     so that the nodes they share repeat less. By default those are the links from one source. The
     links should be a saved table, so that a task which runs again reads them in the same order.
+    A link whose end is no node fails the job.
+
+    If `node_rank` names a column of the nodes, then all nodes, linked or not, come first in that
+    order. The column itself is not written.
     """
     if bundle is None:
         # Only within a block of rows, so that a source of very many links is still spread out.
         bundle = F.xxhash64("source", F.floor(F.monotonically_increasing_id() / _ROWS_PER_BLOCK))
-    nodes = graph.nodes.select("id", _record(graph.nodes).alias("record"))
-    rows = (
-        attach_to_ends(graph.links.withColumn("_bundle", F.xxhash64(bundle)), nodes)
-        .repartition(_task_count(graph.links, max_bytes), "_bundle")
-        .sortWithinPartitions("_bundle")
-        .select(_record(graph.links), F.array("source_record", "target_record"))
+    node_record = _record(graph.nodes.drop(node_rank) if node_rank else graph.nodes)
+    nodes = graph.nodes.select("id", node_record.alias("record"))
+    links = graph.links.select(
+        "source", "target", F.xxhash64(bundle).alias("bundle"), _record(graph.links).alias("record")
+    )
+    no_node = F.raise_error("A link's end is no node; set such links aside with split_dangling")
+    ends = (F.coalesce(f"{end}_record", no_node) for end in ("source", "target"))
+    rows = attach_to_ends(links, nodes, "left").select(
+        "bundle", F.lit(0).alias("rank"), "record", F.array(*ends).alias("shared")
     )
-    return _pack(rows, _LINK_DOCUMENT, max_bytes)
+    if node_rank:
+        # Rows without a record of their own, in the bundle that comes first in the first task.
+        leading = graph.nodes.select(F.lit(None), node_rank, F.lit(None), F.array(node_record))
+        rows = rows.union(leading)
+    tasks = _task_count(links, nodes, max_bytes)
+    dealt = rows.repartitionById(tasks, F.pmod(F.zeroifnull("bundle"), F.lit(tasks)).cast("int"))
+    in_order = dealt.sortWithinPartitions("bundle", "rank").select("record", "shared")
+    return _pack(in_order, _LINK_DOCUMENT, max_bytes)
 
 
 def pack_nodes(nodes: DataFrame, max_bytes: int) -> DataFrame:
@@ -59,15 +78,19 @@ def pack_records(frame: DataFrame, max_bytes: int) -> DataFrame:
     return _pack(frame.select(_record(frame), _nothing_shared()), _ARRAY_DOCUMENT, max_bytes)
 
 
-def _task_count(links: DataFrame, max_bytes: int) -> int:
-    """Enough tasks to use the cluster, but no more than can each fill a document."""
-    least_bytes = links.count() * sum(len(f'"{name}":0,') for name in links.columns)
+def _task_count(links: DataFrame, nodes: DataFrame, max_bytes: int) -> int:
+    """Enough tasks to bound the bytes of each, and beyond that as many as can fill a document."""
+    size = F.octet_length("record")
+    figures = links.select(F.count("*"), F.sum(size), nodes.select(F.avg(size)).scalar()).first()
+    link_count, link_bytes, node_bytes = (figure or 0 for figure in figures)
+    needed = math.ceil((link_bytes + 2 * link_count * node_bytes) / _BYTES_PER_TASK)
     cores = links.sparkSession.sparkContext.defaultParallelism
-    wanted = max(cores, least_bytes // _BYTES_PER_TASK)
-    return max(1, min(wanted, math.ceil(least_bytes / max_bytes)))
+    return max(1, needed, min(cores, math.ceil(link_bytes / max_bytes)))
 
 
 def _record(frame: DataFrame) -> Column:
+    if RENDERED in frame.columns:
+        return F.col(RENDERED).cast("binary")
     return json_text(F.struct(*(f"`{name}`" for name in frame.columns))).cast("binary")
 
 
@@ -87,7 +110,8 @@ def _filler(template: bytes, max_bytes: int) -> Callable[[Batches], Batches]:
 
     def running_bytes(items: pa.Array) -> np.ndarray:
         """The size of the first one, two and so on items, with commas between them."""
-        return np.cumsum(pc.binary_length(items).to_numpy() + 1, dtype=np.int64) - 1
+        lengths = pc.binary_length(items).fill_null(-1).to_numpy()
+        return np.maximum(np.cumsum(lengths + 1, dtype=np.int64) - 1, 0)
 
     def fitting(sizes: np.ndarray) -> int:
         return int(np.searchsorted(sizes, room, side="right"))
@@ -105,7 +129,7 @@ def _filler(template: bytes, max_bytes: int) -> Callable[[Batches], Batches]:
         taken = max(1, fitting(sizes))
         text = template % {
             b"shared": joined(shared.dictionary[: needed[taken - 1]]),
-            b"records": joined(records[:taken]),
+            b"records": joined(records[:taken].drop_null()),
         }
         return pa.record_batch({"text": [text]}), taken
 

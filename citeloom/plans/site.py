@@ -90,6 +90,8 @@ def ror_to_coauthor_network(
     ror_pattern: str = defaults.ROR_PATTERN,
     field_id: str = defaults.FIELD_ID,
     max_authors: int = defaults.MAX_AUTHORS,
+    min_shared: int = 1,
+    min_papers: int = 1,
     since_year: int = defaults.LONG_EXTRACT_SINCE,
     years: int = defaults.RECENT_YEARS,
     output_dir: str | None = None,
@@ -104,7 +106,8 @@ def ror_to_coauthor_network(
     extract = cohorts.cohort_papers(paper_rows, _cohort(corpus, ror_pattern, field_id), since_year)
     recent = latest_years(materialize(papers.unique_papers(extract)), years)
     authorships = materialize(cohorts.authorships_of(author_papers, recent))
-    rules, authorships_path = NetworkRules(max_authors), f"{folder}/authorships.csv"
+    rules = NetworkRules(max_authors, min_shared, min_papers)
+    authorships_path = f"{folder}/authorships.csv"
     network, *_ = in_parallel(
         spark,
         partial(coauthors.coauthor_network, authorships, rules),
@@ -124,6 +127,8 @@ def site_build_with_restart(
     since_year: int = defaults.LONG_EXTRACT_SINCE,
     years: int = defaults.RECENT_YEARS,
     max_authors: int = defaults.MAX_AUTHORS,
+    min_shared: int = 1,
+    min_papers: int = 1,
     start_year: int = defaults.PUBLISHED_START,
     end_year: int = defaults.PUBLISHED_END,
     output_dir: str | None = None,
@@ -139,11 +144,12 @@ def site_build_with_restart(
     in_parallel(spark, *checks)
     settings = {
         "cohort": [ror_pattern, field_id, since_year],
-        "coauthors": [years, max_authors],
+        "coauthors": [years, max_authors, min_shared, min_papers],
         "citations": [start_year, end_year],
         "sources": storage.fingerprint(spark, *map(corpus.path, _SITE_SOURCES)),
     }
     stages, site = Stages(spark, f"{folder}/stages", settings), f"{folder}/site"
+    rules = NetworkRules(max_authors, min_shared, min_papers)
 
     listed = stages.table("institution_papers", _institution_papers(corpus, ror_pattern))
     in_field = cohorts.papers_in_field(corpus.read("paperfields"), listed, field_id)
@@ -155,7 +161,7 @@ def site_build_with_restart(
         in_parallel(
             spark,
             partial(stages.run, "charts", partial(_write_charts, unique, site)),
-            partial(_coauthor_stages, corpus, stages, unique, years, max_authors, site),
+            partial(_coauthor_stages, corpus, stages, unique, years, rules, site),
         )
 
     citation_stages = partial(_citation_stages, corpus, stages, cohort, start_year, end_year, site)
@@ -185,16 +191,17 @@ def _write_charts(unique: DataFrame, folder: str) -> DataFrame:
 
 
 def _coauthor_stages(
-    corpus: Corpus, stages: Stages, unique: DataFrame, years: int, max_authors: int, site: str
+    corpus: Corpus, stages: Stages, unique: DataFrame, years: int, rules: NetworkRules, site: str
 ) -> None:
     recent = stages.table("recent_papers", latest_years(unique, years))
     authorships = stages.table("authorships", cohorts.authorships_of(corpus.authorships(), recent))
-    kept = teams.author_teams(authorships, max_authors)
-    links = stages.table("coauthor_links", coauthors.coauthor_links(kept))
+    kept = teams.save_teams(teams.author_teams(authorships, rules.max_authors))
+    links = stages.table("coauthor_links", coauthors.coauthor_links(kept, rules.min_shared))
 
     def publish() -> None:
-        network = Graph(materialize(coauthors.coauthor_nodes(authorships, kept, links)), links)
-        publishing.publish_coauthors(network, f"{site}/coauthors", stages.path("coauthor_links"))
+        nodes = materialize(coauthors.coauthor_nodes(authorships, kept, links, rules.min_papers))
+        places = f"{site}/coauthors", stages.path("coauthor_links")
+        publishing.publish_coauthors(Graph(nodes, links), *places, min_papers=rules.min_papers)
 
     stages.run("publish_coauthors", publish)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from citeloom import storage
 from citeloom.functions.records import EXPLICIT_NULLS, json_text
 from citeloom.operators.graph import Graph
-from citeloom.operators.packing import pack_records
+from citeloom.operators.packing import RENDERED, pack_records
 from citeloom.operators.rows import sum_of, union_all
 from citeloom.session import in_parallel, job_settings
 from citeloom.sources.readers import format_of
@@ -36,7 +36,10 @@ def sink_csv(frame: DataFrame, path: str, lone_null: str = "") -> None:
 
 def sink_jsonl(frame: DataFrame, path: str) -> None:
     """One JSON record on each line, with missing values written as null."""
-    _save(frame, path, "json", **EXPLICIT_NULLS)
+    if RENDERED in frame.columns:
+        _save(frame.select(RENDERED), path, "text")
+    else:
+        _save(frame, path, "json", **EXPLICIT_NULLS)
 
 
 def sink_json(frame: DataFrame, path: str) -> None:

@@ -1,5 +1,6 @@
 """Published networks, checked by reading the files without Spark."""
 
+import json
 from collections import Counter
 
 import pytest
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 from citeloom import Graph
 from citeloom.operators.packing import pack_links
 from citeloom.plans import citation_networks_sql, coauthor_networks_sql, publishing
+from citeloom.plans.citation_networks import citation_network_full_nodes
 from citeloom.sources import published
 from citeloom.sources.writers import sink_graph_document
-from tests.helpers import bag, coauthor_weights, frame, read_json, rows, sql
+from tests.helpers import bag, coauthor_weights, frame, read_json, read_jsonl, rows, sql
 
 CAP = 4096
 
@@ -43,11 +45,13 @@ def check_site(folder, summary, nodes: list, links: list, overview: list[str]) -
     assert values([link for name in capped for link in documents[name]["links"]]) == bag(links)
     assert set(values([n for name in capped for n in documents[name]["nodes"]])) == set(bag(nodes))
 
-    first_screen = documents[manifest["overview"]]
-    assert [node["id"] for node in first_screen["nodes"]] == overview
-    assert values(first_screen["links"]) == bag(x for x in links if set(x[:2]) <= set(overview))
+    first_screen = [documents[name] for name in manifest["overview"]]
+    assert [*{node["id"]: 1 for file in first_screen for node in file["nodes"]}] == overview
+    among_them = bag(link for link in links if set(link[:2]) <= set(overview))
+    assert values([link for file in first_screen for link in file["links"]]) == among_them
 
-    kinds["overview"] = [manifest["overview"]]
+    kinds["overview"] = manifest["overview"]
+    assert sorted(sum(kinds.values(), [])) == sorted(on_disk)
     for kind, *figures in summary.collect():
         assert figures == [
             len({node["id"] for name in kinds[kind] for node in documents[name]["nodes"]}),
@@ -137,8 +141,7 @@ def test_a_graph_too_large_for_one_document_is_refused(spark, tmp_path):
         sink_graph_document(graph, str(tmp_path / "graph.json"), max_bytes=500)
 
 
-def test_an_overview_swamped_by_copies_of_a_link_is_split(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(published, "MAX_OVERVIEW_LINKS", 100)
+def test_the_manifest_names_every_file_of_a_large_overview(spark, tmp_path):
     copies = spark.range(500).select(F.lit("a").alias("source"), F.lit("b").alias("target"))
     graph = Graph(frame(spark, "id string", [("a",), ("b",), ("c",)]), copies)
     published.publish_network(
@@ -146,5 +149,36 @@ def test_an_overview_swamped_by_copies_of_a_link_is_split(spark, tmp_path, monke
     )
     manifest = read_json(tmp_path / "manifest.json")
     assert (manifest["overviewNodeCount"], manifest["overviewLinkCount"]) == (3, 500)
-    assert len(read_json(tmp_path / manifest["overview"])["nodes"]) == 3
+    first, *rest = (read_json(tmp_path / name) for name in manifest["overview"])
+    assert len(first["nodes"]) == 3 and first["links"] and rest
+    assert sum(len(file["links"]) for file in (first, *rest)) == 500
     assert all(entry["bytes"] <= CAP for entry in manifest["files"])
+
+
+def test_links_to_dropped_authors_are_set_aside_until_a_rerun(spark, make_corpus, tmp_path):
+    seats = [("A", "W1"), ("B", "W1"), ("A", "W2"), ("C", "W2")]
+    data_dir = make_corpus(author_papers=[(author, "Li", paper) for author, paper in seats])
+    for min_papers, dangling, isolated in ((2, 2, 1), (1, 0, 0)):
+        options = {"min_papers": min_papers, "output_dir": str(tmp_path)}
+        publishing.publish_coauthor_network(spark, data_dir, **options)
+        manifest = read_json(tmp_path / "manifest.json")
+        assert (manifest["linkCount"], manifest["danglingLinkCount"]) == (2 - dangling, dangling)
+        assert len(read_jsonl(tmp_path / "dangling.jsonl")) == dangling
+        assert len(list(tmp_path.glob("isolated/*.json"))) == isolated
+
+
+@pytest.mark.parametrize("saved", ["graph", "graph.json"])
+def test_a_saved_citation_graph_is_published_with_its_records(
+    spark, sample_dir, citation_site, tmp_path, saved
+):
+    places = {"output_dir": str(tmp_path / "graph"), "document_path": str(tmp_path / "graph.json")}
+    citation_network_full_nodes(spark, sample_dir, **places)
+    site, options = tmp_path / "site", {"graph_path": str(tmp_path / saved), "overview_size": 20}
+    publishing.publish_saved_graph(spark, "unused", output_dir=str(site), **options)
+
+    def records(folder, kind):
+        files = [read_json(path) for path in folder.glob(f"{kind}/*.json")]
+        nodes = {json.dumps(node) for file in files for node in file["nodes"]}
+        return nodes, Counter(json.dumps(link) for file in files for link in file["links"])
+
+    assert all(records(site, kind) == records(citation_site[0], kind) for kind in published.KINDS)
