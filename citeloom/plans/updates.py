@@ -10,9 +10,14 @@ from citeloom import defaults
 from citeloom.operators import coauthors, papers, teams
 from citeloom.operators.rows import filter_years
 from citeloom.schemas import EXTRACT_COLUMNS
-from citeloom.scratch import materialize, output_folder
+from citeloom.scratch import materialize, output_folder, scratch_scope
 from citeloom.sources.corpus import Corpus
 from citeloom.sources.keyed_table import KeyedTable
+from citeloom.sources.stages import pin_settings
+
+_TEAMS = "paperid string, members array<string>"
+_LINKS = "source string, target string, weight bigint, shared_papers array<string>"
+_VERSIONS_PER_YEAR = 100_000
 
 
 def upsert_paper_counts(
@@ -52,25 +57,59 @@ def coauthor_window_roll(
 ) -> DataFrame:
     """Move the stored co-authorship links of a window of years forward, to end in `end_year`.
 
-    Only the year that leaves and the year that enters are expanded into pairs. A version of the
-    table `links` is named by its window's last year, so repeating a roll changes nothing. If there
-    is no table yet, the earlier window is built first. Returns how each link changed.
+    The window's teams are stored beside the table `links`. Only the teams that differ from those
+    are expanded into pairs: the year that leaves, the year that enters, and papers that were added,
+    retracted, redated or corrected since. So the table equals a fresh build, and repeating a roll
+    changes nothing. If there is no table yet, the earlier window is built first. Returns how each
+    link changed since that window.
     """
     corpus, folder = Corpus(spark, data_dir), output_folder(spark, output_dir, "coauthor_window")
-    table = KeyedTable(spark, f"{folder}/links", ["source", "target"])
-    stored_end, old_end, leaving = table.latest_version(), end_year - 1, end_year - years
-    if stored_end is not None and stored_end < old_end:
+    pin_settings(spark, folder, job="coauthor_window", years=years, max_authors=max_authors)
+    window = _StoredWindow(spark, folder)
+    stored_end = window.end_year()
+    if stored_end not in (None, end_year - 1, end_year):
         raise ValueError(f"The stored window ends in {stored_end}; roll it one year at a time")
 
-    if stored_end is None or stored_end == old_end:
-        needed = range(leaving, end_year + 1) if stored_end is None else (leaving, end_year)
-        dated = papers.paper_years(papers.exclude_retracted(corpus.read("papers")))
-        dated = materialize(dated.where(F.col("year").isin(*needed)))
-        kept = materialize(teams.teams_of(corpus.authorships(), dated, max_authors))
-        if stored_end is None:
-            table.commit(old_end, coauthors.shared_paper_lists(filter_years(kept, end=old_end)))
-        touched = coauthors.rolled_links(
-            table.read(), filter_years(kept, end=leaving), filter_years(kept, start=end_year)
-        )
-        table.commit(end_year, touched, delete_if=F.col("weight") == 0)
-    return coauthors.compare_links(table.read(old_end), table.read(end_year))
+    ends = [end_year - 1, end_year] if stored_end is None else [end_year]
+    dated = papers.paper_years(papers.exclude_retracted(corpus.flagged_papers("year")))
+    with scratch_scope():
+        dated = materialize(filter_years(dated, ends[0] - years + 1, end_year))
+        kept = teams.save_teams(teams.teams_of(corpus.authorships(), dated, max_authors))
+        for end in ends:
+            window.move_to(end, filter_years(kept, end - years + 1, end))
+    before = window.links.read(end_year * _VERSIONS_PER_YEAR - 1)
+    return coauthors.compare_links(before, window.links.read())
+
+
+class _StoredWindow:
+    """A window's teams and links. A version is the window's last year and a revision number."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.teams = KeyedTable(spark, f"{folder}/teams", ["paperid"], _TEAMS)
+        self.links = KeyedTable(spark, f"{folder}/links", ["source", "target"], _LINKS)
+
+    def end_year(self) -> int | None:
+        version = self.teams.latest_version()
+        return version and version // _VERSIONS_PER_YEAR
+
+    def move_to(self, end_year: int, current: DataFrame) -> None:
+        """Teams are committed first, so links that a stop left behind can be caught up."""
+        stored, linked = self.teams.latest_version() or 0, self.links.latest_version() or 0
+        if linked < stored:
+            self._relink(stored, _differing(self.teams.read(linked), self.teams.read()))
+        changed = _differing(self.teams.read(), current)
+        if end_year != self.end_year() or not changed.isEmpty():
+            version = max(stored + 1, end_year * _VERSIONS_PER_YEAR)
+            self.teams.commit(version, changed.drop("before"), delete_if=F.isnull("members"))
+            self._relink(version, changed)
+
+    def _relink(self, version: int, changed: DataFrame) -> None:
+        leaving = changed.select("paperid", F.col("before").alias("members"))
+        touched = coauthors.rolled_links(self.links.read(), leaving, changed.drop("before"))
+        self.links.commit(version, touched, delete_if=F.col("weight") == 0)
+
+
+def _differing(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The papers whose `members` are not as they were `before`. Either may be null."""
+    both = old.toDF("paperid", "before").join(new.select("paperid", "members"), "paperid", "full")
+    return materialize(both.where(~F.col("before").eqNullSafe(F.col("members"))))

@@ -1,7 +1,8 @@
-"""A Parquet table that takes upserts and deletes without being rewritten each time."""
+"""A Parquet table that takes upserts and deletes at the cost of what they touch."""
 
-from collections.abc import Sequence
-from typing import NamedTuple
+import json
+from collections.abc import Collection, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,44 +10,66 @@ from pyspark.sql.types import StructType
 
 from citeloom import storage
 from citeloom.operators.ranking import top_per_group
-from citeloom.operators.rows import union_all
-from citeloom.sources.writers import sink_parquet
+from citeloom.session import shuffle_partitions
+from citeloom.sources.writers import sink_partitioned
 
 _COMMIT_MARK = "_COMMITTED"
-
-
-class _Version(NamedTuple):
-    number: int
-    is_snapshot: bool
-    path: str
+_MOST_BUCKETS = 4096
 
 
 class KeyedTable:
-    """A table with one row for each key, stored as numbered versions.
+    """A table with one row for each key, stored as numbered versions in buckets by key hash.
+
+    A version holds only the rows that changed, as a new layer of their buckets. A bucket that has
+    `max_changes` layers on top of its first is merged into one by the next version, which keeps
+    reads short. A version counts once its commit mark exists, which lists every bucket's layers,
+    so a stop at any point leaves the old or the new table readable.
 
-    A version holds only the rows that changed. After `max_changes` of those, the next one is a
-    snapshot of the whole table, which keeps reads short. A version counts once its commit mark
-    exists, so a stop at any point leaves the old or the new table readable.
+    The first version fixes the number of `buckets`, by default that of the shuffle partitions.
+    With a `schema`, a table that has no version yet reads as empty.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], max_changes: int = 8):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str],
+        schema: StructType | str | None = None,
+        *,
+        max_changes: int = 8,
+        buckets: int | None = None,
+    ):
         self.spark = spark
         self.folder = folder
         self.key = list(key)
         self.max_changes = max_changes
-        self._schema: StructType | None = None
+        self._schema = schema
+        self._buckets = buckets
 
     def latest_version(self) -> int | None:
         """The number of the newest committed version, if there is one."""
-        versions = self._live_versions()
-        return versions[-1].number if versions else None
+        mark = self._mark()
+        return mark and mark["version"]
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of a version, or else the newest ones."""
-        versions = self._live_versions(version)
-        if not versions:
-            raise FileNotFoundError(f"No committed version in {self.folder}")
-        return self._merge(versions)
+    def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The rows as of a version, or else the newest ones.
+
+        With `keys`, a saved table that has the key columns, only their buckets are opened and only
+        their rows returned.
+        """
+        mark = self._mark(version)
+        if mark is None:
+            if self._schema is None:
+                raise FileNotFoundError(f"No committed version in {self.folder}")
+            return self.spark.read.schema(self._schema).parquet()
+        buckets = range(len(mark["layers"]))
+        if keys is not None and len(buckets) > 1:
+            buckets = keys.select(F.collect_set(self._bucket(mark))).first()[0]
+        first, changes = self._scan(mark, buckets)
+        if keys is not None:
+            first = self._by_key(first, keys, "left_semi")
+            changes = changes and self._by_key(changes, keys, "left_semi")
+        return self._merge(first, changes).drop("_version", "_deleted")
 
     def commit(self, version: int, rows: DataFrame, delete_if: Column | None = None) -> bool:
         """Insert or replace rows, at most one for each key, and delete those that meet `delete_if`.
@@ -54,60 +77,80 @@ class KeyedTable:
         Version numbers must rise. One that is already committed is skipped, so a retry is harmless.
         Returns whether the version was written.
         """
-        live = self._live_versions()
-        if live and version <= live[-1].number:
+        mark = self._mark()
+        if mark and version <= mark["version"]:
             return False
+        count = self._buckets or min(shuffle_partitions(self.spark), _MOST_BUCKETS)
+        mark = mark or {"schema": rows.schema.jsonValue(), "layers": [[] for _ in range(count)]}
         deleted = F.lit(False) if delete_if is None else delete_if
-        changes = rows.withColumn("_deleted", deleted)
-        if not live:
-            kind, content, self._schema = "snapshot", rows.where(~deleted), rows.schema
-        elif len(live) > self.max_changes:
-            kind, content = "snapshot", self._apply(self._merge(live), changes, changes)
-        else:
-            kind, content = "changes", changes
-        path = f"{self.folder}/{version:010d}-{kind}"
-        sink_parquet(content, path)
-        storage.write_text(self.spark, f"{path}/{_COMMIT_MARK}", "")
+        content = rows.withColumns({"_version": F.lit(version).cast("bigint"), "_deleted": deleted})
+        layers, bucket = mark["layers"], self._bucket(mark)
+        if due := [number for number, own in enumerate(layers) if len(own) > self.max_changes]:
+            first, changes = self._scan(mark, due)
+            newest = content.where(bucket.isin(due))
+            merged = self._merge(first, changes.unionByName(newest) if changes else newest)
+            content = content.where(~bucket.isin(due)).unionByName(merged)
+            for number in due:
+                layers[number] = []
+
+        path = self._path(version)
+        sink_partitioned(content.withColumn("bucket", bucket), path, "bucket")
+        for name in storage.list_names(self.spark, path):
+            layers[int(name.removeprefix("bucket="))].append(version)
+        text = json.dumps(mark | {"version": version}) + "\n"
+        storage.write_text(self.spark, f"{path}/{_COMMIT_MARK}", text)
         return True
 
     def superseded_paths(self) -> list[str]:
         """The folders that reading the newest rows no longer needs, for a retention job."""
-        live = self._live_versions()
-        return [old.path for old in self._all_versions() if live and old.number < live[0].number]
-
-    def _all_versions(self) -> list[_Version]:
+        mark = self._mark()
         return [
-            _Version(int(name.split("-")[0]), name.endswith("-snapshot"), f"{self.folder}/{name}")
-            for name in storage.list_names(self.spark, self.folder)
+            f"{self._path(version)}/{name}"
+            for version in (self._versions(mark["version"]) if mark else ())
+            for name in storage.list_names(self.spark, self._path(version))
+            if version not in mark["layers"][int(name.removeprefix("bucket="))]
         ]
 
-    def _live_versions(self, newest: int | None = None) -> list[_Version]:
-        """The last committed snapshot and the committed changes after it."""
-        live: list[_Version] = []
-        for version in reversed(self._all_versions()):
-            if newest is not None and version.number > newest:
-                continue
-            if storage.exists(self.spark, f"{version.path}/{_COMMIT_MARK}"):
-                live.insert(0, version)
-                if version.is_snapshot:
-                    break
-        return live
-
-    def _merge(self, versions: list[_Version]) -> DataFrame:
-        self._schema = self._schema or self.spark.read.parquet(versions[0].path).schema
-        snapshot = self.spark.read.schema(self._schema).parquet(versions[0].path)
-        if len(versions) == 1:
-            return snapshot
-        schema = StructType(list(snapshot.schema)).add("_deleted", "boolean")
-        changes = union_all(
-            self.spark.read.schema(schema).parquet(path).withColumn("_version", F.lit(number))
-            for number, _, path in versions[1:]
-        )
-        latest = top_per_group(changes, self.key, [F.desc("_version")], 1)
-        return self._apply(snapshot, changes, latest if len(versions) > 2 else changes)
-
-    def _apply(self, rows: DataFrame, touched: DataFrame, latest: DataFrame) -> DataFrame:
-        """Replace the rows of the touched keys by each key's latest change, unless it deletes."""
-        upserts = latest.where(~F.col("_deleted")).select(*rows.columns)
+    def _path(self, version: int) -> str:
+        return f"{self.folder}/{version:010d}"
+
+    def _versions(self, newest: int | None) -> list[int]:
+        numbers = map(int, storage.list_names(self.spark, self.folder))
+        return [number for number in numbers if newest is None or number <= newest]
+
+    def _mark(self, newest: int | None = None) -> dict[str, Any] | None:
+        """The last commit mark. One that a stop cut short lacks its line break, and is none."""
+        for version in reversed(self._versions(newest)):
+            path = f"{self._path(version)}/{_COMMIT_MARK}"
+            text = storage.read_text(self.spark, path) if storage.exists(self.spark, path) else ""
+            if text.endswith("\n"):
+                return json.loads(text)
+        return None
+
+    def _bucket(self, mark: dict[str, Any]) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(len(mark["layers"])))
+
+    def _scan(
+        self, mark: dict[str, Any], buckets: Collection[int]
+    ) -> tuple[DataFrame, DataFrame | None]:
+        """The first layers of some buckets, and their further layers if they have any."""
+        schema = StructType.fromJson(mark["schema"]).add("_version", "long")
+        reader = self.spark.read.schema(schema.add("_deleted", "boolean"))
+
+        def paths(which: slice) -> list[str]:
+            layers = ((bucket, mark["layers"][bucket][which]) for bucket in buckets)
+            return [f"{self._path(one)}/bucket={bucket}" for bucket, own in layers for one in own]
+
+        first, further = paths(slice(1)), paths(slice(1, None))
+        return reader.parquet(*first), reader.parquet(*further) if further else None
+
+    def _merge(self, first: DataFrame, changes: DataFrame | None) -> DataFrame:
+        """Replace the rows of changed keys by each key's latest change, and drop deleted ones."""
+        if changes is not None:
+            latest = top_per_group(changes, self.key, [F.desc("_version")], 1)
+            first = self._by_key(first, changes, "left_anti").union(latest.select(*first.columns))
+        return first.where(~F.col("_deleted"))
+
+    def _by_key(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.key]
-        return rows.alias("old").join(touched.alias("new"), same_key, "left_anti").union(upserts)
+        return rows.alias("old").join(keys.select(*self.key).alias("new"), same_key, how)

@@ -1,4 +1,4 @@
-"""Saved stages, so that a long build resumes where it stopped."""
+"""Saved stages and settings, so that a job resumes where it stopped, and only if it may."""
 
 import json
 import logging
@@ -13,6 +13,20 @@ from citeloom.sources.writers import sink_parquet
 log = logging.getLogger(__name__)
 
 
+class StaleStateError(ValueError):
+    """What a folder has stored was made from other arguments or inputs than the present ones."""
+
+
+def pin_settings(spark: SparkSession, folder: str, name: str = "settings", **settings: Any) -> None:
+    """Save the settings that a folder's state is made with, or refuse them if it has others."""
+    path, text = f"{folder}/_{name}.json", json.dumps(settings, sort_keys=True)
+    saved = storage.read_text(spark, path) if storage.exists(spark, path) else ""
+    if not saved:
+        storage.write_text(spark, path, text)
+    elif saved != text:
+        raise StaleStateError(f"{folder} was made with {saved}, not {text}; use a new folder")
+
+
 class Stages:
     """Runs each stage of a build at most once for the same settings.
 

@@ -35,6 +35,13 @@ def list_names(spark: SparkSession, folder: str, *, skip_empty: bool = False) ->
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def make_subfolder(spark: SparkSession, folder: str, name: str) -> None:
+    """Make sure that an existing folder has a subfolder."""
+    file_system, location = _locate_input(spark, folder)
+    if not file_system.exists(subfolder := location.suffix(f"/{name}")):
+        file_system.mkdirs(subfolder)
+
+
 def rename_within(spark: SparkSession, folder: str, new_names: Mapping[str, str]) -> None:
     """Give files of one folder new names."""
     file_system, location = locate(spark, folder)

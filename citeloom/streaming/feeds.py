@@ -3,13 +3,16 @@
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from citeloom import storage
-from citeloom.schemas import schema_of
-from citeloom.sources.corpus import Corpus
+from citeloom.schemas import conform, normalize_headers, schema_of
+from citeloom.session import fit_shuffle_partitions, job_settings
+from citeloom.sources.corpus import Corpus, source_format
 from citeloom.sources.keyed_table import KeyedTable
-from citeloom.sources.stages import Stages
+from citeloom.sources.readers import scan_parquet
+from citeloom.sources.stages import Stages, StaleStateError, pin_settings
 
 _REPLAY_BATCHES = 3
 _MAX_FILES_PER_BATCH = 1000
@@ -20,18 +23,33 @@ def open_feed(
 ) -> DataFrame:
     """The stream of the files that arrive in `<feed_dir>/<table>`, with the table's schema.
 
-    Without a feed, the corpus's own table is replayed in a few batches, as in a backfill. Its copy
-    under `folder` is made once, so that a resumed stream finds the same files.
+    Without a feed, the corpus's own table is replayed in a few batches, as in a backfill. A folder
+    of Parquet files is read in place, and a later run takes in the files that were added. Any other
+    table is split into files under `folder` once. Resuming from another source, or from one whose
+    files have changed, raises `StaleStateError`.
     """
-    spark, files_per_batch = corpus.spark, _MAX_FILES_PER_BATCH
-    path = f"{feed_dir or f'{folder}/replay'}/{table}"
-    if feed_dir is None:
-        stages = Stages(spark, f"{folder}/replay", {"columns": columns})
-        stages.run(table, lambda: _split_into_files(corpus.read(table, *columns), path))
-        file_count = len(storage.list_names(spark, path))
-        files_per_batch = min(files_per_batch, max(1, round(file_count / _REPLAY_BATCHES)))
-    schema = ", ".join(f"{name} {kind}" for name, kind in schema_of(table, *columns).items())
-    return spark.readStream.load(path, "parquet", schema, maxFilesPerTrigger=files_per_batch)
+    spark, wanted = corpus.spark, schema_of(table, *columns)
+    schema = ", ".join(f"{name} {kind}" for name, kind in wanted.items())
+    path = f"{feed_dir.rstrip('/')}/{table}" if feed_dir else corpus.path(table)
+    if feed_dir:
+        pin_settings(spark, folder, table, feed=path)
+        storage.make_subfolder(spark, feed_dir, table)
+        return _stream(spark, path, schema, _MAX_FILES_PER_BATCH)
+
+    if source_format(path) == "parquet" and storage.summary(spark, path).is_folder:
+        pin_settings(spark, folder, table, source=path)
+        _refuse_changed_files(spark, path, f"{folder}/replay/{table}")
+        schema = scan_parquet(spark, path).schema
+    else:
+        rows, copy = corpus.read(table, *columns), f"{folder}/replay/{table}"
+        pin_settings(spark, folder, table, source=path, files=storage.fingerprint(spark, path))
+        Stages(spark, f"{folder}/replay", {}).run(table, lambda: _split_into_files(rows, copy))
+        path = copy
+    summary = storage.summary(spark, path)
+    fit_shuffle_partitions(spark, summary.size)
+    files_per_batch = min(_MAX_FILES_PER_BATCH, max(1, summary.file_count // _REPLAY_BATCHES))
+    stored = _stream(spark, path, schema, files_per_batch)
+    return conform(normalize_headers(stored, wanted), wanted, path)
 
 
 def catch_up(stream: DataFrame, folder: str, on_batch: Callable[[DataFrame, int], None]) -> None:
@@ -41,7 +59,8 @@ def catch_up(stream: DataFrame, folder: str, on_batch: Callable[[DataFrame, int]
     the same number and rows, so `on_batch` must be safe to repeat.
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
-    query = writer.trigger(availableNow=True).start(checkpointLocation=f"{folder}/progress")
+    with job_settings(stream.sparkSession):
+        query = writer.trigger(availableNow=True).start(checkpointLocation=f"{folder}/progress")
     try:
         query.awaitTermination()
     finally:
@@ -50,7 +69,7 @@ def catch_up(stream: DataFrame, folder: str, on_batch: Callable[[DataFrame, int]
 
 def upsert_all(stream: DataFrame, folder: str, name: str, key: str) -> DataFrame:
     """Catch up with a streaming aggregate, upserting each batch into a stored table. Returns it."""
-    table = KeyedTable(stream.sparkSession, f"{folder}/{name}", [key])
+    table = KeyedTable(stream.sparkSession, f"{folder}/{name}", [key], stream.schema)
 
     def upsert(changed: DataFrame, batch: int) -> None:
         if not table.commit(batch, changed):
@@ -61,6 +80,21 @@ def upsert_all(stream: DataFrame, folder: str, name: str, key: str) -> DataFrame
     return table.read()
 
 
+def _stream(spark: SparkSession, path: str, schema: StructType | str, files: int) -> DataFrame:
+    return spark.readStream.load(path, "parquet", schema, maxFilesPerTrigger=files)
+
+
+def _refuse_changed_files(spark: SparkSession, source: str, ledger: str) -> None:
+    """Note a source's new files in a ledger, and fail if one noted before is not as it was."""
+    present = storage.list_files(spark, source)
+    if storage.exists(spark, ledger):
+        noted = spark.read.schema(present.schema).parquet(ledger)
+        if gone := noted.subtract(present).first():
+            raise StaleStateError(f"{gone.path} has changed since it was read; use a new folder")
+        present = present.subtract(noted)
+    present.hint("rebalance").write.mode("append").parquet(ledger)
+
+
 def _split_into_files(rows: DataFrame, path: str) -> None:
     rows_per_file = math.ceil(rows.count() / _REPLAY_BATCHES)
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="overwrite")

@@ -2,7 +2,8 @@
 
 A streaming aggregate can neither feed another nor take back what it has counted, and joins in front
 of one do not split hot keys. So these keep their state in keyed tables and use batch operators. A
-batch reads the state as of the batch before, and has the same effect however often it is repeated.
+batch reads only its own keys, as of the batch before, and has the same effect however often it is
+repeated.
 """
 
 from functools import reduce
@@ -21,19 +22,27 @@ from citeloom.scratch import materialize, release
 from citeloom.sources import documents
 from citeloom.sources.keyed_table import KeyedTable
 
+_PAPERS = "row_order bigint, paperid string, year int, patent_count bigint"
+_CELLS = "year int, patent_count bigint, paper_count bigint"
+_DEGREES = "id string, in_degree bigint, out_degree bigint, total_degree bigint"
+_TEAMS = "paperid string, members array<string>"
+_LINKS = "source string, target string, weight bigint"
+
 
 class LiveDashboard:
     """Each paper's first dated row, the histogram cells of those rows, and `dashboard.json`."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.papers = KeyedTable(spark, f"{folder}/papers", ["paperid"])
-        self.cells = KeyedTable(spark, f"{folder}/cells", ["year", "patent_count"], max_changes=0)
+        self.papers = KeyedTable(spark, f"{folder}/papers", ["paperid"], _PAPERS)
+        self.cells = KeyedTable(
+            spark, f"{folder}/cells", ["year", "patent_count"], _CELLS, max_changes=0, buckets=1
+        )
 
     def add(self, extract: DataFrame, batch: int) -> None:
         """Take in extract rows. An earlier row of a known paper moves it to that row's cell."""
-        arrived = first_dated_rows(extract)
-        new, old = arrived.alias("new"), _state_before(self.papers, batch, arrived).alias("old")
+        arrived = materialize(first_dated_rows(extract))
+        new, old = arrived.alias("new"), self.papers.read(batch - 1, arrived).alias("old")
         moves = materialize(
             new.join(old, F.col("new.paperid").eqNullSafe(F.col("old.paperid")), "left")
             .where(F.isnull("old.row_order") | (F.col("new.row_order") < F.col("old.row_order")))
@@ -44,7 +53,7 @@ class LiveDashboard:
         left = drop_incomplete(moves.select("left_cell.*", F.lit(-1).alias("paper_count")))
         _add_changes(self.cells, batch, union_all([entered, left]))
         documents.write_dashboard(self.cells.read(batch).coalesce(1), self.folder)
-        release(moves)
+        release(arrived, moves)
 
 
 class LiveDegrees:
@@ -52,7 +61,7 @@ class LiveDegrees:
 
     def __init__(self, nodes: DataFrame, start: int, end: int, folder: str):
         self.nodes, self.start, self.end = nodes, start, end
-        self.degrees = KeyedTable(nodes.sparkSession, f"{folder}/degrees", ["id"])
+        self.degrees = KeyedTable(nodes.sparkSession, f"{folder}/degrees", ["id"], _DEGREES)
 
     def add(self, references: DataFrame, batch: int) -> None:
         """Take in reference rows."""
@@ -65,13 +74,13 @@ class LiveCoauthorLinks:
 
     def __init__(self, spark: SparkSession, folder: str, max_authors: int):
         self.max_authors = max_authors
-        self.teams = KeyedTable(spark, f"{folder}/teams", ["paperid"])
-        self.links = KeyedTable(spark, f"{folder}/links", ["source", "target"])
+        self.teams = KeyedTable(spark, f"{folder}/teams", ["paperid"], _TEAMS)
+        self.links = KeyedTable(spark, f"{folder}/links", ["source", "target"], _LINKS)
 
     def add(self, authorships: DataFrame, batch: int) -> None:
         """Take in author rows. A team that outgrows the cap withdraws all it had contributed."""
-        arrived = teams.gather_authors(authorships, self.max_authors)
-        stored = _state_before(self.teams, batch, arrived).toDF("paperid", "before")
+        arrived = materialize(teams.gather_authors(authorships, self.max_authors))
+        stored = self.teams.read(batch - 1, arrived).toDF("paperid", "before")
         together = F.sort_array(F.array_union(F.coalesce("before", F.array()), "members"))
         grown = materialize(
             arrived.join(stored, "paperid", "left")
@@ -85,11 +94,7 @@ class LiveCoauthorLinks:
         )
         changes = teams.team_pairs(teams.filter_team_size(signed, self.max_authors), "weight")
         _add_changes(self.links, batch, changes)
-        release(grown)
-
-
-def _state_before(table: KeyedTable, batch: int, like: DataFrame) -> DataFrame:
-    return table.read(batch - 1) if batch else like.limit(0)
+        release(arrived, grown)
 
 
 def _add_changes(table: KeyedTable, batch: int, changes: DataFrame) -> None:
@@ -97,6 +102,8 @@ def _add_changes(table: KeyedTable, batch: int, changes: DataFrame) -> None:
     counts = [name for name in changes.columns if name not in table.key]
     all_zero = reduce(and_, (F.col(name) == 0 for name in counts))
     net = changes.groupBy(*table.key).agg(*(F.sum(name).alias(name) for name in counts))
-    new, old = net.where(~all_zero).alias("new"), _state_before(table, batch, net).alias("old")
+    net = materialize(net.where(~all_zero))
+    new, old = net.alias("new"), table.read(batch - 1, net).alias("old")
     totals = ((zero_if_null(f"old.{name}") + F.col(f"new.{name}")).alias(name) for name in counts)
     table.commit(batch, new.join(old, table.key, "left").select(*table.key, *totals), all_zero)
+    release(net)

@@ -3,6 +3,7 @@
 Each takes in the Parquet files that have arrived in `<feed_dir>/<table>` since its last run,
 updates its tables in `output_dir`, and returns the current result. Run it again with the same
 folders to go on, also after a crash. Without `feed_dir` the corpus's own tables are replayed.
+A folder that was begun with other arguments or sources is refused, and an empty feed gives no rows.
 """
 
 from functools import partial
@@ -10,14 +11,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeloom import defaults
+from citeloom import defaults, storage
 from citeloom.functions.numbers import coerce_number
 from citeloom.operators import citations, papers
 from citeloom.operators.rows import drop_incomplete, union_all
 from citeloom.schemas import EXTRACT_COLUMNS
-from citeloom.scratch import materialize, output_folder
+from citeloom.scratch import materialize, output_folder, release
 from citeloom.session import in_parallel
 from citeloom.sources.corpus import Corpus
+from citeloom.sources.stages import pin_settings
 from citeloom.sources.writers import sink_parquet
 from citeloom.streaming.feeds import catch_up, open_feed, upsert_all
 from citeloom.streaming.incremental import LiveCoauthorLinks, LiveDashboard, LiveDegrees
@@ -34,6 +36,7 @@ def stream_unique_papers(
 ) -> DataFrame:
     """Keep the table `unique_papers` of merged papers up to date as extract rows arrive."""
     corpus, folder = Corpus(spark, data_dir), output_folder(spark, output_dir, "live_papers")
+    pin_settings(spark, folder, job="live_papers")
     extract = open_feed(corpus, feed_dir, folder, "paper_extract", "row_order", *EXTRACT_COLUMNS)
     merged = papers.merge_duplicates(papers.parse_extract(extract))
     return upsert_all(merged, folder, "unique_papers", "paperid")
@@ -48,6 +51,7 @@ def stream_dashboard(
 ) -> DataFrame:
     """Keep `dashboard.json` and its histogram cells current as extract rows arrive."""
     corpus, folder = Corpus(spark, data_dir), output_folder(spark, output_dir, "live_dashboard")
+    pin_settings(spark, folder, job="live_dashboard")
     columns = ("row_order", "paperid", "year", "patent_count")
     dashboard = LiveDashboard(spark, folder)
     catch_up(open_feed(corpus, feed_dir, folder, "paper_extract", *columns), folder, dashboard.add)
@@ -65,6 +69,7 @@ def stream_cohort_members(
 ) -> DataFrame:
     """Append a paper to `cohort.parquet` once both its affiliation and its field have arrived."""
     corpus, folder = Corpus(spark, data_dir), output_folder(spark, output_dir, "live_cohort")
+    pin_settings(spark, folder, job="live_cohort", institution_id=institution_id, field_id=field_id)
     id_list = f"{folder}/cohort.parquet"
 
     def evidence(table: str, column: str, wanted: str) -> DataFrame:
@@ -80,7 +85,8 @@ def stream_cohort_members(
     kinds = drop_incomplete(union_all(feeds)).dropDuplicates().groupBy("paperid").count()
     members = kinds.where(F.col("count") == 2).select("paperid")
     catch_up(members, folder, lambda ids, batch: sink_parquet(ids, f"{id_list}/batch={batch}"))
-    return corpus.cohort_ids(id_list)
+    saved = [id_list] if storage.exists(spark, id_list) else []
+    return spark.read.schema(members.schema).parquet(*saved).select("paperid")
 
 
 def stream_citation_degrees(
@@ -102,8 +108,11 @@ def stream_citation_degrees(
         partial(materialize, citations.cohort_nodes(dated, ids, start_year, end_year)),
         partial(open_feed, corpus, feed_dir, folder, "paperrefs", *columns),
     )
+    cohort = nodes.select(F.bit_xor(F.xxhash64("id"))).first()[0]
+    pin_settings(spark, folder, job="live_degrees", years=[start_year, end_year], cohort=cohort)
     network = LiveDegrees(nodes, start_year, end_year, folder)
     catch_up(references, folder, network.add)
+    release(nodes)
     return network.degrees.read()
 
 
@@ -117,6 +126,7 @@ def stream_coauthor_links(
 ) -> DataFrame:
     """Keep the table `links` of weighted author pairs current as author rows arrive."""
     corpus, folder = Corpus(spark, data_dir), output_folder(spark, output_dir, "live_coauthors")
+    pin_settings(spark, folder, job="live_coauthors", max_authors=max_authors)
     network = LiveCoauthorLinks(spark, folder, max_authors)
     catch_up(open_feed(corpus, feed_dir, folder, "author_papers"), folder, network.add)
     return network.links.read()
@@ -131,6 +141,7 @@ def stream_extract_quality(
 ) -> DataFrame:
     """Keep the table `daily_quality` of faulty extract rows for each UTC day of export."""
     corpus, folder = Corpus(spark, data_dir), output_folder(spark, output_dir, "live_quality")
+    pin_settings(spark, folder, job="live_quality")
     columns = ("exported_at", "paperid", "year", "patent_count")
     extract = open_feed(corpus, feed_dir, folder, "paper_extract", *columns)
     days_since_epoch = F.floor(F.unix_seconds("exported_at") / _SECONDS_PER_DAY).cast("int")

@@ -8,10 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from citeloom import storage
-from citeloom.session import in_parallel
+from citeloom.session import CLUSTER_DEFAULTS, in_parallel
+from citeloom.sources.stages import StaleStateError
 from citeloom.streaming import jobs, jobs_sql
 from tests.corpora import write_table
-from tests.helpers import bag, read_json, rows, sql
+from tests.helpers import bag, read_json, rows, settings, sql
 
 FEEDS = {
     "stream_unique_papers": ["paper_extract"],
@@ -93,3 +94,49 @@ def test_a_replay_comes_in_several_batches_and_is_not_taken_in_twice(spark, samp
     )
     assert first == second
     assert len(list((tmp_path / "daily_quality").iterdir())) == 3
+
+
+def test_an_empty_feed_gives_no_rows_and_the_usual_columns(spark, empty_dir, tmp_path):
+    def columns(name):
+        folders = {"feed_dir": str(tmp_path), "output_dir": str(tmp_path / name)}
+        result = getattr(jobs, name)(spark, empty_dir, **folders)
+        assert result.collect() == []
+        return result.columns
+
+    for name, found in zip(FEEDS, in_parallel(spark, *(partial(columns, name) for name in FEEDS))):
+        assert found == [x[0] for x in sql(empty_dir, getattr(jobs_sql, name.upper())).description]
+
+
+def test_other_arguments_and_other_jobs_are_refused(spark, tmp_path):
+    deliver(tmp_path, "author_papers", 0, [(author, "Li", "W1") for author in "ABCDEFG"])
+    assert not run(spark, "stream_coauthor_links", "unused", tmp_path, max_authors=3)
+    with pytest.raises(StaleStateError, match="max_authors"):
+        run(spark, "stream_coauthor_links", "unused", tmp_path, max_authors=10)
+    with pytest.raises(StaleStateError):
+        run(spark, "stream_dashboard", "unused", tmp_path)
+
+
+@pytest.mark.parametrize("file", ["paper_extract.parquet", "paper_extract.parquet/first.parquet"])
+def test_a_replay_takes_in_added_files_and_refuses_changed_ones(spark, tmp_path, file):
+    def papers():
+        result = jobs.stream_unique_papers(spark, str(tmp_path), output_dir=str(tmp_path / "out"))
+        return rows(result, "paperid", "row_count")
+
+    write_table(tmp_path / file, "paper_extract", [(1, "W1")])
+    assert papers() == bag([("W1", 1)])
+    if "/" in file:
+        added = (tmp_path / file).with_name("second.parquet")
+        write_table(added, "paper_extract", [(2, "W1"), (3, "W2")])
+        assert papers() == bag([("W1", 2), ("W2", 1)])
+    write_table(tmp_path / file, "paper_extract", [(1, "W1"), (4, "W3")])
+    with pytest.raises(StaleStateError):
+        papers()
+
+
+def test_state_in_rocksdb_survives_a_restart(spark, tmp_path):
+    with settings(spark, CLUSTER_DEFAULTS):
+        for number in range(2):
+            deliver(tmp_path, "paper_extract", number, [(number, "W1", f"202{number}")])
+            (row,) = run(spark, "stream_unique_papers", "unused", tmp_path)
+    assert (row[1], row[-1]) == (2020, 2)
+    assert list(tmp_path.glob("progress/state/**/*.changelog"))

@@ -1,6 +1,9 @@
 """Stored tables that are updated in place."""
 
 import random
+from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,20 +12,29 @@ from citeloom import storage
 from citeloom.plans import updates
 from citeloom.plans.shared_sql import COAUTHORS
 from citeloom.sources.keyed_table import KeyedTable
-from tests.helpers import bag, frame, rows, sql
+from citeloom.sources.stages import StaleStateError
+from citeloom.streaming.incremental import LiveCoauthorLinks
+from tests.helpers import bag, frame, rows, settings, sql
 
 SCHEMA = "key string, value int"
 
 
-def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=2)
+def local(uri: str) -> Path:
+    return Path(urlparse(uri).path)
+
+
+@pytest.mark.parametrize("buckets", [1, 3])
+def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, buckets):
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=2, buckets=buckets)
     rng, expected = random.Random(5), {}
     for version in range(6):
         changes = {key: rng.randrange(3) for key in rng.sample([None, "", "a", "b", "c"], 3)}
         table.commit(version, frame(spark, SCHEMA, changes.items()), delete_if=F.col("value") == 0)
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert rows(table.read()) == bag(expected.items())
-    assert len(table.superseded_paths()) == 3
+    needed = {str(local(file).parent) for file in table.read().inputFiles()}
+    assert len(needed) <= 3 * buckets
+    assert set(table.superseded_paths()) == set(map(str, tmp_path.glob("*/bucket=*"))) - needed
 
 
 def test_a_stop_before_the_commit_leaves_the_old_table(spark, tmp_path, monkeypatch):
@@ -67,3 +79,47 @@ def test_rolled_links_equal_a_fresh_build(spark, odd_dir, tmp_path):
     assert rows(stored) == bag(sql(odd_dir, fresh).fetchall())
     with pytest.raises(ValueError, match="one year at a time"):
         roll(2027)
+
+
+def test_a_roll_takes_in_changes_to_the_middle_years(spark, make_corpus, tmp_path, monkeypatch):
+    def roll(end_year, *papers, **options):
+        data_dir = make_corpus(
+            papers=[{"paperid": p, "year": year, "is_retracted": flag} for p, year, flag in papers],
+            author_papers=[(author, "Li", team) for team, *_ in papers for author in team],
+        )
+        job = partial(updates.coauthor_window_roll, output_dir=str(tmp_path), **options)
+        return rows(job(spark, data_dir, end_year=end_year), "target", "change_type")
+
+    def stop_between_the_tables(session, path, text, write=storage.write_text):
+        if "/links/" in path:
+            raise InterruptedError
+        write(session, path, text)
+
+    roll(2024, ("AB", 2022, False), ("AC", 2022, False), ("AD", 2023, False))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(storage, "write_text", stop_between_the_tables)
+        roll(2025, ("AB", 2022, False), ("AZ", 2022, False))
+    now = ("AB", 2022, False), ("AC", 2022, True), ("AD", 2019, False), ("AE", 2024, False)
+    changes = {"B": "unchanged", "C": "deleted", "D": "deleted", "E": "inserted"}
+    assert roll(2025, *now) == bag(changes.items())
+    with pytest.raises(StaleStateError):
+        roll(2025, *now, max_authors=5)
+
+
+def test_a_two_row_batch_opens_only_the_buckets_of_its_keys(spark, tmp_path):
+    seats = spark.range(4000).selectExpr(
+        "concat('A', id) AS authorid", "'Li' AS display_name", "concat('W', id div 2) AS paperid"
+    )
+    network = LiveCoauthorLinks(spark, str(tmp_path), max_authors=60)
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        network.add(seats, 0)
+    paper = frame(spark, "paperid string", [("new",)])
+    pair = frame(spark, "source string, target string", [("A0", "A1")])
+    needed = network.teams.read(keys=paper).inputFiles()
+    needed += network.links.read(keys=pair).inputFiles()
+    others = set(tmp_path.glob("*/*/bucket=*/*.parquet")) - set(map(local, needed))
+    assert (len(needed), len(others)) == (2, 30)
+    for file in others:
+        file.write_bytes(b"Deliberately corrupted, so that opening this bucket would fail.")
+    network.add(seats.where("paperid = 'W0'").withColumn("paperid", F.lit("new")), 1)
+    assert rows(network.links.read(keys=pair)) == bag([("A0", "A1", 2)])
