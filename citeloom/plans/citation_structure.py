@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.algorithms import overlap
 from citeloom.algorithms.components import connected_components
+from citeloom.algorithms.disruption import disruption_index
 from citeloom.algorithms.pagerank import pagerank
 from citeloom.algorithms.traversal import hops_from_seeds
 from citeloom.operators.citations import as_links, distinct_citations, paper_nodes
 from citeloom.operators.graph import Graph, clicked_nodes
+from citeloom.operators.papers import paper_years
 from citeloom.scratch import materialize
 from citeloom.sources.corpus import Corpus
 
@@ -45,6 +47,17 @@ def similar_papers_by_references(
     return overlap.similar_reference_lists(citations, min_references, min_similarity)
 
 
+def paper_disruption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score whether later papers cite each paper instead of its references, or along with them.
+
+    `disruption` runs from -1 to 1. It is the later papers that cite only the paper, less those
+    that cite both, as a share of all that cite the paper or any of its references.
+    """
+    corpus = Corpus(spark, data_dir)
+    years = paper_years(corpus.read("papers", "paperid", "year")).toDF("id", "year")
+    return disruption_index(distinct_citations(corpus.citation_ends()), years)
+
+
 def _whole_graph(corpus: Corpus) -> Graph:
     """All papers and all references. The algorithms ignore a link whose end is no node."""
     return Graph(paper_nodes(corpus.read("papers", "paperid")), as_links(corpus.citation_ends()))

@@ -59,3 +59,23 @@ SELECT a.citing AS source, b.citing AS target, count(*) AS shared_references,
 FROM counted a JOIN counted b ON a.cited = b.cited AND a.citing < b.citing
 GROUP BY source, target HAVING similarity >= 0.6
 """
+
+PAPER_DISRUPTION = """
+    WITH dated AS (
+        SELECT DISTINCT citing_paperid AS paperid, years.year, cited_paperid AS cited
+        FROM paperrefs
+        JOIN (SELECT paperid, max(year) AS year FROM papers GROUP BY ALL) years
+            ON paperid = citing_paperid
+        WHERE citing_paperid <> cited_paperid AND years.year IS NOT NULL),
+    focal AS (SELECT DISTINCT paperid, year FROM dated),
+    watched AS (FROM dated UNION ALL SELECT *, paperid FROM focal),
+    later AS (
+        SELECT own.paperid, bool_or(cited = own.paperid) AS paper,
+            bool_or(cited <> own.paperid) AS refs
+        FROM watched own JOIN dated other USING (cited)
+        WHERE other.year > own.year GROUP BY own.paperid, other.paperid)
+    SELECT paperid, year, count(*) FILTER (paper AND NOT refs) AS cites_paper_only,
+        count(*) FILTER (paper AND refs) AS cites_both,
+        count(*) FILTER (refs AND NOT paper) AS cites_references_only,
+        (cites_paper_only - cites_both) / nullif(count(paper), 0) AS disruption
+    FROM focal LEFT JOIN later USING (paperid) GROUP BY paperid, year"""
