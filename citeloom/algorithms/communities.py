@@ -20,26 +20,28 @@ from citeloom.algorithms.steps import name_groups, number_links, number_nodes
 from citeloom.operators.graph import link_ends, symmetrize_links
 from citeloom.operators.joins import attach_to_ends, lookup_join
 from citeloom.operators.rows import sum_of
-from citeloom.scratch import materialize
+from citeloom.scratch import materialize, materialize_all, release, scratch_scope
 
 
 def modularity_communities(links: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Each linked node with `community_id`, its community's smallest id, and `community_size`."""
-    search = _Search(links, tolerance)
-    best = search.singletons()
-    while True:
-        merged = search.climb(best, search.merge_groups)
-        best = search.climb(merged, search.move_nodes)
-        if best.modularity - merged.modularity < tolerance:
-            members = search.nodes.join(best.members, "node")
-            return name_groups(members.select("id", "group"), "community")
+    with scratch_scope() as keep:
+        search = _Search(links, tolerance)
+        best = search.singletons()
+        while True:
+            merged = search.climb(best, search.merge_groups)
+            best = search.climb(merged, search.move_nodes)
+            if best.modularity - merged.modularity < tolerance:
+                members = keep(search.nodes).join(keep(best.members), "node")
+                return name_groups(members.select("id", "group"), "community")
 
 
 def nested_groups(links: DataFrame, tolerance: float = 0.03) -> DataFrame:
     """Each linked node's `path`: the groups that merging puts it in, the widest first."""
-    search = _Search(links, tolerance)
-    merged = search.climb(search.singletons(), search.merge_groups)
-    return search.nodes.join(merged.members, "node").select("id", "path")
+    with scratch_scope() as keep:
+        search = _Search(links, tolerance)
+        merged = search.climb(search.singletons(), search.merge_groups)
+        return keep(search.nodes).join(keep(merged.members), "node").select("id", "path")
 
 
 @dataclass(frozen=True)
@@ -73,8 +75,10 @@ class _Search:
         while True:
             proposal = step(division)
             gain = proposal.modularity - division.modularity
-            if gain > 0:
-                division = proposal
+            division, beaten = (proposal, division) if gain > 0 else (division, proposal)
+            if beaten is not division:
+                tables = beaten.members, beaten.links, beaten.groups
+                release(*(table for table in tables if table is not self.links))
             if gain < self.tolerance:
                 return division
 
@@ -99,7 +103,7 @@ class _Search:
         members = lookup_join(division.members, leaders.toDF("group", "leader"), "group").select(
             "node", F.col("leader").alias("group"), longer_path.alias("path")
         )
-        links = _contract(division.links, leaders)
+        members, links = materialize_all(members, _contract(division.links, leaders))
         return self._rate(members, links, _volumes(links))
 
     def move_nodes(self, division: _Division) -> _Division:
@@ -125,9 +129,11 @@ class _Search:
             .withColumn("gain", self._gain(F.col("volume"), F.col("option_volume") - own_share))
             .groupBy("node")
             .agg(choice.alias("group"))
+            .withColumn("path", F.array("group"))
         )
-        links = _contract(self.links, moved.toDF("id", "group"))
-        return self._rate(moved.withColumn("path", F.array("group")), links, _volumes(links))
+        release(members)
+        links = materialize(_contract(self.links, moved.drop("path").toDF("id", "group")))
+        return self._rate(moved, links, _volumes(links))
 
     def _gain(self, volume: Column, other_volume: Column) -> Column:
         """The weight between two sides beyond what chance would give."""
@@ -161,7 +167,7 @@ def _volumes(links: DataFrame) -> DataFrame:
 def _contract(links: DataFrame, groups: DataFrame) -> DataFrame:
     """The links between the groups of their ends. Those inside a group become one loop."""
     ends = ("source_group", "target_group")
-    return materialize(
+    return (
         attach_to_ends(links, groups)
         .groupBy(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
         .agg(F.sum("weight").alias("weight"))

@@ -1,42 +1,56 @@
 """The k-core: the largest set of nodes in which each has at least k neighbours."""
 
-from itertools import chain, repeat
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.algorithms.steps import send_along
-from citeloom.operators.graph import induced_links, symmetrize_links
+from citeloom.algorithms.components import connected_components
+from citeloom.operators.graph import Graph, symmetrize_links
 from citeloom.operators.joins import attach_to_ends
-from citeloom.operators.rows import sum_of
-from citeloom.scratch import materialize, release
+from citeloom.scratch import materialize, release, scratch_scope
 
-# Most nodes fall at once, so the first save comes early, and later ones ever less often.
-_PEELS_PER_SAVE = (2, 6, 12)
+# Following chains costs several plain peels, so it is done only every so often.
+_PEELS_PER_CHAIN_SEARCH = 4
 
 
 def k_core(links: DataFrame, k: int, anchors: DataFrame) -> DataFrame:
     """The `id`s in the k-core of a graph that has one link for each unordered pair.
 
     `anchors` are distinct ids known to be in the core, such as the members of large cliques. Only
-    the other nodes are peeled. A link from an anchor becomes a loop, which supports its node for as
-    long as the node itself lasts.
+    the other nodes are peeled, and only those that have just fallen tell their neighbours. A node
+    with exactly k neighbours falls with any of them, so whole chains of such nodes go in one step.
     """
-    marked = attach_to_ends(symmetrize_links(links), anchors.withColumn("anchor", F.lit(1)), "left")
-    supporter = F.when(F.isnull("source_anchor"), F.col("source")).otherwise(F.col("target"))
-    supports = materialize(
-        marked.where(F.isnull("target_anchor")).select(supporter.alias("source"), "target")
-    )
-    has_enough = F.col("count") >= k
-    for peels in chain(_PEELS_PER_SAVE, repeat(_PEELS_PER_SAVE[-1])):
-        standing = supports.groupBy(F.col("target").alias("node")).count().where(has_enough)
-        for _ in range(peels):
-            standing = send_along(supports, standing).count().where(has_enough)
-        standing = materialize(standing)
-        survivors = standing.select(F.col("node").alias("id"))
-        previous, supports = supports, materialize(induced_links(supports, survivors))
-        release(previous)
-        # Peeling is over when the last step took no support from any survivor.
-        if supports.count() == sum_of(standing, "count"):
-            break
-    return anchors.union(survivors)
+    with scratch_scope() as keep:
+        marks = anchors.withColumn("anchor", F.lit(1))
+        marked = attach_to_ends(symmetrize_links(links), marks, "left")
+        supports = materialize(marked.where(F.isnull("target_anchor")))
+        losable = supports.where(F.isnull("source_anchor")).select("source", "target")
+        standing = materialize(_count_by_target(supports, "degree"))
+        for peel in count(1):
+            fallen = materialize(standing.where(F.col("degree") < k).select("id"))
+            if fallen.isEmpty():
+                return anchors.union(keep(standing).select("id"))
+            if peel % _PEELS_PER_CHAIN_SEARCH == 0:
+                release(fallen)
+                fallen = _falling_together(standing, losable, k)
+            lost = losable.join(fallen.toDF("source"), "source", "left_semi")
+            remaining = materialize(
+                standing.join(fallen, "id", "left_anti")
+                .join(_count_by_target(lost, "lost"), "id", "left")
+                .select("id", (F.col("degree") - F.zeroifnull("lost")).alias("degree"))
+            )
+            release(standing, fallen)
+            standing = remaining
+
+
+def _count_by_target(links: DataFrame, name: str) -> DataFrame:
+    return links.groupBy(F.col("target").alias("id")).agg(F.count("*").alias(name))
+
+
+def _falling_together(standing: DataFrame, links: DataFrame, k: int) -> DataFrame:
+    """The nodes below k, and all that nodes without a spare neighbour connect them to."""
+    with scratch_scope() as keep:
+        frail = Graph(standing.where(F.col("degree") <= k), links)
+        groups = connected_components(frail, F.min("degree").alias("least"))
+        return keep(materialize(groups.where(F.col("least") < k).select("id")))

@@ -42,6 +42,7 @@ def pagerank(graph: Graph, iterations: int, damping: float) -> DataFrame:
     scores = numbers.select("node", F.lit(1 / node_count).alias("score")).union(
         pool.withColumn("score", F.lit(1 - fans.count() / node_count))
     )
+    release(links, fans)
     received, saved = F.sum(F.col("score") * F.col("share") + F.col("jump")), scores
     for step in range(1, iterations + 1):
         scores = send_along(transitions, scores).agg(received.alias("score"))

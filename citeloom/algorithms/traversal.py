@@ -1,48 +1,68 @@
-"""Breadth-first search from many seeds at once."""
+"""Shortest paths from many seeds at once, with shortcuts along chains."""
 
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.algorithms.steps import number_links, number_nodes, send_along
+from citeloom.algorithms.steps import number_links, number_nodes
 from citeloom.operators.graph import Graph
 from citeloom.operators.joins import lookup_join
 from citeloom.operators.rows import union_all
-from citeloom.scratch import materialize, release
+from citeloom.scratch import materialize, materialize_all, release, scratch_scope
 
-_LEVELS_PER_SAVE = 6
+_STEPS_PER_MERGE = 8
 
 
 def hops_from_seeds(graph: Graph, seeds: DataFrame) -> DataFrame:
     """Every node that directed links lead to from a seed node, at any depth.
 
     `hops` is the least number of links from a seed, and `nearest_seed` the smallest seed at that
-    distance. After every few levels the links into reached nodes are dropped, so the work shrinks.
+    distance. Each step starts only from the nodes that the step before improved. A node with a
+    single link also gets shortcuts, which double in length with each step, so a chain takes steps
+    in the logarithm of its length. A node that a shortcut reached by a detour is improved later.
     """
-    numbers = number_nodes(graph.nodes.select("id").orderBy("id"))
-    links = number_links(graph.links.select("source", "target"), numbers)
-    remaining = links.union(numbers.select("node", "node")).distinct()
-    start = numbers.join(seeds, "id", "left_semi")
-    found = [materialize(start.select("node", F.lit(0).alias("hops"), F.col("node").alias("seed")))]
-    for depth in count(_LEVELS_PER_SAVE, _LEVELS_PER_SAVE):
-        reached, previous = found[-1], remaining
-        entered = reached.select(F.col("node").alias("target"))
-        remaining = materialize(remaining.join(entered, "target", "left_anti"))
-        release(previous)
-        for _ in range(_LEVELS_PER_SAVE):
-            reached = _advance(reached, remaining)
-        found.append(materialize(reached))
-        if not found[-1].where(F.col("hops") == depth).count():
-            break
-    named = lookup_join(union_all(found), numbers.toDF("nearest_seed", "seed"), "seed")
+    with scratch_scope() as keep:
+        numbers = keep(number_nodes(graph.nodes.select("id").orderBy("id")))
+        links = number_links(graph.links.select("source", "target"), numbers)
+        start = F.struct(F.lit(0).alias("hops"), F.col("node").alias("seed")).alias("path")
+        links, frontier = materialize_all(
+            links.where("source != target").distinct().withColumn("length", F.lit(1)),
+            numbers.join(seeds, "id", "left_semi").select("node", start),
+        )
+        single = links.groupBy("source").agg(F.min("target"), F.count("*").cast("int"))
+        shortcuts = materialize(single.toDF(*links.columns).where(F.col("length") == 1))
+        routes, found, doublings = [links], [frontier], shortcuts.count().bit_length()
+        for step in count():
+            frontier = materialize(_improved(frontier, union_all(routes), union_all(found)))
+            if frontier.isEmpty():
+                break
+            found.append(frontier)
+            if len(found) > _STEPS_PER_MERGE:
+                merged = materialize(_shortest(union_all(found[:-1])))
+                release(*found[:-1])
+                found = [merged, frontier]
+            if step < doublings and not shortcuts.isEmpty():
+                routes.append(shortcuts := materialize(_doubled(shortcuts)))
+        reached = keep(materialize(_shortest(union_all(found)).select("node", "path.*")))
+    named = lookup_join(reached, numbers.toDF("nearest_seed", "seed"), "seed")
     return named.join(numbers, "node").select("id", "hops", "nearest_seed")
 
 
-def _advance(reached: DataFrame, links: DataFrame) -> DataFrame:
-    """A reached node keeps its state through its loop. All who reach a new one are equally far."""
-    is_own = F.col("source") == F.col("target")
-    return send_along(links, reached).agg(
-        F.coalesce(F.min(F.when(is_own, F.col("hops"))), F.min("hops") + 1).alias("hops"),
-        F.coalesce(F.min(F.when(is_own, F.col("seed"))), F.min("seed")).alias("seed"),
-    )
+def _shortest(paths: DataFrame) -> DataFrame:
+    return paths.groupBy("node").agg(F.min("path").alias("path"))
+
+
+def _improved(frontier: DataFrame, routes: DataFrame, found: DataFrame) -> DataFrame:
+    """The nodes to which one route from the frontier is better than any path found before."""
+    longer = F.struct((F.col("path.hops") + F.col("length")).alias("hops"), "path.seed")
+    sent = routes.join(frontier.withColumnRenamed("node", "source"), "source")
+    offers = _shortest(sent.select(F.col("target").alias("node"), longer.alias("path")))
+    no_better = (F.col("node") == F.col("old_node")) & (F.col("old_path") <= F.col("path"))
+    return offers.join(found.toDF("old_node", "old_path"), no_better, "left_anti")
+
+
+def _doubled(shortcuts: DataFrame) -> DataFrame:
+    onward = shortcuts.select(F.col("source").alias("target"), F.col("target").alias("further"))
+    doubled = shortcuts.join(onward, "target").select("source", "further", 2 * F.col("length"))
+    return doubled.toDF(*shortcuts.columns)

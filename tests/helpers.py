@@ -2,12 +2,14 @@
 
 import csv
 import json
+import uuid
 from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import contextmanager
 from importlib import import_module
 from importlib.util import find_spec
 from pathlib import Path
+from typing import Any
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -111,3 +113,13 @@ def settings(spark: SparkSession, changes: dict[str, str]):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def count_jobs(spark: SparkSession, action: Callable[[], Any]) -> tuple[Any, int]:
+    """An action's result, and how many Spark jobs it took."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        return action(), len(context.statusTracker().getJobIdsForGroup(group))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)

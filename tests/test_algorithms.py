@@ -15,9 +15,10 @@ from citeloom import Graph
 from citeloom.algorithms import overlap
 from citeloom.algorithms.components import connected_components
 from citeloom.algorithms.cores import k_core
+from citeloom.algorithms.disruption import disruption_index
 from citeloom.algorithms.traversal import hops_from_seeds
 from citeloom.models.recommendations import recommend_links
-from tests.helpers import bag, frame, neighbor_sets, rows, settings
+from tests.helpers import bag, count_jobs, frame, neighbor_sets, rows, settings
 
 LINKS = "source string, target string"
 
@@ -106,15 +107,44 @@ def test_similar_lists_miss_no_pair(spark, reference_lists, threshold, long_list
     assert rows(found) == bag(pair for pair in expected if pair[3] >= threshold)
 
 
-def test_recommendations_are_the_exact_best_also_around_hubs(spark):
-    links, hub_degree = random_links(90, 70, hubs=3), 20
+@pytest.mark.parametrize("hub_degree", [4, 20, 10**9])
+def test_recommendations_follow_one_formula_at_every_degree(spark, hub_degree):
+    links = random_links(90, 70, hubs=3)
     neighbors, expected = neighbor_sets(links), []
     for node, known in neighbors.items():
-        scores = {}
-        for other in neighbors.keys() - known - {node}:
-            if degrees := [len(neighbors[common]) for common in known & neighbors[other]]:
-                counted = [degree for degree in degrees if degree <= hub_degree] or [min(degrees)]
-                scores[other] = sum(Fraction(1, degree) for degree in counted)
-        best = sorted(scores, key=lambda other: (-scores[other], other))[:5]
+        scores = {
+            other: sum(Fraction(1, len(neighbors[common])) for common in known & neighbors[other])
+            for other in neighbors.keys() - known - {node}
+        }
+        best = sorted(filter(scores.get, scores), key=lambda other: (-scores[other], other))[:5]
         expected += [(node, other, float(scores[other]), n) for n, other in enumerate(best, 1)]
     assert rows(recommend_links(frame(spark, LINKS, links), 5, hub_degree)) == bag(expected)
+
+
+@pytest.mark.parametrize("hub_citers", [0, 6])
+def test_disruption_is_exact_however_many_references_are_hubs(spark, hub_citers):
+    links = [link[::-1] for link in random_links(70, 250, hubs=3)]
+    years = {f"N{number}": 2000 + number % 7 for number in range(65)}
+    cites = {paper: {cited for citing, cited in links if citing == paper} for paper in years}
+    expected = []
+    for paper in filter(cites.get, years):
+        later = (cites[other] for other in years if years[other] > years[paper])
+        kinds = Counter((paper in cited, bool(cited & cites[paper])) for cited in later)
+        only, both, references = kinds[True, False], kinds[True, True], kinds[False, True]
+        index = (only - both) / total if (total := only + both + references) else None
+        expected.append((paper, years[paper], only, both, references, index))
+    dated = frame(spark, "id string, year int", years.items())
+    assert rows(disruption_index(frame(spark, LINKS, links), dated, hub_citers)) == bag(expected)
+
+
+def test_a_long_chain_takes_far_fewer_jobs_than_levels(spark):
+    chain = [f"N{number}" for number in random.Random(4).sample(range(2000), 2000)]
+    links = frame(spark, LINKS, [*zip(chain, chain[1:]), (chain[-1], chain[-3])])
+    nodes = frame(spark, "id string", [(node,) for node in chain])
+    seeds = nodes.where(nodes.id == chain[0])
+    reached, jobs = count_jobs(spark, lambda: rows(hops_from_seeds(Graph(nodes, links), seeds)))
+    assert reached == bag((node, hops, chain[0]) for hops, node in enumerate(chain))
+    assert 0 < jobs < 250
+    core, jobs = count_jobs(spark, lambda: rows(k_core(links, 2, nodes.limit(0))))
+    assert core == bag((node,) for node in chain[-3:])
+    assert 0 < jobs < 100

@@ -7,12 +7,14 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from citeloom import Corpus
+from citeloom import Corpus, Graph
+from citeloom.algorithms.communities import modularity_communities
+from citeloom.algorithms.pagerank import pagerank
 from citeloom.jobs import JOBS
 from citeloom.operators import cohorts, teams
-from citeloom.operators.joins import lookup_join, tiled_self_join
+from citeloom.operators.joins import lookup_join, salted_join, tiled_self_join
 from citeloom.operators.ranking import with_sort_position
-from citeloom.scratch import materialize, release, shared_folder
+from citeloom.scratch import materialize, release, scratch_scope, shared_folder
 from citeloom.session import apply_defaults, fit_shuffle_partitions, shuffle_partitions
 from tests.helpers import bag, executed_plan, rows, settings
 
@@ -113,3 +115,41 @@ def test_jobs_leave_the_settings_of_a_plain_session_as_they_were(plain_session,
     before = plain_session.conf.getAll
     assert JOBS["coauthor_network_links"](plain_session, odd_dir).count()
     assert plain_session.conf.getAll == before
+
+
+def test_pair_shuffles_are_sized_by_their_pairs(plain_session):
+    apply_defaults(plain_session)
+    teams.save_teams(plain_session.range(100).selectExpr("sequence(1, 2000) AS members"))
+    assert shuffle_partitions(plain_session) == 100 * (2000 * 1999 // 2) * 96 // 2**27
+
+
+def test_a_key_with_many_rows_on_both_sides_is_spread_over_tasks(spark):
+    papers = spark.range(2000).selectExpr("if(id = 0, 'rare', 'hub') AS key", "id")
+    fields = spark.range(30).selectExpr("if(id = 0, 'rare', 'hub') AS key", "id AS field")
+    with settings(spark, AS_IF_LARGE):
+        joined = salted_join(papers, fields, "key", 20)
+        placed = joined.select("id", "field", F.spark_partition_id()).collect()
+    matches = [(0, 0), *((paper, field) for paper in range(1, 2000) for field in range(1, 30))]
+    assert bag(row[:2] for row in placed) == bag(matches)
+    assert max(bag(row[2] for row in placed).values()) < len(placed) / 8
+
+
+def test_the_pool_of_dangling_scores_is_split(spark):
+    nodes = spark.range(30_000, numPartitions=8)
+    links = nodes.where("id % 2 = 0").selectExpr("id AS source", "id + 1 AS target")
+    with settings(spark, AS_IF_LARGE):
+        assert "skew=true" in executed_plan(pagerank(Graph(nodes, links), 1, 0.85))
+
+
+def test_superseded_tables_are_released(spark):
+    root = Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path).parents[1]
+
+    def tables():
+        return set(root.iterdir())
+
+    before = tables()
+    ring = spark.range(40).selectExpr("id AS source", "(id + 1) % 40 AS target", "1L AS weight")
+    with scratch_scope():
+        assert modularity_communities(ring).count() == 40
+        assert len(tables() - before) == 2
+    assert tables() == before
