@@ -13,8 +13,10 @@ from tests.corpora import odd_tables, write_corpus
 def spark():
     settings = {
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1",
+        "spark.driver.defaultJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "2m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "4",
         "spark.stage.maxConsecutiveAttempts": "100",

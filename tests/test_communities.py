@@ -9,10 +9,11 @@ from statistics import mean
 import pytest
 
 from citeloom.algorithms.communities import modularity_communities
+from citeloom.plans import citation_networks_sql
 from citeloom.plans.both_networks import network_layout
 from citeloom.plans.coauthor_structure import coauthor_communities, coauthor_community_bundles
 from citeloom.session import in_parallel
-from tests.helpers import bag, coauthor_weights, frame, neighbor_sets
+from tests.helpers import bag, coauthor_weights, frame, neighbor_sets, sql
 
 
 def modularity(weights: dict, community: dict) -> float:
@@ -93,3 +94,13 @@ def test_layout_keeps_linked_nodes_close_and_uses_the_canvas(found, sample_dir):
     anywhere = mean(math.dist(a, b) for a, b in combinations(at.values(), 2))
     assert anywhere > 0.35
     assert mean(math.dist(at[a], at[b]) for a, b in links) < anywhere / 4
+
+
+def test_citation_layout_places_every_paper_and_keeps_citations_short(found, sample_dir):
+    at = {row.id: (row.x, row.y) for row in found["layout"] if row.network == "citation"}
+    nodes = sql(sample_dir, citation_networks_sql.CITATION_NETWORK_FULL_NODES).fetchall()
+    links = sql(sample_dir, citation_networks_sql.CITATION_NETWORK_FULL_LINKS).fetchall()
+    assert at.keys() == {node[0] for node in nodes} and len(set(at.values())) == len(at)
+    anywhere = mean(math.dist(a, b) for a, b in combinations(at.values(), 2))
+    assert anywhere > 0.35
+    assert mean(math.dist(at[a], at[b]) for a, b, *_ in links) < anywhere / 2
