@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from citeloom.llm.frames import let, save, whole_text
 from citeloom.operators.joins import lookup_join
+from citeloom.operators.rows import sum_of
 
 # The HTML elements that begin or end a line.
 _BLOCK_TAGS = (
@@ -33,7 +34,9 @@ def visible_text(html: Column) -> Column:
     )
 
 
-def drop_boilerplate(pages: DataFrame, *, max_ratio: float = 0.01, min_pages: int = 3) -> DataFrame:
+def drop_boilerplate(
+    pages: DataFrame, *, max_ratio: float = 0.01, min_pages: int = 3, broadcast_bytes: int = 2**25
+) -> DataFrame:
     """Drop from pages (`page_id`, `url`, `text`) the lines that are common on their host.
 
     A line is boilerplate if it is on more than `max_ratio` of the host's pages, and on at least
@@ -42,56 +45,67 @@ def drop_boilerplate(pages: DataFrame, *, max_ratio: float = 0.01, min_pages: in
     the rest are compared by a 64-bit hash within their host. Each row gets its `page_id`, `url`,
     `host`, `n_lines`, `n_dropped_lines` and the remaining lines as `text`.
 
+    If the hosts' lists of boilerplate measure up to `broadcast_bytes`, no text is shuffled. Beyond
+    that the pages are joined to them by host, and adaptive execution splits a hot one.
+
     A null text is empty, and still a page of its host. A page without a host belongs to no site
     and loses nothing. Every row is a page, also if it repeats or has no id. Pages of any length
     are read whole.
     """
     spaces = F.lit(string.whitespace)
     trimmed = F.transform(F.split(whole_text(), "\n"), lambda line: F.btrim(line, spaces))
-    lined = save(
-        pages.select(
-            F.monotonically_increasing_id().alias("page"),
-            "page_id",
-            "url",
-            host_of(F.col("url")).alias("host"),
-            F.array_remove(trimmed, "").alias("lines"),
+    host, lines = host_of(F.col("url")).alias("host"), F.array_remove(trimmed, "").alias("lines")
+    lined = save(pages.select("page_id", "url", host, lines))
+    common = save(_common_lines(lined.where(F.isnotnull("host")), max_ratio, min_pages))
+    if sum_of(common, 8 * F.size("common") + F.octet_length("host") + 64) <= broadcast_bytes:
+        common = F.broadcast(common)
+
+    def cleaned(kept: Column) -> Column:
+        return F.struct(
+            F.size("lines").cast("bigint").alias("n_lines"),
+            (F.size("lines") - F.size(kept)).cast("bigint").alias("n_dropped_lines"),
+            F.array_join(kept, "\n").alias("text"),
         )
-    )
-    hosted = lined.where(F.col("host").isNotNull())
-    common = save(_common_lines(hosted, max_ratio, min_pages))
-    places = hosted.select("page", "host", F.posexplode(_line_hashes()).alias("place", "line"))
-    dropped = (
-        places.join(common, ["host", "line"], "left_semi")
-        .groupBy("page")
-        .agg(F.collect_list("place").alias("dropped"))
-    )
-    lines, gone = F.col("lines"), F.coalesce("dropped", F.array().cast("array<int>"))
-    kept = F.array_except(F.transform(lines, lambda _, place: place), gone)
-    return lined.join(save(dropped), "page", "left").select(
-        "page_id",
-        "url",
-        "host",
-        F.size(lines).cast("bigint").alias("n_lines"),
-        F.size(gone).cast("bigint").alias("n_dropped_lines"),
-        F.array_join(F.transform(kept, lambda place: lines[place]), "\n").alias("text"),
-    )
+
+    kept = F.filter("lines", lambda line: ~_is_among(F.xxhash64(line), F.col("common")))
+    outcome = F.inline(F.array(let(kept, cleaned)))
+    return lined.join(common, "host", "left").select("page_id", "url", "host", outcome)
 
 
 def _common_lines(hosted: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """Counts are summed before the shuffle, so a large site sends one row for a line and task."""
+    """Each host's `common` lines, as sorted hashes.
+
+    Counts are summed before the shuffle, so a large site sends one row for a line and task. However
+    many pages it has, its list is at most the lines of its mean page divided by `max_ratio`.
+    """
+    hashes = F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line)))
     frequencies = (
-        hosted.select("host", F.explode(F.array_distinct(_line_hashes())).alias("line"))
+        hosted.select("host", F.explode(hashes).alias("line"))
         .groupBy("host", "line")
         .agg(F.count("*").alias("with_line"))
         .where(F.col("with_line") >= min_pages)
     )
     totals = hosted.groupBy("host").agg(F.count("*").alias("host_pages"))
-    ratios = lookup_join(frequencies, totals, "host")
-    return ratios.where(F.col("with_line") / F.col("host_pages") > max_ratio).select("host", "line")
+    return (
+        lookup_join(frequencies, totals, "host")
+        .where(F.col("with_line") / F.col("host_pages") > max_ratio)
+        .groupBy("host")
+        .agg(F.sort_array(F.collect_list("line")).alias("common"))
+    )
+
+
+def _is_among(value: Column, ascending: Column) -> Column:
+    """Binary search, lest a page of very many lines take their square. Null is empty."""
+
+    def search(wanted: Column) -> Column:
+        def advance(place: Column, bit: Column) -> Column:
+            further = place + F.call_function("shiftleft", F.lit(1), bit)
+            return F.when(F.get(ascending, further) <= wanted, further).otherwise(place)
 
+        bits = F.sequence(F.ceil(F.log2(F.array_size(ascending))).cast("int"), F.lit(0))
+        return F.get(ascending, F.aggregate(bits, F.lit(0), advance)).eqNullSafe(wanted)
 
-def _line_hashes() -> Column:
-    return F.transform("lines", lambda line: F.xxhash64(line))
+    return let(value, search)
 
 
 def _resolve(piece: Column) -> Column:

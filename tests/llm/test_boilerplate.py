@@ -4,6 +4,7 @@ import os
 from collections import Counter
 from urllib.parse import urlsplit
 
+import pytest
 from pyspark.sql import functions as F
 
 from citeloom.llm import jobs
@@ -46,14 +47,16 @@ def test_visible_text(spark):
     assert applied(spark, visible_text, cases) == expected
 
 
-def test_ratio_is_relative_to_each_host_and_counts_pages(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1000])
+def test_ratio_is_relative_to_each_host_and_counts_pages(spark, broadcast_bytes):
     def lines(n):
         return [f"own {n}"] + ["menu"] * (n < 4) + ["quote"] * (n < 3) + ["echo"] * (9 * (n == 0))
 
     big = [(n, f"http://big.example/{n}", "\n".join(lines(n))) for n in range(10)]
     small = [(10, "http://small.example", "quote\nmenu"), (11, "//SMALL.example/", " quote\r\n\nx")]
     expected = [(n, n < 4, "\n".join(x for x in lines(n) if x != "menu")) for n in range(10)]
-    result = drop_boilerplate(pages(spark, big + small), max_ratio=0.3, min_pages=2)
+    rules = {"max_ratio": 0.3, "min_pages": 2, "broadcast_bytes": broadcast_bytes}
+    result = drop_boilerplate(pages(spark, big + small), **rules)
     assert rows(result, "page_id", "n_dropped_lines", "text") == bag(
         [*expected, (10, 1, "menu"), (11, 1, "x")]
     )
