@@ -54,7 +54,7 @@ def find_near_duplicates(
     Equal sets are merged first. The others meet in a bucket if one band of their sketches is
     equal, which by default misses a pair right at 75% once in four million times. Each member is
     tried against its bucket's most central one: by estimate, and then on the full sets. Members
-    that this leaves apart are finished by `_link_rest`. No bucket is capped or paired out in full.
+    that this leaves apart are finished by `_link_rest`. No bucket is capped.
 
     Null texts and texts without words have no shingles and no links. Texts of any length are read
     whole. Every row gets a result by its own text, also if it repeats or shares an id. A row
@@ -218,8 +218,9 @@ def _link_rest(sets: DataFrame, apart: DataFrame, labels: DataFrame, percent: in
     """Add every link among the members that are still apart, and return the new labels.
 
     They are bucketed anew by their rarest shingles, which is exact (prefix filtering), and parts
-    those that share only a common passage. In each pass the smallest members of a bucket are tried
-    against the others and leave it, until all that remain of it are in one group.
+    those that share only a common passage. In each pass a bounded number of a bucket's smallest
+    members are tried against those of other groups that they could still reach, and leave it. That
+    goes on until all that remain of a bucket are in one group.
     """
     entries, n_hubs = _still_open(_prefixes(sets.join(apart, "id"), percent)), _FIRST_HUBS
     can_be_hub = F.col("size") <= F.col("largest_partner")
