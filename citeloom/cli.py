@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from citeloom.jobs import JOBS, Job
 from citeloom.session import build_session
@@ -33,15 +33,15 @@ _OPTION_HELP = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run one job, and save its result table or show the first rows."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     name, data_dir, result_path = (arguments.pop(key) for key in ("job", "data_dir", "result"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("citeloom").setLevel(logging.INFO)
     try:
         result_format = result_path and format_of(result_path)
-        result = JOBS[name](build_session(f"citeloom {name}"), data_dir, **arguments)
+        result = jobs[name](build_session(f"citeloom {name}"), data_dir, **arguments)
     except (FileNotFoundError, ValueError) as error:
         raise SystemExit(f"citeloom {name}: {error}") from error
     if result_path:
@@ -50,14 +50,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A parser that is derived from the jobs' signatures and docstrings."""
     parser = argparse.ArgumentParser(prog="citeloom", description="Scholarly publication analytics")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         manual = inspect.getdoc(job)
         command = commands.add_parser(name, help=manual.splitlines()[0], description=manual)
-        command.add_argument("--data-dir", default=".", help="folder of the source tables")
+        command.add_argument("--data-dir", default=".", help="the tables' folder, or a .json map")
         command.add_argument("--result", help="save the result here; the suffix tells the format")
         _add_job_options(command, job)
     return parser

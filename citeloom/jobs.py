@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -57,6 +58,10 @@ def _is_job(member: object) -> bool:
     return positional == ["spark", "data_dir"]
 
 
-JOBS: dict[str, Job] = {
-    name: member for module in _MODULES for name, member in vars(module).items() if _is_job(member)
-}
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The functions of a session and a folder of tables that some modules define."""
+    members = (member for module in modules for member in vars(module).items())
+    return {name: member for name, member in members if _is_job(member)}
+
+
+JOBS = jobs_in(*_MODULES)
