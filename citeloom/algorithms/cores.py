@@ -11,7 +11,9 @@ from citeloom.operators.joins import attach_to_ends
 from citeloom.scratch import materialize, release, scratch_scope
 
 # Following chains costs several plain peels, so it is done only every so often.
-_PEELS_PER_CHAIN_SEARCH = 4
+_PEELS_PER_CHAIN_SEARCH = 8
+# Up to this many fallen ids are broadcast, which spares the links a shuffle.
+_BROADCAST_IDS = 500_000
 
 
 def k_core(links: DataFrame, k: int, anchors: DataFrame) -> DataFrame:
@@ -28,12 +30,13 @@ def k_core(links: DataFrame, k: int, anchors: DataFrame) -> DataFrame:
         losable = supports.where(F.isnull("source_anchor")).select("source", "target")
         standing = materialize(_count_by_target(supports, "degree"))
         for peel in count(1):
-            fallen = materialize(standing.where(F.col("degree") < k).select("id"))
-            if fallen.isEmpty():
+            fallen = standing.where(F.col("degree") < k).select("id")
+            if not (fallen_count := fallen.count()):
                 return anchors.union(keep(standing).select("id"))
             if peel % _PEELS_PER_CHAIN_SEARCH == 0:
-                release(fallen)
                 fallen = _falling_together(standing, losable, k)
+            elif fallen_count <= _BROADCAST_IDS:
+                fallen = F.broadcast(fallen)
             lost = losable.join(fallen.toDF("source"), "source", "left_semi")
             remaining = materialize(
                 standing.join(fallen, "id", "left_anti")
