@@ -3,28 +3,32 @@
 import hashlib
 import re
 from collections.abc import Collection, Iterable, Iterator
-from itertools import chain, groupby
+from itertools import accumulate, chain, groupby, islice, pairwise, starmap
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from citeloom.llm.arrays import BATCH_BYTES, Batches, ranges, run_bounds
-from citeloom.llm.frames import whole_text
+from citeloom.llm.arrays import BATCH_BYTES, Batches, lists_of, ranges, run_bounds
+from citeloom.llm.frames import save, whole_text
 from citeloom.llm.tokenizing import SharedTokenizer
 from citeloom.session import shuffle_partitions
 
 # A turn is START, role, SEPARATOR, text, END. Each mark is a token, so no token straddles a text.
 START, SEPARATOR, END = CONTROL_TOKENS = ("<|im_start|>", "<|im_sep|>", "<|im_end|>")
 
-_FORMATTED = """conv_id bigint, section bigint, part bigint, n_turns bigint, text string,
-    input_ids array<int>, loss_mask array<boolean>"""
+_FORMATTED = """conv_id bigint, section bigint, part bigint, n_turns bigint, conv_turns bigint,
+    text string, input_ids array<int>, loss_mask array<boolean>"""
 _DIGESTS = """conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint,
     loss_sha256 string, formatted_chars bigint, n_tokens bigint, loss_tokens bigint"""
+_DECODED = f"{_DIGESTS}, section bigint, part bigint, text string, loss string"
+_TOKEN_COLUMNS = ["input_ids", "loss_mask"]
+_COUNTS = "n_turns", "loss_chars", "formatted_chars", "n_tokens", "loss_tokens"
+_DIGESTS_PER_BATCH = 10_000
 
 
 def escape(text: str) -> str:
@@ -61,15 +65,17 @@ def format_chats(
 
     A conversation is one row unless it is very long. Every `section_turns` turn numbers then form
     a `section`, which goes to a task of its own, and a new `part` begins after `part_chars`. Both
-    fall between turns, so the rows in that order add up to exactly the whole conversation.
+    fall between turns, so the rows in that order add up to exactly the whole conversation. A row
+    holds `n_turns` of its conversation's `conv_turns`.
 
     Null roles and texts are empty. Turns without a number come last, ties go by role and text, and
-    repeated rows are all kept. Rows without a `conv_id` form one conversation.
+    repeated rows are all kept. Rows without a `conv_id` form one conversation. A text of any length
+    stays whole, other columns are ignored, and an empty table gives no rows.
     """
     tokenizer = _chat_tokenizer(turns, tokenizer_path)
     schema = to_arrow_schema(StructType.fromDDL(_FORMATTED))
 
-    def encode(part: list[dict]) -> dict:
+    def render(part: list[dict]) -> dict:
         rendered, spans, length = [], [], 0
         for turn in part:
             head, body = START + escape(turn["role"]) + SEPARATOR, escape(turn["text"])
@@ -78,35 +84,31 @@ def format_chats(
                 spans.append((start, start + len(body) + loss_on_end * len(END)))
             rendered.append(head + body + END)
             length += len(rendered[-1])
-        text = "".join(rendered)
-        encoding = tokenizer.loaded().encode(text, add_special_tokens=False)
-        ids, mask = np.array(encoding.ids, np.int32), _overlapping(encoding.offsets, spans)
-        return {"n_turns": len(part), "text": text, "input_ids": ids, "loss_mask": mask}
+        counts = {"n_turns": len(part), "conv_turns": part[0]["conv_turns"]}
+        return counts | {"text": "".join(rendered), "spans": spans}
+
+    def encode(parts: list[dict]) -> pa.RecordBatch:
+        columns = {name: [part[name] for part in parts] for name in parts[0]}
+        ids, starts, ends = tokenizer.encode_with_offsets(pa.array(columns["text"], pa.string()))
+        befores = accumulate(map(len, columns["text"]), initial=0)
+        spans = [
+            (before + start, before + end)
+            for before, own in zip(befores, columns.pop("spans"))
+            for start, end in own
+        ]
+        mask = lists_of(_overlapping(starts, ends, spans), ids.offsets.to_numpy())
+        return pa.RecordBatch.from_pydict(columns | {"input_ids": ids, "loss_mask": mask}, schema)
 
     def formatted(batches: Batches) -> Batches:
         rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-        records = (
-            {"conv_id": conv_id, "section": section, "part": number, **encode(part)}
+        parts = (
+            {"conv_id": conv_id, "section": section, "part": number, **render(part)}
             for (conv_id, section), group in groupby(rows, itemgetter("conv_id", "section"))
             for number, part in enumerate(_bundles(group, part_chars))
         )
-        for bundle in _bundles(records, BATCH_BYTES):
-            yield pa.RecordBatch.from_pylist(bundle, schema)
+        return map(encode, _bundles(parts, BATCH_BYTES))
 
-    turn = F.col("turn").cast("bigint")
-    section = F.coalesce(F.call_function("div", turn, F.lit(section_turns)), F.lit(2**63 - 1))
-    return (
-        turns.select(
-            F.col("conv_id").cast("bigint"),
-            section.alias("section"),
-            turn,
-            whole_text("role"),
-            whole_text(),
-        )
-        .repartition(shuffle_partitions(turns.sparkSession), "conv_id", "section")
-        .sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
-        .mapInArrow(formatted, _FORMATTED)
-    )
+    return _in_sections(turns, section_turns).mapInArrow(formatted, _FORMATTED)
 
 
 def read_back_chats(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -114,74 +116,106 @@ def read_back_chats(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
 
     Each conversation gets `n_turns`, `turns_sha256` over role, line break, text and line break of
     each turn, `loss_chars` and `loss_sha256` of the unescaped text under the mask,
-    `formatted_chars`, `n_tokens` and `loss_tokens`. A digest is sequential, so the parts of a long
-    conversation stream through one task, one at a time.
+    `formatted_chars`, `n_tokens` and `loss_tokens`.
+
+    Every row is decoded where it lies, and digested there if it is a whole conversation. A digest
+    is sequential, so the decoded parts of a longer one stream through one task, one at a time.
     """
     tokenizer = _chat_tokenizer(formatted, tokenizer_path)
-    schema = to_arrow_schema(StructType.fromDDL(_DIGESTS))
-
-    def decode(ids: np.ndarray) -> str:
-        return tokenizer.loaded().decode(ids.tolist(), skip_special_tokens=False)
-
-    def digest(conv_id: int | None, parts: Iterable[tuple]) -> dict:
-        turns, loss = hashlib.sha256(), hashlib.sha256()
-        totals = dict.fromkeys(schema.names, 0) | {"conv_id": conv_id}
-        for _, *lists in parts:
-            ids, mask = (column.values.to_numpy(zero_copy_only=False) for column in lists)
-            runs = [decode(run) for run in np.split(ids, run_bounds(mask)[1:-1])]
-            for role, text in parse_turns("".join(runs)):
-                turns.update(f"{role}\n{text}\n".encode())
-                totals["n_turns"] += 1
-            # A part begins outside the mask, so every second run is under it.
-            for text in map(unescape, runs[1::2]):
-                loss.update(text.encode())
-                totals["loss_chars"] += len(text)
-            totals["formatted_chars"] += sum(map(len, runs))
-            totals["n_tokens"] += len(ids)
-            totals["loss_tokens"] += int(mask.sum())
-        return totals | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+    decoded_schema, schema = (
+        to_arrow_schema(StructType.fromDDL(columns)) for columns in (_DECODED, _DIGESTS)
+    )
+
+    def decode(place: dict, ids: np.ndarray, mask: np.ndarray) -> dict:
+        runs = [ids[start:end].tolist() for start, end in pairwise(run_bounds(mask).tolist())]
+        runs = tokenizer.loaded().decode_batch(runs, skip_special_tokens=False)
+        said = [f"{role}\n{text}\n" for role, text in parse_turns("".join(runs))]
+        # A part begins outside the mask, so every second run is under it.
+        loss = "".join(map(unescape, runs[1::2]))
+        counts = len(said), len(loss), sum(map(len, runs)), len(ids), np.count_nonzero(mask)
+        part = place | dict(zip(_COUNTS, counts), text="".join(said), loss=loss)
+        return _digest(place["conv_id"], [part]) | {"text": ""} if place["is_whole"] else part
+
+    def decoded(batches: Batches) -> Batches:
+        for batch in batches:
+            places = batch.drop_columns(_TOKEN_COLUMNS).to_pylist()
+            lists = (batch[name].to_numpy(zero_copy_only=False) for name in _TOKEN_COLUMNS)
+            for bundle in _bundles(map(decode, places, *lists), BATCH_BYTES):
+                yield pa.RecordBatch.from_pylist(bundle, decoded_schema)
 
     def digests(batches: Batches) -> Batches:
-        parts = chain.from_iterable(
-            zip(batch["conv_id"].to_pylist(), batch["input_ids"], batch["loss_mask"])
-            for batch in batches
-        )
-        records = (digest(*conversation) for conversation in groupby(parts, itemgetter(0)))
-        for bundle in _bundles(records, BATCH_BYTES, "turns_sha256"):
+        parts = chain.from_iterable(batch.to_pylist() for batch in batches)
+        records = starmap(_digest, groupby(parts, itemgetter("conv_id")))
+        while bundle := list(islice(records, _DIGESTS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(bundle, schema)
 
+    is_whole = (F.col("n_turns") == F.col("conv_turns")).alias("is_whole")
     return (
-        formatted.repartition(shuffle_partitions(formatted.sparkSession), "conv_id")
+        formatted.select("conv_id", "section", "part", is_whole, *_TOKEN_COLUMNS)
+        .mapInArrow(decoded, _DECODED)
+        .repartition(shuffle_partitions(formatted.sparkSession), "conv_id")
         .sortWithinPartitions("conv_id", "section", "part")
-        .select("conv_id", "input_ids", "loss_mask")
         .mapInArrow(digests, _DIGESTS)
     )
 
 
+def _in_sections(turns: DataFrame, section_turns: int) -> DataFrame:
+    """The turns in order within their `section`, with the `conv_turns` of their conversation."""
+    turn = F.col("turn").cast("bigint")
+    section = F.coalesce(F.call_function("div", turn, F.lit(section_turns)), F.lit(2**63 - 1))
+    # Inside a struct, a null id joins like any other value.
+    key = F.struct(F.col("conv_id").cast("bigint").alias("conv_id")).alias("key")
+    rows = turns.select(key, section.alias("section"), turn, whole_text("role"), whole_text())
+    is_long = (F.min("section") < F.max("section")).alias("is_long")
+    long = save(rows.groupBy("key").agg(F.count("*").alias("total"), is_long).where("is_long"))
+    order = F.asc_nulls_last("turn"), "role", "text"
+    whole_section = Window.partitionBy("key", "section").orderBy(*order)
+    whole_section = whole_section.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        rows.join(long, "key", "left")
+        .repartition(shuffle_partitions(turns.sparkSession), "key", "section")
+        .withColumn("conv_turns", F.coalesce("total", F.count("*").over(whole_section)))
+        .sortWithinPartitions("key", "section", *order)
+        .select("key.conv_id", "section", "conv_turns", "role", "text")
+    )
+
+
+def _digest(conv_id: int | None, parts: Iterable[dict]) -> dict:
+    """The digests and counts of a conversation, from its decoded parts unless it has them."""
+    turns, loss, totals = hashlib.sha256(), hashlib.sha256(), dict.fromkeys(_COUNTS, 0)
+    for part in parts:
+        if part.get("turns_sha256"):
+            return part
+        turns.update(part["text"].encode())
+        loss.update(part["loss"].encode())
+        totals = {name: total + part[name] for name, total in totals.items()}
+    digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+    return {"conv_id": conv_id} | totals | digests
+
+
 def _chat_tokenizer(frame: DataFrame, path: str) -> SharedTokenizer:
     if not path.endswith(".json"):
         raise ValueError(f"Offsets need a tokenizer in a .json file, not {path}")
     return SharedTokenizer(frame.sparkSession, path, CONTROL_TOKENS)
 
 
-def _overlapping(offsets: list[tuple[int, int]], spans: list[tuple[int, int]]) -> np.ndarray:
-    """Which tokens share a character with one of the spans. Both lists ascend."""
-    (token_starts, token_ends), (starts, ends) = (
-        np.fromiter(chain.from_iterable(pairs), np.int64).reshape(-1, 2).T
-        for pairs in (offsets, spans)
-    )
+def _overlapping(
+    token_starts: np.ndarray, token_ends: np.ndarray, spans: list[tuple[int, int]]
+) -> np.ndarray:
+    """Which tokens share a character with one of the spans. Tokens and spans ascend."""
+    starts, ends = np.array(spans, np.int64).reshape(-1, 2).T
     first, stop = np.searchsorted(token_ends, starts, "right"), np.searchsorted(token_starts, ends)
-    mask = np.zeros(len(offsets), bool)
+    mask = np.zeros(len(token_starts), bool)
     mask[ranges(first, np.maximum(stop - first, 0))] = True
     return mask
 
 
-def _bundles(rows: Iterable[dict], max_chars: int, column: str = "text") -> Iterator[list[dict]]:
-    """Lists of consecutive rows, each closed once it has `max_chars` in a column."""
+def _bundles(rows: Iterable[dict], max_chars: int) -> Iterator[list[dict]]:
+    """Lists of consecutive rows, each closed once it has `max_chars` of `text`."""
     bundle, chars = [], 0
     for row in rows:
         bundle.append(row)
-        chars += len(row[column]) + len(START + SEPARATOR + END)
+        chars += len(row["text"]) + len(START + SEPARATOR + END)
         if chars >= max_chars:
             yield bundle
             bundle, chars = [], 0

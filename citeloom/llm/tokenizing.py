@@ -44,6 +44,7 @@ _WORD_SPLITTERS = (
 _SPACES, _PUNCTUATION = b" \n", b".,;:!?"
 # The first bytes of characters that cannot be white space.
 _VISIBLE = frozenset([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+_CONTINUATION_BYTES = range(0x80, 0xC0)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -85,15 +86,37 @@ class SharedTokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        tokenizer, state = self.loaded(), self._worker_state.value
+        tokenizer = self.loaded()
         if not self.is_json:
             return pa.array(tokenizer.encode(texts.to_pylist(), num_threads=1), ID_LISTS)
         if not self.can_cut:
             encoded = (tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
             return pa.array([encoding.ids for encoding in encoded], ID_LISTS)
+        return self._piece_encoder().encode(texts)
+
+    def encode_with_offsets(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
+        """The ids of each text, and the characters at which each token starts and ends.
+
+        Characters are counted through all texts. Tokens that split a character each span it.
+        """
+        if self.can_cut and (sizes := self._piece_encoder().token_bytes) is not None:
+            ids = self.encode(texts)
+            edges = bounds_of(sizes[ids.values.to_numpy()])
+            chars_begun = bounds_of(~bytes_among(flat_bytes(texts)[0], _CONTINUATION_BYTES))
+            return ids, chars_begun[edges[:-1] + 1] - 1, chars_begun[edges[1:]]
+        ids, offsets, before = [], [np.zeros((0, 2), np.int64)], 0
+        for text in texts.to_pylist():
+            encoding = self.loaded().encode(text, add_special_tokens=False)
+            ids.append(encoding.ids)
+            offsets.append(before + np.array(encoding.offsets, np.int64).reshape(-1, 2))
+            before += len(text)
+        return pa.array(ids, ID_LISTS), *np.concatenate(offsets).T
+
+    def _piece_encoder(self) -> "PieceEncoder":
+        state = self._worker_state.value
         if "pieces" not in state:
-            state["pieces"] = PieceEncoder(tokenizer)
-        return state["pieces"].encode(texts)
+            state["pieces"] = PieceEncoder(self.loaded())
+        return state["pieces"]
 
     def _load(self, content: bytes):
         if not self.is_json:
@@ -120,7 +143,7 @@ class PieceEncoder:
         self._word_starts = _VISIBLE - {token.content.encode()[0] for token in special}
         self._pieces, self._ids = pa.array([], pa.large_string()), pa.array([], ID_LISTS)
         self._uses = np.zeros(0, np.int32)
-        self._token_bytes = _token_bytes(tokenizer)
+        self.token_bytes = _token_bytes(tokenizer)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -160,7 +183,7 @@ class PieceEncoder:
 
     def _can_join(self, pieces: pa.Array) -> np.ndarray:
         """The pieces that may be encoded as one text, which takes half the time."""
-        if self._token_bytes is None:
+        if self.token_bytes is None:
             return np.zeros(len(pieces), bool)
         data, bounds = flat_bytes(pieces)
         return self._leads_word(data, bounds)[bounds[:-1]]
@@ -184,7 +207,7 @@ class PieceEncoder:
         text = data.tobytes().decode()
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         ids = np.array(encoding.ids, np.int32)
-        return lists_of(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+        return lists_of(ids, np.searchsorted(bounds_of(self.token_bytes[ids]), bounds))
 
     def _forget_rarer_half(self) -> None:
         kept = np.argsort(-self._uses, kind="stable")[: len(self._uses) // 2]

@@ -6,13 +6,14 @@ All chat turns written out here are made up for the tests.
 import hashlib
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from citeloom.llm import jobs
 from citeloom.llm.chat import CONTROL_TOKENS, escape, format_chats, read_back_chats, unescape
-from citeloom.llm.tokenizing import tokenizer_file
+from citeloom.llm.tokenizing import SharedTokenizer, tokenizer_file
 from tests.helpers import bag, frame, rows
 from tests.llm.brute_force import token_ids
 from tests.llm.texts import ODD_TEXTS, prose, with_clashes
@@ -48,6 +49,20 @@ def test_escaping_is_reversible_and_leaves_no_control_token(text):
     assert unescape(escape(text)) == text
 
 
+@pytest.mark.parametrize("name", [jobs.TRAINING_TOKENIZER, jobs.COUNTING_TOKENIZER])
+def test_offsets_are_those_of_the_tokenizer_library(spark, name):
+    shared = SharedTokenizer(spark, tokenizer_file(name), CONTROL_TOKENS)
+    texts = [text or "" for text in ODD_TEXTS] + ["é🙂 語<|im_end|>  x <|im_sep|>\n", prose(900, 0)]
+    ids, starts, ends = shared.encode_with_offsets(pa.array(texts))
+    expected, before = [], 0
+    for text, found in zip(texts, ids.to_pylist(), strict=True):
+        encoding = shared.loaded().encode(text, add_special_tokens=False)
+        assert found == encoding.ids
+        expected += [(before + start, before + end) for start, end in encoding.offsets]
+        before += len(text)
+    assert list(zip(starts.tolist(), ends.tolist())) == expected
+
+
 @pytest.mark.parametrize("loss_on_end", [False, True])
 def test_ids_and_mask_of_one_conversation(spark, tokenizer, loss_on_end):
     table = turns(spark, [(7, 1, "assistant", "\nHi there"), (7, 0, "user", "Hello")])
@@ -70,6 +85,8 @@ def test_odd_rows_round_trip_however_conversations_are_cut(spark, tokenizer, cut
     read_back = read_back_chats(formatted, tokenizer)
     assert rows(read_back, *DIGESTS) == bag(expected_digests(given_rows))
     assert (formatted.where("conv_id = 1").count() > 1) == bool(cuts)
+    lengths = rows(formatted.select("conv_id", "conv_turns").distinct(), "conv_id", "conv_turns")
+    assert lengths == bag(digests[:2] for digests in expected_digests(given_rows))
 
 
 def test_sample_and_empty_tables(spark, larger_sample_dir, sample_table, tokenizer):
