@@ -42,12 +42,12 @@ def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> N
     try:
         result_format = result_path and format_of(result_path)
         result = jobs[name](build_session(f"citeloom {name}"), data_dir, **arguments)
+        if result_path:
+            sink_table(result, result_path, result_format)
+        else:
+            result.show()
     except (FileNotFoundError, ValueError) as error:
         raise SystemExit(f"citeloom {name}: {error}") from error
-    if result_path:
-        sink_table(result, result_path, result_format)
-    else:
-        result.show()
 
 
 def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:

@@ -1,9 +1,11 @@
 """Writing tables, graphs and documents. Every writer replaces earlier output at its path.
 
 Tables are folders that the executors fill. A document is a single file made from an aggregate.
+A table is refused a path that holds anything but the files of a table, lest they be lost.
 """
 
 import json
+import re
 from functools import partial
 from typing import Any
 
@@ -20,6 +22,8 @@ from citeloom.sources.readers import format_of
 
 _JSON_ARRAY_BYTES = 16 * 2**20
 _GRAPH_DOCUMENT_BYTES = 100 * 2**20
+# What the writers leave in a table's folder: task files, numbered documents and partition folders.
+_TABLE_ENTRY = re.compile(r"part-\d+-.+|[a-z]+_\d+\.json|\w+=.*")
 
 
 def sink_csv(frame: DataFrame, path: str, lone_null: str = "") -> None:
@@ -118,5 +122,8 @@ def sink_document(spark: SparkSession, document: dict | list, path: str) -> None
 
 
 def _save(frame: DataFrame, path: str, file_format: str, **options: Any) -> None:
+    for name in storage.list_names(frame.sparkSession, path):
+        if not _TABLE_ENTRY.fullmatch(name):
+            raise ValueError(f"Writing to {path} would replace {name}, which is no earlier output")
     with job_settings(frame.sparkSession):
         frame.write.save(path, file_format, "overwrite", **options)

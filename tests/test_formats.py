@@ -145,6 +145,23 @@ def test_a_conversion_is_named_after_its_source_or_goes_to_a_target(spark, tmp_p
         files.convert_table_formats(spark, "", source_path=str(source), output_dir=str(tmp_path))
 
 
+def test_a_target_is_replaced_only_if_it_is_earlier_output(spark, tmp_path):
+    (source := tmp_path / "fields.csv").write_text("paperid,fieldid\nW1,C1\n")
+    (notes := tmp_path / "notes.txt").write_text("keep")
+
+    def convert(target):
+        paths = {"source_path": str(source), "target_path": str(target)}
+        files.convert_table_formats(spark, "", target_format="jsonl", **paths)
+
+    for occupied in (tmp_path, notes):
+        with pytest.raises(ValueError, match="no earlier output"):
+            convert(occupied)
+    assert notes.read_text() == "keep"
+    for _ in range(2):
+        convert(tmp_path / "converted")
+    assert read_jsonl(tmp_path / "converted") == [{"paperid": "W1", "fieldid": "C1"}]
+
+
 def test_two_stored_files_give_one_dashboard_file(spark, tmp_path):
     timeline, bins = [{"year": 2020, "paper_count": 2}], [{"patent_count": 0, "paper_count": 2}]
     paths = {name: tmp_path / f"{name}.json" for name in ("timeline_path", "distribution_path")}
