@@ -25,7 +25,10 @@ class KeyedTable:
     reads short. A version counts once its commit mark exists, which lists every bucket's layers,
     so a stop at any point leaves the old or the new table readable.
 
-    The first version fixes the number of `buckets`, by default that of the shuffle partitions.
+    The first version has a number of `buckets`, by default that of the shuffle partitions. Once
+    they outgrow `bucket_bytes`, the next version spreads the rows over at least twice as many, so
+    the cost of reading a key does not grow with the table, up to 4,096 buckets.
+
     With a `schema`, a table that has no version yet reads as empty.
     """
 
@@ -38,11 +41,13 @@ class KeyedTable:
         *,
         max_changes: int = 8,
         buckets: int | None = None,
+        bucket_bytes: int = 256 * 2**20,
     ):
         self.spark = spark
         self.folder = folder
         self.key = list(key)
         self.max_changes = max_changes
+        self.bucket_bytes = bucket_bytes
         self._schema = schema
         self._buckets = buckets
 
@@ -84,17 +89,18 @@ class KeyedTable:
         mark = mark or {"schema": rows.schema.jsonValue(), "layers": [[] for _ in range(count)]}
         deleted = F.lit(False) if delete_if is None else delete_if
         content = rows.withColumns({"_version": F.lit(version).cast("bigint"), "_deleted": deleted})
-        layers, bucket = mark["layers"], self._bucket(mark)
-        if due := [number for number, own in enumerate(layers) if len(own) > self.max_changes]:
+        layers, bucket, added = mark["layers"], self._bucket(mark), self._missing_buckets(mark)
+        if due := [n for n, own in enumerate(layers) if added or len(own) > self.max_changes]:
             first, changes = self._scan(mark, due)
             newest = content.where(bucket.isin(due))
             merged = self._merge(first, changes.unionByName(newest) if changes else newest)
             content = content.where(~bucket.isin(due)).unionByName(merged)
             for number in due:
                 layers[number] = []
+        layers.extend([] for _ in range(added))
 
         path = self._path(version)
-        sink_partitioned(content.withColumn("bucket", bucket), path, "bucket")
+        sink_partitioned(content.withColumn("bucket", self._bucket(mark)), path, "bucket")
         for name in storage.list_names(self.spark, path):
             layers[int(name.removeprefix("bucket="))].append(version)
         text = json.dumps(mark | {"version": version}) + "\n"
@@ -130,6 +136,14 @@ class KeyedTable:
     def _bucket(self, mark: dict[str, Any]) -> Column:
         return F.pmod(F.xxhash64(*self.key), F.lit(len(mark["layers"])))
 
+    def _missing_buckets(self, mark: dict[str, Any]) -> int:
+        """How many more buckets the table needs. Hashing fills them evenly, so one is measured."""
+        count = len(mark["layers"])
+        firsts = ((bucket, own[0]) for bucket, own in enumerate(mark["layers"]) if own)
+        path = next((f"{self._path(first)}/bucket={bucket}" for bucket, first in firsts), None)
+        fill = storage.summary(self.spark, path).size / self.bucket_bytes if path else 0
+        return max(min(int(2 * fill * count), _MOST_BUCKETS) - count, 0) if fill > 1 else 0
+
     def _scan(
         self, mark: dict[str, Any], buckets: Collection[int]
     ) -> tuple[DataFrame, DataFrame | None]:

@@ -37,6 +37,24 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, buckets):
     assert set(table.superseded_paths()) == set(map(str, tmp_path.glob("*/bucket=*"))) - needed
 
 
+def test_a_table_that_outgrows_its_buckets_gets_more(spark, tmp_path):
+    def numbered(start: int, end: int, value: int):
+        return spark.range(start, end).selectExpr("sha1(string(id)) AS key", f"{value} AS value")
+
+    table = KeyedTable(spark, str(tmp_path), ["key"], buckets=1, bucket_bytes=40_000)
+    table.commit(0, numbered(0, 3000, 1))
+    table.commit(1, numbered(0, 10, 0).union(numbered(2990, 3010, 2)), F.col("value") == 0)
+    table.commit(2, numbered(10, 11, 3))
+    written = [len(list(version.glob("bucket=*"))) for version in sorted(tmp_path.iterdir())]
+    assert written[0] == written[2] == 1 and written[1] >= 4
+    expected = numbered(10, 11, 3).union(numbered(11, 2990, 1)).union(numbered(2990, 3010, 2))
+    assert rows(table.read()) == rows(expected)
+    assert rows(table.read(0)) == rows(numbered(0, 3000, 1))
+    looked_up = table.read(keys=numbered(10, 11, 0))
+    assert rows(looked_up) == rows(numbered(10, 11, 3))
+    assert len({local(file).parent.name for file in looked_up.inputFiles()}) == 1
+
+
 def test_a_stop_before_the_commit_leaves_the_old_table(spark, tmp_path, monkeypatch):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.commit(0, frame(spark, SCHEMA, [("a", 1)]))
