@@ -3,10 +3,10 @@
 A streaming aggregate can neither feed another nor take back what it has counted, and joins in front
 of one do not split hot keys. So these keep their state in keyed tables and use batch operators. A
 batch reads only its own keys, as of the batch before, and has the same effect however often it is
-repeated.
+repeated. Its tables can therefore be committed side by side.
 """
 
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ from citeloom.operators.graph import degree_counts
 from citeloom.operators.papers import first_dated_rows
 from citeloom.operators.rows import drop_incomplete, union_all
 from citeloom.scratch import materialize, release
+from citeloom.session import in_parallel
 from citeloom.sources import documents
 from citeloom.sources.keyed_table import KeyedTable
 
@@ -48,10 +49,13 @@ class LiveDashboard:
             .where(F.isnull("old.row_order") | (F.col("new.row_order") < F.col("old.row_order")))
             .select("new.*", F.struct("old.year", "old.patent_count").alias("left_cell"))
         )
-        self.papers.commit(batch, moves.drop("left_cell"))
         entered = moves.select("year", "patent_count", F.lit(1).alias("paper_count"))
         left = drop_incomplete(moves.select("left_cell.*", F.lit(-1).alias("paper_count")))
-        _add_changes(self.cells, batch, union_all([entered, left]))
+        in_parallel(
+            extract.sparkSession,
+            partial(self.papers.commit, batch, moves.drop("left_cell")),
+            partial(_add_changes, self.cells, batch, union_all([entered, left])),
+        )
         documents.write_dashboard(self.cells.read(batch).coalesce(1), self.folder)
         release(arrived, moves)
 
@@ -87,13 +91,16 @@ class LiveCoauthorLinks:
             .withColumn("members", F.slice(together, 1, self.max_authors + 1))
             .where(F.isnull("before") | (F.size("members") > F.size("before")))
         )
-        self.teams.commit(batch, grown.drop("before"))
         signed = union_all(
             grown.select(F.col(team).alias("members"), F.lit(change).alias("weight"))
             for team, change in (("members", 1), ("before", -1))
         )
         changes = teams.team_pairs(teams.filter_team_size(signed, self.max_authors), "weight")
-        _add_changes(self.links, batch, changes)
+        in_parallel(
+            authorships.sparkSession,
+            partial(self.teams.commit, batch, grown.drop("before")),
+            partial(_add_changes, self.links, batch, changes),
+        )
         release(arrived, grown)
 
 
