@@ -1,7 +1,5 @@
 """The k-core: the largest set of nodes in which each has at least k neighbours."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +8,9 @@ from citeloom.operators.graph import Graph, symmetrize_links
 from citeloom.operators.joins import attach_to_ends
 from citeloom.scratch import materialize, release, scratch_scope
 
-# Following chains costs several plain peels, so it is done only every so often.
-_PEELS_PER_CHAIN_SEARCH = 8
+# Following chains costs several plain peels. It is done once this many peels have not halved the
+# number of nodes that fall, since a cascade that dies down faster soon ends by itself.
+_PEELS_TO_HALVE = 8
 # Up to this many fallen ids are broadcast, which spares the links a shuffle.
 _BROADCAST_IDS = 500_000
 
@@ -28,27 +27,28 @@ def k_core(links: DataFrame, k: int, anchors: DataFrame) -> DataFrame:
         marked = attach_to_ends(symmetrize_links(links), marks, "left")
         supports = materialize(marked.where(F.isnull("target_anchor")))
         losable = supports.where(F.isnull("source_anchor")).select("source", "target")
-        standing = materialize(_count_by_target(supports, "degree"))
-        for peel in count(1):
-            fallen = standing.where(F.col("degree") < k).select("id")
-            if not (fallen_count := fallen.count()):
-                return anchors.union(keep(standing).select("id"))
-            if peel % _PEELS_PER_CHAIN_SEARCH == 0:
-                fallen = _falling_together(standing, losable, k)
-            elif fallen_count <= _BROADCAST_IDS:
-                fallen = F.broadcast(fallen)
+        degrees = supports.groupBy(F.col("target").alias("id")).agg(F.count("*").alias("degree"))
+        standing, falls = materialize(degrees), []
+        while fallen_count := (fallen := standing.where(F.col("degree") < k).select("id")).count():
+            falls.append(fallen_count)
+            if len(falls) >= _PEELS_TO_HALVE and 2 * fallen_count > falls[-_PEELS_TO_HALVE]:
+                fallen, falls = _falling_together(standing, losable, k), []
+                staying = standing.join(fallen, "id", "left_anti")
+            else:
+                fallen = F.broadcast(fallen) if fallen_count <= _BROADCAST_IDS else fallen
+                staying = standing.where(F.col("degree") >= k)
             lost = losable.join(fallen.toDF("source"), "source", "left_semi")
-            remaining = materialize(
-                standing.join(fallen, "id", "left_anti")
-                .join(_count_by_target(lost, "lost"), "id", "left")
-                .select("id", (F.col("degree") - F.zeroifnull("lost")).alias("degree"))
-            )
+            remaining = materialize(_without_links(staying, lost))
             release(standing, fallen)
             standing = remaining
+        return anchors.union(keep(standing).select("id"))
 
 
-def _count_by_target(links: DataFrame, name: str) -> DataFrame:
-    return links.groupBy(F.col("target").alias("id")).agg(F.count("*").alias(name))
+def _without_links(nodes: DataFrame, lost: DataFrame) -> DataFrame:
+    """Lower the positive `degree` of nodes by the lost links that lead to them, in one shuffle."""
+    changes = nodes.union(lost.select("target", F.lit(-1))).groupBy("id")
+    summed = changes.agg(F.sum("degree").alias("degree"), (F.max("degree") > 0).alias("is_node"))
+    return summed.where("is_node").select(*nodes.columns)
 
 
 def _falling_together(standing: DataFrame, links: DataFrame, k: int) -> DataFrame:
