@@ -2,6 +2,7 @@
 
 import csv
 import json
+import threading
 import uuid
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
@@ -123,3 +124,22 @@ def count_jobs(spark: SparkSession, action: Callable[[], Any]) -> tuple[Any, int
         return action(), len(context.statusTracker().getJobIdsForGroup(group))
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+
+
+@contextmanager
+def losing_shuffle_files(spark: SparkSession):
+    """Forget all shuffle output four times a second, for the first 15 seconds of a block."""
+    tracker, done = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker(), threading.Event()
+
+    def lose_shuffle_files():
+        for _ in range(60):
+            if not done.wait(0.25):
+                tracker.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+
+    saboteur = threading.Thread(target=lose_shuffle_files)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        done.set()
+        saboteur.join()

@@ -1,33 +1,20 @@
 """Results do not change when shuffle output is lost and stages have to run again."""
 
-import threading
 from functools import partial
 
 from citeloom.jobs import JOBS
 from citeloom.session import in_parallel
-from tests.helpers import bag, rows, sql, statement_of
+from tests.helpers import bag, losing_shuffle_files, rows, sql, statement_of
 
 # These number their rows or iterate, both of which a retry could upset.
 SENSITIVE_JOBS = ["coauthor_network_nodes", "citation_components", "coauthor_dense_core"]
 
 
 def test_jobs_survive_the_loss_of_an_executors_shuffle_files(spark, sample_dir):
-    tracker, done = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker(), threading.Event()
-
-    def lose_shuffle_files():
-        for _ in range(60):
-            if not done.wait(0.25):
-                tracker.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
-
     def run(name: str):
         return rows(JOBS[name](spark, sample_dir))
 
-    saboteur = threading.Thread(target=lose_shuffle_files)
-    saboteur.start()
-    try:
+    with losing_shuffle_files(spark):
         results = in_parallel(spark, *(partial(run, name) for name in SENSITIVE_JOBS))
-    finally:
-        done.set()
-        saboteur.join()
     for name, result in zip(SENSITIVE_JOBS, results):
         assert result == bag(sql(sample_dir, statement_of(name)).fetchall())
