@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 from citeloom.llm.arrays import BATCH_BYTES, Batches, lists_of, ranges, run_bounds
 from citeloom.llm.frames import save, whole_text
 from citeloom.llm.tokenizing import SharedTokenizer
+from citeloom.operators.ranking import Order, with_sort_position
+from citeloom.scratch import release
 from citeloom.session import shuffle_partitions
 
 # A turn is START, role, SEPARATOR, text, END. Each mark is a token, so no token straddles a text.
@@ -63,7 +65,7 @@ def format_chats(
     marks; with `loss_on_end` it also marks their end tokens. The tokenizer is a .json file, and
     gets the control tokens as new ids if it lacks them.
 
-    A conversation is one row unless it is very long. Every `section_turns` turn numbers then form
+    A conversation is one row unless it is very long. Every `section_turns` of its turns then form
     a `section`, which goes to a task of its own, and a new `part` begins after `part_chars`. Both
     fall between turns, so the rows in that order add up to exactly the whole conversation. A row
     holds `n_turns` of its conversation's `conv_turns`.
@@ -161,25 +163,35 @@ def read_back_chats(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
 
 def _in_sections(turns: DataFrame, section_turns: int) -> DataFrame:
     """The turns in order within their `section`, with the `conv_turns` of their conversation."""
-    turn = F.col("turn").cast("bigint")
-    section = F.coalesce(F.call_function("div", turn, F.lit(section_turns)), F.lit(2**63 - 1))
     # Inside a struct, a null id joins like any other value.
     key = F.struct(F.col("conv_id").cast("bigint").alias("conv_id")).alias("key")
-    rows = turns.select(key, section.alias("section"), turn, whole_text("role"), whole_text())
-    is_long = (F.min("section") < F.max("section")).alias("is_long")
-    long = save(rows.groupBy("key").agg(F.count("*").alias("total"), is_long).where("is_long"))
+    rows = turns.select(key, F.col("turn").cast("bigint"), whole_text("role"), whole_text())
     order = F.asc_nulls_last("turn"), "role", "text"
+    long = save(rows.groupBy("key").count().where(F.col("count") > section_turns))
+    sectioned = rows.withColumns({"count": F.lit(None), "section": F.lit(0).cast("bigint")})
+    if not long.isEmpty():
+        cut = _cut_by_rank(rows.join(long, "key"), order, section_turns)
+        sectioned = sectioned.join(long, "key", "left_anti").unionByName(cut)
     whole_section = Window.partitionBy("key", "section").orderBy(*order)
     whole_section = whole_section.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        rows.join(long, "key", "left")
-        .repartition(shuffle_partitions(turns.sparkSession), "key", "section")
-        .withColumn("conv_turns", F.coalesce("total", F.count("*").over(whole_section)))
+        sectioned.repartition(shuffle_partitions(turns.sparkSession), "key", "section")
+        .withColumn("conv_turns", F.coalesce("count", F.count("*").over(whole_section)))
         .sortWithinPartitions("key", "section", *order)
         .select("key.conv_id", "section", "conv_turns", "role", "text")
     )
 
 
+def _cut_by_rank(rows: DataFrame, order: Order, section_turns: int) -> DataFrame:
+    """Add the `section` of each turn, by a range sort that spreads even equal rows over tasks."""
+    distinguished = save(rows.withColumn("tie", F.monotonically_increasing_id()))
+    ranked = save(with_sort_position(distinguished, ["key", *order, "tie"]))
+    release(distinguished)
+    firsts = save(ranked.groupBy("key").agg(F.min("sort_position").alias("first")))
+    section = F.floor((F.col("sort_position") - F.col("first")) / section_turns)
+    return ranked.join(firsts, "key").select(*rows.columns, section.alias("section"))
+
+
 def _digest(conv_id: int | None, parts: Iterable[dict]) -> dict:
     """The digests and counts of a conversation, from its decoded parts unless it has them."""
     turns, loss, totals = hashlib.sha256(), hashlib.sha256(), dict.fromkeys(_COUNTS, 0)

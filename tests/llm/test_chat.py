@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 
 from citeloom.llm import jobs
 from citeloom.llm.chat import CONTROL_TOKENS, escape, format_chats, read_back_chats, unescape
+from citeloom.llm.frames import save
 from citeloom.llm.tokenizing import SharedTokenizer, tokenizer_file
 from tests.helpers import bag, frame, rows
 from tests.llm.brute_force import token_ids
@@ -89,6 +90,16 @@ def test_odd_rows_round_trip_however_conversations_are_cut(spark, tokenizer, cut
     assert lengths == bag(digests[:2] for digests in expected_digests(given_rows))
 
 
+def test_sections_go_by_the_count_of_turns_whatever_their_numbers(spark, tokenizer):
+    crowded = [(None, 0, "assistant", f"answer {number % 3}") for number in range(95)]
+    sparse = [(1, 10**12 * number, "user", "hello") for number in range(9)] + [(1, None, "", "")]
+    formatted = save(format_chats(turns(spark, crowded + sparse), tokenizer, section_turns=10))
+    expected = [*((None, section, 10) for section in range(9)), (None, 9, 5), (1, 0, 10)]
+    assert rows(formatted, "conv_id", "section", "n_turns") == bag(expected)
+    read_back = read_back_chats(formatted, tokenizer)
+    assert rows(read_back, *DIGESTS) == bag(expected_digests(crowded + sparse))
+
+
 def test_sample_and_empty_tables(spark, larger_sample_dir, sample_table, tokenizer):
     given_rows = [tuple(turn.values()) for turn in sample_table("conversations")]
     formatted = jobs.formatted_chats(spark, larger_sample_dir)
