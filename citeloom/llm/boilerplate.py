@@ -50,7 +50,7 @@ def drop_boilerplate(
 
     A null text is empty, and still a page of its host. A page without a host belongs to no site
     and loses nothing. Every row is a page, also if it repeats or has no id. Pages of any length
-    are read whole.
+    are read whole. Other columns are ignored, and an empty table gives no rows.
     """
     spaces = F.lit(string.whitespace)
     trimmed = F.transform(F.split(whole_text(), "\n"), lambda line: F.btrim(line, spaces))

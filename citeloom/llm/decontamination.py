@@ -52,6 +52,7 @@ def find_contamination(
     Null and empty texts have no words and match nothing, and an empty benchmark hits nothing. Long
     texts are searched whole. Rows equal in id and text give one row, and a null id is an id like
     any other. Items that share an id are listed once; a null `item_id` is listed as empty text.
+    Other columns are ignored, and an empty table of documents gives no rows.
     """
     context, texts = docs.sparkSession.sparkContext, docs.select(row_key(), whole_text())
     passes = [

@@ -82,6 +82,7 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     expected from false positives. The highest wins, and in a tie the language with more training
     text. A text that is null or has no letter gets `und` and 0, as does every text if there are no
     languages. Every row gets a result, also if it repeats or has no id. Nothing is shuffled.
+    Other columns are ignored, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters.slots)
     predict = partial(_predict, shared, filters.languages, filters.false_positive_rates())

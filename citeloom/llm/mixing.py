@@ -66,7 +66,9 @@ def mix_sources(
     depends only on the seed and the rows.
 
     A null source is a source, and a null text has size 0. Documents of size 0 and sources without
-    a positive weight are never taken. Every row counts, also if it repeats or has no id.
+    a positive weight are never taken. Every row counts, also if it repeats or has no id. Texts of
+    any length are measured whole, and equal finish times go by id. Other columns are ignored, and
+    an empty table gives no rows.
     """
     size = F.regexp_count(whole_text(), F.lit(WORD)) if size is None else size
     # Inside a struct, a null source joins like any other value.

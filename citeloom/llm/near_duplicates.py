@@ -58,7 +58,8 @@ def find_near_duplicates(
 
     Null texts and texts without words have no shingles and no links. Texts of any length are read
     whole. Every row gets a result by its own text, also if it repeats or shares an id. A row
-    without an id is kept only if no row of its group has one.
+    without an id is kept only if no row of its group has one. Other columns are ignored, and an
+    empty table gives no rows.
     """
     texts = docs.select(row_key(), whole_text())
     sketch = partial(_sketch, shingle_words, bands * band_registers)

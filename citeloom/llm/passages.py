@@ -57,7 +57,8 @@ def remove_repeated_passages(
     so the result is complete whatever the buckets.
 
     A null text is empty. Texts of any length are searched whole. Rows equal in id and text are one
-    document and get the same result. A null id comes before all others.
+    document and get the same result. A null id comes before all others. Other columns are ignored,
+    and an empty table gives no rows.
     """
     if not 0 < seed_words <= min_words:
         raise ValueError("A seed needs from 1 to min_words words")

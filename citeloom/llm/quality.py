@@ -70,6 +70,7 @@ def judge_quality(
 
     A null text is empty: its counts are 0, and its ratios are null and break no rule. Texts of any
     length are judged whole. Every row is judged alone, also if it repeats or has no id.
+    Other columns are ignored, and an empty table gives no rows.
     """
     # As a generator's output the verdict is computed once, whatever is later done with its fields.
     return docs.select(doc_id(), F.inline(F.array(verdict(rules, stop_words))))

@@ -23,7 +23,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str) -> DataFr
     their counts are appended. If it lacks none, no text is shuffled.
 
     A null text is empty and has no tokens. Texts of any length are counted whole. Every row gets a
-    result row, also if it repeats or has no id. An empty table leaves the cache alone.
+    result row, also if it repeats or has no id. Other columns are ignored. An empty table gives no
+    rows and leaves the cache alone.
     """
     spark = docs.sparkSession
     tokenizer = SharedTokenizer(spark, tokenizer_path)

@@ -39,7 +39,8 @@ def write_token_files(
 
     A null text is empty and gets the end id alone. A very long text makes a longer block. Every
     row is written: those with the same id by a hash of their text, and those without one last. An
-    empty table gives a folder without blocks. An existing folder is refused.
+    empty table gives a folder without blocks. Other columns are ignored, and an existing folder is
+    refused.
     """
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
     vocabulary = max(tokenizer.size, end_id + 1)
