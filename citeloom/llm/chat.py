@@ -169,15 +169,18 @@ def _in_sections(turns: DataFrame, section_turns: int) -> DataFrame:
     order = F.asc_nulls_last("turn"), "role", "text"
     long = save(rows.groupBy("key").count().where(F.col("count") > section_turns))
     sectioned = rows.withColumns({"count": F.lit(None), "section": F.lit(0).cast("bigint")})
+    # The optimizer drops a constant from a window's keys, and would then shuffle a second time.
+    keys = ["key"]
     if not long.isEmpty():
         cut = _cut_by_rank(rows.join(long, "key"), order, section_turns)
         sectioned = sectioned.join(long, "key", "left_anti").unionByName(cut)
-    whole_section = Window.partitionBy("key", "section").orderBy(*order)
+        keys.append("section")
+    whole_section = Window.partitionBy(*keys).orderBy(*order)
     whole_section = whole_section.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        sectioned.repartition(shuffle_partitions(turns.sparkSession), "key", "section")
+        sectioned.repartition(shuffle_partitions(turns.sparkSession), *keys)
         .withColumn("conv_turns", F.coalesce("count", F.count("*").over(whole_section)))
-        .sortWithinPartitions("key", "section", *order)
+        .sortWithinPartitions(*keys, *order)
         .select("key.conv_id", "section", "conv_turns", "role", "text")
     )
 

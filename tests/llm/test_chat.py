@@ -100,6 +100,11 @@ def test_sections_go_by_the_count_of_turns_whatever_their_numbers(spark, tokeniz
     assert rows(read_back, *DIGESTS) == bag(expected_digests(crowded + sparse))
 
 
+def test_short_conversations_are_shuffled_once(spark, larger_sample_dir, capsys):
+    jobs.formatted_chats(spark, larger_sample_dir).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_sample_and_empty_tables(spark, larger_sample_dir, sample_table, tokenizer):
     given_rows = [tuple(turn.values()) for turn in sample_table("conversations")]
     formatted = jobs.formatted_chats(spark, larger_sample_dir)
