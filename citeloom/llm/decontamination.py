@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 from citeloom.llm.arrays import (
     Batches,
     bounded_batches,
+    bounds_of,
     lists_of,
     owners,
     ranges,
+    run_bounds,
     run_starts,
     structs_of,
 )
-from citeloom.llm.frames import ROW_KEY, keyed_rows, row_key, save, whole_text
-from citeloom.llm.suffix_array import SuffixArray
+from citeloom.llm.frames import ROW_KEY, keyed_rows, let, row_key, save, whole_text
+from citeloom.llm.suffix_array import GAP, Found, SuffixArray
 from citeloom.llm.words import ALPHANUMERIC, Words
 
 _FOUND = f"""{ROW_KEY}, n_words bigint, item_ids array<string>,
@@ -47,7 +49,9 @@ def find_contamination(
     - `contaminated`: whether there are any, and at least `min_percent` of all words.
 
     No text is shuffled. The benchmark is broadcast in blocks of at most `block_chars` and one more
-    item, and each block takes one pass over the documents.
+    item, and each block takes one pass over the documents. In each shard, the search of a suffix
+    gives all places of its first window, which are then extended to their longest matches. Both
+    take steps that double, so neither a long item nor a repetitive text costs its square.
 
     Null and empty texts have no words and match nothing, and an empty benchmark hits nothing. Long
     texts are searched whole. Rows equal in id and text give one row, and a null id is an id like
@@ -60,7 +64,7 @@ def find_contamination(
         for block in _blocks(benchmark, window, block_chars)
     ]
     merged = (
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
+        let(F.sort_array(F.flatten(F.collect_set(name))), _without_repeats).alias(name)
         for name in ("item_ids", "matches")
     )
     found = reduce(DataFrame.union, passes).groupBy("key", "n_words").agg(*merged)
@@ -88,16 +92,21 @@ def _blocks(benchmark: DataFrame, window: int, block_chars: int) -> Iterator[dic
 
 
 def _as_query(items: list, window: int) -> dict:
-    """The items' words as one sequence of codes, with -1 after each item."""
+    """The items' words as one sequence of `codes`, with a gap after each item.
+
+    Each position has its `item`, and the number of words that is `needed` for a match to count.
+    """
     texts = pa.array([item.text for item in items], pa.string())
     words = Words(pc.ascii_lower(texts), ALPHANUMERIC)
     codes, vocabulary = words.coded()
+    item = np.repeat(np.arange(len(items), dtype=np.int32), words.counts + 1)
     return {
         "item_ids": pa.array([item.item_id for item in items], pa.string()),
         "vocabulary": vocabulary,
-        "codes": np.insert(codes, words.bounds[1:], -1),
-        "item": np.repeat(np.arange(len(items), dtype=np.int32), words.counts + 1),
-        "window": np.minimum(words.counts, window),
+        "codes": np.insert(codes, words.bounds[1:], GAP),
+        "item": item,
+        "needed": np.clip(words.counts, 1, window).astype(np.int32)[item],
+        "window": window,
     }
 
 
@@ -108,44 +117,107 @@ def _search_shards(block: Broadcast, batches: Batches) -> Batches:
 
 def _search_shard(batch: pa.RecordBatch, query: dict) -> pa.RecordBatch:
     words = Words(pc.ascii_lower(batch["text"]), ALPHANUMERIC)
-    index = SuffixArray(words)
-    local = pc.index_in(query["vocabulary"], value_set=index.vocabulary).fill_null(-1).to_numpy()
-    longest, longest_item = np.zeros((2, len(index.order)), np.int64)
-    n_items, pairs = max(len(query["item_ids"]), 1), [np.zeros(0, np.int64)]
-
-    for length, suffixes, low, high in index.search(np.append(local, -1)[query["codes"]]):
-        items = query["item"][suffixes]
-        excess = length - query["window"][items]
-        # Suffixes with the same range need one visit, or one for each item when they first count.
-        counted = np.flatnonzero(excess >= 0)
-        visit = (low * (n_items + 1) + (items + 1) * (excess == 0))[counted]
-        counted = counted[np.unique(visit, return_index=True)[1]]
-        sizes = (high - low)[counted]
-        starts, source = index.order[ranges(low[counted], sizes)], np.repeat(counted, sizes)
-        longest[starts], longest_item[starts] = length, n_items
-        np.minimum.at(longest_item, starts, items[source].astype(np.int64))
-        new = excess[source] == 0
-        pairs.append(np.unique(owners(starts[new], index.bounds) * n_items + items[source[new]]))
-
-    starts = np.flatnonzero(longest)
-    starts = starts[run_starts(np.maximum.accumulate(starts + longest[starts]))]
+    codes, vocabulary = words.coded()
+    index = SuffixArray(np.insert(codes, words.bounds[1:], GAP))
+    bounds = bounds_of(words.counts + 1)
+    local = pc.index_in(query["vocabulary"], value_set=vocabulary).fill_null(GAP).to_numpy()
+    query = query | {"codes": np.append(local, GAP)[query["codes"]]}
+
+    found = index.search(query["codes"], query["needed"])
+    suffixes = np.flatnonzero(found.length == query["needed"])
+    hits = Found(*(column[suffixes] for column in found))
+    texts, items = _items_of_texts(index, bounds, hits, query["item"][suffixes])
+    starts, lengths, sources = _longest_matches(index, query, suffixes, hits)
     matches = structs_of(
-        start=starts - index.bounds[owners(starts, index.bounds)],
-        length=longest[starts],
-        item_id=query["item_ids"].take(longest_item[starts]),
+        start=starts - bounds[owners(starts, bounds)],
+        length=lengths,
+        item_id=query["item_ids"].take(sources),
     )
-    texts, items = np.divmod(np.unique(np.concatenate(pairs)), n_items)
     item_bounds = np.searchsorted(texts, np.arange(len(batch) + 1))
     return pa.record_batch(
         {
             "key": batch["key"],
             "n_words": words.counts,
             "item_ids": lists_of(query["item_ids"].take(items), item_bounds),
-            "matches": lists_of(matches, np.searchsorted(starts, index.bounds)),
+            "matches": lists_of(matches, np.searchsorted(starts, bounds)),
         }
     )
 
 
+def _items_of_texts(
+    index: SuffixArray, bounds: np.ndarray, hits: Found, items: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text and an item that occurs in it, in ascending order."""
+    firsts, windows = _distinct_pairs(hits.length, hits.low)
+    sizes = (hits.high - hits.low)[firsts]
+    held = np.repeat(np.arange(len(firsts)), sizes)
+    holders = owners(index.order[ranges(hits.low[firsts], sizes)], bounds)
+    # However often a text or an item repeats a window, the two meet over it once.
+    by_text, by_item = _distinct_pairs(held, holders)[0], _distinct_pairs(windows, items)[0]
+    window_bounds, windows = run_bounds(held[by_text]), windows[by_item]
+    n_texts = np.diff(window_bounds)[windows]
+    texts = holders[by_text][ranges(window_bounds[windows], n_texts)]
+    items = np.repeat(items[by_item], n_texts)
+    pairs, _ = _distinct_pairs(texts, items)
+    return texts[pairs], items[pairs]
+
+
+def _longest_matches(
+    index: SuffixArray, query: dict, suffixes: np.ndarray, hits: Found
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start, length and first item of each match that lies inside no other."""
+    firsts, _ = _distinct_pairs(hits.length, hits.low)
+    lengths, items = np.zeros((2, len(index.codes)), np.int64)
+    for length in np.unique(hits.length):
+        alike = firsts[hits.length[firsts] == length]
+        sizes = (hits.high - hits.low)[alike]
+        starts = index.order[ranges(hits.low[alike], sizes)]
+        lengths[starts], items[starts] = length, np.repeat(query["item"][suffixes[alike]], sizes)
+
+    # A match beyond a window consists of windows that were found, so the other words are left out.
+    window = query["window"]
+    in_items, quoted = _stretches(query["codes"], suffixes[hits.length == window], window)
+    in_texts, quoting = _stretches(index.codes, np.flatnonzero(lengths == window), window)
+    quotes = SuffixArray(quoted)
+    whole = quotes.search(quoting)
+    lengths[in_texts] = np.where(whole.length >= window, whole.length, lengths[in_texts])
+
+    starts = np.flatnonzero(lengths)
+    starts = starts[run_starts(np.maximum.accumulate(starts + lengths[starts]))]
+    extended = starts[lengths[starts] > window]
+    at = np.searchsorted(in_texts, extended)
+    sorted_items = query["item"][in_items[quotes.order]]
+    items[extended] = _least_within(sorted_items, whole.low[at], whole.high[at])
+    return starts, lengths[starts], items[starts]
+
+
+def _stretches(codes: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions and codes of the words in some windows, with a gap after each run of them."""
+    reach = np.zeros(len(codes), np.int64)
+    reach[starts] = starts + width
+    inside = np.maximum.accumulate(reach) > np.arange(len(codes))
+    positions = np.flatnonzero(inside | np.roll(inside, 1))
+    return positions, np.where(inside[positions], codes[positions], GAP)
+
+
+def _distinct_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct pair first occurs, in ascending order, and which of them each pair is."""
+    keys = major.astype(np.int64) * (int(minor.max(initial=0)) + 1) + minor
+    return np.unique(keys, return_index=True, return_inverse=True)[1:]
+
+
+def _least_within(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The least of each `values[low:high]`. No range is empty."""
+    firsts, which = _distinct_pairs(low, high)
+    cuts = np.column_stack([low[firsts], high[firsts]]).ravel()
+    return np.minimum.reduceat(np.append(values, 0), cuts)[::2][which]
+
+
+def _without_repeats(ascending: Column) -> Column:
+    """Compare neighbours only. On structs, `array_distinct` would compare all pairs."""
+    return F.filter(ascending, lambda one, at: ~one.eqNullSafe(F.get(ascending, at - 1)))
+
+
 def _covered(matches: Column) -> Column:
     """How many words the matches, which are sorted by their start, cover together."""
 

@@ -1,63 +1,73 @@
-"""A suffix array over the words of one shard of documents."""
+"""A suffix array over the words of one shard of documents, each word given as a code."""
 
-from collections.abc import Iterator
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 
 from citeloom.llm.arrays import run_starts
-from citeloom.llm.words import Words
+
+# A code that equals no other, not even another gap, so that no match runs across it.
+GAP = -1
 
 
 class Found(NamedTuple):
-    """The query suffixes whose first `length` words occur, at the positions `order[low:high]`."""
+    """Of each query suffix, the first `length` words occur at the positions `order[low:high]`."""
 
-    length: int
-    suffixes: np.ndarray
+    length: np.ndarray
     low: np.ndarray
     high: np.ndarray
 
 
 class SuffixArray:
-    """`order` lists the positions of all words, sorted by the words from there on.
-
-    Each text ends in a mark of its own, so no match runs into the next one. Text t has the
-    positions `bounds[t]:bounds[t + 1]`, the last of which is that mark.
-    """
+    """`order` lists all positions of `codes`, which end in a gap, by the codes from there on."""
 
-    def __init__(self, words: Words):
-        codes, self.vocabulary = words.coded()
-        marks = len(self.vocabulary) + np.arange(len(words.counts))
-        self.bounds = words.bounds + np.arange(len(words.bounds))
-        self._codes = np.insert(codes, words.bounds[1:], marks)
-        self.order = sort_suffixes(self._codes)
+    def __init__(self, codes: np.ndarray):
+        gaps = np.flatnonzero(codes == GAP)
+        marked = codes.astype(np.int64) + len(gaps)
+        marked[gaps] = np.arange(len(gaps))
+        self.codes, self.order = codes, sort_suffixes(marked)
+        self._places = np.empty(len(codes), np.int32)
+        self._places[self.order] = np.arange(len(codes))
 
-    def search(self, query: np.ndarray) -> Iterator[Found]:
-        """Binary-search all suffixes of a query, a word further each time, until none occurs.
+    def search(self, query: np.ndarray, most: np.ndarray | None = None) -> Found:
+        """Binary-search all suffixes of a query, which ends in a gap, for their longest matches.
 
-        The query holds places in `vocabulary`. It has -1 for any other word, and at its end.
+        `most` limits each suffix's match, and must not change between two gaps. Matches double for
+        as long as they occur, and then grow by ever shorter pieces, so n words take 2 log n steps.
         """
-        suffixes = np.flatnonzero(query >= 0)
-        low, high = np.zeros_like(suffixes), np.full_like(suffixes, len(self.order))
-        for depth in count():
-            word = query[suffixes + depth]
-            low = self._first_not_below(word, depth, low, high)
-            high = self._first_not_below(word + 1, depth, low, high)
+        word_bounds = np.cumsum(np.bincount(self.codes - GAP, minlength=query.max(initial=0) + 2))
+        places = np.where(query == GAP, 0, word_bounds.astype(np.int32)[[query, query + 1]])
+        length = (places[0] < places[1]).astype(np.int64)
+
+        def grow(suffixes: np.ndarray, step: int, pieces: np.ndarray) -> None:
+            if most is not None:
+                suffixes = suffixes[length[suffixes] + step <= most[suffixes]]
+            suffixes = suffixes[pieces[1, suffixes + length[suffixes]] > 0]
+            depth, (low, high) = length[suffixes], places[:, suffixes]
+            low = self._first_not_below(pieces[0, suffixes + depth], depth, low, high)
+            high = self._first_not_below(pieces[1, suffixes + depth], depth, low, high)
             occurs = low < high
-            if not occurs.any():
-                return
-            suffixes, low, high = suffixes[occurs], low[occurs], high[occurs]
-            yield Found(depth + 1, suffixes, low, high)
+            places[:, suffixes[occurs]] = low[occurs], high[occurs]
+            length[suffixes[occurs]] += step
+
+        levels, step = [], 1
+        while (reached := length == step).any():
+            levels.append((step, places * reached))
+            grow(np.flatnonzero(reached), *levels[-1])
+            step *= 2
+        for step, pieces in reversed(levels):
+            grow(np.flatnonzero(length > step), step, pieces)
+        return Found(length, *places)
 
     def _first_not_below(
-        self, word: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray
+        self, place: np.ndarray, depth: np.ndarray, low: np.ndarray, high: np.ndarray
     ) -> np.ndarray:
-        low, high = low.copy(), high.copy()
+        """Suffixes that share `depth` words are sorted by the place in `order` of what follows."""
+        low, high = low.astype(np.int64), high.astype(np.int64)
         pending = np.flatnonzero(low < high)
         while len(pending):
             middle = (low[pending] + high[pending]) // 2
-            below = self._codes[self.order[middle] + depth] < word[pending]
+            below = self._places[self.order[middle] + depth[pending]] < place[pending]
             low[pending[below]] = middle[below] + 1
             high[pending[~below]] = middle[~below]
             pending = pending[low[pending] < high[pending]]
@@ -67,13 +77,14 @@ class SuffixArray:
 def sort_suffixes(codes: np.ndarray) -> np.ndarray:
     """Sort by prefix doubling, each time only the suffixes still tied (Larsson and Sadakane, 2007).
 
-    All codes must be below their number, and the last one must be unique.
+    No code may be negative, and the last one must be unique.
     """
     size = len(codes)
+    base = max(size, int(codes.max(initial=0)) + 1)
     order, tied, rank, span = np.arange(size), np.arange(size), codes.astype(np.int64), 1
     while len(tied):
         starts = order[tied]
-        keys = rank[starts] * size + rank.take(starts + span, mode="clip")
+        keys = rank[starts] * base + rank.take(starts + span, mode="clip")
         by_key = np.argsort(keys)
         starts, leads = starts[by_key], run_starts(keys[by_key])
         order[tied] = starts

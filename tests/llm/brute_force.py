@@ -5,7 +5,8 @@ import string
 from collections import Counter, defaultdict
 from fractions import Fraction
 from functools import cache
-from itertools import combinations
+from itertools import combinations, takewhile
+from operator import eq
 
 from tokenizers import Tokenizer
 
@@ -22,6 +23,10 @@ def windows(sequence: list, width: int) -> list[tuple]:
     return [tuple(sequence[at : at + width]) for at in range(len(sequence) - width + 1)]
 
 
+def common_prefix(one: list, other: list) -> int:
+    return sum(takewhile(bool, map(eq, one, other)))
+
+
 @cache
 def tokenizer(name: str) -> Tokenizer:
     return Tokenizer.from_file(tokenizer_file(name))

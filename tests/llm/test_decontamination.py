@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from citeloom.llm import jobs
 from citeloom.llm.decontamination import find_contamination, remove_contaminated
-from citeloom.llm.suffix_array import sort_suffixes
+from citeloom.llm.suffix_array import GAP, SuffixArray, sort_suffixes
 from tests.helpers import bag, frame, rows
 from tests.llm import brute_force
 from tests.llm.texts import documents, odd_rows, prose, with_clashes
@@ -28,6 +28,19 @@ def test_suffixes_are_fully_sorted(codes):
     assert sort_suffixes(np.array(codes)).tolist() == expected
 
 
+@settings(deadline=None, database=None)
+@given(*[st.lists(st.sampled_from([0, 0, 0, 1, 70, GAP]), max_size=40)] * 2, st.integers(1, 40))
+def test_search_finds_all_places_of_each_longest_match(text, query, most):
+    text, query = [*text, GAP], [*query, GAP]
+    index = SuffixArray(np.array(text))
+    found = index.search(np.array(query), np.full(len(query), most))
+    for start, (length, low, high) in enumerate(zip(*found)):
+        suffix = query[start : query.index(GAP, start)][:most]
+        shared = [brute_force.common_prefix(text[at:], suffix) for at in range(len(text))]
+        assert length == max(shared)
+        assert set(index.order[low:high]) == {at for at, n in enumerate(shared) if n == length > 0}
+
+
 def test_sample_documents(spark, larger_sample_dir, sample_table):
     docs = sample_table("documents")
     items = [(item["item_id"], item["text"]) for item in sample_table("benchmark")]
@@ -75,6 +88,40 @@ def test_longest_matches_are_located_and_a_twentieth_contaminates(spark):
     assert rows(remove_contaminated(docs, items)) == rows(docs.where("doc_id in (1, 2, 4)"))
 
 
+def test_matches_are_the_longest_and_name_the_first_item_that_has_them(spark):
+    rng = random.Random(2)
+    items = [rng.choices("aab", k=n_words) for n_words in (3, 40, 4, 6, 25, 7, 40)]
+    texts = [rng.choices("aaabc", k=2 * n) for n in range(40)]
+
+    def matches(text):
+        reached = 0
+        for start in range(len(text)):
+            counted = [
+                (length, -number)
+                for number, item in enumerate(items)
+                for at in range(len(item))
+                for length in [brute_force.common_prefix(text[start:], item[at:])]
+                if length >= min(6, len(item))
+            ]
+            length, number = max(counted, default=(0, 0))
+            if length and start + length > reached:
+                reached = start + length
+                yield start, length, str(-number)
+
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = find_contamination(docs, benchmark(spark, enumerate(map(" ".join, items))), window=6)
+    assert rows(found, "doc_id", "matches") == bag(enumerate(map(list, map(matches, texts))))
+
+
+def test_very_long_and_repetitive_items_are_matched_whole(spark):
+    book = prose(60_000, 5)
+    docs = documents(spark, [(1, f"so it begins {book}"), (2, "ha " * 100_000)])
+    found = find_contamination(docs, benchmark(spark, [(7, book), (8, "ha " * 20_000)]))
+    assert rows(found.selectExpr("doc_id", "n_hit", "size(matches)", "matches[0]")) == bag(
+        [(1, 60_000, 1, (3, 60_000, "7")), (2, 100_000, 80_001, (0, 20_000, "8"))]
+    )
+
+
 def test_empty_tables(spark):
     docs = documents(spark, odd_rows())
     assert rows(remove_contaminated(docs, benchmark(spark, []))) == rows(docs)
