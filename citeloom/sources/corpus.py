@@ -30,10 +30,13 @@ class Corpus:
 
     A missing table raises `FileNotFoundError` and a missing column `MissingColumnsError` when the
     table is opened, before any row is read. Extra columns are allowed.
+
+    A `new_job` sizes its shuffles afresh. A step within a job keeps the sizes found so far.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
-        reset_shuffle_partitions(spark)
+    def __init__(self, spark: SparkSession, location: str, *, new_job: bool = True):
+        if new_job:
+            reset_shuffle_partitions(spark)
         self.spark = spark
         self.location = location.rstrip("/")
         is_map = self.location.endswith(".json")
