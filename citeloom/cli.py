@@ -59,7 +59,7 @@ def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=manual.splitlines()[0], description=manual)
         command.add_argument("--data-dir", default=".", help="the tables' folder, or a .json map")
         command.add_argument("--result", help="save the result here; the suffix tells the format")
-        _add_job_options(command, job)
+        _add_job_options(command, inspect.unwrap(job))
     return parser
 
 

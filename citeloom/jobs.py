@@ -54,8 +54,9 @@ _MODULES = (
 
 
 def _is_job(member: object) -> bool:
-    positional = inspect.getfullargspec(member).args if inspect.isfunction(member) else []
-    return positional == ["spark", "data_dir"]
+    if not inspect.isfunction(member):
+        return False
+    return inspect.getfullargspec(inspect.unwrap(member)).args == ["spark", "data_dir"]
 
 
 def jobs_in(*modules: ModuleType) -> dict[str, Job]:

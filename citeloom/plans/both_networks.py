@@ -11,7 +11,7 @@ from citeloom.operators.graph import Graph, attach_degrees, count_link_ends, ind
 from citeloom.operators.rows import union_all
 from citeloom.plans.citation_networks import read_network
 from citeloom.plans.coauthor_networks import read_teams
-from citeloom.scratch import materialize, output_folder
+from citeloom.scratch import frees_scratch, materialize, output_folder
 from citeloom.session import in_parallel
 from citeloom.sources.corpus import Corpus
 from citeloom.sources.writers import sink_jsonl
@@ -30,6 +30,7 @@ def degree_distributions(
     return degrees.groupBy("measure", "degree").agg(F.count("*").alias("node_count"))
 
 
+@frees_scratch
 def network_layout(
     spark: SparkSession,
     data_dir: str,

@@ -15,7 +15,7 @@ from citeloom.functions.numbers import zero_if_null
 from citeloom.operators import citations, graph
 from citeloom.operators.graph import Graph
 from citeloom.operators.rows import compact, filter_years
-from citeloom.scratch import materialize, output_folder
+from citeloom.scratch import frees_scratch, materialize, output_folder
 from citeloom.session import in_parallel
 from citeloom.sources.corpus import Corpus
 from citeloom.sources.writers import sink_csv, sink_graph, sink_graph_document, sink_jsonl
@@ -47,6 +47,7 @@ def export_network(
     return nodes
 
 
+@frees_scratch
 def citation_network_connected_nodes(
     spark: SparkSession,
     data_dir: str,
@@ -67,6 +68,7 @@ def citation_network_connected_nodes(
     return export_network(network, folder, document_path, keep_isolated=False)
 
 
+@frees_scratch
 def citation_network_connected_links(
     spark: SparkSession,
     data_dir: str,
@@ -80,6 +82,7 @@ def citation_network_connected_links(
     return _export_links(Corpus(spark, data_dir), ids_path, start_year, end_year, output_dir)
 
 
+@frees_scratch
 def citation_network_full_nodes(
     spark: SparkSession,
     data_dir: str,
@@ -100,6 +103,7 @@ def citation_network_full_nodes(
     return export_network(network, folder, document_path, keep_isolated=True)
 
 
+@frees_scratch
 def citation_network_full_links(
     spark: SparkSession,
     data_dir: str,

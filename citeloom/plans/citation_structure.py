@@ -10,15 +10,17 @@ from citeloom.algorithms.traversal import hops_from_seeds
 from citeloom.operators.citations import as_links, distinct_citations, paper_nodes
 from citeloom.operators.graph import Graph, clicked_nodes
 from citeloom.operators.papers import paper_years
-from citeloom.scratch import materialize
+from citeloom.scratch import frees_scratch, materialize
 from citeloom.sources.corpus import Corpus
 
 
+@frees_scratch
 def citation_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the clusters of papers that citations connect, in either direction."""
     return connected_components(_whole_graph(Corpus(spark, data_dir)))
 
 
+@frees_scratch
 def citation_pagerank(
     spark: SparkSession, data_dir: str, *, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:

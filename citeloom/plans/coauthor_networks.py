@@ -17,7 +17,7 @@ from citeloom.operators.graph import Graph
 from citeloom.operators.joins import lookup_join
 from citeloom.operators.papers import paper_years
 from citeloom.operators.ranking import with_sort_position
-from citeloom.scratch import materialize, output_folder
+from citeloom.scratch import frees_scratch, materialize, output_folder
 from citeloom.session import in_parallel
 from citeloom.sources.corpus import Corpus
 from citeloom.sources.writers import (
@@ -55,6 +55,7 @@ def export_network(
         sink_graph_document(ranked, document_path, metadata=metadata)
 
 
+@frees_scratch
 def coauthor_network_nodes(
     spark: SparkSession,
     data_dir: str,
@@ -83,6 +84,7 @@ def coauthor_network_nodes(
     return ranked
 
 
+@frees_scratch
 def coauthor_network_links(
     spark: SparkSession,
     data_dir: str,
@@ -103,6 +105,7 @@ def coauthor_network_links(
     return links
 
 
+@frees_scratch
 def coauthor_network_metadata(
     spark: SparkSession,
     data_dir: str,
@@ -169,6 +172,7 @@ def coauthor_network_thresholds(
     return shown.join(counts, "id")
 
 
+@frees_scratch
 def coauthor_overview(
     spark: SparkSession,
     data_dir: str,

@@ -12,10 +12,11 @@ from citeloom.operators import teams
 from citeloom.operators.graph import Graph, clicked_nodes, count_link_ends, induced_links
 from citeloom.operators.joins import attach_to_ends
 from citeloom.plans.coauthor_networks import read_teams
-from citeloom.scratch import materialize, materialize_all
+from citeloom.scratch import frees_scratch, materialize, materialize_all
 from citeloom.sources.corpus import Corpus
 
 
+@frees_scratch
 def coauthor_ego_networks(
     spark: SparkSession, data_dir: str, *, max_authors: int = defaults.MAX_AUTHORS
 ) -> DataFrame:
@@ -25,6 +26,7 @@ def coauthor_ego_networks(
     return triangles.ego_networks(_weighted_links(corpus, max_authors), seeds)
 
 
+@frees_scratch
 def coauthor_clustering(
     spark: SparkSession, data_dir: str, *, max_authors: int = defaults.MAX_AUTHORS
 ) -> DataFrame:
@@ -33,6 +35,7 @@ def coauthor_clustering(
     return triangles.local_clustering(links).withColumnRenamed("degree", "collaborator_count")
 
 
+@frees_scratch
 def coauthor_components(
     spark: SparkSession, data_dir: str, *, max_authors: int = defaults.MAX_AUTHORS
 ) -> DataFrame:
@@ -45,6 +48,7 @@ def coauthor_components(
     return connected_components(Graph(authors, stars), link_count).drop("degree")
 
 
+@frees_scratch
 def coauthor_dense_core(
     spark: SparkSession,
     data_dir: str,
@@ -63,6 +67,7 @@ def coauthor_dense_core(
     )
 
 
+@frees_scratch
 def coauthor_communities(
     spark: SparkSession, data_dir: str, *, max_authors: int = defaults.MAX_AUTHORS
 ) -> DataFrame:
@@ -70,6 +75,7 @@ def coauthor_communities(
     return modularity_communities(_weighted_links(Corpus(spark, data_dir), max_authors))
 
 
+@frees_scratch
 def coauthor_community_bundles(
     spark: SparkSession, data_dir: str, *, max_authors: int = defaults.MAX_AUTHORS
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from citeloom.operators.citations import distinct_citations
 from citeloom.operators.joins import keep_listed, salted_join
 from citeloom.operators.papers import exclude_retracted, greatest_per_paper, paper_years
 from citeloom.operators.rows import distinct_complete, drop_incomplete, filter_years
-from citeloom.scratch import materialize, materialize_all
+from citeloom.scratch import frees_scratch, materialize, materialize_all
 from citeloom.sources.corpus import Corpus
 
 
@@ -34,6 +34,7 @@ def patent_citation_model(
     return scored.select("paperid", "is_held_out", "patent_cited", "probability")
 
 
+@frees_scratch
 def collaborator_recommendations(
     spark: SparkSession,
     data_dir: str,
@@ -85,6 +86,7 @@ def missing_institution_inference(
     )
 
 
+@frees_scratch
 def institution_peer_groups(
     spark: SparkSession, data_dir: str, *, groups: int = 8, restarts: int = 4
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from citeloom.operators.coauthors import NetworkRules
 from citeloom.operators.graph import DEGREES, Graph, attach_degrees
 from citeloom.operators.rows import compact, latest_years, union_all
 from citeloom.plans import citation_networks, coauthor_networks, publishing
-from citeloom.scratch import materialize, output_folder
+from citeloom.scratch import frees_scratch, materialize, output_folder
 from citeloom.session import in_parallel
 from citeloom.sources import documents
 from citeloom.sources.corpus import Corpus
@@ -29,6 +29,7 @@ _SITE_SOURCES = {
 }
 
 
+@frees_scratch
 def ror_to_dashboard(
     spark: SparkSession,
     data_dir: str,
@@ -57,6 +58,7 @@ def ror_to_dashboard(
     return histograms.with_totals(cells)
 
 
+@frees_scratch
 def ror_to_citation_network(
     spark: SparkSession,
     data_dir: str,
@@ -83,6 +85,7 @@ def ror_to_citation_network(
     return nodes.select("id", "year", *DEGREES)
 
 
+@frees_scratch
 def ror_to_coauthor_network(
     spark: SparkSession,
     data_dir: str,
@@ -118,6 +121,7 @@ def ror_to_coauthor_network(
     return network.links.select("source", "target", "weight")
 
 
+@frees_scratch
 def site_build_with_restart(
     spark: SparkSession,
     data_dir: str,

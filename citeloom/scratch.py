@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import partial
+from functools import partial, wraps
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
@@ -24,6 +24,9 @@ from citeloom.session import in_parallel, is_local, job_settings
 
 log = logging.getLogger(__name__)
 
+# The leaves of a query plan that make their rows without reading anything.
+_SELF_CONTAINED = ("LocalRelation", "OneRowRelation", "Range")
+
 _lock = threading.RLock()
 _scratch_roots: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -78,14 +81,17 @@ def release(*tables: DataFrame) -> None:
 
 @contextmanager
 def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Release the tables that a block materializes, but for those passed to the given function."""
+    """Release the tables that a block materializes.
+
+    The given function spares those that a frame reads, and returns the frame.
+    """
     outer, made = _scope.get(set()), set()
 
-    def keep(table: DataFrame) -> DataFrame:
-        if table in made:
-            made.remove(table)
-            outer.add(table)
-        return table
+    def keep(frame: DataFrame) -> DataFrame:
+        needed = {frame} if frame in made else _read_by(frame, made.copy())
+        made.difference_update(needed)
+        outer.update(needed)
+        return frame
 
     token = _scope.set(made)
     try:
@@ -95,6 +101,34 @@ def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
         release(*made)
 
 
+def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have a job release the tables that its result does not read, and all of them if it fails."""
+
+    @wraps(job)
+    def scoped(*args, **options) -> DataFrame:
+        with scratch_scope() as keep:
+            return keep(job(*args, **options))
+
+    return scoped
+
+
+def _read_by(frame: DataFrame, tables: set[DataFrame]) -> set[DataFrame]:
+    """The tables that a frame or its subqueries read. All of them, if its plan hides a source."""
+    as_list = frame.sparkSession._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    plan, names = frame._jdf.queryExecution().analyzed(), set()
+    for query in (plan, *as_list(plan.subqueriesAll()).toArray()):
+        for leaf in as_list(query.collectLeaves()).toArray():
+            kind = leaf.nodeName()
+            if kind == "LogicalRelation":
+                kind = leaf.relation().getClass().getSimpleName()
+            if kind == "HadoopFsRelation":
+                roots = as_list(leaf.relation().location().rootPaths()).toArray()
+                names.update(root.getName() for root in roots)
+            elif kind not in _SELF_CONTAINED:
+                return tables
+    return {table for table in tables if _table_paths.get(table, "").rpartition("/")[2] in names}
+
+
 def _scratch_root(spark: SparkSession) -> str:
     with _lock:
         if spark.sparkContext not in _scratch_roots:

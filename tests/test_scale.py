@@ -5,6 +5,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from citeloom import Corpus, Graph
@@ -14,7 +15,7 @@ from citeloom.jobs import JOBS
 from citeloom.operators import cohorts, teams
 from citeloom.operators.joins import lookup_join, salted_join, tiled_self_join
 from citeloom.operators.ranking import with_sort_position
-from citeloom.scratch import materialize, release, scratch_scope, shared_folder
+from citeloom.scratch import frees_scratch, materialize, release, scratch_scope, shared_folder
 from citeloom.session import apply_defaults, fit_shuffle_partitions, shuffle_partitions
 from tests.helpers import bag, executed_plan, rows, settings
 
@@ -141,12 +142,35 @@ def test_the_pool_of_dangling_scores_is_split(spark):
         assert "skew=true" in executed_plan(pagerank(Graph(nodes, links), 1, 0.85))
 
 
-def test_superseded_tables_are_released(spark):
+@pytest.fixture
+def tables(spark):
+    """Lists the scratch tables that exist."""
     root = Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path).parents[1]
+    return lambda: set(root.iterdir())
+
+
+def test_a_job_keeps_only_the_tables_that_its_result_reads(spark, tables):
+    @frees_scratch
+    def job():
+        numbers = materialize(materialize(spark.range(9)).where("id > 5"))
+        least = materialize(spark.range(7, 9)).agg(F.min("id")).scalar()
+        return numbers.where(F.col("id") > least).union(spark.range(1))
+
+    before, result = tables(), job()
+    assert len(tables() - before) == 2
+    assert rows(result) == bag([(0,), (8,)])
+
+
+def test_a_failed_job_keeps_no_table_and_an_opaque_result_keeps_all(spark, tables):
+    before = tables()
+    with pytest.raises(AnalysisException):
+        frees_scratch(lambda: materialize(spark.range(3)).select("missing"))()
+    assert tables() == before
+    opaque = frees_scratch(lambda: materialize(spark.range(3)).rdd.toDF("id bigint"))()
+    assert opaque.count() == 3
 
-    def tables():
-        return set(root.iterdir())
 
+def test_superseded_tables_are_released(spark, tables):
     before = tables()
     ring = spark.range(40).selectExpr("id AS source", "(id + 1) % 40 AS target", "1L AS weight")
     with scratch_scope():
