@@ -5,17 +5,24 @@ All but the last return rows of `documents`, unchanged. Null and empty texts go
 repeated rows in the second, and an empty table stays empty. Extra columns are carried along.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from citeloom import storage
 from citeloom.llm.decontamination import remove_contaminated
-from citeloom.llm.frames import save
+from citeloom.llm.frames import TEXT_DEFAULTS, save
 from citeloom.llm.jobs import export_tokens, training_mix
 from citeloom.llm.mixing import mixed_documents
 from citeloom.llm.near_duplicates import remove_near_duplicates
 from citeloom.llm.quality import keep_quality
 from citeloom.scratch import release, scratch_scope
+from citeloom.session import temporary_defaults
 from citeloom.sources.corpus import Corpus
 from citeloom.sources.readers import scan_parquet
+from citeloom.sources.stages import pin_settings
+
+_MARKER = "_FINISHED"
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +37,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more is benchmark text."""
-    return remove_contaminated(docs, scan_parquet(spark, f"{sf_dir}/benchmark.parquet"))
+    return remove_contaminated(docs, Corpus(spark, sf_dir, new_job=False).scan("benchmark"))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,9 +45,11 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixed_documents(docs, training_mix(docs))
 
 
-def token_output(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def token_output(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Write every row's token ids, repeats included, and list them as read back."""
-    return export_tokens(docs)
+    return export_tokens(docs, output_dir)
 
 
 STAGES = [
@@ -61,3 +70,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(docs)
         docs = result
     return docs
+
+
+def run_with_restart(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Like `run`, but keep every stage in `output_dir`, and go on from there after a stop.
+
+    Each attempt at a stage gets a new folder, so nothing is overwritten, and `<stage>/_FINISHED`
+    names the one that counts. It holds `rows.parquet`, and for the last stage also `tokens`. Stages
+    before the last finished one are not needed again. Changed sources raise `StaleStateError`.
+    """
+    corpus = Corpus(spark, sf_dir)
+    docs, sources = corpus.scan("documents"), map(corpus.path, ("documents", "benchmark"))
+    pin_settings(spark, output_dir, sources=storage.fingerprint(spark, *sources))
+    pending = []
+    for name, stage in reversed(STAGES):
+        if finished := _finished_attempt(spark, f"{output_dir}/{name}"):
+            docs = scan_parquet(spark, f"{finished}/rows.parquet")
+            break
+        pending.insert(0, (f"{output_dir}/{name}", stage))
+    for folder, stage in pending:
+        attempt = uuid.uuid4().hex[:12]
+        options = {"output_dir": f"{folder}/{attempt}"} if stage is token_output else {}
+        with scratch_scope(), temporary_defaults(spark, TEXT_DEFAULTS):
+            stage(spark, docs, sf_dir, **options).write.parquet(f"{folder}/{attempt}/rows.parquet")
+        storage.write_text(spark, f"{folder}/{_MARKER}", attempt)
+        docs = scan_parquet(spark, f"{folder}/{attempt}/rows.parquet")
+    return docs
+
+
+def _finished_attempt(spark: SparkSession, folder: str) -> str | None:
+    """A marker that a stop cut short names no attempt."""
+    marker = f"{folder}/{_MARKER}"
+    attempt = storage.exists(spark, marker) and storage.read_text(spark, marker)
+    return f"{folder}/{attempt}" if attempt in storage.list_names(spark, folder) else None

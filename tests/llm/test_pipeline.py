@@ -1,10 +1,16 @@
 """Every stage of the pipeline decides on what the stage before it kept."""
 
+import json
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from citeloom.llm.jobs import TRAINING_TOKENIZER
-from tests.helpers import frame
+from citeloom.llm.token_files import read_token_files
+from citeloom.sources.stages import StaleStateError
+from tests.helpers import frame, rows
 from tests.llm.brute_force import token_ids
 from tests.llm.texts import ODD_TEXTS, documents, edited, prose
 
@@ -28,5 +34,34 @@ def test_planted_documents_go_and_clean_ones_reach_the_token_files(spark, tmp_pa
         assert row.n_tokens == len(token_ids(TRAINING_TOKENIZER, clean[row.doc_id])) + 1
 
 
+def test_a_stopped_build_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    texts, out = [(n, prose(60, n), "web") for n in range(5)], tmp_path / "out"
+    folder = write_tables(spark, tmp_path, texts, [(1, prose(60, 4))])
+    paths = {name: f"{folder}/{name}.parquet" for name in ("documents", "benchmark")}
+    (tmp_path / "paths.json").write_text(json.dumps(paths))
+    stages = corpus_pipeline.STAGES
+
+    def stop(spark, docs, sf_dir):
+        return docs.where(F.raise_error("stopped").isNull())
+
+    def build(*failing):
+        patched = [(name, stop if name in failing else stage) for name, stage in stages]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", patched)
+        return corpus_pipeline.run_with_restart(spark, f"{folder}/paths.json", str(out))
+
+    with pytest.raises(Exception, match="stopped"):
+        build("source_mix")
+    result = build("quality_rules", "near_duplicates", "decontamination")
+    assert {row.doc_id for row in result.collect()} == {0, 1, 2, 3}
+    attempt = out / "token_output" / (out / "token_output" / "_FINISHED").read_text()
+    written = read_token_files(spark, f"{attempt}/tokens")
+    assert rows(written, "doc_id", "start") == rows(result, "doc_id", "start")
+    assert rows(build(*dict(stages))) == rows(result)
+
+    documents(spark, [(9, "a late text")]).write.mode("append").parquet(paths["documents"])
+    with pytest.raises(StaleStateError):
+        build()
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).collect() == []
