@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import partial, wraps
+from functools import WRAPPER_ASSIGNMENTS, partial, wraps
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
@@ -104,7 +104,7 @@ def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
 def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Have a job release the tables that its result does not read, and all of them if it fails."""
 
-    @wraps(job)
+    @wraps(job, (*WRAPPER_ASSIGNMENTS, "__kwdefaults__"))
     def scoped(*args, **options) -> DataFrame:
         with scratch_scope() as keep:
             return keep(job(*args, **options))
