@@ -6,7 +6,7 @@ import threading
 import uuid
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from importlib import import_module
 from importlib.util import find_spec
 from pathlib import Path
@@ -126,6 +126,34 @@ def count_jobs(spark: SparkSession, action: Callable[[], Any]) -> tuple[Any, int
         context.setLocalProperty("spark.jobGroup.id", None)
 
 
+def shuffled_bytes(spark: SparkSession, build: Callable[[], DataFrame]) -> tuple[list, int]:
+    """A result's rows, and the size of the shuffle files that it takes if nothing is broadcast."""
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders, done = [Path(folder.getPath()) for folder in disk.localDirs()], threading.Event()
+    sizes: dict[Path, int] = {}
+
+    def look():
+        for file in (file for folder in folders for file in folder.glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+
+    def watch():
+        while not done.wait(0.2):
+            look()
+
+    look()
+    earlier, watcher = set(sizes), threading.Thread(target=watch)
+    watcher.start()
+    try:
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            result = build().collect()
+    finally:
+        done.set()
+        watcher.join()
+    look()
+    return result, sum(size for file, size in sizes.items() if file not in earlier)
+
+
 @contextmanager
 def losing_shuffle_files(spark: SparkSession):
     """Forget all shuffle output four times a second, for the first 15 seconds of a block."""
