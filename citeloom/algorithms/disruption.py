@@ -1,13 +1,13 @@
 """The disruption index (Funk and Owen-Smith, 2017; Wu, Wang and Evans, 2019), counted exactly."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.algorithms.steps import number_nodes
-from citeloom.operators.graph import shared_members
-from citeloom.operators.joins import attach_to_ends, lookup_join, salted_join
-from citeloom.operators.rows import union_all
-from citeloom.operators.teams import save_teams, team_pairs
+from citeloom.algorithms.steps import rank_nodes
+from citeloom.functions.numbers import pair_count
+from citeloom.functions.records import to_records
+from citeloom.operators.joins import lookup_join, salted_join
+from citeloom.operators.rows import spread, sum_of, unfold_lists, union_all
 from citeloom.scratch import materialize, materialize_all, scratch_scope
 
 _COUNTS = ("citing", "cites_both", "coupled")
@@ -22,22 +22,32 @@ def disruption_index(citations: DataFrame, years: DataFrame, hub_citers: int = 2
     """
     with scratch_scope() as keep:
         dated = materialize(lookup_join(citations, years.toDF("source", "year"), "source"))
-        popular = dated.groupBy("target").count().where(F.col("count") > hub_citers)
-        hubs = number_nodes(popular.orderBy(F.desc("count"), "target")).select("target", "node")
-        marked = dated.join(hubs.toDF("target", "hub"), "target", "left")
-        papers = number_nodes(
-            marked.groupBy(F.col("source").alias("id"), "year")
-            .agg(F.sort_array(F.collect_list("hub")).alias("hubs"))
-            .orderBy("year", "id")
+        cited = materialize(dated.groupBy("target").count())
+        is_hub = F.col("count") > hub_citers
+        popular = cited.where(is_hub).withColumn("rarity", -F.col("count"))
+        hubs = rank_nodes(popular, "rarity", "target").select("target", F.col("node").alias("hub"))
+        papers = rank_nodes(
+            dated.join(hubs, "target", "left")
+            .groupBy(F.col("source").alias("id"), "year")
+            .agg(F.sort_array(F.collect_list("hub")).alias("hubs"), F.count("*").alias("load"))
+            .join(cited.toDF("id", "citers"), "id", "left")
+            .withColumn("load", F.col("load") * hub_citers + F.zeroifnull("citers"))
+            .drop("citers"),
+            "year",
+            "id",
         )
+        citer = F.struct("node", "year", "hubs", "load").alias("citer")
+        described = lookup_join(dated, papers.select(F.col("id").alias("source"), citer), "source")
+        references = materialize(described.select("target", "citer"))
+        among_citers = F.when(is_hub, 0).otherwise(pair_count(F.col("count")))
+        pairs = sum_of(cited, F.col("count") + among_citers)
         parts = materialize_all(
-            _later_citers(dated, papers),
-            _coupled_by_hubs(papers),
-            _coupled_otherwise(marked.where(F.isnull("hub")), papers),
+            _coupled_by_hubs(papers), _citing_or_coupled(references, hubs, papers, pairs)
         )
         sums = (F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS)
-        rows = union_all([papers.select("id", "year"), *parts]).groupBy("id")
-        counted = keep(materialize(rows.agg(F.max("year").alias("year"), *sums)))
+        rows = union_all([papers.select("node", "id", "year"), *parts]).groupBy("node")
+        details = (F.max(name).alias(name) for name in ("id", "year"))
+        counted = keep(materialize(rows.agg(*details, *sums)))
     citing, both, coupled = map(F.col, _COUNTS)
     return counted.select(
         F.col("id").alias("paperid"),
@@ -49,29 +59,61 @@ def disruption_index(citations: DataFrame, years: DataFrame, hub_citers: int = 2
     )
 
 
-def _later_citers(dated: DataFrame, papers: DataFrame) -> DataFrame:
-    """How many later papers are `citing` each paper, and how many of those are coupled with it."""
-    cited = papers.select(F.col("id").alias("target"), F.col("year").alias("cited_year"))
-    later = dated.join(cited, "target").where("year > cited_year").select("source", "target")
-    references = dated.select(F.col("source").alias("id"), F.col("target").alias("cited"))
-    coupled = shared_members(later, references, "cited").select("source", "target").distinct()
-    return union_all(
-        pairs.groupBy(F.col("target").alias("id")).agg(F.count("*").alias(name))
-        for name, pairs in (("citing", later), ("cites_both", coupled))
+def _citing_or_coupled(
+    references: DataFrame, hubs: DataFrame, papers: DataFrame, pairs: int
+) -> DataFrame:
+    """Each paper's `citing` and `cites_both`, and the later papers `coupled` with it by no hub.
+
+    The later papers travel to a paper in lists, so the pairs themselves are never shuffled.
+    """
+    ordinary = references.join(hubs, "target", "left_anti")
+    lists = union_all(
+        [_later_citers(references, papers), _coupled_otherwise(ordinary, references.count())]
+    )
+    marks = ("cites", "shares_hub", "shares_other")
+    cites, shares_hub, shares_other = map(F.col, marks)
+    return (
+        unfold_lists(lists, pairs, F.col("load"))
+        .groupBy("source", "slice", "target")
+        .agg(*(F.max(name).alias(name) for name in marks))
+        .groupBy(F.col("source").alias("node"), "slice")
+        .agg(
+            F.count_if(cites).alias("citing"),
+            F.count_if(cites & (shares_hub | shares_other)).alias("cites_both"),
+            F.count_if(shares_other).alias("coupled"),
+        )
+        .drop("slice")
     )
 
 
-def _coupled_otherwise(references: DataFrame, papers: DataFrame) -> DataFrame:
-    """How many later papers share a reference with each paper, but no hub."""
-    numbered = references.join(papers.select(F.col("id").alias("source"), "node"), "source")
-    citers = numbered.groupBy("target").agg(F.sort_array(F.collect_list("node")).alias("members"))
-    # Numbers ascend with the year, so a pair's source is never the later paper.
-    details = papers.select("node", "id", "year", "hubs").toDF("id", "name", "year", "hubs")
+def _later_citers(references: DataFrame, papers: DataFrame) -> DataFrame:
+    """Each paper as `source`, with one later paper that cites it as `targets`."""
+    cited = lookup_join(references, papers.withColumnRenamed("id", "target"), "target")
+    return cited.where(F.col("citer.year") > F.col("year")).select(
+        F.col("node").alias("source"),
+        "load",
+        F.array("citer.node").alias("targets"),
+        F.lit(True).alias("cites"),
+        F.arrays_overlap("hubs", "citer.hubs").alias("shares_hub"),
+    )
+
+
+def _coupled_otherwise(references: DataFrame, count: int) -> DataFrame:
+    """For each reference of a paper, its later citers that share no hub with the paper."""
+
+    def counts(other: Column) -> Column:
+        return (other["year"] > F.col("year")) & ~F.arrays_overlap(other["hubs"], "hubs")
+
+    citers = spread(references, count, "target").groupBy("target")
     return (
-        attach_to_ends(team_pairs(save_teams(citers.drop("target"))).distinct(), details)
-        .where("source_year < target_year and not arrays_overlap(source_hubs, target_hubs)")
-        .groupBy(F.col("source_name").alias("id"))
-        .agg(F.count("*").alias("coupled"))
+        citers.agg(to_records("citer.*").alias("citers"))
+        .select("citers", F.inline("citers"))
+        .select(
+            F.col("node").alias("source"),
+            "load",
+            F.filter("citers", counts)["node"].alias("targets"),
+            F.lit(True).alias("shares_other"),
+        )
     )
 
 
@@ -102,4 +144,4 @@ def _coupled_by_hubs(papers: DataFrame) -> DataFrame:
         .groupBy("hubs", "year")
         .agg(F.sum("count").alias("coupled"))
     )
-    return papers.join(materialize(by_class), ["hubs", "year"]).select("id", "coupled")
+    return papers.join(materialize(by_class), ["hubs", "year"]).select("node", "coupled")

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from citeloom.algorithms.disruption import disruption_index
 from citeloom.jobs import JOBS
 from citeloom.operators.rows import unfold_lists
 from tests.corpora import write_corpus
@@ -46,6 +47,15 @@ def test_large_teams_take_few_shuffled_bytes(spark, chained_teams, job, row_coun
     assert size / LINKS < bytes_per_link
 
 
+def test_the_later_citers_of_a_reference_are_not_shuffled_as_pairs(spark):
+    papers = spark.range(1000).selectExpr("string(id) AS id", "int(id % 200) AS year")
+    citations = papers.selectExpr("id AS source", "concat('R', int(id) div 200) AS target")
+    result, size = shuffled_bytes(spark, lambda: disruption_index(citations, papers))
+    assert len(result) == 1000
+    assert all(row.cites_references_only == 199 - row.year for row in result)
+    assert size / sum(row.cites_references_only for row in result) < 8
+
+
 def test_the_lists_of_a_busy_source_are_cut_by_target(spark):
     lists = spark.range(400).selectExpr("'hub' AS source", "sequence(id, id + 4) AS targets")
     pairs = unfold_lists(lists, 32_000_000, F.lit(32_000_000))
