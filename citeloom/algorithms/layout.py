@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeloom.algorithms.cliques import Cliques, link_cliques
 from citeloom.algorithms.communities import nested_groups
-from citeloom.algorithms.steps import send_along
 from citeloom.functions.hilbert import curve_cell
-from citeloom.operators.graph import Graph, symmetrize_links
+from citeloom.operators.graph import Graph
+from citeloom.operators.joins import lookup_join
 from citeloom.operators.ranking import with_sort_position
+from citeloom.operators.rows import spread, sum_of
 from citeloom.scratch import materialize
 
 # Coordinates are whole numbers of this many bits, so sums are exact and layouts repeat exactly.
@@ -15,44 +17,61 @@ _BITS = 24
 _AXES = ("x", "y")
 # The most of the way to its neighbours that a node moves in a step, so that cliques keep an extent.
 _MAX_PULL = 2 / 3
+_NODES_PER_AREA = 20_000
 
 
-def layout(graph: Graph, settle_steps: int = 2) -> DataFrame:
+def layout(graph: Graph | Cliques, settle_steps: int = 2) -> DataFrame:
     """Each node's `x` and `y` in the unit square, linked nodes close and clusters apart.
 
     Repulsion between all pairs is replaced by one sort. Nodes are ordered by the nested groups that
     they belong to and dealt out evenly along a Hilbert curve, which gives every group a compact
     area that fits its size. A few pulls along the links then open gaps between the groups.
     """
-    ends = ("source", "target")
-    links = materialize(
-        graph.links.where(F.col("source") != F.col("target"))
-        .groupBy(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
-        .agg(F.count("*").alias("weight"))
-    )
-    paths = graph.nodes.select("id").join(nested_groups(links), "id", "left")
-    ranked = with_sort_position(paths, ["path", "id"])
+    cliques = graph if isinstance(graph, Cliques) else link_cliques(_weighted_pairs(graph.links))
+    paths = nested_groups(cliques)
+    if cliques is not graph:
+        paths = graph.nodes.select("id").join(paths, "id", "left")
+    rank = F.col("sort_position")
+    ranked = with_sort_position(paths, ["path", "id"]).withColumn("node", F.coalesce("node", -rank))
     node_count = max(graph.nodes.count(), 1)
     spacing = 4**_BITS // node_count
-    cell = curve_cell(F.col("sort_position") * spacing - spacing // 2, _BITS)
-    positions = ranked.withColumn("cell", cell).select(F.col("id").alias("node"), "cell.*")
+    cell = curve_cell(rank * spacing - spacing // 2, _BITS)
+    area = F.floor(rank / _NODES_PER_AREA).alias("area")
+    positions = ranked.withColumn("cell", cell).select("node", area, "cell.*")
 
-    springs = symmetrize_links(links).union(graph.nodes.select("id", "id"))
-    mean_springs = 1 + 2 * links.count() / node_count
+    unlinked = ranked.where(F.col("node") < 0).select("node", F.lit(0), F.array("node"))
+    springs = materialize(cliques.circles())
+    springs = springs.union(unlinked.toDF(*springs.columns).to(springs.schema))
+    spring_count = sum_of(springs, F.size("targets"))
+    mean_springs = 1 + max(spring_count - node_count, 0) / node_count
     for _ in range(settle_steps):
-        positions = _pull(positions, springs, mean_springs)
+        positions = _pull(positions, springs, spring_count, mean_springs)
     scaled = ((F.col(axis) / 2**_BITS).alias(axis) for axis in _AXES)
-    return positions.select(F.col("node").alias("id"), *scaled)
+    return positions.join(ranked.select("node", "id"), "node").select("id", *scaled)
+
+
+def _weighted_pairs(links: DataFrame) -> DataFrame:
+    ends = ("source", "target")
+    return (
+        links.where(F.col("source") != F.col("target"))
+        .groupBy(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
+        .agg(F.count("*").alias("weight"))
+    )
 
 
-def _pull(positions: DataFrame, springs: DataFrame, mean_springs: float) -> DataFrame:
+def _pull(positions: DataFrame, springs: DataFrame, total: int, mean_springs: float) -> DataFrame:
     """Move each node towards the centre of itself and its neighbours.
 
     More springs pull harder: an average node goes halfway, and dense groups contract the most.
+    The nodes of one area share most neighbours, so their pulls are added up before the shuffle.
     """
     spring_count, moved = F.count("*"), []
     pull = F.least(spring_count / (spring_count + mean_springs), F.lit(_MAX_PULL))
+    is_own = F.col("source") == F.col("target")
     for axis in _AXES:
-        own = F.max(F.when(F.col("source") == F.col("target"), F.col(axis)))
+        own = F.max(F.when(is_own, F.col(axis)))
         moved.append((own + pull * (F.sum(axis) / spring_count - own)).cast("bigint").alias(axis))
-    return send_along(springs, positions).agg(*moved)
+    placed = lookup_join(springs, positions.withColumnRenamed("node", "source"), "source")
+    pulls = spread(placed, total, "area", "slice").withColumn("target", F.explode("targets"))
+    area = F.max(F.when(is_own, F.col("area"))).alias("area")
+    return pulls.groupBy(F.col("target").alias("node")).agg(area, *moved)

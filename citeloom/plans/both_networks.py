@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom import defaults
+from citeloom.algorithms.cliques import Cliques, team_cliques
 from citeloom.algorithms.layout import layout
 from citeloom.operators import teams
 from citeloom.operators.citations import as_links, paper_nodes
@@ -48,7 +49,7 @@ def network_layout(
     """
     corpus = Corpus(spark, data_dir)
 
-    def placed(name: str, graph: Graph) -> DataFrame:
+    def placed(name: str, graph: Graph | Cliques) -> DataFrame:
         is_static = F.lit(graph.nodes.count() > max_animated_nodes).alias("is_static")
         return materialize(layout(graph).select(F.lit(name).alias("network"), "*", is_static))
 
@@ -56,9 +57,7 @@ def network_layout(
         return placed("citation", read_network(corpus, corpus.cohort_ids(), start_year, end_year))
 
     def authors() -> DataFrame:
-        kept = read_teams(corpus, max_authors)
-        members = materialize(teams.team_members(kept).distinct())
-        return placed("coauthor", Graph(members, teams.team_pairs(kept)))
+        return placed("coauthor", team_cliques(read_teams(corpus, max_authors)))
 
     positions = union_all(in_parallel(spark, papers, authors))
     sink_jsonl(positions, f"{output_folder(spark, output_dir, 'layout')}/positions.jsonl")

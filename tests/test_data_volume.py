@@ -39,6 +39,7 @@ def chained_teams(tmp_path_factory):
     ("job", "row_count", "bytes_per_link"),
     [
         ("collaborator_recommendations", 5 * AUTHORS, 117),
+        ("network_layout", AUTHORS + TEAMS, 50),
     ],
 )
 def test_large_teams_take_few_shuffled_bytes(spark, chained_teams, job, row_count, bytes_per_link):
