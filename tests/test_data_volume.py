@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from citeloom import storage
 from citeloom.algorithms.disruption import disruption_index
 from citeloom.jobs import JOBS
 from citeloom.operators.rows import unfold_lists
@@ -64,3 +65,19 @@ def test_the_lists_of_a_busy_source_are_cut_by_target(spark):
     assert bag(row[0] for row in placed) == bag(n + step for n in range(400) for step in range(5))
     assert len(set(placed)) == 404
     assert max(bag(row[1] for row in placed).values()) < len(placed) / 8
+
+
+def test_a_folder_is_listed_in_fewer_calls_than_it_has_files(spark, tmp_path, monkeypatch):
+    names = sorted(f"é, %20 {number}" for number in range(1000))
+    for name in (*names, "_SUCCESS", ".hidden"):
+        (tmp_path / name).touch()
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def counted(command, *rest, **options):
+        calls.append(command.startswith("c\n"))
+        return send(command, *rest, **options)
+
+    monkeypatch.setattr(client, "send_command", counted)
+    assert storage.list_names(spark, str(tmp_path)) == names
+    assert 0 < sum(calls) < 50
