@@ -4,9 +4,10 @@ import random
 
 import pytest
 
-from citeloom import storage
+from citeloom import Graph, storage
 from citeloom.algorithms.disruption import disruption_index
 from citeloom.jobs import JOBS
+from citeloom.operators import packing
 from citeloom.operators.rows import unfold_lists
 from tests.corpora import write_corpus
 from tests.helpers import bag, shuffled_bytes
@@ -81,3 +82,14 @@ def test_a_folder_is_listed_in_fewer_calls_than_it_has_files(spark, tmp_path, mo
     monkeypatch.setattr(client, "send_command", counted)
     assert storage.list_names(spark, str(tmp_path)) == names
     assert 0 < sum(calls) < 50
+
+
+def test_a_node_record_is_not_shuffled_with_each_of_its_links(spark):
+    text = F.concat(*(F.sha2(F.concat_ws(" ", "id", F.lit(salt)), 512) for salt in range(8)))
+    nodes = spark.range(200).select("id", text.alias("text"))
+    links = spark.range(20_000).selectExpr("id % 200 AS source", "id div 100 AS target")
+    (document,), size = shuffled_bytes(
+        spark, lambda: packing.pack_links(Graph(nodes, links), 2**20)
+    )
+    assert (document.text.count('"text"'), document.text.count('"source"')) == (200, 20_000)
+    assert size / 20_000 < 100
