@@ -43,6 +43,7 @@ def chained_teams(tmp_path_factory):
         ("collaborator_recommendations", 5 * AUTHORS, 117),
         ("network_layout", AUTHORS + TEAMS, 50),
         ("coauthor_dense_core", AUTHORS, 75),
+        ("coauthor_community_bundles", 46, 60),
     ],
 )
 def test_large_teams_take_few_shuffled_bytes(spark, chained_teams, job, row_count, bytes_per_link):
