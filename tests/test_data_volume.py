@@ -44,6 +44,7 @@ def chained_teams(tmp_path_factory):
         ("network_layout", AUTHORS + TEAMS, 50),
         ("coauthor_dense_core", AUTHORS, 75),
         ("coauthor_community_bundles", 46, 60),
+        ("coauthor_communities", AUTHORS, 40),
     ],
 )
 def test_large_teams_take_few_shuffled_bytes(spark, chained_teams, job, row_count, bytes_per_link):
