@@ -1,7 +1,9 @@
 """How much the jobs shuffle, and how much one task holds."""
 
+import os
 import random
 
+import pyarrow as pa
 import pytest
 
 from citeloom import Graph, storage
@@ -96,3 +98,17 @@ def test_a_node_record_is_not_shuffled_with_each_of_its_links(spark):
     )
     assert (document.text.count('"text"'), document.text.count('"source"')) == (200, 20_000)
     assert size / 20_000 < 100
+
+
+def link_batches(node_record, taken: list):
+    """Batches of short links with long node records, noting Arrow's memory as each is taken."""
+    for _ in range(100):
+        taken.append(pa.total_allocated_bytes())
+        shared = [[node_record()] for _ in range(100)]
+        yield pa.record_batch({"record": [b"{}"] * 100, "shared": shared})
+
+
+def test_a_document_is_given_out_as_soon_as_its_nodes_fill_it():
+    fill, taken = packing._filler(packing._LINK_DOCUMENT, 150_000), []
+    next(fill(link_batches(lambda: os.urandom(1000), taken)))
+    assert len(taken) == 2
