@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import pyarrow as pa
 import pytest
@@ -112,3 +113,17 @@ def test_a_document_is_given_out_as_soon_as_its_nodes_fill_it():
     fill, taken = packing._filler(packing._LINK_DOCUMENT, 150_000), []
     next(fill(link_batches(lambda: os.urandom(1000), taken)))
     assert len(taken) == 2
+
+
+@pytest.mark.parametrize(
+    ("job", "row_count"),
+    [
+        ("institution_coauthor_networks", LINKS),
+    ],
+)
+def test_large_aggregates_get_tasks_by_their_rows(
+    spark, chained_teams, monkeypatch, job, row_count
+):
+    monkeypatch.setattr("citeloom.operators.rows._ROWS_PER_TASK", row_count // 150, raising=False)
+    plan = JOBS[job](spark, chained_teams)._jdf.queryExecution().executedPlan().toString()
+    assert max(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\), [A-Z]", plan))) > 150
