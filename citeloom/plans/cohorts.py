@@ -9,7 +9,7 @@ from citeloom import defaults
 from citeloom.operators import cohorts
 from citeloom.operators.joins import keep_listed
 from citeloom.operators.papers import greatest_per_paper
-from citeloom.operators.rows import compact, drop_incomplete, filter_years, union_all
+from citeloom.operators.rows import compact, drop_incomplete, filter_years, spread, union_all
 from citeloom.scratch import materialize, output_folder
 from citeloom.session import in_parallel
 from citeloom.sources.corpus import Corpus
@@ -132,7 +132,7 @@ def paper_detail_records(
     """Assemble each cohort paper's detail record: its figures, authors, institutions and fields.
 
     The three lists are gathered in one shuffle, and repeats collapse before it, so a task holds no
-    more of a paper than its record does.
+    more of a paper than its record does. Both steps get more tasks the more entries there are.
     """
     corpus = Corpus(spark, data_dir)
     figures = ("year", "citation_count", "patent_count")
@@ -142,8 +142,11 @@ def paper_detail_records(
         drop_incomplete(corpus.read(table, "paperid", column)).withColumnRenamed(column, name)
         for name, (table, column) in _DETAIL_LISTS.items()
     )
+    entry_count = entries.count()
+    unique = spread(entries, entry_count, *entries.columns).distinct()
     lists = (
-        entries.join(papers, "paperid", "left_semi")
+        spread(unique, entry_count, "paperid")
+        .join(papers.select("paperid"), "paperid")
         .groupBy("paperid")
         .agg(*(F.sort_array(F.collect_set(name)).alias(name) for name in _DETAIL_LISTS))
     )

@@ -121,6 +121,7 @@ def test_a_document_is_given_out_as_soon_as_its_nodes_fill_it():
     ("job", "row_count"),
     [
         ("institution_coauthor_networks", LINKS),
+        ("paper_detail_records", 2 * TEAMS * TEAM_SIZE),
     ],
 )
 def test_large_aggregates_get_tasks_by_their_rows(
