@@ -12,8 +12,9 @@ from citeloom.algorithms.disruption import disruption_index
 from citeloom.jobs import JOBS
 from citeloom.operators import packing
 from citeloom.operators.rows import unfold_lists
+from citeloom.sources.keyed_table import KeyedTable
 from tests.corpora import write_corpus
-from tests.helpers import bag, shuffled_bytes
+from tests.helpers import bag, executed_plan, shuffled_bytes
 
 TEAMS, TEAM_SIZE = 20, 60
 AUTHORS = TEAMS * (TEAM_SIZE - 1) + 1
@@ -130,3 +131,12 @@ def test_large_aggregates_get_tasks_by_their_rows(
     monkeypatch.setattr("citeloom.operators.rows._ROWS_PER_TASK", row_count // 150, raising=False)
     plan = JOBS[job](spark, chained_teams)._jdf.queryExecution().executedPlan().toString()
     assert max(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\), [A-Z]", plan))) > 150
+
+
+def test_a_table_with_many_changes_is_read_in_one_shuffle(spark, tmp_path):
+    table, numbers = KeyedTable(spark, str(tmp_path), ["id"]), spark.range(150_000)
+    table.commit(0, numbers.withColumn("value", F.lit("old")))
+    changed = numbers.where("id >= 10").withColumn("value", F.lit("new"))
+    table.commit(1, changed, delete_if=F.col("id") >= 30)
+    assert bag(row.value for row in table.read().collect()) == {"old": 10, "new": 20}
+    assert executed_plan(table.read()).count("Exchange") == 1
