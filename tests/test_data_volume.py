@@ -51,6 +51,7 @@ def chained_teams(tmp_path_factory):
         ("coauthor_communities", AUTHORS, 40),
         ("coauthor_network_nodes", AUTHORS, 33),
         ("coauthor_network_links", LINKS, 24),
+        ("coauthor_ego_networks", LINKS // TEAMS, 45),
     ],
 )
 def test_large_teams_take_few_shuffled_bytes(spark, chained_teams, job, row_count, bytes_per_link):
