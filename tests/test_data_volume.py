@@ -119,6 +119,12 @@ def test_a_document_is_given_out_as_soon_as_its_nodes_fill_it():
     assert len(taken) == 2
 
 
+def test_a_much_cited_node_is_held_once_while_a_document_fills():
+    fill, taken = packing._filler(packing._LINK_DOCUMENT, 150_000), []
+    assert len(list(fill(link_batches(lambda: b"x" * 1000, taken)))) == 1
+    assert max(taken) - taken[0] < 500_000
+
+
 @pytest.mark.parametrize(
     ("job", "row_count"),
     [
