@@ -140,3 +140,11 @@ def test_state_in_rocksdb_survives_a_restart(spark, tmp_path):
             (row,) = run(spark, "stream_unique_papers", "unused", tmp_path)
     assert (row[1], row[-1]) == (2020, 2)
     assert list(tmp_path.glob("progress/state/**/*.changelog"))
+
+
+def test_a_batch_writes_one_file_for_each_bucket(spark, tmp_path):
+    deliver(tmp_path, "paper_extract", 0, [(number, f"W{number}") for number in range(500)])
+    with settings(spark, {"spark.sql.shuffle.partitions": "6"}):
+        assert len(run(spark, "stream_unique_papers", "unused", tmp_path)) == 500
+    files = tmp_path.glob("unique_papers/*/bucket=*/*.parquet")
+    assert sorted(file.parent.name for file in files) == [f"bucket={n}" for n in range(6)]
