@@ -53,6 +53,7 @@ def chained_teams(tmp_path_factory):
         ("coauthor_network_nodes", AUTHORS, 33),
         ("coauthor_network_links", LINKS, 24),
         ("coauthor_ego_networks", LINKS // TEAMS, 45),
+        ("approx_two_hop_reach", AUTHORS, 15),
     ],
 )
 def test_large_teams_take_few_shuffled_bytes(spark, chained_teams, job, row_count, bytes_per_link):

@@ -6,7 +6,7 @@ import pytest
 
 from citeloom.plans import estimates
 from citeloom.plans.shared_sql import PAPER_FIELDS, PAPER_YEARS, coauthor_tables
-from tests.helpers import coauthor_weights, neighbor_sets, sql
+from tests.helpers import coauthor_weights, neighbor_sets, rows, settings, sql
 
 
 @pytest.fixture(params=["odd_dir", "larger_sample_dir"])
@@ -49,6 +49,25 @@ def test_two_hop_reach(spark, data_dir):
     assert close >= 0.98 * len(result)
 
 
+def test_two_hop_reach_is_the_same_however_the_work_is_split(spark, make_corpus, monkeypatch):
+    teams = [("hub", f"A{n}", f"B{n}") for n in range(600)] + [("hub", "")]
+    teams += [("", f"C{n}") for n in range(300)] + [(f"A{n}", f"D{n // 30}") for n in range(600)]
+    teams += [(f"B{n}", *(f"E{n} {seat}" for seat in range(40))) for n in range(20)]
+    seats = [(author, "Li", f"W{paper}") for paper, team in enumerate(teams) for author in team]
+    data_dir = make_corpus(author_papers=seats)
+    whole = rows(estimates.approx_two_hop_reach(spark, data_dir))
+    neighbors = neighbor_sets(coauthor_weights(data_dir))
+    assert sorted(row[0] for row in whole.elements()) == sorted(neighbors)
+    for author, collaborators, estimate in whole:
+        exact = len(neighbors[author].union(*(neighbors[other] for other in neighbors[author])))
+        assert (collaborators, estimate) == (len(neighbors[author]), pytest.approx(exact, rel=0.1))
+
+    monkeypatch.setattr("citeloom.algorithms.reach._ENDS_PER_SLICE", 35)
+    monkeypatch.setattr("citeloom.algorithms.reach._BLOCK_BITS", 2)
+    with settings(spark, {"spark.sql.shuffle.partitions": "7"}):
+        assert rows(estimates.approx_two_hop_reach(spark, data_dir)) == whole
+
+
 def test_citation_quantiles(spark, data_dir):
     statement = f"""
         WITH {PAPER_FIELDS}
