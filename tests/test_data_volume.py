@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -127,6 +128,41 @@ def test_a_much_cited_node_is_held_once_while_a_document_fills():
     assert max(taken) - taken[0] < 500_000
 
 
+def peak_memory(documents) -> tuple[list[int], int]:
+    """The sizes of a task's documents, and the most memory that Python and Arrow take for them."""
+    usual = pa.default_memory_pool()
+    pa.set_memory_pool(watched := pa.proxy_memory_pool(usual))
+    tracemalloc.start()
+    try:
+        sizes = [batch["text"].total_values_length for batch in documents]
+        return sizes, tracemalloc.get_traced_memory()[1] + watched.max_memory()
+    finally:
+        tracemalloc.stop()
+        pa.set_memory_pool(usual)
+
+
+def test_a_task_holds_its_node_records_once():
+    schema = pa.schema({"record": pa.binary(), "ids": pa.list_(pa.string()), "node": pa.binary()})
+    link = pa.record_batch([[b"{}"], [["0", "19999"]], [None]], schema=schema)
+
+    def batches():
+        for start in range(0, 20_000, 200):
+            ids = [[str(start + number)] for number in range(200)]
+            yield pa.record_batch([[None] * 200, ids, [b"x" * 1000] * 200], schema=schema)
+        yield link
+
+    fill = packing._with_node_records(packing._filler(packing._LINK_DOCUMENT, 150_000))
+    sizes, peak = peak_memory(fill(batches()))
+    assert len(sizes) == 1 and peak < 1.5 * 20_000 * 1000
+
+
+def test_a_finished_document_is_not_copied():
+    shared = ([[os.urandom(10_000)] for _ in range(10)] for _ in range(100))
+    batches = [pa.record_batch({"record": [b"{}"] * 10, "shared": lists}) for lists in shared]
+    (size,), peak = peak_memory(packing._filler(packing._LINK_DOCUMENT, 2**24)(iter(batches)))
+    assert size > 10**7 and peak < 2.5 * size
+
+
 @pytest.mark.parametrize(
     ("job", "row_count"),
     [
